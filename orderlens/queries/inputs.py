@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import sentiment, star_schema
 from orderlens.operators.scorers import Lexicon, LexiconScorer
+from orderlens.plans.order_changes import OrderDetails
 from orderlens.sources.exports import read_export
 from orderlens.sources.scratch import scratch_folder
 from orderlens.sources.warehouse import Warehouse
@@ -27,6 +28,11 @@ def load_orders(
     return orders
 
 
+def load_order_details(spark: SparkSession, data_dir: str) -> OrderDetails:
+    names = ("raw_customers", "raw_payments", "raw_reviews")
+    return OrderDetails(*(read_export(spark, data_dir, name) for name in names))
+
+
 def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon(read_export(spark, data_dir, "sentiment_lexicon"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import funnel, star_schema
 from orderlens.plans import order_changes, warehouse_load
-from orderlens.queries.inputs import load_orders, scratch_warehouse
+from orderlens.queries.inputs import load_order_details, load_orders, scratch_warehouse
 from orderlens.schemas import FUNNEL_VIEW
 from orderlens.sources.exports import read_export
 from orderlens.sources.scratch import scratch_folder
@@ -118,7 +118,7 @@ def append_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_changes.append_exports(
         scratch_warehouse(spark, data_dir),
         read_export(spark, data_dir, "order_updates"),
-        _order_details(spark, data_dir),
+        load_order_details(spark, data_dir),
     )
 
 
@@ -126,7 +126,7 @@ def upsert_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order fact after merging all later exports of new and changed orders."""
     orders = order_changes.CurrentOrders(spark, scratch_folder(spark, "orders"))
     orders.initialise(fact_orders(spark, data_dir))
-    orders.merge(read_export(spark, data_dir, "order_updates"), _order_details(spark, data_dir))
+    orders.merge(read_export(spark, data_dir, "order_updates"), load_order_details(spark, data_dir))
     return orders.read()
 
 
@@ -135,8 +135,3 @@ def refused_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = read_export(spark, data_dir, "order_updates")
     customers = read_export(spark, data_dir, "raw_customers")
     return order_changes.with_refusal_reason(updates, customers).where("reason IS NOT NULL")
-
-
-def _order_details(spark: SparkSession, data_dir: str) -> order_changes.OrderDetails:
-    names = ("raw_customers", "raw_payments", "raw_reviews")
-    return order_changes.OrderDetails(*(read_export(spark, data_dir, name) for name in names))

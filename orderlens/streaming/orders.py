@@ -85,7 +85,7 @@ class FunnelCounts(StreamingJob):
                 "before IS NULL OR state > before"
             )
         )
-        signed = newer.selectExpr("stack(2, state, 1, before, -1) AS (state, sign)")
+        signed = newer.selectExpr("state", "1 AS sign").union(newer.selectExpr("before", "-1"))
         # Counts go first: until the orders are merged, a rerun of the batch finds the same changes.
         add_counts_once(self.table, self._counts(signed), batch_id)
         self._orders.merge(newer)
