@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import named
@@ -45,13 +45,19 @@ def quantile(value: str, percent: int) -> Column:
     return F.expr(f"min({value}) FILTER (WHERE n > 0 AND up_to * 100 >= total * {percent})")
 
 
-def every_day(daily: DataFrame) -> DataFrame:
-    """Fill the gaps of a table with one row per ``day``; the added rows hold nulls."""
-    days = F.expr("explode(sequence(day, coalesce(next_day - 1, day))) AS each_day")
+def every_day(daily: DataFrame, days_before: int = 0) -> DataFrame:
+    """Fill the gaps of a table with one row per ``day``, from ``days_before`` its first on.
+
+    The added rows hold nulls.
+    """
     figures = [name for name in daily.columns if name != "day"]
     return (
-        daily.withColumn("next_day", F.lead("day").over(Window.orderBy("day")))
-        .select("*", days)
+        daily.selectExpr(
+            "*",
+            f"if(lag(day) OVER (ORDER BY day) IS NULL, day - {days_before}, day) AS first_day",
+            "coalesce(lead(day) OVER (ORDER BY day) - 1, day) AS last_day",
+        )
+        .selectExpr("*", "explode(sequence(first_day, last_day)) AS each_day")
         .selectExpr(
             "each_day AS day", *(f"if(each_day = day, {name}, NULL) AS {name}" for name in figures)
         )

@@ -50,15 +50,16 @@ def rolling_active_buyers(orders: DataFrame, key: str, window_days: int = 90) ->
     block = f"PARTITION BY floor(unix_date(day) / {window_days})"
     head = f"OVER ({block} ORDER BY day ROWS UNBOUNDED PRECEDING)"
     tail = f"OVER ({block} ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    merged = every_day(daily).selectExpr(
+    merged = every_day(daily, days_before=window_days).selectExpr(
         "day",
+        "count(n) OVER (ORDER BY day) > 0 AS in_span",
         f"sum(n) {head} AS n_head",
         f"hll_union_agg(buyers) {head} AS head",
         f"sum(n) {tail} AS n_tail",
         f"hll_union_agg(buyers) {tail} AS tail",
     )
     halves = merged.selectExpr(
-        f"stack(2, day, true, n_head, head, day + {window_days}, false, n_tail, tail)"
+        f"stack(2, day, in_span, n_head, head, day + {window_days}, false, n_tail, tail)"
         " AS (day, in_span, n, buyers)"
     )
     return (

@@ -29,19 +29,19 @@ _BAD_TIMES = (
 _WORDS = (
     *LEXICON,
     *"RUIM Péssimo não sem entrega prazo caixa loja cartão cartao defeito é o x_1 42 ² 😠".split(),
-    "péssimo",
+    "pe\u0301ssimo",
 )
 _ODD_COMMENTS = (
     None,
     None,
     "",
     " ",
-    " 　",
+    " \u3000",
     "\n",
     "\t",
     "NA",
     ' "ruim", \\ \r\n',
-    "￮",
+    "\uffee",
     "😠",
     "xx " * 511 + "ruim ótimo ótimo entrega",
 )

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.schemas import EXPORTS, Columns, summary_frame
+from orderlens.schemas import EXPORTS, PERSON, WAREHOUSE, Columns, summary_frame
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -31,6 +32,20 @@ def frame(spark: SparkSession, columns: Columns, records: Iterable[Mapping]) ->
     return summary_frame(spark, ([one.get(name) for name in columns] for one in records), columns)
 
 
+def export(spark: SparkSession, name: str, records: Iterable[Mapping]) -> DataFrame:
+    return frame(spark, EXPORTS[name], records)
+
+
+def fact(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
+    """Build an order fact; orders without an id are numbered."""
+    numbered = ({"order_id": f"o{i:04d}", **record} for i, record in enumerate(records))
+    return frame(spark, {**WAREHOUSE["fact_orders"], PERSON: "string"}, numbered)
+
+
+def words_of(text: str) -> list[str]:
+    return re.findall(r"\w{2,}", text.lower())
+
+
 def write_export(path: Path, name: str, records: Sequence[Mapping]) -> None:
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in EXPORTS[name].items())
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -81,5 +96,6 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
 
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
