@@ -7,9 +7,7 @@ SECONDS_PER_DAY = 86_400
 
 # yyyy-MM-dd, optionally followed by a space or T and HH:mm:ss. A bare cast would also take padded,
 # partial and zoned texts.
-_TIME_TEXT = (
-    r"\A(?!0000)\d{4}-(?:0[1-9]|1[0-2])-[0-3]\d(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
-)
+_TIME_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
 
 
 def parse_time(name: str) -> Column:

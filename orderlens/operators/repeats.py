@@ -46,15 +46,15 @@ def purchase_history(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
         # Most persons buy within a single hour and need nothing from other hours.
         .where("n_before > 0 OR next_hour_at IS NOT NULL")
     )
-    in_hour = f"PARTITION BY {PERSON}, hour ORDER BY purchased_at, order_id"
-    backwards = f"PARTITION BY {PERSON}, hour ORDER BY purchased_at DESC"
+    in_hour = f"PARTITION BY {PERSON}, hour"
+    backwards = f"OVER ({in_hour} ORDER BY purchased_at DESC, order_id DESC)"
     return (
-        placed.selectExpr(
+        placed.selectExpr("*", f"lag(purchased_at) {backwards} AS following_at")
+        .selectExpr(
             "*",
-            f"row_number() OVER ({in_hour}) AS no_in_hour",
-            f"lead(purchased_at) OVER ({in_hour}) AS following_at",
+            f"min(nullif(following_at, purchased_at)) {backwards} AS later_at",
+            f"count(*) OVER ({in_hour}) + 1 - row_number() {backwards} AS no_in_hour",
         )
-        .selectExpr("*", f"min(nullif(following_at, purchased_at)) OVER ({backwards}) AS later_at")
         .join(hours, [PERSON, "hour"], "left")
         .selectExpr(
             *orders.columns,

@@ -47,16 +47,22 @@ class Lexicon:
         rows = self.table.select("word", "polarity").take(self.max_inline + 1)
         return dict(rows) if len(rows) <= self.max_inline else None
 
-    def with_polarities(self, rows: DataFrame, words: str) -> DataFrame:
-        """Add ``polarities``: for each word of the named array its polarity, or null."""
+    def with_polarities(self, rows: DataFrame, words: str, aligned: bool = True) -> DataFrame:
+        """Add ``polarities``: for each word of the named array its polarity, or null.
+
+        Unless they must be ``aligned`` with the words, the nulls may be left out, which is faster.
+        """
         if self.inline is None:
             return self._join_polarities(rows, words)
+        if not self.inline:
+            return rows.withColumn("polarities", F.expr(f"transform({words}, w -> int(NULL))"))
         groups = defaultdict(list)
         for word, polarity in sorted(self.inline.items()):
             groups[polarity].append(word)
         cases = " ".join(f"WHEN w IN ({quoted_list(groups[each])}) THEN {each}" for each in groups)
-        polarity = f"CASE {cases} END" if cases else "int(NULL)"
-        return rows.withColumn("polarities", F.expr(f"transform({words}, w -> {polarity})"))
+        if not aligned:
+            words = f"filter({words}, w -> w IN ({quoted_list(sorted(self.inline))}))"
+        return rows.withColumn("polarities", F.expr(f"transform({words}, w -> CASE {cases} END)"))
 
     def _join_polarities(self, rows: DataFrame, words: str) -> DataFrame:
         keyed = rows.withColumn("digest", F.expr(f"sha2(array_join({words}, ' '), 256)"))
@@ -86,7 +92,8 @@ class LexiconScorer:
 
     def __call__(self, rows: DataFrame, text: str) -> DataFrame:
         words = F.slice(tokens(text), 1, self.max_tokens) if self.max_tokens else tokens(text)
-        matched = self.lexicon.with_polarities(rows.withColumn("seen_words", words), "seen_words")
+        seen = rows.withColumn("seen_words", words)
+        matched = self.lexicon.with_polarities(seen, "seen_words", aligned=False)
         stars = F.expr(
             "aggregate(polarities, 0L, (x, polarity) -> x + coalesce(polarity, 0),"
             " x -> 3 + greatest(-2, least(2, x)))"
