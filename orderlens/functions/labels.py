@@ -36,8 +36,8 @@ def exit_stage() -> Column:
 
 
 def delivery_outcome() -> Column:
-    """Label an order ``late`` or ``on_time`` by calendar date, or ``unknown`` without both dates."""
+    """Label an order ``late`` or ``on_time`` by date, or ``unknown`` without both dates."""
     return F.expr(
-        f"coalesce(elt(1 + int(date({DELIVERED}) > date({ESTIMATED})), 'on_time', 'late'),"
-        " 'unknown')"
+        f"CASE WHEN {DELIVERED} IS NULL OR {ESTIMATED} IS NULL THEN 'unknown'"
+        f" WHEN date({DELIVERED}) > date({ESTIMATED}) THEN 'late' ELSE 'on_time' END"
     )

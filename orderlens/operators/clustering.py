@@ -27,8 +27,8 @@ _DRAWS_PER_START = 2
 class Clusters:
     """What assigning every point to the nearest of ``centres`` gives.
 
-    ``cost`` sums the squared distances to the clusters' ``means``, and ``gain`` is how much less that
-    is than with the centres. A centre without points is its own mean.
+    ``cost`` sums the squared distances to the clusters' ``means``, and ``gain`` is how much less
+    that is than with the centres. A centre without points is its own mean.
     """
 
     centres: np.ndarray
@@ -50,7 +50,8 @@ class Clusters:
 
     def without_empty(self) -> "Clusters":
         kept = self.sizes > 0
-        return Clusters(self.centres[kept], self.means[kept], self.sizes[kept], self.cost, self.gain)
+        centres, means, sizes = self.centres[kept], self.means[kept], self.sizes[kept]
+        return Clusters(centres, means, sizes, self.cost, self.gain)
 
 
 @dataclass(frozen=True)

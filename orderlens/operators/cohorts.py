@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.expressions import named
 from orderlens.functions.numbers import total_amount
 from orderlens.functions.times import calendar_months, month_start
+from orderlens.operators.joins import lookup
 from orderlens.operators.star_schema import dated_orders
 from orderlens.schemas import PURCHASED
 
@@ -25,6 +26,15 @@ def first_purchase_month(orders: DataFrame, key: str = "customer_id") -> DataFra
     )
 
 
+def with_cohort(orders: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Add ``cohort_month``, ``order_month`` and ``month_number`` to the orders with a buyer."""
+    return (
+        lookup(orders, first_purchase_month(orders, key), key, "inner")
+        .withColumn("order_month", month_start(PURCHASED))
+        .withColumn("month_number", calendar_months("cohort_month", "order_month"))
+    )
+
+
 def active_months(orders: DataFrame, key: str = "customer_id", *measures: Column) -> DataFrame:
     """Return a row per buyer and month with orders, placed in the buyer's cohort.
 
@@ -54,7 +64,7 @@ def retention_rates(orders: DataFrame, key: str) -> DataFrame:
 
 
 def revenue(orders: DataFrame, key: str) -> DataFrame:
-    """Follow each cohort's spend by months since its first purchase, also summed up and per head."""
+    """Follow each cohort's spend by months since first purchase, also summed up and per head."""
     spend = total_amount("payment_value").alias("revenue")
     so_far = "OVER (PARTITION BY cohort_month ORDER BY month_number)"
     return (

@@ -23,13 +23,15 @@ def is_delivered_and_reviewed() -> Column:
     return F.expr(f"{DELIVERED} IS NOT NULL AND review_score IS NOT NULL")
 
 
+def delivered_and_reviewed(orders: DataFrame) -> DataFrame:
+    """Keep the delivered orders that have a score, and add their ``delivery_days``."""
+    rated = orders.where(is_delivered_and_reviewed())
+    return rated.withColumn("delivery_days", calendar_days(PURCHASED, DELIVERED))
+
+
 def rated_deliveries(orders: DataFrame, bounds: tuple[int, int] = USUAL_DAYS) -> DataFrame:
-    """Keep the rated orders that were delivered within the bounds, with their ``delivery_days``."""
-    return (
-        orders.where(is_delivered_and_reviewed())
-        .withColumn("delivery_days", calendar_days(PURCHASED, DELIVERED))
-        .where(F.col("delivery_days").between(*bounds))
-    )
+    """Keep the rows of ``delivered_and_reviewed`` whose days lie within the bounds."""
+    return delivered_and_reviewed(orders).where(F.col("delivery_days").between(*bounds))
 
 
 def days_by_review_score(orders: DataFrame, bounds: tuple[int, int] = USUAL_DAYS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Encoders, which turn each text into a ``point``: an array of length 1, or zeros if it says nothing."""
+"""Encoders, which turn each text into a ``point``: a unit vector, or zeros if it says nothing."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -43,7 +43,7 @@ class LatentEncoder:
         vocabulary_size: int = 1024,
         min_share: float = 0.002,
     ) -> "LatentEncoder":
-        """Learn from all ``n_texts`` rows in two passes, whose results ``vocabulary_size`` bounds."""
+        """Learn from all ``n_texts`` rows in two passes; ``vocabulary_size`` bounds the model."""
         terms = rows.select(_distinct_terms(text).alias("terms"))
         common = (
             terms.selectExpr("explode(terms) AS term")

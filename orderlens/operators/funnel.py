@@ -63,12 +63,13 @@ def stage_rows(counts: DataFrame) -> DataFrame:
 
 
 def drop_off(counts: DataFrame) -> DataFrame:
-    """Give each stage the percentage lost since the one before, negative for a gain, and a label."""
+    """Give each stage a label and the percentage lost since the last, negative for a gain."""
     lost = F.expr("if(stage_no = 1, 0, (1 - try_divide(n_orders, n_previous)) * 100)")
+    change = F.expr("if(stage_no = 1, NULL, -drop_off_pct)")
     return (
         stage_rows(counts)
         .withColumn("drop_off_pct", round_half_even(lost, 1))
-        .withColumn("label", count_label("n_orders", F.expr("if(stage_no > 1, -drop_off_pct, NULL)")))
+        .withColumn("label", count_label("n_orders", change))
         .drop("n_previous")
     )
 

@@ -1,12 +1,14 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under a hot key, and cheap when one side is a small batch."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ROW = 32
+# A key is broadcast as an 8-byte hash, so this many make a hash table of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
+KeyFilter = Callable[[DataFrame, str], DataFrame]
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -20,16 +22,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.join(table.withColumn(key, F.greatest(key, key)), key, how)
 
 
-def key_filter(
-    rows: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
-) -> Callable[[DataFrame], DataFrame]:
-    """Return a step that thins out a large table before it is joined with the materialised ``rows``.
+def key_filter(batch: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> KeyFilter:
+    """Return a step that thins out a large table to the values that ``batch`` has in a key column.
 
-    The keys of ``rows`` are measured. If they fit into ``max_bytes`` they are broadcast, and the step
-    drops all other keys before any shuffle. If not, the step leaves tables as they are.
+    The batch is counted first. Up to ``max_rows``, hashes of its keys are broadcast and the table
+    loses nearly all other rows before any shuffle. Beyond that, tables stay as they are. Either way
+    the step only saves work: a join with the batch must follow.
     """
-    keys = rows.select(key).where(f"{key} IS NOT NULL")
-    (size,) = keys.selectExpr(f"sum(octet_length({key}) + {_BYTES_PER_ROW})").first()
-    if (size or 0) > max_bytes:
-        return lambda table: table
-    return lambda table: table.join(F.broadcast(keys), key, "left_semi")
+    if batch.count() > max_rows:
+        return lambda table, key: table
+
+    def thin_out(table: DataFrame, key: str) -> DataFrame:
+        wanted = F.broadcast(batch.selectExpr(f"xxhash64({key}) AS wanted_hash"))
+        return table.join(wanted, F.expr(f"xxhash64({key}) = wanted_hash"), "left_semi")
+
+    return thin_out

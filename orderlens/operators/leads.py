@@ -87,7 +87,7 @@ def cohort_conversion(marketing: DataFrame) -> DataFrame:
 
 
 def top_landing_pages(marketing: DataFrame, per_origin: int = 5) -> DataFrame:
-    """Rank each traffic source's pages by deals won; of equals, the one with fewer leads is first."""
+    """Rank each source's pages by deals won; of equals, the one with fewer leads is first."""
     rank = "row_number() OVER (PARTITION BY origin ORDER BY n_won DESC, n_leads, landing_page_id)"
     return (
         lead_outcomes(marketing)
@@ -100,11 +100,11 @@ def top_landing_pages(marketing: DataFrame, per_origin: int = 5) -> DataFrame:
 
 
 def lead_to_repeat_funnel(marketing: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Count each source's leads that won a deal, and after it had an order, a delivery and a repeat.
+    """Count each source's leads that won a deal, and then had an order, a delivery and a repeat.
 
-    A repeat is a person's second order from the lead's sellers after a delivered first one.
-    Many leads may share a large seller, so leads are never paired with that seller's orders: a seller
-    is reduced to the last day on which each thing happened, which a deal's date is compared with.
+    A repeat is a person's second order from the lead's sellers after a delivered first one. Many
+    leads may share a large seller, so leads are never paired with that seller's orders: a seller is
+    reduced to the last day on which each thing happened, which a deal's date is compared with.
     """
     deals = materialize(
         marketing.where("won_date IS NOT NULL AND seller_id IS NOT NULL")

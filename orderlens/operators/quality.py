@@ -41,7 +41,8 @@ def stacked(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Return the ``name`` and number of rows ``n`` of each table."""
-    return stacked({name: rows.selectExpr("count(*) AS n") for name, rows in tables.items()}, "name")
+    counts = {name: rows.selectExpr("count(*) AS n") for name, rows in tables.items()}
+    return stacked(counts, "name")
 
 
 def primary_key_violations(rows: DataFrame, key: str) -> DataFrame:

@@ -19,12 +19,24 @@ _MAX_NEWTON_STEPS = 200
 
 def by_theme(observed: DataFrame) -> DataFrame:
     """Compare the repeat rate after each theme of complaint with that of all other orders."""
-    counts = theme_and_total_rows(observed).groupBy("theme").agg(*named(**_REPEATS))
-    # The total row has the greatest counts.
+    return _against_all_others(theme_and_total_rows(observed), "theme")
+
+
+def by_topic(observed: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Compare the repeat rate after each learned topic with that of all other orders."""
+    placed = observed.join(assigned.select("order_id", "topic"), "order_id", "left")
+    rows = placed.selectExpr("repeated", "explode(array_distinct(array(NULL, topic))) AS topic")
+    return _against_all_others(rows, "topic")
+
+
+def _against_all_others(rows: DataFrame, group: str) -> DataFrame:
+    """Compare groups, given each order once per group it is in and once with a null group."""
+    counts = rows.groupBy(group).agg(*named(**_REPEATS))
+    # The null group holds the totals, and so the greatest counts.
     others = "try_divide(max(n_repeats) OVER () - n_repeats, max(n_orders) OVER () - n_orders)"
     return (
         counts.selectExpr("*", "n_repeats / n_orders AS repeat_rate", f"{others} AS baseline_rate")
-        .where("theme IS NOT NULL")
+        .where(f"{group} IS NOT NULL")
         .selectExpr("*", "try_divide(baseline_rate, repeat_rate) AS times_less_likely")
     )
 

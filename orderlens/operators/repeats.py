@@ -20,8 +20,8 @@ def purchase_history(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
     purchase came within the horizon, or null if the data ends before the horizon does.
 
     A reseller may place a large share of all orders, so no task sees a person's whole history.
-    Orders are ranked within the hour of purchase; a row per person and hour then supplies the number
-    of orders before that hour and the first purchase after it.
+    Orders are ranked within the hour of purchase; a row per person and hour then supplies the
+    number of orders before that hour and the first purchase after it.
     """
     placed = (
         dated_orders(orders)

@@ -19,22 +19,22 @@ FEATURES = ("recency_days", "frequency", "monetary")
 SCALED_FEATURES = ("recency_z", "frequency_z", "monetary_z")
 
 
+def purchase_totals(dated: DataFrame, key: str) -> DataFrame:
+    """Give each buyer's dated orders their last time, their number and their total payment."""
+    return dated.groupBy(key).agg(
+        *named(last_purchase_at=f"max({PURCHASED})", frequency="count(*)"),
+        total_amount("payment_value").alias("monetary"),
+    )
+
+
 def features(orders: DataFrame, key: str = "customer_id") -> DataFrame:
     """Give each buyer the whole days since their last order, their orders and their spend.
 
     Only dated orders count. Recency runs up to the latest purchase in the data, not up to today.
     """
     recency = elapsed_days("last_purchase_at", snapshot_time(orders).scalar())
-    return (
-        dated_orders(orders)
-        .where(f"{key} IS NOT NULL")
-        .groupBy(key)
-        .agg(
-            *named(last_purchase_at=f"max({PURCHASED})", frequency="count(*)"),
-            total_amount("payment_value").alias("monetary"),
-        )
-        .select(key, recency.alias("recency_days"), "frequency", "monetary")
-    )
+    totals = purchase_totals(dated_orders(orders).where(f"{key} IS NOT NULL"), key)
+    return totals.select(key, recency.alias("recency_days"), "frequency", "monetary")
 
 
 @dataclass(frozen=True)

@@ -69,7 +69,8 @@ def category_scorecard(items: DataFrame, products: DataFrame, orders: DataFrame)
     ``products`` is the product dimension, and ``orders`` carry ``model_sentiment``. An order counts
     once in each category of its items; unknown and untranslated products form the null category.
     """
-    categories = products.groupBy("product_id").agg(*named(product_category="min(product_category)"))
+    one_category = named(product_category="min(product_category)")
+    categories = products.groupBy("product_id").agg(*one_category)
     ordered = lookup(items, categories, "product_id").select("order_id", "product_category")
     return (
         lookup(ordered.distinct(), orders, "order_id", "inner")

@@ -100,7 +100,8 @@ class LexiconScorer:
         )
         return (
             with_costly_column(matched, "stars", stars)
-            .withColumns({"label": star_label("stars"), "score": F.expr("0.5d + abs(stars - 3) / 4")})
+            .withColumn("label", star_label("stars"))
+            .withColumn("score", F.expr("0.5d + abs(stars - 3) / 4"))
             .drop("seen_words", "polarities", "stars")
         )
 
@@ -128,9 +129,9 @@ class LexiconScorer:
 class BatchScorer:
     """Runs any Python model on the executors, ``batch_size`` texts at a time.
 
-    ``load`` is called once per task. A text of more than ``max_tokens`` tokens is handed over as its
-    leading tokens; with None every text is handed over whole. Spark sizes tasks by bytes, which is
-    too coarse for a slow model, so ``partitions`` can spread the rows more finely.
+    ``load`` is called once per task. A text of more than ``max_tokens`` tokens is handed over as
+    its leading tokens; with None every text is handed over whole. Spark sizes tasks by bytes, which
+    is too coarse for a slow model, so ``partitions`` can spread the rows more finely.
     """
 
     load: Callable[[], TextModel]

@@ -13,6 +13,7 @@ from orderlens.functions.labels import SENTIMENTS
 from orderlens.functions.numbers import round_half_even
 from orderlens.functions.vectors import TIE_MARGIN
 from orderlens.operators import clustering
+from orderlens.operators.joins import lookup
 from orderlens.operators.rfm import FEATURES, SCALED_FEATURES, Scaling
 from orderlens.schemas import summary_frame
 from orderlens.sources.scratch import materialize
@@ -25,7 +26,7 @@ SEED = 42
 # Recent, lapsed, returning and loyal buyers, as (recency_days, frequency, monetary).
 KNOWN_CENTRES = ((60, 1, 150), (400, 1, 150), (200, 2, 400), (200, 5, 1000))
 
-_GRID_BINS = 32
+_GRID_BINS = 64
 _MIN_CELLS = 64
 _ZOOM = 8
 _MAX_ZOOMS = 8
@@ -117,9 +118,12 @@ def refine(
 
 
 def sweep(
-    buyers: DataFrame, counts: Sequence[int] = range(2, 9), n_starts: int = N_STARTS, seed: int = SEED
+    buyers: DataFrame,
+    counts: Sequence[int] = range(2, 9),
+    n_starts: int = N_STARTS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Compare how well each number of segments fits. All fits share their passes over the buyers."""
+    """Compare how well each number of segments fits. The fits share their passes."""
     buyers = materialize(buyers.select(*FEATURES))
     scaling = Scaling.fit(buyers)
     rows = []
@@ -153,6 +157,11 @@ def profiles(segmented: DataFrame) -> DataFrame:
     return mean_features(segmented).select("segment", *means, "customer_count")
 
 
+def with_segment(rows: DataFrame, segmented: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Add the ``segment`` of each row's buyer, null for a buyer without a dated order."""
+    return lookup(rows, segmented.select(key, "segment"), key).selectExpr(*rows.columns, "segment")
+
+
 def sentiment_crosstab(
     scored: DataFrame, segmented: DataFrame, key: str = "customer_id"
 ) -> DataFrame:
@@ -186,7 +195,7 @@ def _best_fits(
 
 
 def _grid_summary(points: DataFrame, scaling: Scaling) -> clustering.Summary:
-    """Sum up the points on a grid of at most 33 ** 3 cells, which widen towards the long tails.
+    """Sum up the points on a grid of at most 65 ** 3 cells, which widen towards the long tails.
 
     If an extreme buyer squeezes all others into a few cells, the grid is made finer. That splits
     fewer than 64 cells into 8 ** 3 each, so the bound holds.

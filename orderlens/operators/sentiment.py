@@ -30,7 +30,8 @@ def written_reviews(orders: DataFrame, *more_columns: str) -> DataFrame:
 
 def score_texts(reviews: DataFrame, scorer: Scorer, window: int = MODEL_WINDOW) -> DataFrame:
     """Score every non-null comment, and tell which ones are longer than the model's window."""
-    counted = reviews.where(f"{COMMENT} IS NOT NULL").withColumn("n_tokens", F.size(tokens(COMMENT)))
+    texts = reviews.where(f"{COMMENT} IS NOT NULL")
+    counted = texts.withColumn("n_tokens", F.size(tokens(COMMENT)))
     return scorer(counted, COMMENT).selectExpr(
         "review_id", "order_id", "n_tokens", f"n_tokens > {window} AS truncated", "label", "score"
     )
@@ -57,7 +58,8 @@ def with_rating_sentiment(rows: DataFrame) -> DataFrame:
 
 def scored_reviews(orders: DataFrame, scorer: Scorer, *more_columns: str) -> DataFrame:
     """Label each written review twice: from its star rating and from its text."""
-    return with_text_sentiment(with_rating_sentiment(written_reviews(orders, *more_columns)), scorer)
+    rated = with_rating_sentiment(written_reviews(orders, *more_columns))
+    return with_text_sentiment(rated, scorer)
 
 
 def negative_reviews(scored: DataFrame) -> DataFrame:
@@ -104,7 +106,7 @@ def divergent_reviews(scored: DataFrame) -> DataFrame:
 def rule_based_sentiment(
     reviews: DataFrame, lexicon: Lexicon, negators: Sequence[str] = NEGATORS
 ) -> DataFrame:
-    """Score whole comments between -1 and 1; a listed word shortly after a negator counts against."""
+    """Score whole comments between -1 and 1, turning around the words that follow a negator."""
     words = with_costly_column(reviews, "words", tokens(COMMENT))
     before = f"slice(words, greatest(i - {NEGATION_REACH}, 0) + 1, least(i, {NEGATION_REACH}))"
     negated = f"arrays_overlap({before}, array({quoted_list(negators)}))"

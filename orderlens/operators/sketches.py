@@ -79,8 +79,8 @@ def rolling_active_buyers(orders: DataFrame, key: str, window_days: int = 90) ->
 def frequent_terms(reviews: DataFrame, share: float = 0.004, error: float = 0.001) -> DataFrame:
     """Find the terms that make up about ``share`` of all tokens or more.
 
-    Each count is off by at most ``error`` times the number of tokens. Only one frequent-items sketch
-    per task is shuffled, however large the vocabulary is.
+    Each count is off by at most ``error`` times the number of tokens. Only one frequent-items
+    sketch per task is shuffled, however large the vocabulary is.
     """
     if not 0 < error < share:
         raise ValueError("The error must lie between 0 and the share.")

@@ -116,7 +116,7 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
 
 def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Return the distinct products with their English category names."""
-    translated = translate_categories(products, translation)
+    translated = translate_categories(products, translation.distinct())
     return conform(translated, WAREHOUSE["dim_product"]).distinct()
 
 
@@ -140,7 +140,7 @@ def dim_date(orders: DataFrame) -> DataFrame:
 def fact_marketing_funnel(leads: DataFrame, deals: DataFrame) -> DataFrame:
     """Pair each lead with each of its deals, or with nulls if it has none.
 
-    Spark cannot split a hot key on the right of a left join, so won and open leads are joined apart.
+    Spark cannot split a hot key on the right of a left join, so won and open leads join apart.
     """
     leads = leads.withColumn("first_contact_date", parse_date("first_contact_date"))
     deals = deals.withColumn("won_date", parse_date("won_date"))

@@ -72,7 +72,7 @@ def monthly_trend(themed_reviews: DataFrame) -> DataFrame:
         .agg(
             *named(
                 written_reviews="max(n) FILTER (WHERE theme IS NULL)",
-                counts="map_from_entries(collect_list((theme, n)) FILTER (WHERE theme IS NOT NULL))",
+                counts="map_from_entries(collect_list(if(theme IS NULL, NULL, (theme, n))))",
             )
         )
     )
@@ -93,24 +93,34 @@ def monthly_trend(themed_reviews: DataFrame) -> DataFrame:
     return cells.selectExpr("*", f"if({adjacent}, lag(share) {by_month}, NULL) AS previous_share")
 
 
-def by_funnel_exit(themed_orders: DataFrame) -> DataFrame:
-    """Show what customers complain about at each stage where their order stopped."""
+def shares_by(themed_orders: DataFrame, group: str) -> DataFrame:
+    """Give each theme its share of the complaints in each group of orders, and the money at stake.
+
+    ``n_orders`` and ``n_negative`` count the whole group. A review may have several themes, so a
+    group's shares may add up to more than 1.
+    """
     counts = (
-        theme_and_total_rows(themed_orders.withColumn("exit_stage", exit_stage()))
-        .groupBy("exit_stage", "theme")
+        theme_and_total_rows(themed_orders)
+        .groupBy(group, "theme")
         .agg(
-            *named(n="count(*)", n_negative="count_if(size(themes) > 0)"),
+            *named(n="count(*)", negative="count_if(size(themes) > 0)"),
             total_amount("payment_value").alias("payment_value"),
         )
     )
-    # The total row has the greatest counts of its stage.
-    in_stage = "OVER (PARTITION BY exit_stage)"
+    # The total row has the greatest counts of its group.
+    in_group = f"OVER (PARTITION BY {group})"
     return counts.selectExpr(
-        "exit_stage",
+        group,
         "theme",
-        f"max(n) {in_stage} AS stage_orders",
-        f"max(n_negative) {in_stage} AS stage_negative",
+        f"max(n) {in_group} AS n_orders",
+        f"max(negative) {in_group} AS n_negative",
         "n AS n_complaints",
-        f"try_divide(n, max(n_negative) {in_stage}) AS share",
+        f"try_divide(n, max(negative) {in_group}) AS share",
         "payment_value",
     ).where("theme IS NOT NULL")
+
+
+def by_funnel_exit(themed_orders: DataFrame) -> DataFrame:
+    """Show what customers complain about at each stage where their order stopped."""
+    shares = shares_by(themed_orders.withColumn("exit_stage", exit_stage()), "exit_stage")
+    return shares.withColumnsRenamed({"n_orders": "stage_orders", "n_negative": "stage_negative"})

@@ -62,9 +62,9 @@ class ByCentres:
 class ByDensity:
     """One topic per peak of density, so that the data decides the topics' number and shape.
 
-    The points are first reduced to small clusters. Each of these joins the nearest denser one within
-    ``link`` (quick shift: Vedaldi and Soatto, 2008), and points beyond ``reach`` of them all are
-    outliers. Both are multiples of the small clusters' radius, so they suit any encoder.
+    The points are first reduced to small clusters. Each of these joins the nearest denser one
+    within ``link`` (quick shift: Vedaldi and Soatto, 2008), and points beyond ``reach`` of them all
+    are outliers. Both are multiples of the small clusters' radius, so they suit any encoder.
     """
 
     max_small_clusters: int = 96

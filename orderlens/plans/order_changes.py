@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.expressions import named, quoted_list
 from orderlens.operators import star_schema
-from orderlens.operators.joins import key_filter
+from orderlens.operators.joins import KeyFilter, key_filter
 from orderlens.operators.quality import flag_unknown_customers
 from orderlens.schemas import EXPORTS, WAREHOUSE, conform, ddl, summary_frame
 from orderlens.sources.files import join
@@ -44,12 +44,17 @@ class OrderDetails:
     payments: DataFrame
     reviews: DataFrame
 
+    def thinned(self, relevant: KeyFilter) -> "OrderDetails":
+        """Leave out other orders' details, so that they are not shuffled and summed for nothing."""
+        return OrderDetails(
+            relevant(self.customers, "customer_id"),
+            relevant(self.payments, "order_id"),
+            relevant(self.reviews, "order_id"),
+        )
+
     def fact_rows(self, raw_orders: DataFrame) -> DataFrame:
-        """Turn raw orders into fact rows now, without summing up all other orders' details."""
-        orders = materialize(raw_orders)
-        relevant = key_filter(orders, "order_id")
-        payments, reviews = relevant(self.payments), relevant(self.reviews)
-        return materialize(star_schema.fact_orders(orders, payments, reviews))
+        """Turn raw orders into fact rows, once for all the writes that follow."""
+        return materialize(star_schema.fact_orders(raw_orders, self.payments, self.reviews))
 
 
 def append_exports(warehouse: Warehouse, updates: DataFrame, details: OrderDetails) -> DataFrame:
@@ -59,8 +64,9 @@ def append_exports(warehouse: Warehouse, updates: DataFrame, details: OrderDetai
     whole. Later exports still run.
     """
     inserts = updates.where("change_type = 'insert'")
-    stored = warehouse.table("fact_orders")
-    keys = materialize(_offered_keys(inserts, stored, details.customers))
+    relevant = key_filter(inserts)
+    stored, details = warehouse.table("fact_orders"), details.thinned(relevant)
+    keys = materialize(_offered_keys(inserts, relevant(stored, "order_id"), details.customers))
     exports = keys.groupBy("export_date").agg(
         *named(
             offered_rows="sum(copies)",
@@ -82,7 +88,8 @@ def append_exports(warehouse: Warehouse, updates: DataFrame, details: OrderDetai
         if faultless:
             accepted.append(export.export_date)
             n_rows += export.offered_rows
-        report.append((export.export_date, export.offered_rows, *faults.values(), faultless, n_rows))
+        findings = (export.offered_rows, *faults.values())
+        report.append((export.export_date, *findings, faultless, n_rows))
 
     if accepted:
         rows = details.fact_rows(inserts.where(f"array_contains({_dates(accepted)}, export_date)"))
@@ -92,7 +99,7 @@ def append_exports(warehouse: Warehouse, updates: DataFrame, details: OrderDetai
 
 
 def _offered_keys(inserts: DataFrame, stored: DataFrame, customers: DataFrame) -> DataFrame:
-    """Return a row per export and order id, with the earlier exports that offered it, if it is new."""
+    """Return a row per export and order id; a new id lists the earlier exports that offered it."""
     earlier = (
         "collect_list(export_date) OVER (PARTITION BY order_id ORDER BY export_date"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -137,14 +144,14 @@ class CurrentOrders:
         stopped goes on with the first one that was not.
         """
         pending = updates.where(f"NOT array_contains({_dates(self._table.tags())}, export_date)")
-        checked = materialize(with_refusal_reason(pending, details.customers))
-        export_dates = sorted(day for (day,) in checked.select("export_date").distinct().collect())
+        export_dates = sorted(day for (day,) in pending.select("export_date").distinct().collect())
         if not export_dates:
             return []
+        relevant = key_filter(pending)
+        stored, details = relevant(self._table.read(), "order_id"), details.thinned(relevant)
+        checked = materialize(with_refusal_reason(pending, details.customers))
         self._keep_refused(checked.where("reason IS NOT NULL"))
-        rows = details.fact_rows(self._effective(checked.where("reason IS NULL"))).selectExpr(
-            "*", "update_id AS last_update_id", "export_date AS last_export_date"
-        )
+        rows = details.fact_rows(_effective_changes(checked.where("reason IS NULL"), stored))
         for export_date in export_dates:
             self._table.merge(_of_export(rows, export_date), tag=str(export_date))
         return export_dates
@@ -155,27 +162,25 @@ class CurrentOrders:
         with self._refusals.add("changes") as version:
             conform(unlogged, _REFUSED_COLUMNS).write.parquet(version.path)
 
-    def _effective(self, changes: DataFrame) -> DataFrame:
-        """Keep each export's last change of an order, if it beats all that came before it."""
-        content = ", ".join(name for name in EXPORTS["raw_orders"] if name != "order_id")
-        stored = (
-            self._table.read()
-            .where("last_update_id IS NOT NULL")
-            .select("order_id", "last_update_id", "last_export_date")
-        )
-        best_so_far = "max(update_id) OVER (PARTITION BY order_id ORDER BY export_date)"
-        return (
-            changes.groupBy("order_id", "export_date")
-            .agg(*named(change=f"max(struct(update_id, {content}))"))
-            .selectExpr("order_id", "export_date", "change.*")
-            .selectExpr("*", f"{best_so_far} AS best_so_far")
-            .join(stored, "order_id", "left")
-            .where(
-                "update_id = best_so_far AND (last_update_id IS NULL OR update_id > last_update_id"
-                " OR (update_id = last_update_id AND export_date > last_export_date))"
-            )
-            .select("update_id", "export_date", *EXPORTS["raw_orders"])
-        )
+
+def _effective_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep each export's last change of an order, if it beats all that came before it."""
+    content = ", ".join(name for name in EXPORTS["raw_orders"] if name != "order_id")
+    version = "struct(last_update_id, last_export_date)"
+    stored_versions = stored.where("last_update_id IS NOT NULL").selectExpr(
+        "order_id", f"{version} AS stored_version"
+    )
+    best_so_far = "max(last_update_id) OVER (PARTITION BY order_id ORDER BY export_date)"
+    return (
+        changes.groupBy("order_id", "export_date")
+        .agg(*named(change=f"max(struct(update_id AS last_update_id, {content}))"))
+        .selectExpr("order_id", "export_date", "export_date AS last_export_date", "change.*")
+        .selectExpr("*", f"{best_so_far} AS best_so_far")
+        .where("last_update_id = best_so_far")
+        .join(stored_versions, "order_id", "left")
+        .where(f"stored_version IS NULL OR {version} > stored_version")
+        .drop("best_so_far", "stored_version")
+    )
 
 
 def with_refusal_reason(updates: DataFrame, customers: DataFrame) -> DataFrame:

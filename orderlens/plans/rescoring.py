@@ -37,7 +37,8 @@ class ScoredReviews:
         rows = sentiment.with_text_sentiment(unscored, self._scorer).unionByName(
             changes.where("action = 'kept'")
         )
-        self._table.merge(sentiment.with_rating_sentiment(rows), changes.where("action = 'removed'"))
+        removed = changes.where("action = 'removed'")
+        self._table.merge(sentiment.with_rating_sentiment(rows), removed)
 
         actions = changes.selectExpr("order_id", "action", "model_stars AS stars_before")
         return (
@@ -53,7 +54,7 @@ class ScoredReviews:
         )
 
     def _changes(self, reviews: DataFrame) -> DataFrame:
-        """Pair the reviews that differ from the store with what the model said about them before."""
+        """Pair the reviews that differ from the store with what the model said before."""
         content = f"struct(customer_id, review_score, {COMMENT})"
         stored = self.read().selectExpr("order_id", f"{content} AS old", *_MODEL_COLUMNS)
         action = (

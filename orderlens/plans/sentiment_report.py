@@ -54,5 +54,5 @@ def run(
         results.spark,
         [write_topics, sentiment.agreement(scored).first, partial(results.write, REVIEWS, scored)],
     )
-    logger.info("Scored %d reviews; %s agree with their rating.", agreement.n_reviews, agreement.label)
+    logger.info("Scored %d reviews; %s match their rating.", agreement.n_reviews, agreement.label)
     return SentimentReport(agreement.n_reviews, agreement.agreement, review_topics)

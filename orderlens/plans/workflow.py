@@ -61,7 +61,7 @@ class Workflow:
     scorer: Scorer | None = None
 
     def run(self, stop_after: str | None = None, from_scratch: bool = False) -> bool:
-        """Run the unfinished stages in order, or all of them. Return False if the load is refused."""
+        """Run the unfinished stages in order, or all. Return False if the load is refused."""
         if stop_after is not None and stop_after not in STAGES:
             raise ValueError(f"There is no stage {stop_after}.")
         run_no = self._next_run_no()
@@ -86,7 +86,7 @@ class Workflow:
         ended = [entry for entry in self._progress().values() if entry.state != "started"]
         made = {output: entry for entry in ended for output in STAGES[entry.stage]}
         stored = {
-            name: self.warehouse.table(name) if name in WAREHOUSE else self.results.read_optional(name)
+            name: (self.warehouse.table if name in WAREHOUSE else self.results.read_optional)(name)
             for name in made
         }
         measures = {

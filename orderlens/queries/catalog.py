@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("warehouse", "quality", "funnel", "retention", "leads", "sentiment", "complaints", "segments")
+AREAS = (
+    "warehouse",
+    "quality",
+    "funnel",
+    "retention",
+    "leads",
+    "sentiment",
+    "complaints",
+    "segments",
+)
 
 
 def all_queries() -> dict[str, Query]:

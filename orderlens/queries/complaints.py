@@ -21,14 +21,17 @@ def negative_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading rows of the topic table, with their share of negative reviews."""
-    return topics.leading_topics(negative_review_topics(spark, data_dir))
+    assigned = topics.assign_topics(negative_reviews(spark, data_dir))
+    return topics.leading_topics(topics.describe_topics(assigned, n_examples=0))
 
 
-def embedding_topics(spark: SparkSession, data_dir: str, encoder: Encoder | None = None) -> DataFrame:
+def embedding_topics(
+    spark: SparkSession, data_dir: str, encoder: Encoder | None = None
+) -> DataFrame:
     """Complaint topics as dense regions among embedded reviews, with the outliers set aside.
 
-    Pass a pretrained ``OnnxEncoder`` to compare meaning across languages. Without one, the embedding
-    is learned from the reviews.
+    Pass a pretrained ``OnnxEncoder`` to compare meaning across languages. Without one, the
+    embedding is learned from the reviews.
     """
     reviews = negative_reviews(spark, data_dir)
     return topics.describe_topics(topics.assign_topics(reviews, topics.ByDensity(), encoder))

@@ -52,11 +52,13 @@ COMPLAINT_PHRASES_SQL = f"""
 COMPLAINT_THEME_TREND_SQL = f"""
     WITH themes AS ({COMPLAINT_THEMES_SQL}),
     reviews AS (
-        SELECT order_id, order_month FROM ({REVIEWS_WITH_SENTIMENT_SQL}) JOIN {ORDERS} USING (order_id)
+        SELECT order_id, order_month
+        FROM ({REVIEWS_WITH_SENTIMENT_SQL}) JOIN {ORDERS} USING (order_id)
         WHERE order_month IS NOT NULL
     ),
     grid AS (
-        SELECT order_month, unnest((SELECT list(DISTINCT theme) FROM themes)) AS theme, written_reviews
+        SELECT order_month, unnest((SELECT list(DISTINCT theme) FROM themes)) AS theme,
+               written_reviews
         FROM (SELECT order_month, count(*) AS written_reviews FROM reviews GROUP BY ALL)
     ),
     cells AS (

@@ -49,6 +49,12 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.open_backlog(load_orders(spark, data_dir))
 
 
+def delivered_reviewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery days of all delivered orders that have a score, outliers included."""
+    rated = delivery.delivered_and_reviewed(load_orders(spark, data_dir, reviews=True))
+    return rated.select("order_id", "review_score", "delivery_days")
+
+
 def delivery_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated orders that were delivered within 60 days, with their delivery days."""
     rated = delivery.rated_deliveries(load_orders(spark, data_dir, reviews=True))

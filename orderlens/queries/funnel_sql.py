@@ -80,11 +80,13 @@ OPEN_ORDER_BACKLOG_SQL = f"""
     FROM days JOIN live ON b <= d GROUP BY d
 """
 
-DELIVERY_IN_RANGE_SQL = f"""
+DELIVERED_REVIEWED_ORDERS_SQL = f"""
     SELECT order_id, review_score, days AS delivery_days FROM {ORDERS}
-    WHERE review_score IS NOT NULL AND days BETWEEN 0 AND 60
+    WHERE review_score IS NOT NULL AND arrived IS NOT NULL
 """
 
+DELIVERY_IN_RANGE_SQL = f"{DELIVERED_REVIEWED_ORDERS_SQL} AND days BETWEEN 0 AND 60"
+
 DELIVERY_DAYS_BY_REVIEW_SCORE_SQL = f"""
     SELECT review_score, round_even(avg(delivery_days) * 10, 0) / 10 AS delivery_days
     FROM ({DELIVERY_IN_RANGE_SQL}) GROUP BY review_score
@@ -102,8 +104,9 @@ SELLER_SCORECARD_SQL = f"""
                sum(CASE WHEN NOT isnan(price) THEN price ELSE 0 END) AS revenue
         FROM (SELECT DISTINCT * FROM raw_order_items) WHERE seller_id IS NOT NULL GROUP BY ALL
     )
-    SELECT seller_id, sum(n_items)::BIGINT AS n_items, sum(revenue) AS revenue, count(*) AS n_orders,
-           count(arrived) AS delivered, count(*) FILTER (delivery = 'late') AS late,
+    SELECT seller_id, sum(n_items)::BIGINT AS n_items, sum(revenue) AS revenue,
+           count(*) AS n_orders, count(arrived) AS delivered,
+           count(*) FILTER (delivery = 'late') AS late,
            {exact_quantile("CASE WHEN days BETWEEN 0 AND 60 THEN days END", 50)}
                AS median_delivery_days,
            avg(review_score) AS mean_review_score

@@ -42,8 +42,8 @@ LEAD_COHORT_CONVERSION_SQL = f"""
 
 TOP_LANDING_PAGES_SQL = f"""
     SELECT origin,
-           row_number() OVER (PARTITION BY origin ORDER BY n_won DESC, n_leads, landing_page_id)::INT
-               AS rank,
+           row_number() OVER (
+               PARTITION BY origin ORDER BY n_won DESC, n_leads, landing_page_id)::INT AS rank,
            landing_page_id, n_leads, n_won, n_won / n_leads AS conversion
     FROM (
         SELECT origin, landing_page_id, count(*) AS n_leads, count(won_date) AS n_won

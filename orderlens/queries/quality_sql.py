@@ -59,7 +59,7 @@ MILESTONE_ANOMALIES_SQL = f"""
                unnest([bought, approved_at, shipped_at, arrived]) AS t
         FROM {ORDERS}
     )
-    SELECT order_id, a.stage, CASE WHEN a.t IS NULL THEN 'skipped' ELSE 'out_of_order' END AS anomaly,
+    SELECT order_id, a.stage, if(a.t IS NULL, 'skipped', 'out_of_order') AS anomaly,
            max(date_diff('second', a.t, b.t)) AS seconds_early
     FROM stages a JOIN stages b USING (order_id)
     WHERE (b.stage_no < a.stage_no AND b.t > a.t)

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import cohorts, repeat_causes, repeats, sketches, star_schema, themes
+from orderlens.operators import cohorts, repeat_causes, repeats, sketches, themes, topics
 from orderlens.operators.sentiment import with_text_sentiment
+from orderlens.operators.star_schema import with_review
 from orderlens.queries.inputs import default_scorer, load_orders
+from orderlens.queries.sentiment import negative_reviews
 from orderlens.schemas import PERSON
 from orderlens.sources.exports import read_export
 
@@ -14,6 +16,12 @@ def first_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.first_purchase_month(load_orders(spark, data_dir, persons=True), PERSON)
 
 
+def orders_with_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its person's cohort and the months since, for further cohort analyses."""
+    placed = cohorts.with_cohort(load_orders(spark, data_dir, persons=True), PERSON)
+    return placed.select("order_id", PERSON, "cohort_month", "order_month", "month_number")
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active customer ids by month of first purchase and months since."""
     return cohorts.retention(load_orders(spark, data_dir))
@@ -69,6 +77,14 @@ def repeat_purchase_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_causes.by_theme(themes.with_themes(_observed_with_reviews(spark, data_dir)))
 
 
+def repeat_purchase_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90-day repeat rate after each learned topic, to find costly complaints no theme names."""
+    assigned = topics.assign_topics(negative_reviews(spark, data_dir))
+    observed = repeats.observed_orders(load_orders(spark, data_dir, persons=True))
+    names = topics.describe_topics(assigned, n_examples=0).select("topic", "name")
+    return names.join(repeat_causes.by_topic(observed, assigned), "topic")
+
+
 def repeat_purchase_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 90-day repeat rate by review sentiment and delivery."""
     return repeat_causes.by_sentiment(_observed_with_reviews(spark, data_dir))
@@ -82,5 +98,5 @@ def repeat_purchase_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 def _observed_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the reviews last, so that their text stays out of the purchase history's shuffles."""
     observed = repeats.observed_orders(load_orders(spark, data_dir, persons=True))
-    reviewed = star_schema.with_review(observed, read_export(spark, data_dir, "raw_reviews"))
+    reviewed = with_review(observed, read_export(spark, data_dir, "raw_reviews"))
     return with_text_sentiment(reviewed, default_scorer(spark, data_dir))

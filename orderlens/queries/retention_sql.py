@@ -18,6 +18,11 @@ FIRST_PURCHASE_MONTH_SQL = f"""
     SELECT DISTINCT person AS customer_unique_id, cohort_month FROM {orders_in_cohorts("person")}
 """
 
+ORDERS_WITH_COHORT_SQL = f"""
+    SELECT order_id, person AS customer_unique_id, cohort_month, order_month, month_number
+    FROM {orders_in_cohorts("person")}
+"""
+
 COHORT_RETENTION_SQL = f"""
     SELECT cohort_month, month_number, count(DISTINCT customer_id) AS active_customers
     FROM {orders_in_cohorts("customer_id")} GROUP BY ALL

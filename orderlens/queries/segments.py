@@ -4,9 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import rfm, segments, sentiment, star_schema
+from orderlens.operators import rfm, segments, sentiment, star_schema, themes
 from orderlens.plans import segmentation_report as report
-from orderlens.queries.inputs import default_scorer, load_orders, scratch_warehouse
+from orderlens.queries.inputs import (
+    default_scorer,
+    load_orders,
+    load_scored_orders,
+    scratch_warehouse,
+)
 from orderlens.queries.sentiment import reviews_with_sentiment
 from orderlens.schemas import PERSON, PURCHASED
 from orderlens.sources.results import ResultFolder
@@ -66,6 +71,19 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.profiles(customer_rfm_segments(spark, data_dir))
 
 
+def reviews_with_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored review with its customer's segment, to read what a segment says."""
+    scored = reviews_with_sentiment(spark, data_dir)
+    return segments.with_segment(scored, customer_rfm_segments(spark, data_dir))
+
+
+def complaints_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer segment complains about; customers without one form the null segment."""
+    orders = themes.with_themes(load_scored_orders(spark, data_dir, payments=True))
+    segmented = segments.with_segment(orders, customer_rfm_segments(spark, data_dir))
+    return themes.shares_by(segmented, "segment")
+
+
 def segment_sentiment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of negative, neutral and positive reviews in each customer segment."""
     scored = reviews_with_sentiment(spark, data_dir)

@@ -5,7 +5,8 @@ from orderlens.queries.warehouse_sql import ORDERS
 
 def _features(key: str, name: str) -> str:
     return f"""
-        SELECT {key} AS {name}, min(date_diff('second', bought, snapshot_at)) // 86400 AS recency_days,
+        SELECT {key} AS {name},
+               min(date_diff('second', bought, snapshot_at)) // 86400 AS recency_days,
                count(DISTINCT order_id) AS frequency, coalesce(sum(payment_value), 0) AS monetary
         FROM {ORDERS} WHERE bought IS NOT NULL AND {key} IS NOT NULL GROUP BY {key}
     """
@@ -34,8 +35,8 @@ RFM_FEATURES_SQL = _features("customer_id", "customer_id")
 RFM_FEATURES_BY_PERSON_SQL = _features("person", "customer_unique_id")
 
 STANDARDIZE_FEATURES_SQL = f"""
-    SELECT customer_id, {_scaled("recency_days")} AS recency_z, {_scaled("frequency")} AS frequency_z,
-           {_scaled("monetary")} AS monetary_z
+    SELECT customer_id, {_scaled("recency_days")} AS recency_z,
+           {_scaled("frequency")} AS frequency_z, {_scaled("monetary")} AS monetary_z
     FROM ({RFM_FEATURES_SQL})
 """
 

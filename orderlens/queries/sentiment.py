@@ -37,7 +37,7 @@ def reviews_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each written review, labelled from all of its text however far it runs past a model's window."""
+    """Each written review, labelled from all of its text even past a model's window."""
     scorer = replace(default_scorer(spark, data_dir), max_tokens=None)
     return sentiment.scored_reviews(load_orders(spark, data_dir, reviews=True), scorer)
 
@@ -81,7 +81,7 @@ def train_sentiment_model(
 def held_out_agreement(
     spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
 ) -> DataFrame:
-    """How well the learned model matches the ratings that it has not seen, for each rating label."""
+    """How well the learned model matches the ratings that it has not seen, by rating label."""
     trial = star_model.train_and_predict(load_orders(spark, data_dir, reviews=True), held_out_from)
     return trial.held_out_agreement(["rating_sentiment"])
 
@@ -89,5 +89,6 @@ def held_out_agreement(
 def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored reviews that the review job writes, as read back, with each one's topic."""
     results = ResultFolder(spark, scratch_folder(spark, "results"))
-    outcome = report.run(scratch_warehouse(spark, data_dir), results, default_scorer(spark, data_dir))
+    warehouse = scratch_warehouse(spark, data_dir)
+    outcome = report.run(warehouse, results, default_scorer(spark, data_dir))
     return results.read(report.REVIEWS).join(outcome.review_topics, "order_id", "left")

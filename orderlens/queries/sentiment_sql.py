@@ -15,7 +15,7 @@ IS_WRITTEN = r"regexp_matches(review_comment_message, '[^\p{Zs}]')"
 
 def sentiment_of(stars: str) -> str:
     """Return the SQL that labels a number of stars."""
-    return f"CASE WHEN {stars} > 3 THEN 'positive' WHEN {stars} = 3 THEN 'neutral' ELSE 'negative' END"
+    return f"if({stars} > 3, 'positive', if({stars} = 3, 'neutral', 'negative'))"
 
 
 def scored(reviews: str, seen: str = "pos <= 512") -> str:
@@ -51,7 +51,8 @@ WHOLE_TEXT_SENTIMENT_SQL = scored(WRITTEN_REVIEWS_SQL, seen="true")
 NEGATIVE_REVIEWS_SQL = f"SELECT * FROM ({REVIEWS_WITH_SENTIMENT_SQL}) WHERE model_stars < 3"
 
 SENTIMENT_AGREEMENT_SQL = f"""
-    SELECT count(*) AS n_reviews, count(*) FILTER (rating_sentiment = model_sentiment) AS n_agreeing,
+    SELECT count(*) AS n_reviews,
+           count(*) FILTER (rating_sentiment = model_sentiment) AS n_agreeing,
            n_agreeing / nullif(n_reviews, 0) AS agreement,
            printf('%.1f%%', round_even(agreement * 1000, 0) / 10) AS label
     FROM ({REVIEWS_WITH_SENTIMENT_SQL})
@@ -76,13 +77,15 @@ DIVERGENT_REVIEWS_SQL = f"""
 
 RULE_BASED_SENTIMENT_SQL = f"""
     WITH words AS (
-        SELECT *, 0 < count(*) FILTER (word IN ('não', 'nao', 'nem', 'nunca', 'sem', 'nenhum')) OVER (
+        SELECT *, word IN ('não', 'nao', 'nem', 'nunca', 'sem', 'nenhum') AS negator,
+               0 < count(*) FILTER (negator) OVER (
                    PARTITION BY review_comment_message ORDER BY pos
                    ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS negated
         FROM {WORDS}
     ),
     sums AS (
-        SELECT order_id, count(polarity) AS n_matches, count(polarity) FILTER (negated) AS n_negated,
+        SELECT order_id, count(polarity) AS n_matches,
+               count(polarity) FILTER (negated) AS n_negated,
                coalesce(sum(polarity * CASE WHEN negated THEN -0.74 ELSE 1 END), 0)::DOUBLE AS s
         FROM ({WRITTEN_REVIEWS_SQL}) LEFT JOIN words USING (review_comment_message)
         LEFT JOIN sentiment_lexicon USING (word) GROUP BY order_id

@@ -84,7 +84,7 @@ DIM_PRODUCT_SQL = f"""
 """
 
 DIM_DATE_SQL = f"""
-    WITH times AS (SELECT unnest([{", ".join(ORDER_TIMES)}])::DATE AS d FROM ({PARSE_TIMESTAMPS_SQL})),
+    WITH times AS (SELECT unnest([{", ".join(ORDER_TIMES)}])::DATE AS d FROM {ORDERS}),
     days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS d FROM times)
     SELECT d AS date_key, year(d)::INT AS year, month(d)::INT AS month, day(d)::INT AS day,
            dayname(d) AS weekday

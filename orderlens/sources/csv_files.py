@@ -22,6 +22,8 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 # Spark cannot split a file with multi-line fields, so this bounds the work of one reading task.
 _ROWS_PER_FILE = 2_000_000
 _MAX_HEADER_BYTES = 16_384
+# A quote inside a field is doubled. By default the parser would also treat \ and NUL as escapes.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 class _Layout(NamedTuple):
@@ -53,10 +55,10 @@ def read_written_csv(spark: SparkSession, folder: str, columns: Columns) -> Data
         schema=ddl({**columns, **dict.fromkeys(arrays, "string")}),
         header=True,
         multiLine=True,
-        escape='"',
         lineSep="\n",
         # With a null marker that no text equals, only an unquoted empty field reads as null.
         nullValue=uuid.uuid4().hex,
+        **_QUOTING,
     )
     fields = {
         name: f"from_json(`{name}`, '{kind}')" if name in arrays else f"`{name}`"
@@ -77,30 +79,32 @@ def read_csv(
     The files may have further columns, each in an order of its own. Pass ``multi_line=False`` if no
     field holds a line break, so that Spark can split large files among tasks.
     """
-    parts = []
-    for layout, paths in _files_by_layout(spark, str(path)).items():
-        if absent := [name for name in columns if name not in layout.header]:
-            raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}")
-        rows = spark.read.csv(
-            paths,
-            schema=", ".join(f"field_{i} string" for i in range(len(layout.header))),
-            header=True,
-            multiLine=multi_line,
-            escape='"',
-            # Left to detect the line end, the parser would also rewrite it inside quoted text.
-            lineSep=layout.line_end,
-        )
-        markers = f"array({quoted_list(missing_markers)})"
-        fields = {name: f"field_{layout.header.index(name)}" for name in columns}
-        if missing_markers:
-            fields = {
-                name: f"if(array_contains({markers}, {field}), NULL, {field})"
-                for name, field in fields.items()
-            }
-        parts.append(rows.select(*named(**fields)))
+    parts = [
+        _read_texts(spark, paths, layout, list(columns), multi_line)
+        for layout, paths in _files_by_layout(spark, str(path)).items()
+    ]
     if not parts:
         return summary_frame(spark, [], columns)
-    return conform(reduce(DataFrame.union, parts), columns)
+    markers = f"array({quoted_list(missing_markers)})"
+    values = {name: f"if(array_contains({markers}, `{name}`), NULL, `{name}`)" for name in columns}
+    return conform(reduce(DataFrame.union, parts).select(*named(**values)), columns)
+
+
+def _read_texts(
+    spark: SparkSession, paths: list[str], layout: _Layout, names: list[str], multi_line: bool
+) -> DataFrame:
+    if absent := [name for name in names if name not in layout.header]:
+        raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}")
+    rows = spark.read.csv(
+        paths,
+        schema=", ".join(f"field_{i} string" for i in range(len(layout.header))),
+        header=True,
+        multiLine=multi_line,
+        # Left to detect the line end, the parser would also rewrite it inside quoted text.
+        lineSep=layout.line_end,
+        **_QUOTING,
+    )
+    return rows.selectExpr(*(f"field_{layout.header.index(name)} AS `{name}`" for name in names))
 
 
 def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:

@@ -27,7 +27,10 @@ class Files:
         if not self.exists(folder):
             return []
         entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joining the paths in the JVM takes one call, where asking each entry would take three.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(line.rpartition("/")[2] for line in lines.splitlines())
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

@@ -66,6 +66,11 @@ class KeyedTable:
         if len(self._current_versions()[1]) >= self._max_merges:
             self.replace(self.read())
 
+    def superseded(self) -> list[str]:
+        """List the folders from before the latest full copy, which reading no longer needs."""
+        full, _ = self._current_versions()
+        return self._folder.superseded(full) if full else []
+
     def _current_versions(self) -> tuple[Version | None, list[Version]]:
         """Return the latest full copy, if any, and the merges after it."""
         versions = self._folder.versions()

@@ -21,8 +21,8 @@ class Version(NamedTuple):
 class VersionedFolder:
     """Sub-folders such as ``v000002-full``, each of which counts once it has a ``.done`` file.
 
-    Readers never see a half-written version. Nothing is ever deleted: removing old versions is left
-    to the storage's retention rules. There must be one writer at a time.
+    Readers never see a half-written version. Nothing is deleted, as only the owner of the storage
+    knows when no reader needs an old version any more. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -48,6 +48,18 @@ class VersionedFolder:
         yield version
         self.files.create(f"{version.path}.done")
 
+    def superseded(self, oldest_needed: Version | None = None) -> list[str]:
+        """List the data, finished or not, from before a version; by default before the latest.
+
+        It may be deleted once no running job reads it. The ``.done`` files must stay.
+        """
+        needed = oldest_needed or self.latest()
+        return [
+            join(self.location, entry[0])
+            for entry in self._entries()
+            if needed and not entry["done"] and int(entry["number"]) < needed.number
+        ]
+
     def mark(self, label: str) -> None:
         """Add a version that has a label and no data."""
         with self.add(label):

@@ -61,8 +61,11 @@ class Warehouse:
         """Replace the rows of the given tables. None of them changes until all are written."""
         with ExitStack() as stack:
             paths = {name: stack.enter_context(self._folder(name).add()).path for name in tables}
-            writers = {name: conform(rows, WAREHOUSE[name]).write for name, rows in tables.items()}
-            run_together(self.spark, (partial(writers[name].parquet, paths[name]) for name in paths))
+            writes = (
+                partial(conform(rows, WAREHOUSE[name]).write.parquet, paths[name])
+                for name, rows in tables.items()
+            )
+            run_together(self.spark, writes)
         for name, path in paths.items():
             self._register(name, path)
 

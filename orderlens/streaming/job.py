@@ -13,9 +13,10 @@ from orderlens.sources.keyed_table import KeyedTable
 class StreamingJob(ABC):
     """Keeps a table under ``location`` current, and resumes from its checkpoint there.
 
-    Exports can be months late, so no job has a watermark and no row is dropped for its age. Spark's
-    state store holds a row per key, and each batch writes only the keys that it changed. A batch that
-    runs again after a failure writes the same values again, which does no harm.
+    Exports can be months late, so no job has a watermark and no row is dropped for its age. Each
+    batch writes only the keys that it changed. A batch may run again after a failure: jobs that
+    aggregate in Spark's state store then write the same values again, and jobs that add to stored
+    figures recognise the batch by its tag.
     """
 
     key: str
@@ -38,7 +39,7 @@ class StreamingJob(ABC):
         return self.table.read()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It runs at intervals such as ``"5 minutes"``, or until it has caught up."""
+        """Start the job. It runs at intervals like ``"5 minutes"``, or until it has caught up."""
         return (
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -53,13 +54,17 @@ class StreamingJob(ABC):
         self.start(*streams).awaitTermination()
 
 
+def batch_tag(batch_id: int) -> str:
+    return f"batch{batch_id}"
+
+
 def add_counts_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> bool:
     """Add a batch's increments to a table of counts by day or month, unless they are in it already.
 
     Adding twice would be wrong, so the batch's number is committed with the sums. Returns whether
     the increments were added.
     """
-    tag = f"batch{batch_id}"
+    tag = batch_tag(batch_id)
     if tag in table.tags():
         return False
     figures = [name for name in table.columns if name != table.key]

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from orderlens.functions.expressions import named
 from orderlens.functions.numbers import total_amount
 from orderlens.functions.times import elapsed_days, month_start
-from orderlens.operators import star_schema
-from orderlens.operators.joins import key_filter, lookup
+from orderlens.operators import rfm, star_schema
+from orderlens.operators.joins import key_filter
+from orderlens.operators.quality import stacked
 from orderlens.schemas import MILESTONES, ORDER_TIMES, PARSED_ORDER, PERSON, PURCHASED
 from orderlens.sources.files import join
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.scratch import materialize
-from orderlens.streaming.job import StreamingJob, add_counts_once
+from orderlens.streaming.job import StreamingJob, add_counts_once, batch_tag
 
 
 class OrderState(StreamingJob):
@@ -28,8 +29,8 @@ class OrderState(StreamingJob):
 
     def changes(self, updates: DataFrame) -> DataFrame:
         keyed = updates.where("order_id IS NOT NULL")
-        content = ", ".join(("changed_at", "customer_id", "order_status", *ORDER_TIMES))
-        versions = keyed.selectExpr("order_id", f"struct(update_id, export_date, {content}) AS change")
+        fields = ("update_id", "export_date", "changed_at", "customer_id", "order_status")
+        versions = keyed.select("order_id", F.struct(*fields, *ORDER_TIMES).alias("change"))
         # The ids seen so far are state rows of their own, not a set that grows with a busy order.
         first_seen = keyed.select("order_id", "update_id").dropDuplicates()
         return star_schema.parse_order_times(
@@ -72,14 +73,16 @@ class FunnelCounts(StreamingJob):
 
     def changes(self, updates: DataFrame) -> DataFrame:
         reached = {stage: f"{time} IS NOT NULL" for stage, time in MILESTONES.items()}
+        # An order counts as purchased even without a purchase time.
+        reached["purchased"] = "true"
         month = month_start(PURCHASED).alias("order_month")
-        state = F.struct("update_id", "export_date", month, *named(**reached | {"purchased": "true"}))
+        state = F.struct("update_id", "export_date", month, *named(**reached))
         parsed = star_schema.parse_order_times(updates.where("order_id IS NOT NULL"))
         return parsed.select("order_id", state.alias("state"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         latest = materialize(batch.groupBy("order_id").agg(*named(state="max(state)")))
-        known = key_filter(latest, "order_id")(self._orders.read())
+        known = key_filter(latest)(self._orders.read(), "order_id")
         newer = materialize(
             latest.join(known.withColumnRenamed("state", "before"), "order_id", "left").where(
                 "before IS NULL OR state > before"
@@ -144,7 +147,7 @@ class PersonRfm(StreamingJob):
     """Each person's recency, frequency and spend, from a stream of orders.
 
     Recency changes for everyone with each new order, so the last purchase is stored and recency is
-    worked out on reading. Orders without a person are kept under a null key, as they move the clock.
+    worked out on reading. Orders without a person stay under a null key, as they move the clock.
     """
 
     key = PERSON
@@ -154,22 +157,46 @@ class PersonRfm(StreamingJob):
         "frequency": "bigint",
         "monetary": "double",
     }
+    output_mode = "append"
 
-    def __init__(self, spark: SparkSession, location: str, customers: DataFrame, payments: DataFrame):
+    def __init__(
+        self, spark: SparkSession, location: str, customers: DataFrame, payments: DataFrame
+    ):
         super().__init__(spark, location)
-        self._persons = materialize(star_schema.customer_attribute(customers, PERSON))
-        self._totals = materialize(star_schema.payment_totals(payments).drop("n_payments"))
+        self._customers = customers
+        self._payments = payments
 
     def changes(self, orders: DataFrame) -> DataFrame:
         dated = star_schema.dated_orders(star_schema.parse_order_times(orders))
-        return (
-            lookup(dated.join(self._totals, "order_id", "left"), self._persons, "customer_id")
+        return dated.select("order_id", "customer_id", PURCHASED)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch to its persons' figures.
+
+        Joining the stream itself to the complete exports would shuffle those for every batch. Here
+        they are first thinned out to the batch's keys.
+        """
+        if batch_tag(batch_id) in self.table.tags():
+            return
+        orders = materialize(batch)
+        relevant = key_filter(orders)
+        paid = star_schema.with_payment(orders, relevant(self._payments, "order_id"))
+        placed = star_schema.with_customer(paid, relevant(self._customers, "customer_id"))
+        added = materialize(rfm.purchase_totals(placed, PERSON))
+        stored = key_filter(added)(self.table.read(), PERSON)
+        totals = (
+            stacked({"batch": added, "table": stored}, "source")
             .groupBy(PERSON)
             .agg(
-                *named(last_purchase_at=f"max({PURCHASED})", frequency="count(*)"),
-                total_amount("payment_value").alias("monetary"),
+                *named(
+                    last_purchase_at="max(last_purchase_at)",
+                    frequency="sum(frequency)",
+                    monetary="sum(monetary)",
+                    changed="any(source = 'batch')",
+                )
             )
         )
+        self.table.merge(totals.where("changed"), tag=batch_tag(batch_id))
 
     def current(self) -> DataFrame:
         persons = self.table.read()

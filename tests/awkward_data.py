@@ -1,7 +1,7 @@
 """A small marketplace, made up for the tests, in which every oddity is common.
 
-Ids, times and texts come from short lists, so that ties, copies, conflicts, hot keys and broken links
-between tables all occur many times.
+Ids, times and texts come from short lists, so that ties, copies, conflicts, hot keys and broken
+links between tables all occur many times.
 """
 
 import random

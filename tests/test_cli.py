@@ -14,7 +14,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_a_query_is_written_out(spark, awkward_dir, tmp_path):
-    assert cli.main(["query", "dim_seller", f"--data={awkward_dir}", f"--output={tmp_path}/out"]) == 0
+    folders = [f"--data={awkward_dir}", f"--output={tmp_path}/out"]
+    assert cli.main(["query", "dim_seller", *folders]) == 0
     assert_same(pq.read_table(tmp_path / "out"), run_sql(awkward_dir, DIM_SELLER_SQL))
 
 

@@ -11,7 +11,7 @@ from tests.support import assert_same, tuples
 
 COLUMNS = {"id": "int", "text": "string"}
 # Made up for the test: everything that a CSV parser might take for structure.
-PIECES = ('"', ",", "\\", "\r", "\n", "\r\n", "\t", " ", " ", "#", "'", "NA", "é", "😠")
+PIECES = ('"', ",", "\\", "\r", "\n", "\r\n", "\t", " ", " ", "\0", "#", "'", "NA", "é", "😠")
 texts = st.none() | st.lists(st.sampled_from(PIECES), max_size=5).map("".join)
 
 

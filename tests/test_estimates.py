@@ -62,7 +62,8 @@ def test_delivery_percentiles_have_the_right_rank(spark, data):
         seconds = np.array(exact.pop(score))
         assert n_orders == len(seconds)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert (seconds < estimate).mean() - 0.002 <= share <= (seconds <= estimate).mean() + 0.002
+            assert (seconds < estimate).mean() <= share + 0.002
+            assert (seconds <= estimate).mean() >= share - 0.002
     assert not exact
 
 
@@ -105,7 +106,8 @@ def test_odds_ratios_lie_at_the_minimum_of_the_penalised_loss(spark, data):
 
 
 def test_there_are_no_odds_unless_both_outcomes_occur(spark):
-    orders = fact(spark, [{PERSON: str(year), PURCHASED: datetime(year, 1, 1)} for year in (2021, 2022)])
+    buyers = [{PERSON: str(year), PURCHASED: datetime(year, 1, 1)} for year in (2021, 2022)]
+    orders = fact(spark, buyers)
     observed = repeats.observed_orders(orders).selectExpr("*", "string(NULL) AS model_sentiment")
     fitted = repeat_causes.odds_ratios(observed).collect()
     assert [row[1:] for row in fitted] == [(n, None) for n in (0, 1, 0, 0, 0, 1)]

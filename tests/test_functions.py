@@ -32,9 +32,11 @@ def test_calendar_and_elapsed_time_differ(spark):
         (datetime(2018, 11, 3, 12), datetime(2018, 11, 4, 12)),
     ]
     rows = summary_frame(spark, spans, {"a": "timestamp_ntz", "b": "timestamp_ntz"})
-    measures = (times.calendar_days, times.elapsed_days, times.calendar_months, times.elapsed_seconds)
-    found = rows.select(*(measure("a", "b") for measure in measures), times.month_start("b"))
-    assert found.collect() == [(1, 0, 1, 7200, date(2022, 1, 1)), (1, 1, 0, 86400, date(2018, 11, 1))]
+    calendar = rows.select(times.calendar_days("a", "b"), times.calendar_months("a", "b"))
+    assert calendar.collect() == [(1, 1), (1, 0)]
+    elapsed = rows.select(times.elapsed_days("a", "b"), times.elapsed_seconds("a", "b"))
+    assert elapsed.collect() == [(0, 7200), (1, 86400)]
+    assert rows.select(times.month_start("a")).first() == (date(2021, 12, 1),)
 
 
 def test_halves_go_to_even_after_scaling(spark):

@@ -220,7 +220,9 @@ def test_a_refresh_scores_only_new_and_changed_texts(spark, tmp_path):
     scorer = BatchScorer(lambda: model)
     store = ScoredReviews(spark, tmp_path, scorer)
     store.rebuild(orders(same=("ab", 1), rerated=("ab", 1), edited=("ab", 1), blanked=("ab", 1)))
-    now = orders(same=("ab", 1), rerated=("ab", 5), edited=("ab ", 1), blanked=(" ", 1), new=("abcd", None))
+    now = orders(
+        same=("ab", 1), rerated=("ab", 5), edited=("ab ", 1), blanked=(" ", 1), new=("abcd", None)
+    )
     seen.value = 0
     assert [row[:5] for row in tuples(store.refresh(now))] == [
         ("blanked", "removed", 2, None, None),

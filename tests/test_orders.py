@@ -37,7 +37,11 @@ def test_the_latest_review_wins_whole(spark):
     ]
     raw = export(spark, "raw_reviews", (dict(zip(columns, review)) for review in reviews))
     latest = star_schema.latest_review(raw).select("order_id", "review_score", COMMENT, "n_reviews")
-    assert tuples(latest) == [("silent", None, None, 2), ("tied", 1, "😠", 4), ("undated", 1, "undated", 2)]
+    assert tuples(latest) == [
+        ("silent", None, None, 2),
+        ("tied", 1, "😠", 4),
+        ("undated", 1, "undated", 2),
+    ]
 
 
 def test_an_unpaid_order_differs_from_one_with_missing_amounts(spark):
@@ -60,7 +64,8 @@ def test_drop_off_may_be_negative_zero_or_unknown(spark):
 
 
 def test_both_bounds_of_delivery_days_are_included(spark):
-    orders = [{PURCHASED: START, DELIVERED: after(days), "review_score": 3} for days in (-1, 0, 60, 61)]
+    arrivals = map(after, (-1, 0, 60, 61))
+    orders = [{PURCHASED: START, DELIVERED: time, "review_score": 3} for time in arrivals]
     rated = delivery.rated_deliveries(fact(spark, orders))
     assert tuples(rated.select("delivery_days")) == [(0,), (60,)]
 
@@ -90,7 +95,8 @@ def test_only_the_person_shows_retention(spark):
 
 
 def test_history_at_the_edges_of_carts_and_of_the_horizon(spark):
-    times = [START, START, after(seconds=1), after(90, seconds=1), after(180, seconds=2), after(181)]
+    offsets = [(0, 0), (0, 0), (0, 1), (90, 1), (180, 2), (181, 0)]
+    times = [after(days, seconds=seconds) for days, seconds in offsets]
     orders = [*({PERSON: "p", PURCHASED: time} for time in times), {PURCHASED: after(270)}]
     history = repeats.purchase_history(fact(spark, orders))
     assert tuples(history.select("order_id", "order_no", "next_purchase_at", "repeated")) == [

@@ -54,9 +54,9 @@ def test_the_deals_of_a_hot_lead_are_split_among_tasks(large):
 def test_keys_are_broadcast_only_within_their_size_bound(large):
     table = large.range(5).selectExpr("string(id) AS key")
     keys = table.where("key < '2'")
-    thinned = key_filter(keys, "key")(table)
+    thinned = key_filter(keys, max_rows=2)(table, "key")
     assert "BroadcastHashJoin" in final_plan(thinned) and tuples(thinned) == [("0",), ("1",)]
-    assert key_filter(keys, "key", max_bytes=10)(table) is table
+    assert key_filter(keys, max_rows=1)(table, "key") is table
 
 
 def test_the_funnel_reads_no_review_text(large, awkward_dir):

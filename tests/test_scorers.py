@@ -93,7 +93,8 @@ def test_a_pretrained_classifier_reads_long_texts_in_windows(spark, tmp_path):
 
     english = {"bom": "good", "ruim": "bad"}
     translating = pretrained.translating(lambda: lambda texts: [*map(english.get, texts)], scorer)
-    assert scores(spark, translating, english) == {"bom": ("5 stars", sure), "ruim": ("1 star", sure)}
+    answers = scores(spark, translating, english)
+    assert answers == {"bom": ("5 stars", sure), "ruim": ("1 star", sure)}
 
 
 def test_the_learned_model_beats_the_commonest_label_on_later_reviews(spark):
@@ -108,7 +109,8 @@ def test_the_learned_model_beats_the_commonest_label_on_later_reviews(spark):
 
 
 def test_the_learned_model_ignores_held_out_scores_and_can_be_saved(spark, tmp_path):
-    earlier = [{COMMENT: "gostei muito", "review_score": 5}, {COMMENT: "não gostei", "review_score": 2}]
+    ratings = {"gostei muito": 5, "não gostei": 2}
+    earlier = [{COMMENT: text, "review_score": score} for text, score in ratings.items()]
     misleading = {COMMENT: "NÃO GOSTEI", "review_score": 4, PURCHASED: datetime(2022, 9, 1)}
     trial = star_model.train_and_predict(fact(spark, earlier + [misleading] * 5), date(2022, 9, 1))
     stars = tuples(trial.predictions.select("order_id", "held_out", "model_stars"))

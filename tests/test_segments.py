@@ -1,5 +1,7 @@
 """Segments, against a plain in-memory k-means."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -7,6 +9,7 @@ from orderlens.operators import segments
 from orderlens.operators.rfm import FEATURES
 from orderlens.queries import segments as queries
 from orderlens.queries import segments_sql
+from orderlens.queries.complaints_sql import COMPLAINT_THEMES_SQL
 from orderlens.queries.sentiment_sql import REVIEWS_WITH_SENTIMENT_SQL
 from orderlens.queries.warehouse_sql import parsed
 from orderlens.schemas import PERSON, PURCHASED, summary_frame
@@ -48,7 +51,8 @@ def means_of(points, labels):
 
 
 def cost_of(points, labels):
-    return sum(points[labels == label].var(axis=0).sum() * sum(labels == label) for label in set(labels))
+    clusters = (points[labels == label] for label in set(labels))
+    return sum(len(members) * members.var(axis=0).sum() for members in clusters)
 
 
 def best_of_ten(points, k):
@@ -89,7 +93,8 @@ def test_person_segments_cope_with_a_dominant_buyer(spark, awkward_dir):
 def test_an_outlier_in_every_feature_does_not_hide_the_other_groups(spark):
     groups = [(days + i % 3, 1, 50.0 + i % 7) for days in (10, 60, 110) for i in range(40)]
     segmented = segments.segment(buyers(spark, [*groups, (700_000, 9000, 1e9)]))
-    assert [row.segment for row in sorted(segmented.collect())] == [0] * 40 + [1] * 40 + [2] * 40 + [3]
+    expected = [0] * 40 + [1] * 40 + [2] * 40 + [3]
+    assert [row.segment for row in sorted(segmented.collect())] == expected
 
 
 @pytest.mark.parametrize(
@@ -118,18 +123,32 @@ def test_profiles_crosstab_and_report_describe_the_same_segments(spark, customer
     assert tuples(queries.segment_profiles(spark, data)) == list(profiles.itertuples(name=None))
     assert tuples(queries.segment_sizes(spark, data)) == list(groups.size().items())
 
-    reviews = run_sql(data, REVIEWS_WITH_SENTIMENT_SQL).to_pandas().merge(customers, on="customer_id")
+    reviews = run_sql(data, REVIEWS_WITH_SENTIMENT_SQL).to_pandas().merge(customers)
     counts = reviews.groupby(["segment", "model_sentiment"]).size().unstack(fill_value=0)
     shares = counts.div(counts.sum(axis=1), axis=0).round(3)
-    expected = [(segment, counts.loc[segment].sum(), *shares.loc[segment]) for segment in counts.index]
+    expected = [(no, counts.loc[no].sum(), *shares.loc[no]) for no in counts.index]
     assert tuples(queries.segment_sentiment_crosstab(spark, data)) == expected
 
     report = tuples(queries.segmentation_report(spark, data))
-    assert [(row[0], row[4]) for row in report] == sorted(zip(customers.customer_id, customers.segment))
+    fitted = sorted(zip(customers.customer_id, customers.segment))
+    assert [(row[0], row[4]) for row in report] == fitted
     figures = profiles[["size", *FEATURES]].join(shares)
     assert {row[4:] for row in report} == set(figures.itertuples(name=None))
 
 
+def test_reviews_and_complaints_get_their_customers_segment(spark, customers):
+    data = sample_data("sf0.01")
+    segment_of = dict(zip(customers.customer_id, customers.segment))
+    reviews = tuples(run_sql(data, REVIEWS_WITH_SENTIMENT_SQL))
+    expected = [(*review, segment_of.get(review[1])) for review in reviews]
+    assert tuples(queries.reviews_with_segment(spark, data)) == expected
+
+    owned = f"SELECT customer_id, theme FROM raw_orders NATURAL JOIN ({COMPLAINT_THEMES_SQL})"
+    counts = Counter((segment_of.get(who), theme) for who, theme in tuples(run_sql(data, owned)))
+    found = queries.complaints_by_segment(spark, data).collect()
+    assert {(row.segment, row.theme): row.n_complaints for row in found} == counts
+
+
 def test_refining_follows_plain_lloyd_from_the_known_centres(spark):
     data = sample_data("sf0.01")
     values = values_of(run_sql(data, segments_sql.RFM_FEATURES_BY_PERSON_SQL).to_pandas())

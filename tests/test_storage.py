@@ -27,6 +27,7 @@ def test_an_unfinished_version_is_neither_read_nor_overwritten(spark, tmp_path):
     with folder.add() as retry:
         assert not Path(retry.path).exists()
     assert folder.versions() == [first, retry]
+    assert folder.superseded() == [first.path, broken.path]
 
 
 def test_a_summary_is_one_sorted_file_that_can_be_replaced_and_withdrawn(spark, tmp_path):
@@ -95,11 +96,15 @@ def test_a_keyed_table_matches_a_dictionary_across_compactions(spark, tmp_path):
         expected = {key: value for key, value in (expected | changed).items() if key not in deleted}
         assert sorted(tuples(table.read()), key=repr) == sorted(expected.items(), key=repr)
     assert table.tags() == {f"step-{number}" for number in range(len(steps))}
-    assert len(list(tmp_path.glob("*-full"))) == 1
+    still_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    superseded = {Path(folder).name for folder in table.superseded()}
+    assert len(superseded) == len(still_read) == 3 and not superseded & still_read
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
-    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.conf.get.return_value = None
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_folder(cluster)

@@ -9,6 +9,8 @@ import pytest
 from orderlens.operators import topics
 from orderlens.operators.pretrained import OnnxEncoder
 from orderlens.queries import complaints
+from orderlens.queries.retention import repeat_purchase_by_topic
+from orderlens.queries.retention_sql import OBSERVED
 from orderlens.queries.sentiment import negative_reviews
 from orderlens.queries.sentiment_sql import NEGATIVE_REVIEWS_SQL
 from orderlens.schemas import COMMENT, RESULTS
@@ -26,7 +28,8 @@ STRAYS = ["😠", "abacaxi", "xadrez zebra"]
 
 def planted_reviews(spark):
     rng = random.Random(3)
-    texts = [" ".join(rng.sample(words.split(), 4)) for words, n in PLANTED.items() for _ in range(n)]
+    sources = [words.split() for words, n in PLANTED.items() for _ in range(n)]
+    texts = [" ".join(rng.sample(words, 4)) for words in sources]
     return fact(spark, [{COMMENT: text} for text in texts + STRAYS])
 
 
@@ -83,7 +86,7 @@ def test_the_topic_table_describes_the_same_topics_under_any_partitioning(spark,
     described = sorted(tuples(table))
     assert [row[0] for row in described] == sorted(comments)
     for topic, size, name, terms, examples in described:
-        weights = {term: n * math.log(1 + mean / overall[term]) for term, n in counts[topic].items()}
+        weights = {t: n * math.log(1 + mean / overall[t]) for t, n in counts[topic].items()}
         assert terms == sorted(weights, key=lambda term: (-weights[term], term))[:10]
         assert size == len(comments[topic]) and name == "_".join([str(topic), *terms[:4]])
         distinct = set(comments[topic])
@@ -93,8 +96,19 @@ def test_the_topic_table_describes_the_same_topics_under_any_partitioning(spark,
     assert complaints.top_complaint_topics(spark, sample_data("sf0.01")).collect() == leading
 
 
+def test_repeat_rates_follow_the_topics(spark, assigned):
+    observed = run_sql(sample_data("sf0.01"), f"SELECT order_id, repeat_90d FROM {OBSERVED}")
+    orders = observed.to_pandas().merge(assigned, how="left")
+    rates = repeat_purchase_by_topic(spark, sample_data("sf0.01")).collect()
+    assert {row.topic for row in rates} == set(orders.topic.dropna())
+    for row in rates:
+        rate = orders.repeat_90d.groupby(orders.topic == row.topic).mean()
+        assert (row.repeat_rate, row.baseline_rate) == pytest.approx((rate[True], rate[False]))
+
+
 def test_planted_topics_are_recovered(spark):
-    assert_planted_topics_are_found(topics.assign_topics(planted_reviews(spark), topics.ByCentres(4)))
+    reviews = planted_reviews(spark)
+    assert_planted_topics_are_found(topics.assign_topics(reviews, topics.ByCentres(4)))
 
 
 def test_density_finds_the_number_of_topics_in_a_pretrained_space(spark, tmp_path):

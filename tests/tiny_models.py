@@ -29,7 +29,8 @@ def write_model(folder: Path, vectors: dict[str, list[float]], classifier: bool)
         nodes.append(_node("CastLike", ["attention_mask", "table"], "mask"))
         nodes.append(_node("Einsum", ["tokens", "mask"], "logits") + _field(5, equation))
     values = np.array(list(table.values()), "<f4").tobytes()
-    weights = _field(1, len(table), width) + _field(2, _FLOAT) + _field(8, "table") + _field(9, values)
+    shape = _field(1, len(table), width)
+    weights = shape + _field(2, _FLOAT) + _field(8, "table") + _field(9, values)
     graph = (
         _field(1, *nodes)
         + _field(2, "tiny")
