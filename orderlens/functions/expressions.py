@@ -1,6 +1,7 @@
-"""Building columns from SQL text."""
+"""Small helpers for writing expressions and plans."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,12 @@ def quoted_list(texts: Iterable[str]) -> str:
     return ", ".join(map(quoted, texts))
 
 
+def stacked(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Unite tables of the same columns, with each table's name in a leading ``label`` column."""
+    labelled = (rows.selectExpr(f"{quoted(name)} AS {label}", "*") for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however it is used later.
 

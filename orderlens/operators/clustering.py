@@ -64,25 +64,19 @@ class Summary:
     exact: bool
 
 
-def summarise(points: DataFrame, width: int, cell: Sequence[Column]) -> Summary:
-    """Sum up all points by ``cell``, whose number of values the caller must bound."""
-    axes = [f"point[{i}]" for i in range(width)]
-    cells = (
-        points.groupBy(*cell)
-        .agg(
-            *named(
-                size="count(*)",
-                mean=f"array({', '.join(f'avg({axis})' for axis in axes)})",
-                exact="min(xxhash64(point)) = max(xxhash64(point))",
-            )
-        )
-        .select("size", "mean", "exact")
-        .toArrow()
+def summarise(points: DataFrame, width: int, cell: Sequence[str]) -> Summary:
+    """Sum up all points by the SQL expressions ``cell``, whose values the caller must bound."""
+    keys = {f"cell_{i}": expression for i, expression in enumerate(cell)}
+    figures = named(
+        size="count(*)",
+        mean=f"array({', '.join(f'avg(point[{i}])' for i in range(width))})",
+        exact="min(xxhash64(point)) = max(xxhash64(point))",
     )
-    # Rounding and sorting remove what the order of rows and partitions left in the result.
+    cells = points.groupBy(*named(**keys)).agg(*figures).toArrow()
+    # Sorting and rounding remove what the order of rows and partitions left in the result.
+    cells = cells.sort_by([(key, "ascending") for key in keys])
     means = to_matrix(cells["mean"].combine_chunks(), width).round(9)
-    order = np.lexsort(means.T)
-    return Summary(means[order], cells["size"].to_numpy()[order], all(cells["exact"].to_pylist()))
+    return Summary(means, cells["size"].to_numpy(), all(cells["exact"].to_pylist()))
 
 
 def lloyd(

@@ -51,8 +51,20 @@ def active_months(orders: DataFrame, key: str = "customer_id", *measures: Column
 
 
 def retention(orders: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Count the active buyers of each cohort by months since; undated orders have a null offset."""
-    return active_months(orders, key).groupBy(*_CELL).agg(*named(active_customers="count(*)"))
+    """Count the active buyers of each cohort by months since; undated orders have a null offset.
+
+    A buyer's set of months is bounded by the calendar, so one shuffle by buyer is enough.
+    """
+    # The struct keeps the null month, which a set would drop.
+    months = F.collect_set(F.struct(month_start(PURCHASED).alias("start")))
+    return (
+        orders.where(f"{key} IS NOT NULL")
+        .groupBy(key)
+        .agg(months.alias("months"))
+        .selectExpr("array_min(months.start) AS cohort_month", "explode(months.start) AS month")
+        .groupBy("cohort_month", calendar_months("cohort_month", "month").alias("month_number"))
+        .agg(*named(active_customers="count(*)"))
+    )
 
 
 def retention_rates(orders: DataFrame, key: str) -> DataFrame:

@@ -98,8 +98,10 @@ def _gram_matrix(texts: DataFrame, vocabulary: pa.Array, rarity: np.ndarray) ->
                 np.add.at(sums, terms[first] * size + terms[second], weights[first])
                 goes_on = second + 1 < text_ends[first]
                 first, second = first[goes_on], second[goes_on] + 1
-        filled = np.flatnonzero(sums)
-        yield pa.record_batch({"slot": filled, "value": sums[filled]})
+        square = sums.reshape(size, size)
+        upper = np.triu(square) + np.tril(square, -1).T
+        filled = np.flatnonzero(upper)
+        yield pa.record_batch({"slot": filled, "value": upper.ravel()[filled]})
 
     partials = texts.mapInArrow(partial_sums, "slot long, value long")
     slots, totals = partials.groupBy("slot").sum("value").toArrow().columns

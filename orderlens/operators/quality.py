@@ -1,11 +1,10 @@
 """Checks of keys and times, which Parquet cannot enforce by itself."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from orderlens.functions.expressions import named, quoted
+from orderlens.functions.expressions import named, quoted, stacked
 from orderlens.functions.times import parse_time
 from orderlens.operators.joins import lookup
 from orderlens.schemas import MILESTONES, ORDER_TIMES
@@ -33,12 +32,6 @@ EXPORT_CHILDREN = {
 }
 
 
-def stacked(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Unite tables of the same columns, with each table's name in a leading ``label`` column."""
-    labelled = (rows.selectExpr(f"{quoted(name)} AS {label}", "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Return the ``name`` and number of rows ``n`` of each table."""
     counts = {name: rows.selectExpr("count(*) AS n") for name, rows in tables.items()}

@@ -204,7 +204,7 @@ def _grid_summary(points: DataFrame, scaling: Scaling) -> clustering.Summary:
     for zoom in range(_MAX_ZOOMS):
         bins = _GRID_BINS * _ZOOM**zoom
         cell = [
-            F.expr(f"bigint((asinh(point[{i}]) - {low!r}d) / {high - low or 1.0!r}d * {bins})")
+            f"bigint(0.5d + (asinh(point[{i}]) - {low!r}d) / {high - low or 1.0!r}d * {bins})"
             for i, (low, high) in enumerate(zip(lows, highs))
         ]
         summary = clustering.summarise(points, len(FEATURES), cell)

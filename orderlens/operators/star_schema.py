@@ -1,6 +1,6 @@
 """Turning the raw exports into the rows of the warehouse's dimensions and facts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import named
@@ -12,7 +12,11 @@ from orderlens.schemas import COMMENT, ORDER_TIMES, PERSON, PURCHASED, WAREHOUSE
 # Of an order's reviews the greatest in these terms wins. Dates compare as text, and an undated
 # review beats all dated ones.
 _REVIEW_PRECEDENCE = (
-    "review_creation_date IS NULL AS undated, review_creation_date, review_id, review_score"
+    "review_creation_date IS NULL AS undated",
+    "review_creation_date",
+    "review_id",
+    "review_score",
+    COMMENT,
 )
 
 
@@ -30,32 +34,15 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def newest_review() -> Column:
-    """Aggregate raw reviews to a struct with the date, id, score and comment of the latest."""
-    return F.expr(f"max(struct({_REVIEW_PRECEDENCE}, {COMMENT}))")
-
-
 def latest_review(reviews: DataFrame) -> DataFrame:
-    """Keep the most recent review of each order, and count its reviews.
-
-    The comment only breaks the last tie, so the other columns have an aggregate without it. A query
-    that needs only scores then never reads or shuffles any text.
-    """
+    """Keep the most recent review of each order, and count its reviews. Works on streams too."""
+    latest = f"max(struct({', '.join(_REVIEW_PRECEDENCE)}))"
+    fields = ("review_id", "review_score", COMMENT, "review_creation_date")
     return (
         reviews.where("order_id IS NOT NULL")
         .groupBy("order_id")
-        .agg(
-            *named(brief=f"max(struct({_REVIEW_PRECEDENCE}))", n_reviews="count(*)"),
-            newest_review().alias("whole"),
-        )
-        .selectExpr(
-            "order_id",
-            "brief.review_id",
-            "brief.review_score",
-            f"whole.{COMMENT}",
-            "brief.review_creation_date",
-            "n_reviews",
-        )
+        .agg(*named(latest=latest, n_reviews="count(*)"))
+        .selectExpr("order_id", *(f"latest.{name}" for name in fields), "n_reviews")
     )
 
 
@@ -70,14 +57,21 @@ def with_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     return orders.join(latest, "order_id", "left")
 
 
-def customer_attribute(customers: DataFrame, attribute: str) -> DataFrame:
-    """Give each customer id one value of an attribute: the smallest, if its rows disagree."""
-    return customers.groupBy("customer_id").agg(F.min(attribute).alias(attribute))
+def with_review_score(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add only the score of each order's latest review, without reading or shuffling any text.
+
+    Comments only break ties between reviews of the same score, so they can be left out.
+    """
+    return with_review(orders, reviews.withColumn(COMMENT, F.expr("string(NULL)"))).drop(COMMENT)
 
 
 def with_customer(orders: DataFrame, customers: DataFrame, attribute: str = PERSON) -> DataFrame:
-    """Add an attribute of each order's customer, by default the person, without repeating rows."""
-    return lookup(orders, customer_attribute(customers, attribute), "customer_id")
+    """Add an attribute of each order's customer, by default the person.
+
+    Where a customer's rows disagree the smallest value counts, so that no order is repeated.
+    """
+    values = customers.groupBy("customer_id").agg(F.min(attribute).alias(attribute))
+    return lookup(orders, values, "customer_id")
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:

@@ -26,8 +26,8 @@ TOO_FEW_REVIEWS = 50
 MIN_TOPIC_SIZE = 5
 SEED = 42
 
-# Starts are drawn from cells given by the signs of this many coordinates: 1,024 cells at most.
-_SIGN_BITS = 10
+# Starts are drawn from cells given by the signs of this many coordinates: 2,048 cells at most.
+_SIGN_BITS = 11
 
 
 @dataclass(frozen=True)
@@ -111,7 +111,7 @@ def assign_topics(
         encoder(texts, COMMENT).selectExpr("*", "exists(point, x -> x != 0) AS understood")
     )
     points = encoded.where("understood")
-    signs = [F.expr(f"point[{i}] > 0") for i in range(encoder.width)[1 : _SIGN_BITS + 1]]
+    signs = [f"point[{i}] > 0" for i in range(min(encoder.width, _SIGN_BITS))]
     summary = clustering.summarise(points, encoder.width, signs)
     if not summary.sizes.any():
         return unplaced

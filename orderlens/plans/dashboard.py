@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from orderlens.functions.expressions import stacked
 from orderlens.functions.labels import SENTIMENTS
 from orderlens.operators import funnel, sentiment, topics
-from orderlens.operators.quality import stacked
 from orderlens.sources.results import ResultFolder
 from orderlens.sources.scratch import materialize
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from orderlens.operators.quality import stacked
+from orderlens.functions.expressions import stacked
 from orderlens.operators.scorers import Lexicon, LexiconScorer, Scorer
 from orderlens.plans import funnel_report, segmentation_report, sentiment_report, warehouse_load
 from orderlens.schemas import EXPORTS, WAREHOUSE, summary_frame

@@ -13,7 +13,7 @@ from orderlens.sources.scratch import scratch_folder
 
 def funnel_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the orders purchased, approved, shipped, delivered and reviewed."""
-    return funnel.stage_counts(load_orders(spark, data_dir, reviews=True))
+    return funnel.stage_counts(load_orders(spark, data_dir, scores=True))
 
 
 def funnel_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def funnel_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel by customer state and month of purchase."""
-    orders = load_orders(spark, data_dir, reviews=True)
+    orders = load_orders(spark, data_dir, scores=True)
     customers = read_export(spark, data_dir, "raw_customers")
     located = star_schema.with_customer(orders, customers, "customer_state")
     return funnel.monthly_funnel(located, "customer_state")
@@ -36,7 +36,7 @@ def funnel_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_exit_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stage that orders reached, by status, with the money and ratings at stake."""
-    return funnel.exit_stages(load_orders(spark, data_dir, payments=True, reviews=True))
+    return funnel.exit_stages(load_orders(spark, data_dir, payments=True, scores=True))
 
 
 def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,35 +51,35 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_reviewed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery days of all delivered orders that have a score, outliers included."""
-    rated = delivery.delivered_and_reviewed(load_orders(spark, data_dir, reviews=True))
+    rated = delivery.delivered_and_reviewed(load_orders(spark, data_dir, scores=True))
     return rated.select("order_id", "review_score", "delivery_days")
 
 
 def delivery_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated orders that were delivered within 60 days, with their delivery days."""
-    rated = delivery.rated_deliveries(load_orders(spark, data_dir, reviews=True))
+    rated = delivery.rated_deliveries(load_orders(spark, data_dir, scores=True))
     return rated.select("order_id", "review_score", "delivery_days")
 
 
 def delivery_days_by_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean delivery days for each review score."""
-    return delivery.days_by_review_score(load_orders(spark, data_dir, reviews=True))
+    return delivery.days_by_review_score(load_orders(spark, data_dir, scores=True))
 
 
 def review_score_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How ratings fall with each day that a delivery misses its estimate."""
-    return delivery.score_by_lateness(load_orders(spark, data_dir, reviews=True))
+    return delivery.score_by_lateness(load_orders(spark, data_dir, scores=True))
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of typical and worst delivery times for each review score."""
-    return delivery.approx_percentiles(load_orders(spark, data_dir, reviews=True))
+    return delivery.approx_percentiles(load_orders(spark, data_dir, scores=True))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, delivery and ratings of each seller."""
     items = read_export(spark, data_dir, "raw_order_items")
-    return scorecards.seller_scorecard(items, load_orders(spark, data_dir, reviews=True))
+    return scorecards.seller_scorecard(items, load_orders(spark, data_dir, scores=True))
 
 
 def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

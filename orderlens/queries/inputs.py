@@ -13,16 +13,22 @@ from orderlens.sources.warehouse import Warehouse
 def load_orders(
     spark: SparkSession,
     data_dir: str,
+    *,
     payments: bool = False,
+    scores: bool = False,
     reviews: bool = False,
     persons: bool = False,
 ) -> DataFrame:
-    """Return the orders with parsed times and, as asked, payment, latest review and person."""
+    """Return the orders with parsed times and, as asked, payment, latest review and person.
+
+    ``reviews`` adds score and comment, and ``scores`` the score alone.
+    """
     orders = star_schema.parse_order_times(read_export(spark, data_dir, "raw_orders"))
     if payments:
         orders = star_schema.with_payment(orders, read_export(spark, data_dir, "raw_payments"))
-    if reviews:
-        orders = star_schema.with_review(orders, read_export(spark, data_dir, "raw_reviews"))
+    if reviews or scores:
+        add_review = star_schema.with_review if reviews else star_schema.with_review_score
+        orders = add_review(orders, read_export(spark, data_dir, "raw_reviews"))
     if persons:
         orders = star_schema.with_customer(orders, read_export(spark, data_dir, "raw_customers"))
     return orders

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.functions.expressions import quoted
 from orderlens.schemas import FUNNEL_VIEW, FUNNEL_VIEW_COLUMNS, WAREHOUSE, conform, ddl
 from orderlens.session import run_together
-from orderlens.sources.files import join
+from orderlens.sources.files import Files, join
 from orderlens.sources.versions import VersionedFolder
 
 
@@ -22,29 +22,36 @@ def sql_over(spark: SparkSession, tables: Mapping[str, DataFrame], statement: st
 
 
 class Warehouse:
-    """The tables under ``location``, also known to the catalog as ``<database>.<table>``.
+    """The tables under ``location``. After ``create`` the catalog has them in ``database``.
 
     Parquet enforces no keys: the jobs in ``orderlens.plans`` check them before they write here.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
-        self.location = str(location)
+        # The catalog would take a relative path to start from its own folder.
+        self.location = Files(spark, location).absolute(str(location))
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"orderlens_{digest[:12]}"
 
     def create(self) -> None:
         """Create the tables that are absent, without rows, and the funnel view."""
-        for name in WAREHOUSE:
+        run = self.spark.sql
+        run(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(self.location)}")
+        for name, columns in WAREHOUSE.items():
             folder = self._folder(name)
             version = folder.latest()
             if version is None:
                 with folder.add("empty") as version:
                     folder.files.make_folder(version.path)
-            self._register(name, version.path)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{self.database}`.{FUNNEL_VIEW} AS"
-            f" SELECT {', '.join(FUNNEL_VIEW_COLUMNS)} FROM `{self.database}`.fact_orders"
+            if not self._update_catalog(name, version.path):
+                run(
+                    f"CREATE TABLE {self._qualified(name)} ({ddl(columns)})"
+                    f" USING parquet LOCATION {quoted(version.path)}"
+                )
+        run(
+            f"CREATE OR REPLACE VIEW {self._qualified(FUNNEL_VIEW)} AS"
+            f" SELECT {', '.join(FUNNEL_VIEW_COLUMNS)} FROM {self._qualified('fact_orders')}"
         )
 
     def table(self, name: str) -> DataFrame:
@@ -67,13 +74,13 @@ class Warehouse:
             )
             run_together(self.spark, writes)
         for name, path in paths.items():
-            self._register(name, path)
+            self._update_catalog(name, path)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a stored table, matching columns by name and casting them to its types."""
-        conform(rows, WAREHOUSE[name]).write.parquet(self._path(name), mode="append")
-        if self.spark.catalog.tableExists(f"`{self.database}`.{name}"):
-            self.spark.catalog.refreshTable(f"`{self.database}`.{name}")
+        path = self._path(name)
+        conform(rows, WAREHOUSE[name]).write.parquet(path, mode="append")
+        self._update_catalog(name, path)
 
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, join(self.location, name))
@@ -84,14 +91,12 @@ class Warehouse:
             raise FileNotFoundError(f"There is no table {name} in {self.location}.")
         return version.path
 
-    def _register(self, name: str, path: str) -> None:
-        table = f"`{self.database}`.{name}"
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {quoted(path)}")
-            return
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(self.location)}"
-        )
-        self.spark.sql(
-            f"CREATE TABLE {table} ({ddl(WAREHOUSE[name])}) USING parquet LOCATION {quoted(path)}"
-        )
+    def _qualified(self, name: str) -> str:
+        return f"`{self.database}`.{name}"
+
+    def _update_catalog(self, name: str, path: str) -> bool:
+        """Make the catalog's table read the files now at ``path``; False if it has none."""
+        known = self.spark.catalog.tableExists(self._qualified(name))
+        if known:
+            self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET LOCATION {quoted(path)}")
+        return known

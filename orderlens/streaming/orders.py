@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import named
+from orderlens.functions.expressions import named, stacked
 from orderlens.functions.numbers import total_amount
 from orderlens.functions.times import elapsed_days, month_start
 from orderlens.operators import rfm, star_schema
 from orderlens.operators.joins import key_filter
-from orderlens.operators.quality import stacked
 from orderlens.schemas import MILESTONES, ORDER_TIMES, PARSED_ORDER, PERSON, PURCHASED
 from orderlens.sources.files import join
 from orderlens.sources.keyed_table import KeyedTable

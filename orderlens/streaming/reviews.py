@@ -33,12 +33,7 @@ class LatestReview(_ScoringJob):
     }
 
     def changes(self, reviews: DataFrame) -> DataFrame:
-        return (
-            reviews.where("order_id IS NOT NULL")
-            .groupBy("order_id")
-            .agg(star_schema.newest_review().alias("review"))
-            .select("order_id", "review.*")
-        )
+        return star_schema.latest_review(reviews)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.merge(sentiment.with_text_sentiment(batch, self.scorer))

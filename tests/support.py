@@ -75,8 +75,8 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
         table = table.toArrow()
 
     def order(row: tuple) -> tuple:
-        numbers = [value for value in row if isinstance(value, float)]
-        return [repr(value) for value in row if not isinstance(value, float)], numbers
+        numbers = [value for value in row if _is_number(value)]
+        return ["" if _is_number(value) else repr(value) for value in row], numbers
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
@@ -94,8 +94,11 @@ def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).replace("large_", "")) for field in table.schema]
 
 
+def _is_number(value: object) -> bool:
+    return isinstance(value, float) and not math.isnan(value)
+
+
 def _close(found: object, wanted: object) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        both_nan = math.isnan(found) and math.isnan(wanted)
-        return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return found == wanted
+    if _is_number(found) and _is_number(wanted):
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
+    return repr(found) == repr(wanted)
