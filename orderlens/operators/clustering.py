@@ -21,6 +21,7 @@ MAX_ITERATIONS = 300
 # A fit has settled when moving the centres lowers its cost by less than this share.
 TOLERANCE = 1e-4
 _DRAWS_PER_START = 2
+_ENOUGH_CELLS = 64
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,8 @@ class Summary:
 
     means: np.ndarray
     sizes: np.ndarray
-    # Whether the points of each cell are all the same, so that a finer grid would show no more.
-    exact: bool
+    # Whether there are enough cells to draw starts from, or a finer grid would show no more.
+    detailed: bool
 
 
 def summarise(points: DataFrame, width: int, cell: Sequence[str]) -> Summary:
@@ -70,13 +71,14 @@ def summarise(points: DataFrame, width: int, cell: Sequence[str]) -> Summary:
     figures = named(
         size="count(*)",
         mean=f"array({', '.join(f'avg(point[{i}])' for i in range(width))})",
-        exact="min(xxhash64(point)) = max(xxhash64(point))",
+        uniform="min(xxhash64(point)) = max(xxhash64(point))",
     )
     cells = points.groupBy(*named(**keys)).agg(*figures).toArrow()
     # Sorting and rounding remove what the order of rows and partitions left in the result.
     cells = cells.sort_by([(key, "ascending") for key in keys])
     means = to_matrix(cells["mean"].combine_chunks(), width).round(9)
-    return Summary(means, cells["size"].to_numpy(), all(cells["exact"].to_pylist()))
+    detailed = len(means) >= _ENOUGH_CELLS or all(cells["uniform"].to_pylist())
+    return Summary(means, cells["size"].to_numpy(), detailed)
 
 
 def lloyd(

@@ -106,18 +106,23 @@ def lead_to_repeat_funnel(marketing: DataFrame, items: DataFrame, orders: DataFr
     leads may share a large seller, so leads are never paired with that seller's orders: a seller is
     reduced to the last day on which each thing happened, which a deal's date is compared with.
     """
-    deals = materialize(
+    deals = (
         marketing.where("won_date IS NOT NULL AND seller_id IS NOT NULL")
         .groupBy("mql_id", "seller_id")
         .agg(*named(won_date="min(won_date)"))
     )
-    visits = materialize(_seller_visits(deals, items, orders))
-    selling = materialize(lookup(deals, _seller_milestones(visits), "seller_id", "inner"))
+    visits = _seller_visits(deals, items, orders)
+    milestones = lookup(deals, _seller_milestones(visits), "seller_id", "inner")
+    selling = materialize(milestones.where("last_day >= won_date"))
     reached = selling.selectExpr(
         "mql_id",
-        "CASE WHEN last_repeated_day >= won_date THEN 4 WHEN last_delivered_day >= won_date THEN 3"
-        " WHEN last_day >= won_date THEN 2 END AS step",
-    ).union(_repeats_across_sellers(selling, visits).selectExpr("mql_id", "4"))
+        "CASE WHEN last_repeated_day >= won_date THEN 4"
+        " WHEN last_delivered_day >= won_date THEN 3 ELSE 2 END AS step",
+    )
+    undecided = _undecided_leads(selling)
+    if not undecided.isEmpty():
+        across = _repeats_across_sellers(lookup(selling, undecided, "mql_id", "inner"), visits)
+        reached = reached.union(across.selectExpr("mql_id", "4"))
     return (
         marketing.selectExpr("mql_id", "origin", "int(won_date IS NOT NULL) AS step")
         .unionByName(reached, allowMissingColumns=True)
@@ -171,14 +176,9 @@ def _seller_milestones(visits: DataFrame) -> DataFrame:
     )
 
 
-def _repeats_across_sellers(selling: DataFrame, visits: DataFrame) -> DataFrame:
-    """Find the leads with several sellers where a person went on from one of them to another.
-
-    Such a person bought from a seller other than the lead's largest. Only those smaller sellers'
-    buyers are listed; the largest seller is just asked about these same persons. Leads that already
-    have a repeat with a single seller are skipped.
-    """
-    undecided = (
+def _undecided_leads(selling: DataFrame) -> DataFrame:
+    """Find the leads with several sellers but no repeat with any one, and each one's largest."""
+    return (
         selling.groupBy("mql_id")
         .agg(
             *named(
@@ -188,10 +188,15 @@ def _repeats_across_sellers(selling: DataFrame, visits: DataFrame) -> DataFrame:
         )
         .where("undecided")
     )
-    deals = lookup(selling, undecided, "mql_id", "inner").select(
-        "mql_id", "seller_id", "won_date", "largest"
-    )
-    visits = visits.where(f"{PERSON} IS NOT NULL")
+
+
+def _repeats_across_sellers(deals: DataFrame, visits: DataFrame) -> DataFrame:
+    """Find the leads where a person went on from one of their sellers to another.
+
+    Such a person bought from a seller other than the lead's largest. Only those smaller sellers'
+    buyers are listed; the largest seller is just asked about these same persons.
+    """
+    visits = materialize(visits.where(f"{PERSON} IS NOT NULL"))
     span = named(first_delivered="min(first_delivered)", last_purchase="max(last_purchase)")
     with_smaller = (
         deals.where("seller_id != largest")

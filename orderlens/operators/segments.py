@@ -27,7 +27,6 @@ SEED = 42
 KNOWN_CENTRES = ((60, 1, 150), (400, 1, 150), (200, 2, 400), (200, 5, 1000))
 
 _GRID_BINS = 64
-_MIN_CELLS = 64
 _ZOOM = 8
 _MAX_ZOOMS = 8
 _MAX_MODEL_BYTES = 1 << 20
@@ -208,6 +207,6 @@ def _grid_summary(points: DataFrame, scaling: Scaling) -> clustering.Summary:
             for i, (low, high) in enumerate(zip(lows, highs))
         ]
         summary = clustering.summarise(points, len(FEATURES), cell)
-        if summary.exact or len(summary.sizes) >= _MIN_CELLS:
+        if summary.detailed:
             break
     return summary

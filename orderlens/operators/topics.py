@@ -26,7 +26,6 @@ TOO_FEW_REVIEWS = 50
 MIN_TOPIC_SIZE = 5
 SEED = 42
 
-# Starts are drawn from cells given by the signs of this many coordinates: 2,048 cells at most.
 _SIGN_BITS = 11
 
 
@@ -68,7 +67,7 @@ class ByDensity:
     """
 
     max_small_clusters: int = 96
-    link: float = 1.3
+    link: float = 1.6
     reach: float = 1.5
     seed: int = SEED
 
@@ -111,8 +110,7 @@ def assign_topics(
         encoder(texts, COMMENT).selectExpr("*", "exists(point, x -> x != 0) AS understood")
     )
     points = encoded.where("understood")
-    signs = [f"point[{i}] > 0" for i in range(min(encoder.width, _SIGN_BITS))]
-    summary = clustering.summarise(points, encoder.width, signs)
+    summary = _summarise(points, encoder.width)
     if not summary.sizes.any():
         return unplaced
 
@@ -127,6 +125,19 @@ def assign_topics(
     return _numbered_by_size(materialize(grouped), min_topic_size)
 
 
+def _summarise(points: DataFrame, width: int) -> clustering.Summary:
+    """Sum up the points by the signs of their leading coordinates, in at most 2,048 cells.
+
+    Very uniform reviews fill too few cells to draw starts from. Those cells are split further, by
+    their points' largest coordinate in 129 steps.
+    """
+    signs = [f"point[{i}] > 0" for i in range(min(width, _SIGN_BITS))]
+    summary = clustering.summarise(points, width, signs)
+    if summary.detailed:
+        return summary
+    return clustering.summarise(points, width, [*signs, "int(array_max(point) * 64)"])
+
+
 def _numbered_by_size(grouped: DataFrame, min_size: int) -> DataFrame:
     sizes = (
         grouped.groupBy("topic")

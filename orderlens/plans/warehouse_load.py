@@ -64,35 +64,39 @@ def run(exports: CsvExports, warehouse: Warehouse) -> Load:
     One null or repeated key, or one order of an unknown customer, refuses the whole load and leaves
     the stored tables as they were.
     """
-    planned = candidate_tables(exports)
+    if missing := exports.missing(REQUIRED_EXPORTS):
+        raise FileNotFoundError(f"Required exports are missing: {', '.join(missing)}")
+    planned = _keyed_rows(exports)
+    payments = exports.read("raw_payments", ("order_id", "payment_value"))
+    reviews = exports.read("raw_reviews", _REVIEW_COLUMNS)
+
     # Parsing CSV is the costly part, so it is done once for both the checks and the writes.
     steps = [partial(materialize, rows) for rows in planned.values()]
     *parsed, _ = run_together(warehouse.spark, [*steps, warehouse.create])
-    candidates = dict(zip(planned, parsed))
+    tables = dict(zip(planned, parsed))
 
-    load = Load(warehouse, check_keys(candidates))
+    load = Load(warehouse, check_keys(tables))
     if load.accepted:
-        warehouse.replace(candidates)
+        tables["fact_orders"] = star_schema.fact_orders(tables["fact_orders"], payments, reviews)
+        warehouse.replace(tables)
         logger.info("Loaded %d orders.", load.checks["fact_orders"].candidate_rows)
     else:
         logger.error("Refused the load: %s", load.checks)
     return load
 
 
-def candidate_tables(exports: CsvExports) -> dict[str, DataFrame]:
-    """Derive the rows of each table; the marketing fact only if both of its exports are there."""
-    if missing := exports.missing(REQUIRED_EXPORTS):
-        raise FileNotFoundError(f"Required exports are missing: {', '.join(missing)}")
+def _keyed_rows(exports: CsvExports) -> dict[str, DataFrame]:
+    """Derive the rows to check for each table; the marketing fact only if both exports are there.
+
+    Payments and reviews change no key, so the orders are checked bare, and a refused load never
+    parses those two large exports.
+    """
     read = exports.read
     tables = {
         "dim_customer": star_schema.dim_customer(read("raw_customers", WAREHOUSE["dim_customer"])),
         "dim_product": star_schema.dim_product(read("raw_products"), read("category_translation")),
         "dim_seller": star_schema.dim_seller(read("raw_sellers", WAREHOUSE["dim_seller"])),
-        "fact_orders": star_schema.fact_orders(
-            read("raw_orders"),
-            read("raw_payments", ("order_id", "payment_value")),
-            read("raw_reviews", _REVIEW_COLUMNS),
-        ),
+        "fact_orders": read("raw_orders"),
     }
     if missing := exports.missing(MARKETING_EXPORTS):
         logger.info("Skipping the marketing fact for lack of %s.", ", ".join(missing))

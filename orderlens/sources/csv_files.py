@@ -11,6 +11,7 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructType
 
 from orderlens.functions.expressions import named, quoted_list
 from orderlens.schemas import Columns, conform, ddl, summary_frame
@@ -95,16 +96,20 @@ def _read_texts(
 ) -> DataFrame:
     if absent := [name for name in names if name not in layout.header]:
         raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}")
+    schema = StructType()
+    for position, name in enumerate(layout.header):
+        usable = name and name not in layout.header[:position]
+        schema.add(name if usable else f"unnamed_{position}", StringType())
     rows = spark.read.csv(
         paths,
-        schema=", ".join(f"field_{i} string" for i in range(len(layout.header))),
+        schema=schema,
         header=True,
         multiLine=multi_line,
         # Left to detect the line end, the parser would also rewrite it inside quoted text.
         lineSep=layout.line_end,
         **_QUOTING,
     )
-    return rows.selectExpr(*(f"field_{layout.header.index(name)} AS `{name}`" for name in names))
+    return rows.selectExpr(*(f"`{name}`" for name in names))
 
 
 def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:

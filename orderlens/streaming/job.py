@@ -1,7 +1,9 @@
 """What the streaming jobs share: a checkpoint, a stored table and the loop between them."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,6 +56,21 @@ class StreamingJob(ABC):
         self.start(*streams).awaitTermination()
 
 
+def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep the first row of each key, over all batches.
+
+    Spark's own step shuffles every copy of a row to the same task. Dropping equal rows within each
+    Arrow batch first keeps a flood of copies from piling up there.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 def batch_tag(batch_id: int) -> str:
     return f"batch{batch_id}"
 

@@ -12,7 +12,7 @@ from orderlens.schemas import MILESTONES, ORDER_TIMES, PARSED_ORDER, PERSON, PUR
 from orderlens.sources.files import join
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.scratch import materialize
-from orderlens.streaming.job import StreamingJob, add_counts_once, batch_tag
+from orderlens.streaming.job import StreamingJob, add_counts_once, batch_tag, drop_copies
 
 
 class OrderState(StreamingJob):
@@ -31,7 +31,8 @@ class OrderState(StreamingJob):
         fields = ("update_id", "export_date", "changed_at", "customer_id", "order_status")
         versions = keyed.select("order_id", F.struct(*fields, *ORDER_TIMES).alias("change"))
         # The ids seen so far are state rows of their own, not a set that grows with a busy order.
-        first_seen = keyed.select("order_id", "update_id").dropDuplicates()
+        identity = ["order_id", "update_id"]
+        first_seen = drop_copies(keyed.select(identity), identity)
         return star_schema.parse_order_times(
             versions.unionByName(first_seen, allowMissingColumns=True)
             .groupBy("order_id")

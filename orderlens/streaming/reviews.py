@@ -10,7 +10,7 @@ from orderlens.functions.times import parse_date
 from orderlens.operators import sentiment, star_schema
 from orderlens.operators.scorers import Scorer
 from orderlens.schemas import COMMENT
-from orderlens.streaming.job import StreamingJob, add_counts_once
+from orderlens.streaming.job import StreamingJob, add_counts_once, drop_copies
 
 
 class _ScoringJob(StreamingJob):
@@ -50,12 +50,8 @@ class DailySentiment(_ScoringJob):
         # The state remembers a digest of each row instead of its text.
         digest = F.expr("unhex(sha2(to_json(struct(*)), 256)) AS digest")
         day = parse_date("review_answer_timestamp").alias("day")
-        return (
-            reviews.where(is_written(COMMENT))
-            .select(digest, day, "review_score", COMMENT)
-            .where("day IS NOT NULL")
-            .dropDuplicates(["digest"])
-        )
+        written = reviews.where(is_written(COMMENT)).select(digest, day, "review_score", COMMENT)
+        return drop_copies(written.where("day IS NOT NULL"), ["digest"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         scored = sentiment.with_text_sentiment(sentiment.with_rating_sentiment(batch), self.scorer)

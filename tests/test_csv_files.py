@@ -37,7 +37,7 @@ def test_exported_text_is_kept_and_markers_become_null(spark, tmp_path, line_end
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_each_file_of_a_folder_may_have_its_own_layout(spark, tmp_path, multi_line):
-    (tmp_path / "a b.csv").write_bytes(b"id,text\n1,one\n")
+    (tmp_path / "a b.csv").write_bytes(b",id,x.y,x.y,text\n0,1,,,one\n")
     (tmp_path / "b.csv").write_bytes(b'\xef\xbb\xbf"text",extra,id\r\ntwo,x,2.0\r\n')
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"text,id\nthree,3"))
     (tmp_path / "header_only.csv").write_bytes(b"id,text")
