@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators.pretrained import onnx_scorer
+from orderlens.operators.pretrained import onnx_scorer, transformers_scorer
 from orderlens.plans import dashboard, order_changes
 from orderlens.plans.workflow import STAGES, Workflow
 from orderlens.queries.catalog import all_queries
@@ -86,7 +86,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     for sub in (run, stream):
-        sub.add_argument("--sentiment-model", help="folder of an ONNX classifier to score with")
+        model = sub.add_mutually_exclusive_group()
+        for kind, scorer in (("onnx", onnx_scorer), ("transformers", transformers_scorer)):
+            model.add_argument(
+                f"--{kind}-model",
+                dest="scorer",
+                type=scorer,
+                metavar="MODEL",
+                help="score reviews with this five-star classifier instead of the word list",
+            )
 
     upsert = command("upsert", _upsert, "data", "warehouse", "store")
     upsert.add_argument("--publish", action="store_true", help="then replace the order fact")
@@ -108,7 +116,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
         CsvExports(spark, options.raw, dict(options.file), options.single_line),
         Warehouse(spark, options.warehouse, options.database),
         ResultFolder(spark, options.results),
-        options.sentiment_model and onnx_scorer(options.sentiment_model),
+        options.scorer,
     )
     if options.only:
         return int(not workflow.run_stage(options.only))
@@ -155,14 +163,13 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from arriving files."""
     complete = partial(read_export, spark, options.data)
-    model = options.sentiment_model
     if options.job == "funnel_counts":
         job = FunnelCounts(spark, options.store)
         job.initialise(complete("raw_orders"))
     elif options.job == "person_rfm":
         job = PersonRfm(spark, options.store, complete("raw_customers"), complete("raw_payments"))
     elif options.job in ("latest_review", "daily_sentiment"):
-        scorer = onnx_scorer(model) if model else default_scorer(spark, options.data)
+        scorer = options.scorer or default_scorer(spark, options.data)
         kind = LatestReview if options.job == "latest_review" else DailySentiment
         job = kind(spark, options.store, scorer)
     else:

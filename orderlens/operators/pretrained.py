@@ -1,9 +1,9 @@
 """Pretrained language models on the executors, in place of the word list and the learned encoder.
 
-A model is a folder with ``model.onnx`` and ``tokenizer.json`` that every executor can open, for
-instance one shipped with ``spark-submit --archives``. Executors need ``onnxruntime`` and
-``tokenizers``. A text longer than the model's context is read in several windows, whose outputs are
-averaged, so nothing is cut off.
+An ONNX model is a folder with ``model.onnx`` and ``tokenizer.json`` that every executor can open,
+for instance one shipped with ``spark-submit --archives``. Executors need ``onnxruntime`` and
+``tokenizers``. A text longer than such a model's context is read in several windows, whose outputs
+are averaged, so nothing is cut off.
 """
 
 import os
@@ -44,6 +44,28 @@ def onnx_scorer(
     return BatchScorer(load, max_tokens=None, partitions=partitions)
 
 
+def transformers_scorer(model: str, partitions: int | None = None) -> BatchScorer:
+    """Return a scorer for a five-star classifier of the ``transformers`` library, by name or path.
+
+    Executors need that library, which reads each text up to the model's context.
+    """
+
+    def load() -> TextModel:
+        try:
+            from transformers import pipeline
+        except ImportError as error:
+            raise ImportError("This scorer needs transformers on the executors.") from error
+        classify = pipeline("text-classification", model=model)
+
+        def stars(texts: list[str]) -> list[tuple[str, float]]:
+            answers = classify(texts, batch_size=len(texts), truncation=True)
+            return [(answer["label"], answer["score"]) for answer in answers]
+
+        return stars
+
+    return BatchScorer(load, max_tokens=None, partitions=partitions)
+
+
 def translating(load_translator: Callable[[], Translator], scorer: BatchScorer) -> BatchScorer:
     """Return a scorer that first translates each batch, for a model that knows another language."""
     load_model = scorer.load

@@ -8,9 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.schemas import Columns
+from orderlens.session import temporary_settings
 from orderlens.sources.files import join
 from orderlens.sources.keyed_table import KeyedTable
 
+# A row of state per order outgrows the default store, which lives on the executors' heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamingJob(ABC):
     """Keeps a table under ``location`` current, and resumes from its checkpoint there.
@@ -40,20 +50,32 @@ class StreamingJob(ABC):
         """Return the result as of the last finished batch."""
         return self.table.read()
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. It runs at intervals like ``"5 minutes"``, or until it has caught up."""
-        return (
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start the job. It runs at intervals like ``"5 minutes"``, or until it has caught up.
+
+        State is kept in RocksDB unless the session says otherwise. Its number of ``partitions``, by
+        default the session's for shuffles, is fixed at the first start.
+        """
+        spark = streams[0].sparkSession
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        writer = (
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", join(self.location, "checkpoint"))
             .trigger(processingTime=every, availableNow=None if every else True)
             .foreachBatch(self.store)
-            .start()
         )
+        # The query takes a copy of the settings when it starts.
+        with temporary_settings(spark, settings):
+            return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process what has arrived since the last run, then stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
 
 
 def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,9 +1,11 @@
 """Scorers. All review texts here are made up for the tests."""
 
 import math
+import sys
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -97,6 +99,15 @@ def test_a_pretrained_classifier_reads_long_texts_in_windows(spark, tmp_path):
     assert answers == {"bom": ("5 stars", sure), "ruim": ("1 star", sure)}
 
 
+def test_a_transformers_pipeline_is_adapted_to_labels_and_scores():
+    # A stand-in for the library, made up for the test.
+    library = Mock()
+    library.pipeline.return_value.return_value = [{"label": "4 stars", "score": 0.7}]
+    with patch.dict(sys.modules, transformers=library):
+        assert pretrained.transformers_scorer("stars").load()(["bom"]) == [("4 stars", 0.7)]
+    library.pipeline.assert_called_once_with("text-classification", model="stars")
+
+
 def test_the_learned_model_beats_the_commonest_label_on_later_reviews(spark):
     predicted = train_sentiment_model(spark, sample_data("sf0.01")).toPandas()
     assert predicted.model_confidence.between(0, 1).all()

@@ -53,6 +53,8 @@ def replay(spark, tmp_path):
         restarted = make_job(spark, tmp_path / "job")
         restarted.catch_up(*streams)
         assert {path.name for path in tmp_path.glob("job/checkpoint/commits/[0-9]")} == {"0", "1"}
+        assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/1").read_text()
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
         return restarted.current()
 
     return run
