@@ -7,75 +7,122 @@ from orderlens.functions.expressions import named
 from orderlens.functions.labels import delivery_outcome
 from orderlens.functions.times import elapsed_days, month_start
 from orderlens.operators.star_schema import dated_orders, snapshot_time
-from orderlens.schemas import PERSON, PURCHASED
+from orderlens.schemas import DELIVERED, ESTIMATED, PERSON, PURCHASED
+from orderlens.sources.scratch import materialize
 
 HORIZON_DAYS = 90
+# A history of up to this many orders is never worth splitting among tasks.
+SHORT_HISTORY = 10_000
 
+_BUCKETS = 65_536
 
-def purchase_history(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+
+def purchase_history(
+    orders: DataFrame,
+    *more_columns: str,
+    horizon_days: int = HORIZON_DAYS,
+    short_history: int = SHORT_HISTORY,
+) -> DataFrame:
     """Place each dated order that has a person in that person's history.
 
-    Adds ``purchased_at``, ``order_no``, ``cohort_month``, ``snapshot_at``, ``next_purchase_at``
-    (strictly later, so orders of one cart are no repeats) and ``repeated``: whether the next
-    purchase came within the horizon, or null if the data ends before the horizon does.
+    Gives ``purchased_at``, ``order_no``, ``cohort_month``, ``next_purchase_at`` (strictly later, so
+    orders of one cart are no repeats), ``snapshot_at`` and ``repeated``: whether the next purchase
+    came within the horizon, or null if the data ends before the horizon does.
 
-    A reseller may place a large share of all orders, so no task sees a person's whole history.
-    Orders are ranked within the hour of purchase; a row per person and hour then supplies the
-    number of orders before that hour and the first purchase after it.
+    Most histories are ranked by a window over the person. A reseller may place a large share of all
+    orders, even at one instant, so long histories are cut into blocks first.
     """
-    placed = (
-        dated_orders(orders)
-        .where(f"{PERSON} IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"{PURCHASED} AS purchased_at",
-            f"bigint({PURCHASED} - TIMESTAMP_NTZ '0001-01-01') DIV 3600 AS hour",
-        )
+    orders = materialize(orders.select("order_id", PERSON, PURCHASED, *more_columns))
+    placed = dated_orders(orders).where(f"{PERSON} IS NOT NULL")
+    placed = placed.withColumnRenamed(PURCHASED, "purchased_at")
+    is_long = _in_long_history(placed, short_history)
+    if is_long is None:
+        ranked = _rank(placed, PERSON)
+    else:
+        ranked = _rank(placed.where(~is_long), PERSON).union(_rank_in_blocks(placed.where(is_long)))
+
+    horizon = f"purchased_at + INTERVAL {horizon_days} DAYS"
+    return ranked.withColumn("snapshot_at", snapshot_time(orders).scalar()).selectExpr(
+        *placed.columns,
+        "order_no",
+        "trunc(first_at, 'month') AS cohort_month",
+        "next_at AS next_purchase_at",
+        "snapshot_at",
+        f"if({horizon} > snapshot_at, NULL, (next_at <= {horizon}) IS TRUE) AS repeated",
     )
-    by_hour = f"OVER (PARTITION BY {PERSON} ORDER BY hour)"
-    hours = (
-        placed.groupBy(PERSON, "hour")
-        .agg(*named(n="count(*)", opened_at="min(purchased_at)"))
-        .selectExpr(
-            PERSON,
-            "hour",
-            f"sum(n) {by_hour} - n AS n_before",
-            f"min(opened_at) {by_hour} AS first_at",
-            f"lead(opened_at) {by_hour} AS next_hour_at",
-        )
-        # Most persons buy within a single hour and need nothing from other hours.
-        .where("n_before > 0 OR next_hour_at IS NOT NULL")
+
+
+def _in_long_history(placed: DataFrame, short_history: int) -> Column | None:
+    """Return a condition that holds for all orders of the busiest persons, if there are any.
+
+    Counting orders by a hash of the person finds them with a result of bounded size and no shuffle
+    of persons. Others who share their hash take the same way, which only costs a little time.
+    """
+    bucket = f"hash({PERSON}) & {_BUCKETS - 1}"
+    counts = placed.groupBy(F.expr(bucket)).count().toArrow()
+    buckets, sizes = (column.to_numpy() for column in counts.columns)
+    crowded = buckets[sizes > max(short_history, 4 * sizes.sum() / _BUCKETS)]
+    return F.expr(f"({bucket}) IN ({', '.join(map(str, crowded))})") if len(crowded) else None
+
+
+def _rank(placed: DataFrame, *group: str) -> DataFrame:
+    """Add each order's number, and the first and the next later purchase time, within its group."""
+    whole = f"PARTITION BY {', '.join(group)}"
+    backwards = f"OVER ({whole} ORDER BY purchased_at DESC, order_id DESC)"
+    return placed.selectExpr("*", f"lag(purchased_at) {backwards} AS following_at").selectExpr(
+        *placed.columns,
+        f"count(*) OVER ({whole}) + 1 - row_number() {backwards} AS order_no",
+        f"min(purchased_at) OVER ({whole}) AS first_at",
+        f"min(nullif(following_at, purchased_at)) {backwards} AS next_at",
     )
-    in_hour = f"PARTITION BY {PERSON}, hour"
-    backwards = f"OVER ({in_hour} ORDER BY purchased_at DESC, order_id DESC)"
-    return (
-        placed.selectExpr("*", f"lag(purchased_at) {backwards} AS following_at")
+
+
+def _rank_in_blocks(placed: DataFrame) -> DataFrame:
+    """Do what ``_rank`` does by person, in blocks of consecutive orders that are even in size.
+
+    Orders are ranked within their block. A row per person and block then supplies what came before
+    the block and what follows it.
+    """
+    blocks = placed.repartitionByRange(PERSON, "purchased_at", "order_id")
+    # Spark draws the ranges anew for every run of a plan, so the blocks are fixed here.
+    ranked = materialize(_rank(blocks.withColumn("block", F.spark_partition_id()), PERSON, "block"))
+    forwards = f"OVER (PARTITION BY {PERSON} ORDER BY block)"
+    backwards = f"OVER (PARTITION BY {PERSON} ORDER BY block DESC)"
+    surroundings = (
+        ranked.groupBy(PERSON, "block")
+        .agg(
+            *named(
+                n="count(*)",
+                opens="min(purchased_at)",
+                moves_on="min(next_at)",
+                closes="max(purchased_at)",
+            )
+        )
+        # The instant that closes a block may go on in the next one, or fill it.
         .selectExpr(
             "*",
-            f"min(nullif(following_at, purchased_at)) {backwards} AS later_at",
-            f"count(*) OVER ({in_hour}) + 1 - row_number() {backwards} AS no_in_hour",
+            f"coalesce(nullif(lead(opens) {forwards}, closes), lead(moves_on) {forwards}) AS later",
         )
-        .join(hours, [PERSON, "hour"], "left")
         .selectExpr(
-            *orders.columns,
-            "purchased_at",
-            "coalesce(n_before, 0) + no_in_hour AS order_no",
-            "trunc(coalesce(first_at, purchased_at), 'month') AS cohort_month",
-            "coalesce(later_at, next_hour_at) AS next_purchase_at",
+            PERSON,
+            "block",
+            f"sum(n) {forwards} - n AS n_before",
+            f"min(opens) {forwards} AS very_first_at",
+            f"min(later) {backwards} AS after_block_at",
         )
-        .withColumn("snapshot_at", snapshot_time(orders).scalar())
-        .withColumn("repeated", _repeated(horizon_days))
     )
-
-
-def _repeated(horizon_days: int) -> Column:
-    horizon = f"purchased_at + INTERVAL {horizon_days} DAYS"
-    return F.expr(f"if({horizon} > snapshot_at, NULL, (next_purchase_at <= {horizon}) IS TRUE)")
+    return ranked.join(surroundings, [PERSON, "block"]).selectExpr(
+        *placed.columns,
+        "n_before + order_no AS order_no",
+        "very_first_at AS first_at",
+        "coalesce(next_at, after_block_at) AS next_at",
+    )
 
 
 def observed_orders(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Keep the rows of ``purchase_history`` that are old enough for ``repeated`` to be known."""
-    return purchase_history(orders, horizon_days).where("repeated IS NOT NULL")
+    """Return the history and delivery times of the orders old enough to know ``repeated``."""
+    history = purchase_history(orders, DELIVERED, ESTIMATED, horizon_days=horizon_days)
+    return history.where("repeated IS NOT NULL")
 
 
 def return_curve(orders: DataFrame) -> DataFrame:
@@ -86,7 +133,7 @@ def return_curve(orders: DataFrame) -> DataFrame:
     """
     watched_until = F.coalesce("next_purchase_at", "snapshot_at")
     days = (
-        purchase_history(orders)
+        purchase_history(orders, DELIVERED, ESTIMATED)
         .where("order_no = 1")
         .groupBy(
             delivery_outcome().alias("delivery"),

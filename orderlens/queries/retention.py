@@ -50,15 +50,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's place in its buyer's history, and whether they came back within 90 days."""
-    return repeats.purchase_history(load_orders(spark, data_dir, persons=True)).selectExpr(
-        "order_id",
-        PERSON,
-        "purchased_at",
-        "order_no",
-        "cohort_month",
-        "next_purchase_at",
-        "repeated AS repeat_90d",
-    )
+    history = repeats.purchase_history(load_orders(spark, data_dir, persons=True))
+    return history.drop("snapshot_at").withColumnRenamed("repeated", "repeat_90d")
 
 
 def repeat_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:

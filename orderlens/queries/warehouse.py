@@ -10,18 +10,28 @@ from orderlens.sources.exports import read_export
 from orderlens.sources.scratch import scratch_folder
 from orderlens.sources.warehouse import Warehouse, sql_over
 
-# Orders are summed per customer before the join, so a customer with very many is still a few rows.
+# An order counts once for each version of its customer. Both sides are summed per customer first,
+# so that one with very many orders or versions is still a few rows in the join.
 ORDERS_BY_STATE_AND_STATUS = """
-    WITH per_customer AS (
+    WITH orders AS (
         SELECT customer_id, order_status, count(*) AS n_orders, sum(payment_value) AS revenue,
                sum(review_score) AS stars, count(review_score) AS n_scores
         FROM fact_orders
         GROUP BY customer_id, order_status
+    ),
+    customers AS (
+        SELECT customer_id, customer_state, count(*) AS n_versions
+        FROM dim_customer
+        GROUP BY customer_id, customer_state
+    ),
+    pairs AS (
+        SELECT *, coalesce(n_versions, 1) AS times
+        FROM orders LEFT JOIN customers USING (customer_id)
     )
-    SELECT customer_state, order_status, sum(n_orders) AS n_orders,
-           coalesce(sum(revenue), 0) AS revenue,
-           try_divide(sum(stars), sum(n_scores)) AS mean_review_score
-    FROM per_customer LEFT JOIN dim_customer USING (customer_id)
+    SELECT customer_state, order_status, sum(n_orders * times) AS n_orders,
+           coalesce(sum(revenue * times), 0) AS revenue,
+           try_divide(sum(stars * times), sum(n_scores * times)) AS mean_review_score
+    FROM pairs
     GROUP BY customer_state, order_status
 """
 

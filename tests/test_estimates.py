@@ -108,6 +108,7 @@ def test_odds_ratios_lie_at_the_minimum_of_the_penalised_loss(spark, data):
 def test_there_are_no_odds_unless_both_outcomes_occur(spark):
     buyers = [{PERSON: str(year), PURCHASED: datetime(year, 1, 1)} for year in (2021, 2022)]
     orders = fact(spark, buyers)
-    observed = repeats.observed_orders(orders).selectExpr("*", "string(NULL) AS model_sentiment")
+    unreviewed = ("int(NULL) AS review_score", "string(NULL) AS model_sentiment")
+    observed = repeats.observed_orders(orders).selectExpr("*", *unreviewed)
     fitted = repeat_causes.odds_ratios(observed).collect()
     assert [row[1:] for row in fitted] == [(n, None) for n in (0, 1, 0, 0, 0, 1)]

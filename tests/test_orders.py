@@ -1,5 +1,6 @@
 """Cases worked out by hand for the order fact, the funnel, cohorts, repeats and leads."""
 
+import random
 from datetime import date, datetime, timedelta
 
 from orderlens.operators import cohorts, delivery, funnel, leads, repeats, star_schema
@@ -109,6 +110,21 @@ def test_history_at_the_edges_of_carts_and_of_the_horizon(spark):
     ]
 
 
+def test_long_histories_rank_the_same_in_blocks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng = random.Random(5)
+    # Some instants have a few orders, and some so many that they fill several blocks.
+    days = [0] * 10 + [*range(1, 300, 7)] + [150] * 20 + [300] * 10
+    persons = ["reseller"] * 30 + ["wholesaler"] * 20 + [None, *map(str, range(20))]
+    drawn = ({PERSON: rng.choice(persons), PURCHASED: after(rng.choice(days))} for _ in range(900))
+    orders = fact(session, drawn)
+    in_blocks = repeats.purchase_history(orders, short_history=50)
+    assert "Union" in in_blocks._jdf.queryExecution().analyzed().toString()
+    assert tuples(in_blocks) == tuples(repeats.purchase_history(orders))
+
+
 def test_a_repeat_may_span_the_sellers_of_one_lead(spark):
     sales = [("small", "p", 10), ("large", "p", 20), ("large", "q", 20), ("large", "r", 21)]
     orders = fact(
