@@ -5,21 +5,40 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.skew import HotKeys
+
 # A key is broadcast as an 8-byte hash, so this many make a hash table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
 KeyFilter = Callable[[DataFrame, str], DataFrame]
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
     """Join many ``rows`` per key to a ``table`` that has one row per key.
 
-    Adaptive execution splits a hot key among tasks only if both sides of the join come straight
-    from a shuffle. A table that was just grouped by the key does not: it keeps the partitioning of
-    its aggregation. Restating its key as an equal expression gives it a shuffle of its own, at the
-    cost of moving one row per key once more. A table that Spark measures as small is broadcast.
+    Unless a side is small, the rows' keys are counted first. The rows of a hot key are then salted
+    into parts, each of which meets its own copy of the table's row. If the rows are costly to
+    compute twice, pass a cheap table whose keys are distributed ``like`` theirs.
+
+    Adaptive execution is not enough here. It does not split a join whose other side was just
+    grouped by the key, and it goes by compressed bytes, in which a flood of equal rows looks small.
     """
-    return rows.join(table.withColumn(key, F.greatest(key, key)), key, how)
+    keys = (rows if like is None else like).select(key)
+    hot = None if _is_small(keys) or _is_small(table) else HotKeys.find(keys, key)
+    if not hot:
+        return rows.join(table, key, how)
+    # The partition's number spreads even equal rows, and is the same when a task is run again.
+    salted = rows.withColumn("salt", F.spark_partition_id() % hot.parts())
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), hot.parts() - 1)))
+    return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Tell whether Spark's estimate of the size is within its threshold for broadcasting."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def key_filter(batch: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> KeyFilter:

@@ -145,7 +145,7 @@ def _seller_visits(deals: DataFrame, items: DataFrame, orders: DataFrame) -> Dat
     """Return a row per signed seller, person and day of purchase."""
     sold = lookup(items, deals.select("seller_id").distinct(), "seller_id", "left_semi")
     return (
-        lookup(sold, dated_orders(orders), "order_id", "inner")
+        lookup(sold, dated_orders(orders), "order_id", "inner", like=items)
         .groupBy("seller_id", PERSON, *named(day=f"date({PURCHASED})"))
         .agg(
             *named(

@@ -1,27 +1,21 @@
 """Whether and when buyers come back. The orders passed in carry ``customer_unique_id``."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import named
 from orderlens.functions.labels import delivery_outcome
 from orderlens.functions.times import elapsed_days, month_start
+from orderlens.operators.skew import HotKeys
 from orderlens.operators.star_schema import dated_orders, snapshot_time
 from orderlens.schemas import DELIVERED, ESTIMATED, PERSON, PURCHASED
 from orderlens.sources.scratch import materialize
 
 HORIZON_DAYS = 90
-# A history of up to this many orders is never worth splitting among tasks.
-SHORT_HISTORY = 10_000
-
-_BUCKETS = 65_536
 
 
 def purchase_history(
-    orders: DataFrame,
-    *more_columns: str,
-    horizon_days: int = HORIZON_DAYS,
-    short_history: int = SHORT_HISTORY,
+    orders: DataFrame, *more_columns: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """Place each dated order that has a person in that person's history.
 
@@ -35,11 +29,11 @@ def purchase_history(
     orders = materialize(orders.select("order_id", PERSON, PURCHASED, *more_columns))
     placed = dated_orders(orders).where(f"{PERSON} IS NOT NULL")
     placed = placed.withColumnRenamed(PURCHASED, "purchased_at")
-    is_long = _in_long_history(placed, short_history)
-    if is_long is None:
-        ranked = _rank(placed, PERSON)
-    else:
+    if busy := HotKeys.find(placed, PERSON):
+        is_long = busy.parts() > 1
         ranked = _rank(placed.where(~is_long), PERSON).union(_rank_in_blocks(placed.where(is_long)))
+    else:
+        ranked = _rank(placed, PERSON)
 
     horizon = f"purchased_at + INTERVAL {horizon_days} DAYS"
     return ranked.withColumn("snapshot_at", snapshot_time(orders).scalar()).selectExpr(
@@ -52,19 +46,6 @@ def purchase_history(
     )
 
 
-def _in_long_history(placed: DataFrame, short_history: int) -> Column | None:
-    """Return a condition that holds for all orders of the busiest persons, if there are any.
-
-    Counting orders by a hash of the person finds them with a result of bounded size and no shuffle
-    of persons. Others who share their hash take the same way, which only costs a little time.
-    """
-    bucket = f"hash({PERSON}) & {_BUCKETS - 1}"
-    counts = placed.groupBy(F.expr(bucket)).count().toArrow()
-    buckets, sizes = (column.to_numpy() for column in counts.columns)
-    crowded = buckets[sizes > max(short_history, 4 * sizes.sum() / _BUCKETS)]
-    return F.expr(f"({bucket}) IN ({', '.join(map(str, crowded))})") if len(crowded) else None
-
-
 def _rank(placed: DataFrame, *group: str) -> DataFrame:
     """Add each order's number, and the first and the next later purchase time, within its group."""
     whole = f"PARTITION BY {', '.join(group)}"

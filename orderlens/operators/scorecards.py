@@ -31,7 +31,7 @@ def seller_scorecard(items: DataFrame, orders: DataFrame) -> DataFrame:
         usual_delivery_days().alias("days"),
     )
     by_days = (
-        lookup(sales, outcomes, "order_id", "inner")
+        lookup(sales, outcomes, "order_id", "inner", like=items)
         .groupBy("seller_id", "days")
         .agg(
             *named(
@@ -73,7 +73,7 @@ def category_scorecard(items: DataFrame, products: DataFrame, orders: DataFrame)
     categories = products.groupBy("product_id").agg(*one_category)
     ordered = lookup(items, categories, "product_id").select("order_id", "product_category")
     return (
-        lookup(ordered.distinct(), orders, "order_id", "inner")
+        lookup(ordered.distinct(), orders, "order_id", "inner", like=items)
         .groupBy("product_category")
         .agg(
             *named(

@@ -9,14 +9,13 @@ from orderlens.functions.times import parse_date, parse_time
 from orderlens.operators.joins import lookup
 from orderlens.schemas import COMMENT, ORDER_TIMES, PERSON, PURCHASED, WAREHOUSE, conform
 
-# Of an order's reviews the greatest in these terms wins. Dates compare as text, and an undated
-# review beats all dated ones.
+# Of an order's reviews the greatest in these terms wins, and then in its comment. Dates compare as
+# text, and an undated review beats all dated ones.
 _REVIEW_PRECEDENCE = (
     "review_creation_date IS NULL AS undated",
     "review_creation_date",
     "review_id",
     "review_score",
-    COMMENT,
 )
 
 
@@ -36,13 +35,17 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 
 def latest_review(reviews: DataFrame) -> DataFrame:
     """Keep the most recent review of each order, and count its reviews. Works on streams too."""
-    latest = f"max(struct({', '.join(_REVIEW_PRECEDENCE)}))"
     fields = ("review_id", "review_score", COMMENT, "review_creation_date")
+    return _latest(reviews, COMMENT).selectExpr("order_id", *fields, "n_reviews")
+
+
+def _latest(reviews: DataFrame, *tie_breakers: str) -> DataFrame:
+    latest = f"max(struct({', '.join((*_REVIEW_PRECEDENCE, *tie_breakers))}))"
     return (
         reviews.where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(*named(latest=latest, n_reviews="count(*)"))
-        .selectExpr("order_id", *(f"latest.{name}" for name in fields), "n_reviews")
+        .selectExpr("order_id", "latest.*", "n_reviews")
     )
 
 
@@ -62,7 +65,7 @@ def with_review_score(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
     Comments only break ties between reviews of the same score, so they can be left out.
     """
-    return with_review(orders, reviews.withColumn(COMMENT, F.expr("string(NULL)"))).drop(COMMENT)
+    return orders.join(_latest(reviews).select("order_id", "review_score"), "order_id", "left")
 
 
 def with_customer(orders: DataFrame, customers: DataFrame, attribute: str = PERSON) -> DataFrame:
@@ -134,11 +137,11 @@ def dim_date(orders: DataFrame) -> DataFrame:
 def fact_marketing_funnel(leads: DataFrame, deals: DataFrame) -> DataFrame:
     """Pair each lead with each of its deals, or with nulls if it has none.
 
-    Spark cannot split a hot key on the right of a left join, so won and open leads join apart.
+    A hot key on the right of a left join cannot be split, so won and open leads are joined apart.
     """
     leads = leads.withColumn("first_contact_date", parse_date("first_contact_date"))
     deals = deals.withColumn("won_date", parse_date("won_date"))
-    won = leads.join(deals, "mql_id")
+    won = lookup(deals, leads, "mql_id", "inner")
     still_open = leads.join(deals.select("mql_id").distinct(), "mql_id", "left_anti")
     rows = won.unionByName(still_open, allowMissingColumns=True)
     return conform(rows, WAREHOUSE["fact_marketing_funnel"])

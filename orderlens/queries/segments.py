@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import rfm, segments, sentiment, star_schema, themes
 from orderlens.plans import segmentation_report as report
-from orderlens.queries.inputs import (
-    default_scorer,
-    load_orders,
-    load_scored_orders,
-    scratch_warehouse,
-)
+from orderlens.queries.inputs import default_scorer, load_orders, scratch_warehouse
 from orderlens.queries.sentiment import reviews_with_sentiment
-from orderlens.schemas import PERSON, PURCHASED
+from orderlens.schemas import PERSON, PURCHASED, RESULTS
 from orderlens.sources.results import ResultFolder
 from orderlens.sources.scratch import scratch_folder
 
@@ -73,15 +68,18 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_with_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored review with its customer's segment, to read what a segment says."""
-    scored = reviews_with_sentiment(spark, data_dir)
-    return segments.with_segment(scored, customer_rfm_segments(spark, data_dir))
+    orders = load_orders(spark, data_dir, reviews=True)
+    segmented = segments.with_segment(orders, customer_rfm_segments(spark, data_dir))
+    scored = sentiment.scored_reviews(segmented, default_scorer(spark, data_dir), "segment")
+    return scored.select(*RESULTS[report.REVIEWS], "segment")
 
 
 def complaints_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer segment complains about; customers without one form the null segment."""
-    orders = themes.with_themes(load_scored_orders(spark, data_dir, payments=True))
+    orders = load_orders(spark, data_dir, payments=True, reviews=True)
     segmented = segments.with_segment(orders, customer_rfm_segments(spark, data_dir))
-    return themes.shares_by(segmented, "segment")
+    scored = sentiment.with_text_sentiment(segmented, default_scorer(spark, data_dir))
+    return themes.shares_by(themes.with_themes(scored), "segment")
 
 
 def segment_sentiment_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,11 @@ def write_export(path: Path, name: str, records: Sequence[Mapping]) -> None:
 
 
 def write_exports(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
-    """Write a folder of all exports; those not given have no rows."""
+    """Write all exports, each in two files; those not given have no rows."""
     for name in EXPORTS:
-        write_export(folder / f"{name}.parquet", name, tables.get(name, []))
+        for part in range(2):
+            records = tables.get(name, [])[part::2]
+            write_export(folder / f"{name}.parquet" / f"{part}.parquet", name, records)
     return str(folder)
 
 

@@ -4,6 +4,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from orderlens.operators import cohorts, delivery, funnel, leads, repeats, star_schema
+from orderlens.operators.skew import FEW_ROWS_SETTING
 from orderlens.schemas import (
     COMMENT,
     DELIVERED,
@@ -120,9 +121,12 @@ def test_long_histories_rank_the_same_in_blocks(spark):
     persons = ["reseller"] * 30 + ["wholesaler"] * 20 + [None, *map(str, range(20))]
     drawn = ({PERSON: rng.choice(persons), PURCHASED: after(rng.choice(days))} for _ in range(900))
     orders = fact(session, drawn)
-    in_blocks = repeats.purchase_history(orders, short_history=50)
-    assert "Union" in in_blocks._jdf.queryExecution().analyzed().toString()
-    assert tuples(in_blocks) == tuples(repeats.purchase_history(orders))
+    whole = repeats.purchase_history(orders)
+    session.conf.set(FEW_ROWS_SETTING, "50")
+    in_blocks = repeats.purchase_history(orders)
+    plans = (rows._jdf.queryExecution().analyzed().toString() for rows in (whole, in_blocks))
+    assert ["block" in plan for plan in plans] == [False, True]
+    assert tuples(in_blocks) == tuples(whole)
 
 
 def test_a_repeat_may_span_the_sellers_of_one_lead(spark):

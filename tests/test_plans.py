@@ -3,67 +3,72 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.operators import star_schema
-from orderlens.operators.joins import key_filter
+from orderlens.operators.joins import key_filter, lookup
 from orderlens.queries import funnel, sentiment
-from orderlens.schemas import COMMENT, EXPORTS, PERSON
+from orderlens.queries.inputs import load_orders
+from orderlens.schemas import COMMENT, EXPORTS
 from tests.support import tuples
 
 
-def final_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture
 def large(spark):
     """A session that treats small tables as it would treat large ones."""
     session = spark.newSession()
-    for name, value in {
-        "shuffle.partitions": "24",
-        "autoBroadcastJoinThreshold": "-1",
-        "adaptive.forceOptimizeSkewedJoin": "false",
-        "adaptive.advisoryPartitionSizeInBytes": "10k",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    }.items():
-        session.conf.set(f"spark.sql.{name}", value)
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     return session
 
 
-def generated(session, columns, key, hot):
-    """Return rows of noise, of which a third share their key if it is ``hot``."""
-    noise = (f"md5(concat(id, '{name}')) AS {name}" for name in columns if name != key)
-    return session.range(0, 30_000, 1, 4).selectExpr(
-        f"string(if({hot} AND id % 3 = 0, 0, id)) AS {key}", *noise
-    )
+def largest_task(rows) -> int:
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
 
 
-def test_the_orders_of_a_hot_customer_are_split_among_tasks(large):
-    orders = generated(large, ["order_id"], "customer_id", hot=True)
-    customers = generated(large, [PERSON], "customer_id", hot=False)
-    assert "skew=true" in final_plan(star_schema.with_customer(orders, customers))
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_the_rows_of_a_hot_or_null_key_are_split_among_tasks(large, how):
+    key = "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key"
+    rows = large.range(0, 180_000, 1, 12).selectExpr(key)
+    table = large.range(90_000).selectExpr("id AS key", "-id AS value")
+    joined, plain = lookup(rows, table, "key", how), rows.join(table, "key", how)
+    assert largest_task(joined) < 45_000
+    checksum = ("count(*)", "sum(hash(*))")
+    assert joined.selectExpr(*checksum).first() == plain.selectExpr(*checksum).first()
+
+
+def test_counting_the_orders_customers_reads_nothing_else(large, awkward_dir):
+    orders = load_orders(large, awkward_dir, payments=True, reviews=True)
+    assert "Join" not in plan_of(orders.select("customer_id"))
 
 
 def test_the_deals_of_a_hot_lead_are_split_among_tasks(large):
-    leads = generated(large, EXPORTS["raw_leads"], "mql_id", hot=False)
-    deals = generated(large, EXPORTS["raw_deals"], "mql_id", hot=True)
-    assert "skew=true" in final_plan(star_schema.fact_marketing_funnel(leads, deals))
+    def generated(name, key):
+        others = (f"'x' AS {column}" for column in EXPORTS[name] if column != "mql_id")
+        return large.range(0, 180_000, 1, 12).selectExpr(f"string({key}) AS mql_id", *others)
+
+    leads, deals = generated("raw_leads", "id"), generated("raw_deals", "if(id % 3 = 0, 0, id)")
+    assert largest_task(star_schema.fact_marketing_funnel(leads, deals)) < 45_000
 
 
 def test_keys_are_broadcast_only_within_their_size_bound(large):
     table = large.range(5).selectExpr("string(id) AS key")
     keys = table.where("key < '2'")
     thinned = key_filter(keys, max_rows=2)(table, "key")
-    assert "BroadcastHashJoin" in final_plan(thinned) and tuples(thinned) == [("0",), ("1",)]
+    assert "BroadcastHashJoin" in plan_of(thinned) and tuples(thinned) == [("0",), ("1",)]
     assert key_filter(keys, max_rows=1)(table, "key") is table
 
 
 def test_the_funnel_reads_no_review_text(large, awkward_dir):
-    assert COMMENT not in final_plan(funnel.funnel_stage_counts(large, awkward_dir))
+    assert COMMENT not in plan_of(funnel.funnel_stage_counts(large, awkward_dir))
 
 
 def test_reviews_are_tokenised_once_and_scored_without_a_shuffle_of_their_own(large, awkward_dir):
-    plan = final_plan(sentiment.negative_reviews(large, awkward_dir))
+    plan = plan_of(sentiment.negative_reviews(large, awkward_dir))
     assert plan.count("regexp_extract_all") == 1
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["order_id", "order_id"]

@@ -4,16 +4,35 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from orderlens.operators.skew import FEW_ROWS_SETTING
 from orderlens.queries.catalog import all_queries, duckdb_sql
 from tests.support import assert_same, run_sql, sample_data
 
 QUERIES = {name: query for name, query in all_queries().items() if duckdb_sql(query)}
 USES_PYTHON = {"score_texts"}
+SPLITS_HOT_KEYS = (
+    "fact_marketing_funnel",
+    "refused_order_changes",
+    "funnel_by_state_month",
+    "seller_scorecard",
+    "category_scorecard",
+    "orders_with_cohort",
+    "repeat_purchases",
+    "lead_to_repeat_funnel",
+    "rfm_features_by_person",
+)
+CASES = [(data, name) for data in ("sample", "awkward", "empty") for name in QUERIES]
+CASES += [("as_if_large", name) for name in SPLITS_HOT_KEYS]
 
 
 @pytest.fixture(scope="module")
 def folders(awkward_dir, empty_dir):
-    return {"sample": sample_data("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    return {
+        "sample": sample_data("sf0.01"),
+        "awkward": awkward_dir,
+        "empty": empty_dir,
+        "as_if_large": awkward_dir,
+    }
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +40,11 @@ def runs(request, spark, folders):
     """Run the selected cases side by side, each with a session of its own for its views."""
 
     def run(data, name):
-        rows = QUERIES[name](spark.newSession(), folders[data])
+        session = spark.newSession()
+        if data == "as_if_large":
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            session.conf.set(FEW_ROWS_SETTING, "5")
+        rows = QUERIES[name](session, folders[data])
         return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
 
     cases = [
@@ -34,8 +57,7 @@ def runs(request, spark, folders):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("data, name", CASES)
 def test_query_gives_the_result_of_its_sql_with_a_sound_plan(runs, folders, data, name):
     rows, plan = runs[data, name].result()
     assert_same(rows, run_sql(folders[data], duckdb_sql(QUERIES[name])))
