@@ -103,10 +103,13 @@ def divergent_reviews(scored: DataFrame) -> DataFrame:
     )
 
 
-def rule_based_sentiment(
+def with_rule_sentiment(
     reviews: DataFrame, lexicon: Lexicon, negators: Sequence[str] = NEGATORS
 ) -> DataFrame:
-    """Score whole comments between -1 and 1, turning around the words that follow a negator."""
+    """Add a ``compound`` score between -1 and 1 and its ``sentiment``, from the whole comment.
+
+    Of the ``n_matches`` listed words, the ``n_negated`` that follow a negator count the other way.
+    """
     words = with_costly_column(reviews, "words", tokens(COMMENT))
     before = f"slice(words, greatest(i - {NEGATION_REACH}, 0) + 1, least(i, {NEGATION_REACH}))"
     negated = f"arrays_overlap({before}, array({quoted_list(negators)}))"
@@ -120,7 +123,7 @@ def rule_based_sentiment(
         with_costly_column(lexicon.with_polarities(words, "words"), "matches", matches)
         .withColumn("s", F.expr(f"aggregate(matches, 0d, (s, m) -> s + {signed})"))
         .selectExpr(
-            "order_id",
+            *reviews.columns,
             "size(matches) AS n_matches",
             "size(filter(matches, m -> m.negated)) AS n_negated",
             f"round(s / sqrt(s * s + {DAMPING}), 4) AS compound",

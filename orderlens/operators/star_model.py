@@ -11,10 +11,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.expressions import with_costly_column
+from orderlens.functions.expressions import stacked, with_costly_column
 from orderlens.functions.labels import star_label
 from orderlens.functions.text import tokens, word_pairs
 from orderlens.operators import sentiment
+from orderlens.operators.scorers import Lexicon, LexiconScorer
 from orderlens.schemas import COMMENT, PURCHASED
 from orderlens.sources.scratch import materialize
 
@@ -64,8 +65,23 @@ class Trial:
 
     def held_out_agreement(self, groups: Sequence[str] = ()) -> DataFrame:
         """Measure agreement with the ratings on the reviews that the model has not seen."""
-        held_out = sentiment.with_rating_sentiment(self.predictions.where("held_out"))
-        return sentiment.agreement(held_out, *groups)
+        return sentiment.agreement(self._held_out(), *groups)
+
+    def against_baselines(self, lexicon: Lexicon) -> DataFrame:
+        """Measure that agreement for each ``scorer``, to see whether learning is worth its cost."""
+        labels = ("rating_sentiment", "model_sentiment")
+        texts = self._held_out().select(COMMENT, "rating_sentiment")
+        ruled = sentiment.with_rule_sentiment(texts, lexicon)
+        scored = {
+            "word_list": sentiment.with_text_sentiment(texts, LexiconScorer(lexicon, None)),
+            "rules": ruled.withColumnRenamed("sentiment", "model_sentiment"),
+            "learned": self._held_out(),
+        }
+        rows = stacked({name: each.select(*labels) for name, each in scored.items()}, "scorer")
+        return sentiment.agreement(rows, "scorer")
+
+    def _held_out(self) -> DataFrame:
+        return sentiment.with_rating_sentiment(self.predictions.where("held_out"))
 
 
 def train_and_predict(orders: DataFrame, held_out_from: date) -> Trial:

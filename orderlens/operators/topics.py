@@ -1,7 +1,7 @@
 """Complaint topics learned from the text of negative reviews.
 
-A review's topic follows from its text alone, row by row, so reviews are never shuffled by topic and
-copies of one comment cost no more than distinct ones.
+A review's topic follows from its text alone, row by row. Equal comments thus share a topic without
+being joined, and no topic's reviews ever meet in one task.
 """
 
 import math
@@ -44,17 +44,21 @@ TopicFinder = Callable[[DataFrame, clustering.Summary, int], TopicMap]
 
 @dataclass(frozen=True)
 class ByCentres:
-    """One topic per k-means cluster. By default their number grows slowly with the reviews."""
+    """One topic per k-means cluster; points beyond ``max_distance`` of its centre are outliers.
+
+    By default the number of topics grows slowly with the reviews, from 3 to 20.
+    """
 
     n_topics: int | None = None
     max_distance: float = 0.95
     n_starts: int = 3
+    tolerance: float = 0.005
     seed: int = SEED
 
     def __call__(self, points: DataFrame, summary: clustering.Summary, n_points: int) -> TopicMap:
         k = self.n_topics or min(max(round(math.sqrt(n_points) / 2), 3), 20)
-        fit = clustering.best_fits(points, summary, [k], self.n_starts, self.seed, 5e-3)[k]
-        return TopicMap(fit.means, np.arange(len(fit.means)), self.max_distance)
+        fits = clustering.best_fits(points, summary, [k], self.n_starts, self.seed, self.tolerance)
+        return TopicMap(fits[k].means, np.arange(len(fits[k].means)), self.max_distance)
 
 
 @dataclass(frozen=True)
@@ -69,11 +73,12 @@ class ByDensity:
     max_small_clusters: int = 96
     link: float = 1.6
     reach: float = 1.5
+    tolerance: float = 0.02
     seed: int = SEED
 
     def __call__(self, points: DataFrame, summary: clustering.Summary, n_points: int) -> TopicMap:
         k = min(self.max_small_clusters, math.ceil(n_points / 10))
-        fit = clustering.best_fits(points, summary, [k], 1, self.seed, 2e-2)[k]
+        fit = clustering.best_fits(points, summary, [k], 1, self.seed, self.tolerance)[k]
         radius = max(math.sqrt(fit.cost / n_points), 1e-3)
         gaps = np.sqrt(squared_lengths(fit.means[:, None] - fit.means)) / radius
         density = (np.exp(-(gaps**2)) @ fit.sizes).round(6)

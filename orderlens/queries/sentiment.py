@@ -64,8 +64,8 @@ def divergent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_based_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fast baseline that heeds negation and scores each review between -1 and 1."""
-    reviews = written_reviews(spark, data_dir)
-    return sentiment.rule_based_sentiment(reviews, load_lexicon(spark, data_dir))
+    reviews = written_reviews(spark, data_dir).select("order_id", COMMENT)
+    return sentiment.with_rule_sentiment(reviews, load_lexicon(spark, data_dir)).drop(COMMENT)
 
 
 def train_sentiment_model(
@@ -86,6 +86,14 @@ def held_out_agreement(
     return trial.held_out_agreement(["rating_sentiment"])
 
 
+def scorer_comparison(
+    spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
+    """How well the word list, the rules and the learned model match the same unseen ratings."""
+    trial = star_model.train_and_predict(load_orders(spark, data_dir, reviews=True), held_out_from)
+    return trial.against_baselines(load_lexicon(spark, data_dir))
+
+
 def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored reviews that the review job writes, as read back, with each one's topic."""
     results = ResultFolder(spark, scratch_folder(spark, "results"))

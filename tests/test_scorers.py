@@ -12,9 +12,10 @@ from pyspark.ml import PipelineModel
 
 from orderlens.operators import pretrained, sentiment, star_model
 from orderlens.operators.scorers import BatchScorer, Lexicon, LexiconScorer
-from orderlens.queries.sentiment import held_out_agreement, train_sentiment_model
+from orderlens.queries.sentiment import held_out_agreement, scorer_comparison, train_sentiment_model
+from orderlens.queries.sentiment_sql import RULE_BASED_SENTIMENT_SQL, WHOLE_TEXT_SENTIMENT_SQL
 from orderlens.schemas import COMMENT, PURCHASED, summary_frame
-from tests.support import assert_same, fact, sample_data, tuples
+from tests.support import assert_same, fact, run_sql, sample_data, tuples
 from tests.tiny_models import write_model
 
 LONG = "xx " * 511 + "ruim ótimo"
@@ -78,9 +79,9 @@ def test_a_filter_on_sentiment_does_not_score_texts_twice(spark):
 def test_a_negator_reaches_three_tokens(spark, lexicon):
     texts = ["bom", "Não. Nem é bom", "não aa bb bom", "não aa bb cc bom", "bom não", "nada"]
     reviews = fact(spark, [{COMMENT: text} for text in texts])
-    ruled = sentiment.rule_based_sentiment(reviews, lexicon)
-    assert [row[3] for row in tuples(ruled)] == [0.25, -0.1877, -0.1877, 0.25, 0.25, 0]
-    assert_same(sentiment.rule_based_sentiment(reviews, replace(lexicon, max_inline=2)), ruled)
+    ruled = sentiment.with_rule_sentiment(reviews, lexicon)
+    assert [row[-2] for row in tuples(ruled)] == [0.25, -0.1877, -0.1877, 0.25, 0.25, 0]
+    assert_same(sentiment.with_rule_sentiment(reviews, replace(lexicon, max_inline=2)), ruled)
 
 
 def test_a_pretrained_classifier_reads_long_texts_in_windows(spark, tmp_path):
@@ -118,6 +119,14 @@ def test_the_learned_model_beats_the_commonest_label_on_later_reviews(spark):
     reported = held_out_agreement(spark, sample_data("sf0.01")).collect()
     assert {row[0]: row.n_agreeing for row in reported} == agreeing.groupby(truth).sum().to_dict()
 
+    expected = {"learned": agreeing.sum()}
+    baselines = {"word_list": WHOLE_TEXT_SENTIMENT_SQL, "rules": RULE_BASED_SENTIMENT_SQL}
+    for name, statement in baselines.items():
+        labels = {row[0]: row[-1] for row in tuples(run_sql(sample_data("sf0.01"), statement))}
+        expected[name] = (later.order_id.map(labels) == truth).sum()
+    compared = scorer_comparison(spark, sample_data("sf0.01")).collect()
+    assert {row.scorer: row.n_agreeing for row in compared} == expected
+
 
 def test_the_learned_model_ignores_held_out_scores_and_can_be_saved(spark, tmp_path):
     ratings = {"gostei muito": 5, "não gostei": 2}
