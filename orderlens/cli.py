@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.pretrained import onnx_scorer, transformers_scorer
 from orderlens.plans import dashboard, order_changes
+from orderlens.plans.rescoring import ScoredReviews
 from orderlens.plans.workflow import STAGES, Workflow
 from orderlens.queries.catalog import all_queries
 from orderlens.queries.inputs import default_scorer, load_order_details
@@ -85,7 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "data", "landing", "store")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    for sub in (run, stream):
+    rescore = command("rescore", _rescore, "data", "warehouse", "store")
+    for sub in (run, stream, rescore):
         model = sub.add_mutually_exclusive_group()
         for kind, scorer in (("onnx", onnx_scorer), ("transformers", transformers_scorer)):
             model.add_argument(
@@ -104,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "warehouse")
     sql.add_argument("statement")
     panels = command("dashboard", _dashboard, "results")
-    for sub in (query, sql, panels, command("append", _append, "data", "warehouse")):
+    append = command("append", _append, "data", "warehouse")
+    for sub in (query, sql, panels, append, rescore):
         sub.add_argument("--output", help="write all rows to this new folder instead of a preview")
         sub.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     return parser
@@ -160,6 +163,13 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
         warehouse.replace({"fact_orders": orders.read()})
 
 
+def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a store of scored reviews in line with the order fact, scoring only changed texts."""
+    scorer = options.scorer or default_scorer(spark, options.data)
+    orders = Warehouse(spark, options.warehouse).table("fact_orders")
+    _emit(ScoredReviews(spark, options.store, scorer).refresh(orders), options)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from arriving files."""
     complete = partial(read_export, spark, options.data)

@@ -15,7 +15,7 @@ TIE_MARGIN = 1e-13
 
 
 def to_matrix(points: pa.ListArray, width: int) -> np.ndarray:
-    """View an Arrow column of equally long arrays as a matrix with a row per point."""
+    """Turn an Arrow column whose arrays hold one or more points into a row per point."""
     return points.flatten().to_numpy().reshape(-1, width).astype(np.float64, copy=False)
 
 

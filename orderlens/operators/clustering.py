@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import named
 from orderlens.functions.vectors import cluster_sums, nearest, squared_lengths, to_matrix
+from orderlens.sources.scratch import materialize
 
 MAX_ITERATIONS = 300
 # A fit has settled when moving the centres lowers its cost by less than this share.
 TOLERANCE = 1e-4
 _DRAWS_PER_START = 2
 _ENOUGH_CELLS = 64
+# Most fits end within this many passes, and would not earn back the cost of packing the points.
+_PASSES_BEFORE_PACKING = 3
+_POINTS_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -91,9 +95,11 @@ def lloyd(
     fits: dict[int, Clusters] = {}
     moving = dict(enumerate(starts))
     points = points.select("point")
-    for _ in range(max_iterations):
+    for iteration in range(max_iterations):
         if not moving:
             break
+        if iteration == _PASSES_BEFORE_PACKING:
+            points = _packed(points)
         fits.update(zip(moving, _assign(points, list(moving.values()))))
         moving = {i: fits[i].means for i in moving if not fits[i].settled(tolerance)}
     return list(fits.values())
@@ -135,6 +141,19 @@ def nearest_centre(centres: np.ndarray) -> Column:
     return locate("point")
 
 
+def _packed(points: DataFrame) -> DataFrame:
+    """String the points together in longer rows, as the cost of a pass is mostly per row."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(0)
+            offsets = column.offsets.to_numpy()
+            fewer = np.append(offsets[:-1:_POINTS_PER_ROW], offsets[-1])
+            yield pa.record_batch({"point": pa.ListArray.from_arrays(fewer, column.values)})
+
+    return materialize(points.mapInArrow(pack, points.schema.toNullable()))
+
+
 def _assign(points: DataFrame, starts: list[np.ndarray]) -> list[Clusters]:
     """Make one pass over the points. Each task sends on only its sums per cluster."""
     width = starts[0].shape[1]

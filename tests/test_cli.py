@@ -31,6 +31,15 @@ def test_published_changes_can_be_queried(spark, awkward_dir, tmp_path, capsys):
     assert "[n0, n1, n2, n3]" in capsys.readouterr().out
 
 
+def test_rescoring_starts_from_an_empty_store(spark, awkward_dir, tmp_path, capsys):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.replace({"fact_orders": fact(spark, [{"review_comment_message": "bom"}])})
+    inputs = [f"--data={awkward_dir}", f"--warehouse={warehouse.location}"]
+    for action in ("added", "kept"):
+        assert cli.main(["rescore", *inputs, f"--store={tmp_path}/store"]) == 0
+        assert action in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_and_ends(spark, awkward_dir, tmp_path, capsys):
     review = {"review_id": "r", "order_id": "o", "review_comment_message": "ruim"}
     write_export(tmp_path / "raw_reviews" / "0.parquet", "raw_reviews", [review])
