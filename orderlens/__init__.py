@@ -1,3 +1 @@
 """Where a marketplace's orders drop off, and what its customers' reviews say about why."""
-
-__version__ = "0.1.0"

@@ -14,7 +14,6 @@ from orderlens.plans.rescoring import ScoredReviews
 from orderlens.plans.workflow import STAGES, Workflow
 from orderlens.queries.catalog import all_queries
 from orderlens.queries.inputs import default_scorer, load_order_details
-from orderlens.schemas import EXPORTS
 from orderlens.session import build_session
 from orderlens.sources.csv_files import write_csv
 from orderlens.sources.exports import CsvExports, read_export, stream_export
@@ -73,14 +72,13 @@ def _parser() -> argparse.ArgumentParser:
     extent.add_argument("--stop-after", choices=STAGES)
     run.add_argument("--from-scratch", action="store_true", help="also redo finished stages")
     run.add_argument("--database", help="the warehouse's name in Spark's catalog")
-    run.add_argument("--file", nargs=2, action="append", default=[], metavar=("EXPORT", "NAME"))
     run.add_argument(
-        "--single-line",
-        nargs="+",
-        default=(),
-        choices=EXPORTS,
-        metavar="EXPORT",
-        help="exports without line breaks in their fields, whose files may be split",
+        "--file",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("EXPORT", "NAME"),
+        help="an export's file or folder, if it is not named <export>.csv",
     )
 
     stream = command("stream", _stream, "data", "landing", "store")
@@ -116,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Go from raw CSV files to the warehouse and all results, resuming after a stop."""
     workflow = Workflow(
-        CsvExports(spark, options.raw, dict(options.file), options.single_line),
+        CsvExports(spark, options.raw, dict(options.file)),
         Warehouse(spark, options.warehouse, options.database),
         ResultFolder(spark, options.results),
         options.scorer,

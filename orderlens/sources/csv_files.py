@@ -1,6 +1,7 @@
 """Headered CSV files whose fields may hold any text, including quotes and line breaks."""
 
 import csv
+import logging
 import re
 import uuid
 from collections import defaultdict
@@ -17,6 +18,8 @@ from orderlens.functions.expressions import named, quoted_list
 from orderlens.schemas import Columns, conform, ddl, summary_frame
 from orderlens.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 # The texts that exports put in place of a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 
@@ -30,6 +33,7 @@ _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 class _Layout(NamedTuple):
     header: tuple[str, ...]
     line_end: str
+    large: bool
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -72,17 +76,18 @@ def read_csv(
     spark: SparkSession,
     path: str,
     columns: Columns,
-    multi_line: bool = True,
     missing_markers: Sequence[str] = MISSING_MARKERS,
+    split_above_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Read the given columns by name from an exported file, or from a folder of such files.
 
-    The files may have further columns, each in an order of its own. Pass ``multi_line=False`` if no
-    field holds a line break, so that Spark can split large files among tasks.
+    The files may have further columns, each in an order of its own. Files larger than
+    ``split_above_bytes`` are searched for line breaks within fields, and split among tasks if they
+    have none.
     """
     parts = [
-        _read_texts(spark, paths, layout, list(columns), multi_line)
-        for layout, paths in _files_by_layout(spark, str(path)).items()
+        _read_texts(spark, paths, layout, list(columns))
+        for layout, paths in _files_by_layout(spark, str(path), split_above_bytes).items()
     ]
     if not parts:
         return summary_frame(spark, [], columns)
@@ -92,7 +97,7 @@ def read_csv(
 
 
 def _read_texts(
-    spark: SparkSession, paths: list[str], layout: _Layout, names: list[str], multi_line: bool
+    spark: SparkSession, paths: list[str], layout: _Layout, names: list[str]
 ) -> DataFrame:
     if absent := [name for name in names if name not in layout.header]:
         raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}")
@@ -104,7 +109,7 @@ def _read_texts(
         paths,
         schema=schema,
         header=True,
-        multiLine=multi_line,
+        multiLine=not layout.large or _has_multi_line_fields(spark, paths),
         # Left to detect the line end, the parser would also rewrite it inside quoted text.
         lineSep=layout.line_end,
         **_QUOTING,
@@ -112,22 +117,31 @@ def _read_texts(
     return rows.selectExpr(*(f"`{name}`" for name in names))
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+def _has_multi_line_fields(spark: SparkSession, paths: list[str]) -> bool:
+    """Look for a line that ends inside quotes."""
+    quotes = "length(value) - length(replace(value, '\"'))"
+    found = not spark.read.text(paths).where(f"({quotes}) & 1 = 1").isEmpty()
+    if found:
+        logger.warning("Files like %s cannot be split; smaller ones would load faster.", paths[0])
+    return found
+
+
+def _files_by_layout(spark: SparkSession, path: str, large_above: int) -> dict[_Layout, list[str]]:
     """Group files by their first line, since Spark binds all files of one read by position."""
     files = Files(spark, path)
     if not files.exists(path):
         raise FileNotFoundError(f"The export {path} does not exist.")
+
+    def layout_of(file: str) -> _Layout:
+        start = files.read(file, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+        line, line_end = re.match(r"[\r\n]*([^\r\n]*)(\r\n|\r|\n)?", start).groups()
+        header = tuple(next(csv.reader([line])))
+        return _Layout(header, line_end or "\n", files.size(file) > large_above)
+
     paths = sorted(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
-    with ThreadPoolExecutor() as pool:
-        layouts = pool.map(lambda file: _layout(files.read(file, _MAX_HEADER_BYTES)), paths)
     groups = defaultdict(list)
-    for file, layout in zip(paths, layouts):
-        if layout.header:
-            groups[layout].append(file)
+    with ThreadPoolExecutor() as pool:
+        for file, layout in zip(paths, pool.map(layout_of, paths)):
+            if layout.header:
+                groups[layout].append(file)
     return groups
-
-
-def _layout(start: bytes) -> _Layout:
-    text = start.decode("utf-8-sig", errors="replace").lstrip("\r\n")
-    line, line_end = re.match(r"([^\r\n]*)(\r\n|\r|\n)?", text).groups()
-    return _Layout(tuple(next(csv.reader([line]))), line_end or "\n")

@@ -27,14 +27,12 @@ def stream_export(
 class CsvExports:
     """A folder of CSV downloads.
 
-    An export is the file or folder ``<name>.csv`` unless ``file_names`` says otherwise. Exports
-    listed in ``single_line`` have no line breaks in their fields, so their files can be split.
+    An export is the file or folder ``<name>.csv`` unless ``file_names`` says otherwise.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
-    single_line: Collection[str] = ()
 
     def path(self, name: str) -> str:
         return join(self.folder, self.file_names.get(name, f"{name}.csv"))
@@ -47,4 +45,4 @@ class CsvExports:
     def read(self, name: str, columns: Collection[str] | None = None) -> DataFrame:
         """Read the given columns of an export, or all of them."""
         types = {column: EXPORTS[name][column] for column in columns or EXPORTS[name]}
-        return read_csv(self.spark, self.path(name), types, name not in self.single_line)
+        return read_csv(self.spark, self.path(name), types)

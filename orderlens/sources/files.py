@@ -25,6 +25,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """List a folder's entries in order; a missing folder has none."""
         if not self.exists(folder):

@@ -25,25 +25,33 @@ def test_results_come_back_unchanged(spark, tmp_path_factory, records):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_exported_text_is_kept_and_markers_become_null(spark, tmp_path, line_end):
-    kept = [first + second for first in PIECES for second in PIECES]
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_exported_text_is_kept_and_a_large_file_is_split_if_it_can_be(
+    spark, tmp_path, line_end, line_breaks
+):
+    pieces = [piece for piece in PIECES if line_breaks or piece not in "\r\n"]
+    kept = [first + second for first in pieces for second in pieces]
     with open(tmp_path / "in.csv", "w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
         writer.writerow(COLUMNS)
         writer.writerows((float(i), text) for i, text in enumerate([*kept, *MISSING_MARKERS]))
     expected = list(enumerate(kept + [None] * len(MISSING_MARKERS)))
-    assert sorted(tuples(read_csv(spark, tmp_path / "in.csv", COLUMNS))) == expected
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    rows = read_csv(session, tmp_path / "in.csv", COLUMNS, split_above_bytes=500)
+    assert sorted(tuples(rows)) == expected
+    assert (len(set(rows.selectExpr("spark_partition_id()").collect())) == 1) == line_breaks
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_each_file_of_a_folder_may_have_its_own_layout(spark, tmp_path, multi_line):
+@pytest.mark.parametrize("split_above_bytes", [0, 1000])
+def test_each_file_of_a_folder_may_have_its_own_layout(spark, tmp_path, split_above_bytes):
     (tmp_path / "a b.csv").write_bytes(b",id,x.y,x.y,text\n0,1,,,one\n")
     (tmp_path / "b.csv").write_bytes(b'\xef\xbb\xbf"text",extra,id\r\ntwo,x,2.0\r\n')
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"text,id\nthree,3"))
     (tmp_path / "header_only.csv").write_bytes(b"id,text")
     (tmp_path / "empty.csv").touch()
     (tmp_path / "_SUCCESS").touch()
-    assert tuples(read_csv(spark, tmp_path, COLUMNS, multi_line)) == [
+    assert tuples(read_csv(spark, tmp_path, COLUMNS, split_above_bytes=split_above_bytes)) == [
         (1, "one"),
         (2, "two"),
         (3, "three"),
