@@ -136,6 +136,15 @@ def test_profiles_crosstab_and_report_describe_the_same_segments(spark, customer
     assert {row[4:] for row in report} == set(figures.itertuples(name=None))
 
 
+def test_the_crosstab_counts_reviews_by_any_key_and_fills_absent_labels(spark):
+    reviews = [("p", "negative"), ("p", "positive"), ("q", "positive"), ("unknown", "neutral")]
+    scored = summary_frame(spark, reviews, {PERSON: "string", "model_sentiment": "string"})
+    persons = [("p", 0), ("q", 0), ("silent", 1)]
+    segmented = summary_frame(spark, persons, {PERSON: "string", "segment": "int"})
+    crosstab = segments.sentiment_crosstab(scored, segmented, PERSON)
+    assert tuples(crosstab) == [(0, 3, 0.333, 0.0, 0.667)]
+
+
 def test_reviews_and_complaints_get_their_customers_segment(spark, customers):
     data = sample_data("sf0.01")
     segment_of = dict(zip(customers.customer_id, customers.segment))
