@@ -1,10 +1,12 @@
 import pyarrow.parquet as pq
+import pytest
 
 from orderlens import cli
 from orderlens.queries.catalog import all_queries
 from orderlens.queries.warehouse_sql import DIM_SELLER_SQL
 from orderlens.sources.warehouse import Warehouse
 from tests.support import assert_same, fact, run_sql, write_export
+from tests.tiny_models import write_model
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -40,6 +42,16 @@ def test_rescoring_starts_from_an_empty_store(spark, awkward_dir, tmp_path, caps
         assert action in capsys.readouterr().out
 
 
+def test_a_model_folder_replaces_the_word_list(spark, awkward_dir, tmp_path, capsys):
+    pytest.importorskip("onnxruntime")
+    model = write_model(tmp_path, {"bom": [3, 0, 0, 0, 0]}, classifier=True)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.replace({"fact_orders": fact(spark, [{"review_comment_message": "bom"}])})
+    inputs = [f"--data={awkward_dir}", f"--warehouse={warehouse.location}", f"--onnx-model={model}"]
+    assert cli.main(["rescore", *inputs, f"--store={tmp_path}/store"]) == 0
+    assert "negative" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_and_ends(spark, awkward_dir, tmp_path, capsys):
     review = {"review_id": "r", "order_id": "o", "review_comment_message": "ruim"}
     write_export(tmp_path / "raw_reviews" / "0.parquet", "raw_reviews", [review])
