@@ -48,6 +48,11 @@ class Files:
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file a name that is not yet taken."""
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Cannot rename {path} to {new_path}.")
+
     def create(self, path: str, text: str = "") -> None:
         """Write a small new file; an existing one is an error."""
         with closing(self._system.create(self._path(path), False)) as stream:

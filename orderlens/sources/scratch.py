@@ -5,8 +5,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.session import temporary_settings
 from orderlens.sources.files import Files, join
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
@@ -28,6 +31,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute the rows now into a Parquet table that lasts until the application ends.
+
+    Unlike a checkpoint it is compressed, can be read column by column and tells the planner its
+    size. Spark releases the shuffle files behind it at once, as nothing can need them again.
+    """
+    spark = rows.sparkSession
+    path = join(scratch_folder(spark, "table"), "rows")
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty shared folder that lasts until the application ends."""
     folder = join(checkpoint_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
