@@ -61,10 +61,12 @@ def columns_but(rows: DataFrame, *names: str) -> list[Column]:
 def row_key(rows: DataFrame, id_column: str, text_column: str) -> Column:
     """Return a never-null struct of ``id`` and ``tag`` that only repeats of a row share.
 
-    Joining on it brings results back to their rows even where ids are null or reused.
+    Joining on it brings results back to their rows even where ids are null or reused. It comes
+    out of a generator, as the planner's work on an expression of all columns doubles with each.
     """
     others = F.to_json(F.struct(*columns_but(rows, text_column)))
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column, others).alias("tag"))
+    tag = F.xxhash64(text_column, others).alias("tag")
+    return F.explode(F.array(F.struct(F.col(id_column).alias("id"), tag)))
 
 
 def distinct_by_key(rows: DataFrame, key: Column) -> DataFrame:

@@ -39,8 +39,10 @@ def vectors(spark: SparkSession, rows: Iterable[Sequence], component: pa.DataTyp
 
 
 def with_clashing_columns(rows: DataFrame, *more_names: str) -> DataFrame:
-    extras = (F.lit("extra").alias(name) for name in (*CLASHING_NAMES, *more_names))
-    return rows.select("*", *extras, F.create_map(F.lit("k"), F.lit(1)).alias("tags"))
+    """Add these columns and so many others that a plan which is exponential in them never ends."""
+    names = (*CLASHING_NAMES, *more_names, *(f"extra_{number}" for number in range(30)))
+    extras = F.inline(F.array(F.struct(*(F.lit("extra").alias(name) for name in names))))
+    return rows.select("*", extras, F.create_map(F.lit("k"), F.lit(1)).alias("tags"))
 
 
 def keeps_clashing_columns(rows: Iterable[dict]) -> bool:

@@ -47,13 +47,14 @@ def test_probes_hold_the_own_buckets_and_reach_a_neighbour_at_its_threshold(bits
 def test_near_neighbours_are_found_among_few_candidates():
     random = np.random.default_rng(1)
     vectors = random.normal(size=(5000, 64))
-    asking = vectors[:200] + random.normal(0, 0.5, (200, 64))
+    asking = vectors[:1100] + random.normal(0, 0.5, (1100, 64))
     tables = HashTables(64, 8, 10, seed=0)
-    threshold = np.quantile(tables.thresholds_to_find(asking[:100], vectors[:100]), 0.02, method="lower")
+    needed = tables.thresholds_to_find(asking[100:], vectors[100:1100])
+    threshold = np.quantile(needed, 0.02, method="lower")
     buckets = tables.buckets(vectors)
-    probed = (tables.probes(own, threshold) for own in zip(*tables.affinities(asking[100:])))
+    probed = (tables.probes(own, threshold) for own in zip(*tables.affinities(asking[:100])))
     candidates = np.array([np.isin(buckets, own).any(axis=1) for own in probed])
-    assert candidates[:, 100:200].diagonal().mean() >= 0.9 and candidates.mean() < 0.03
+    assert candidates.diagonal().mean() >= 0.9 and candidates.mean() < 0.03
 
 
 def test_small_tiles_and_a_hot_vector(spark):
