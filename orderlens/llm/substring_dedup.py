@@ -205,7 +205,7 @@ def _sort_and_compare(fragments: DataFrame, window: int) -> DataFrame:
     return (
         fragments.drop("end")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", F.asc_nulls_last("key.id"), "key.tag", "start")
+        .sortWithinPartitions("anchor", F.asc_nulls_last("key.id"), "key.tag", F.expr("start + lead"))
         .mapInArrow(sort_suffixes, f"key {_key_type(fragments)}, start long, end long")
     )
 
@@ -232,12 +232,16 @@ def _later_occurrences(
     rightward = sorter.sort(data, anchors, offsets[1:], groups)
     leftward = sorter.sort(data[::-1], len(data) - anchors, len(data) - offsets[:-1], groups)
 
+    # Repeats of a whole row bring the same place twice, and neither is the later one.
+    tags, positions = fragments["key"].field("tag").to_numpy(), fragments["start"].to_numpy() + leads
+    places = offsets_of((np.diff(tags) != 0) | (np.diff(positions) != 0))
     windows = np.diff(offsets) - window + 1
     repeats = np.zeros((len(fragments), windows.max()), bool)
     for lead in range(leads.max() + 1):
         holders = np.flatnonzero((lead <= leads) & (leads - lead < windows))
         content = leftward.classes(lead) * (len(fragments) + 1) + rightward.classes(window - lead)
-        later = np.delete(holders, np.unique(content[holders], return_index=True)[1])
+        _, firsts, which = np.unique(content[holders], return_index=True, return_inverse=True)
+        later = holders[places[holders] > places[holders[firsts[which]]]]
         repeats[later, leads[later] - lead] = True
 
     fragment, edge = np.nonzero(np.diff(repeats, prepend=False, append=False))
