@@ -210,8 +210,12 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _ngrams(words: pa.Array, order: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Yield lots of the n-grams of words that have a blank on each side, with the word's number."""
-    data, offsets = byte_view(pc.binary_join_element_wise(b"", words.cast(pa.binary()), b"", b" "))
+    """Yield lots of the words' n-grams, with the word's number.
+
+    A blank marks each end of a word, but is no evidence on its own.
+    """
+    blank = b" " if order > 1 else b""
+    data, offsets = byte_view(pc.binary_join_element_wise(b"", words.cast(pa.binary()), b"", blank))
     edges = np.append(np.flatnonzero(characters.starts_character(data)), len(data))
     firsts = edges.searchsorted(offsets)
     counts = (np.diff(firsts) - order + 1).clip(0)

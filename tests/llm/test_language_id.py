@@ -26,7 +26,7 @@ def plain_prediction(text):
     def features(text, order):
         words = [word.strip(",.") for word in text.lower().split()]
         ngrams = [f" {w} "[at : at + order] for w in words for at in range(len(w) + 3 - order)]
-        return ngrams if order else words
+        return [ngram for ngram in ngrams if ngram != " "] if order else words
 
     sums = Counter(dict.fromkeys(TRAINING, 0.0))
     for word in features(text, 0):
@@ -57,7 +57,7 @@ def test_odd_rows(spark, model):
     given = corpora.with_clashing_columns(corpora.documents(spark, rows), "score", "lang_pred")
     found = corpora.records(model.predict(given))
     assert [row["lang_pred"] for row in found[:3] + found[4:]] == ["und"] * 3 + ["pt"] * 4
-    assert [row["score"] for row in found[:3]] == [0, 0, 0] and 0.3 < found[3]["score"] < 0.5
+    assert [row["score"] for row in found[:4]] == [0, 0, 0, 1 / 3]
     assert corpora.keeps_clashing_columns(found)
 
     assert corpora.records(model.keep_identified(given)) == corpora.records(given)[4:]
