@@ -1,18 +1,51 @@
 """Parsing and arithmetic for times without a zone. The session's time zone plays no part."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlens.functions.expressions import quoted
+
 SECONDS_PER_DAY = 86_400
 
 # yyyy-MM-dd, optionally followed by a space or T and HH:mm:ss. A bare cast would also take padded,
 # partial and zoned texts.
 _TIME_TEXT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?\z"
-
-
-def parse_time(name: str) -> Column:
-    """Parse the named text column as a time; anything but a real ISO date or time gives null."""
-    return F.expr(f"try_cast(if(`{name}` RLIKE r'{_TIME_TEXT}', `{name}`, NULL) AS timestamp_ntz)")
+_FIELD_DIGITS = {"yyyy": r"(?!0000)\d{4}", **dict.fromkeys(("MM", "dd", "HH", "mm", "ss"), r"\d\d")}
+
+
+def parse_time(name: str, time_format: str | None = None) -> Column:
+    """Parse the named text column as a time; anything but a real date or time gives null.
+
+    Texts must be in ISO form, or else have exactly a ``time_format`` like ``dd/MM/yyyy HH:mm``. It
+    has the fields yyyy, MM and dd, and may have HH, mm, ss and an S per digit of a second's
+    fraction. Other letters must be quoted, as in ``'T'``.
+    """
+    pattern, iso_text = _TIME_TEXT, f"`{name}`"
+    if time_format:
+        pattern, iso_form = _rewriting_of(time_format)
+        iso_text = f"regexp_replace(`{name}`, {quoted(pattern)}, '{iso_form}')"
+    fitting = f"if(`{name}` RLIKE {quoted(pattern)}, {iso_text}, NULL)"
+    return F.expr(f"try_cast({fitting} AS timestamp_ntz)")
+
+
+def _rewriting_of(time_format: str) -> tuple[str, str]:
+    """Return a format's regular expression, and the replacement that makes ISO text of a match."""
+    pattern, groups = "", {}
+    for part in re.finditer(r"(([A-Za-z])\2*)|'([^']+)'|(.)", time_format, re.DOTALL):
+        field, letter, *literals = part.groups("")
+        if not field:
+            pattern += re.escape("".join(literals))
+        elif letter in groups or (field not in _FIELD_DIGITS and letter != "S"):
+            raise ValueError(f"The time format {time_format} has an unknown or repeated {field}.")
+        else:
+            pattern += "(" + _FIELD_DIGITS.get(field, r"\d" * len(field)) + ")"
+            groups[letter] = f"${len(groups) + 1}"
+    if not groups.keys() >= set("yMd"):
+        raise ValueError(f"The time format {time_format} needs yyyy, MM and dd.")
+    iso_form = "{y}-{M}-{d} {H}:{m}:{s}.{S}".format_map(dict.fromkeys("HmsS", "00") | groups)
+    return rf"\A{pattern}\z", iso_form
 
 
 def parse_date(name: str) -> Column:

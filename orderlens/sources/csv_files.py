@@ -1,7 +1,6 @@
 """Headered CSV files whose fields may hold any text, including quotes and line breaks."""
 
 import csv
-import logging
 import re
 import uuid
 from collections import defaultdict
@@ -18,14 +17,14 @@ from orderlens.functions.expressions import named, quoted_list
 from orderlens.schemas import Columns, conform, ddl, summary_frame
 from orderlens.sources.files import Files
 
-logger = logging.getLogger(__name__)
-
 # The texts that exports put in place of a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 
 # Spark cannot split a file with multi-line fields, so this bounds the work of one reading task.
 _ROWS_PER_FILE = 2_000_000
-_MAX_HEADER_BYTES = 16_384
+# The parser needs room for the fields of the header, and for any surplus ones in a faulty row.
+_SPARE_COLUMNS = 20_480
+_FIRST_LINE = re.compile(r"[\r\n]*([^\r\n]*)(\r\n|\r|\n)?")
 # A quote inside a field is doubled. By default the parser would also treat \ and NUL as escapes.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -33,7 +32,6 @@ _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 class _Layout(NamedTuple):
     header: tuple[str, ...]
     line_end: str
-    large: bool
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -77,17 +75,17 @@ def read_csv(
     path: str,
     columns: Columns,
     missing_markers: Sequence[str] = MISSING_MARKERS,
-    split_above_bytes: int = 128 << 20,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read the given columns by name from an exported file, or from a folder of such files.
 
-    The files may have further columns, each in an order of its own. Files larger than
-    ``split_above_bytes`` are searched for line breaks within fields, and split among tasks if they
-    have none.
+    The files may have further columns, each in an order of its own. A file whose fields may hold
+    line breaks can only be read by one task. Turn ``multi_line`` off for an export that is known to
+    have none, and Spark splits its files.
     """
     parts = [
-        _read_texts(spark, paths, layout, list(columns))
-        for layout, paths in _files_by_layout(spark, str(path), split_above_bytes).items()
+        _read_texts(spark, paths, layout, list(columns), multi_line)
+        for layout, paths in _files_by_layout(spark, str(path)).items()
     ]
     if not parts:
         return summary_frame(spark, [], columns)
@@ -97,7 +95,7 @@ def read_csv(
 
 
 def _read_texts(
-    spark: SparkSession, paths: list[str], layout: _Layout, names: list[str]
+    spark: SparkSession, paths: list[str], layout: _Layout, names: list[str], multi_line: bool
 ) -> DataFrame:
     if absent := [name for name in names if name not in layout.header]:
         raise ValueError(f"{paths[0]} lacks the columns {', '.join(absent)}")
@@ -109,7 +107,8 @@ def _read_texts(
         paths,
         schema=schema,
         header=True,
-        multiLine=not layout.large or _has_multi_line_fields(spark, paths),
+        multiLine=multi_line,
+        maxColumns=len(layout.header) + _SPARE_COLUMNS,
         # Left to detect the line end, the parser would also rewrite it inside quoted text.
         lineSep=layout.line_end,
         **_QUOTING,
@@ -117,26 +116,20 @@ def _read_texts(
     return rows.selectExpr(*(f"`{name}`" for name in names))
 
 
-def _has_multi_line_fields(spark: SparkSession, paths: list[str]) -> bool:
-    """Look for a line that ends inside quotes."""
-    quotes = "length(value) - length(replace(value, '\"'))"
-    found = not spark.read.text(paths).where(f"({quotes}) & 1 = 1").isEmpty()
-    if found:
-        logger.warning("Files like %s cannot be split; smaller ones would load faster.", paths[0])
-    return found
-
-
-def _files_by_layout(spark: SparkSession, path: str, large_above: int) -> dict[_Layout, list[str]]:
+def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
     """Group files by their first line, since Spark binds all files of one read by position."""
     files = Files(spark, path)
     if not files.exists(path):
         raise FileNotFoundError(f"The export {path} does not exist.")
 
     def layout_of(file: str) -> _Layout:
-        start = files.read(file, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-        line, line_end = re.match(r"[\r\n]*([^\r\n]*)(\r\n|\r|\n)?", start).groups()
-        header = tuple(next(csv.reader([line])))
-        return _Layout(header, line_end or "\n", files.size(file) > large_above)
+        n_bytes = 4096
+        while True:
+            start = files.read(file, n_bytes)
+            first = _FIRST_LINE.match(start.decode("utf-8-sig", errors="replace"))
+            if first.end() < len(first.string) or len(start) < n_bytes:
+                return _Layout(tuple(next(csv.reader([first[1]]))), first[2] or "\n")
+            n_bytes *= 4
 
     paths = sorted(map(unquote, spark.read.text(path, recursiveFileLookup=True).inputFiles()))
     groups = defaultdict(list)

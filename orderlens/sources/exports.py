@@ -27,12 +27,16 @@ def stream_export(
 class CsvExports:
     """A folder of CSV downloads.
 
-    An export is the file or folder ``<name>.csv`` unless ``file_names`` says otherwise.
+    An export is the file or folder ``<name>.csv`` unless ``file_names`` says otherwise. Those in
+    ``single_line`` are declared to have no line break inside a field, so their files can be split.
+    ``time_format`` declares how the orders' times are written, if not in ISO form.
     """
 
     spark: SparkSession
     folder: str
     file_names: Mapping[str, str] = field(default_factory=dict)
+    single_line: Collection[str] = ()
+    time_format: str | None = None
 
     def path(self, name: str) -> str:
         return join(self.folder, self.file_names.get(name, f"{name}.csv"))
@@ -45,4 +49,4 @@ class CsvExports:
     def read(self, name: str, columns: Collection[str] | None = None) -> DataFrame:
         """Read the given columns of an export, or all of them."""
         types = {column: EXPORTS[name][column] for column in columns or EXPORTS[name]}
-        return read_csv(self.spark, self.path(name), types)
+        return read_csv(self.spark, self.path(name), types, multi_line=name not in self.single_line)

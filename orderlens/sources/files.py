@@ -25,9 +25,6 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        return self._system.getFileStatus(self._path(path)).getLen()
-
     def names(self, folder: str) -> list[str]:
         """List a folder's entries in order; a missing folder has none."""
         if not self.exists(folder):
@@ -58,8 +55,8 @@ class Files:
         with closing(self._system.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
-    def read(self, path: str, max_bytes: int) -> bytes:
-        """Read the start of a file, decompressed if its suffix names a codec."""
+    def read(self, path: str, max_bytes: int = 2**31 - 1) -> bytes:
+        """Read a small file or the start of any, decompressed if its suffix names a codec."""
         codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         codec = codecs(self._settings).getCodec(self._path(path))
         stored = self._system.open(self._path(path))

@@ -26,7 +26,7 @@ def test_results_come_back_unchanged(spark, tmp_path_factory, records):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("line_breaks", [True, False])
-def test_exported_text_is_kept_and_a_large_file_is_split_if_it_can_be(
+def test_exported_text_is_kept_and_a_file_declared_single_line_is_split(
     spark, tmp_path, line_end, line_breaks
 ):
     pieces = [piece for piece in PIECES if line_breaks or piece not in "\r\n"]
@@ -38,26 +38,42 @@ def test_exported_text_is_kept_and_a_large_file_is_split_if_it_can_be(
     expected = list(enumerate(kept + [None] * len(MISSING_MARKERS)))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    rows = read_csv(session, tmp_path / "in.csv", COLUMNS, split_above_bytes=500)
+    rows = read_csv(session, tmp_path / "in.csv", COLUMNS, multi_line=line_breaks)
     assert sorted(tuples(rows)) == expected
     assert (len(set(rows.selectExpr("spark_partition_id()").collect())) == 1) == line_breaks
 
 
-@pytest.mark.parametrize("split_above_bytes", [0, 1000])
-def test_each_file_of_a_folder_may_have_its_own_layout(spark, tmp_path, split_above_bytes):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_each_file_of_a_folder_may_have_its_own_layout(spark, tmp_path, multi_line):
     (tmp_path / "a b.csv").write_bytes(b",id,x.y,x.y,text\n0,1,,,one\n")
     (tmp_path / "b.csv").write_bytes(b'\xef\xbb\xbf"text",extra,id\r\ntwo,x,2.0\r\n')
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"text,id\nthree,3"))
     (tmp_path / "header_only.csv").write_bytes(b"id,text")
     (tmp_path / "empty.csv").touch()
     (tmp_path / "_SUCCESS").touch()
-    assert tuples(read_csv(spark, tmp_path, COLUMNS, split_above_bytes=split_above_bytes)) == [
+    assert tuples(read_csv(spark, tmp_path, COLUMNS, multi_line=multi_line)) == [
         (1, "one"),
         (2, "two"),
         (3, "three"),
     ]
 
 
+@pytest.mark.parametrize("task_bytes", [64, 1 << 27])
+def test_stray_quotes_give_the_same_rows_at_any_file_size(spark, tmp_path, task_bytes):
+    record = '1,TV 32" ruim,"linha um\nlinha dois",tela 32"\n'
+    (tmp_path / "in.csv").write_text("id,title,text,note\n" + record * 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+    rows = read_csv(session, tmp_path / "in.csv", COLUMNS)
+    assert tuples(rows) == [(1, "linha um\nlinha dois")] * 50
+
+
+def test_a_header_is_read_to_its_end(spark, tmp_path):
+    extras = "".join(f"uma_coluna_adicional_número_{i}," for i in range(700))
+    (tmp_path / "in.csv").write_bytes(f"{extras}id,text\r\n{',' * 700}7,sete\r\n".encode())
+    assert tuples(read_csv(spark, tmp_path / "in.csv", COLUMNS)) == [(7, "sete")]
+
+
 def test_a_missing_file_or_column_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="orders.csv"):
         read_csv(spark, tmp_path / "orders.csv", COLUMNS)

@@ -1,5 +1,6 @@
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.functions import labels, numbers, text, times
@@ -25,6 +26,23 @@ def test_only_real_iso_times_parse(spark):
     check(spark, "string", times.parse_time("x"), valid | dict.fromkeys(invalid))
 
 
+def test_a_declared_format_must_fit_exactly(spark):
+    valid = {"04/11/2018 00:30": datetime(2018, 11, 4, 0, 30)}
+    invalid = [None, "", "4/11/2018 00:30", "30/02/2022 10:00", "01/01/2022 24:00", "2022-01-01"]
+    check(spark, "string", times.parse_time("x", "dd/MM/yyyy HH:mm"), valid | dict.fromkeys(invalid))
+
+    valid = {"2022-05-10T10:15:59.000120": datetime(2022, 5, 10, 10, 15, 59, 120)}
+    invalid = ["2022-05-10T10:15:59.12", "2022-05-10T10:15:60.000000", "2022-05-10T10:15:59,000120"]
+    fraction = times.parse_time("x", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    check(spark, "string", fraction, valid | dict.fromkeys(invalid))
+
+
+@pytest.mark.parametrize("time_format", ["dd/MM/yy", "HH:mm", "yyyy-MM-dd dd", "yyyy-MM-dd hh"])
+def test_an_unusable_format_is_refused(time_format):
+    with pytest.raises(ValueError, match="time format"):
+        times.parse_time("x", time_format)
+
+
 def test_calendar_and_elapsed_time_differ(spark):
     spans = [
         (datetime(2021, 12, 31, 23), datetime(2022, 1, 1, 1)),
