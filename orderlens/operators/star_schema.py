@@ -7,7 +7,7 @@ from orderlens.functions.expressions import named
 from orderlens.functions.numbers import total_amount
 from orderlens.functions.times import parse_date, parse_time
 from orderlens.operators.joins import lookup
-from orderlens.schemas import COMMENT, ORDER_TIMES, PERSON, PURCHASED, WAREHOUSE, conform
+from orderlens.schemas import COMMENT, ORDER_TIMES, PERSON, PURCHASED, TABLES, WAREHOUSE, conform
 
 # Of an order's reviews the greatest in these terms wins, and then in its comment. Dates compare as
 # text, and an undated review beats all dated ones.
@@ -19,9 +19,16 @@ _REVIEW_PRECEDENCE = (
 )
 
 
-def parse_order_times(orders: DataFrame) -> DataFrame:
+def parse_order_times(orders: DataFrame, time_format: str | None = None) -> DataFrame:
     """Parse the five time columns of raw orders; invalid text becomes null."""
-    return orders.withColumns({name: parse_time(name) for name in ORDER_TIMES})
+    return orders.withColumns({name: parse_time(name, time_format) for name in ORDER_TIMES})
+
+
+def parse_and_audit_times(orders: DataFrame, time_format: str | None = None) -> DataFrame:
+    """Parse the times, and count in ``n_unparsed`` the texts of each order that became null."""
+    texts = " + ".join(f"int({name} IS NOT NULL)" for name in ORDER_TIMES)
+    parsed = parse_order_times(orders.withColumn("n_unparsed", F.expr(texts)), time_format)
+    return parsed.withColumn("n_unparsed", F.expr(f"n_unparsed - ({texts})"))
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -68,13 +75,14 @@ def with_review_score(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     return orders.join(_latest(reviews).select("order_id", "review_score"), "order_id", "left")
 
 
-def with_customer(orders: DataFrame, customers: DataFrame, attribute: str = PERSON) -> DataFrame:
-    """Add an attribute of each order's customer, by default the person.
+def customer_values(customers: DataFrame, attribute: str) -> DataFrame:
+    """Return one value of an attribute per customer: the smallest, where their rows disagree."""
+    return customers.groupBy("customer_id").agg(F.min(attribute).alias(attribute))
 
-    Where a customer's rows disagree the smallest value counts, so that no order is repeated.
-    """
-    values = customers.groupBy("customer_id").agg(F.min(attribute).alias(attribute))
-    return lookup(orders, values, "customer_id")
+
+def with_customer(orders: DataFrame, customers: DataFrame, attribute: str = PERSON) -> DataFrame:
+    """Add an attribute of each order's customer, by default the person. No order is repeated."""
+    return lookup(orders, customer_values(customers, attribute), "customer_id")
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:
@@ -87,9 +95,27 @@ def snapshot_time(orders: DataFrame) -> DataFrame:
     return orders.agg(*named(snapshot_at=f"max({PURCHASED})"))
 
 
-def fact_orders(orders: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+def fact_orders(
+    orders: DataFrame, payments: DataFrame, reviews: DataFrame, time_format: str | None = None
+) -> DataFrame:
     """Give each raw order row parsed times, its total payment and its latest review."""
-    return with_review(with_payment(parse_order_times(orders), payments), reviews)
+    return with_review(with_payment(parse_order_times(orders, time_format), payments), reviews)
+
+
+def fact_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give each distinct item row of a known order its purchase date and its part of the payment.
+
+    Items share their order's payment by price plus freight, or equally if all of these are zero.
+    Amounts that are not finite and positive count as zero.
+    """
+    amounts = (f"if({x} > 0 AND {x} < double('inf'), {x}, 0)" for x in ("price", "freight_value"))
+    distinct = items.distinct().withColumn("weight", F.expr(" + ".join(amounts)))
+    totals = distinct.groupBy("order_id").agg(*named(n_items="count(*)", total="sum(weight)"))
+    dated = orders.selectExpr("order_id", f"date({PURCHASED}) AS date_key", "payment_value")
+    rows = lookup(distinct, totals.join(dated, "order_id"), "order_id", "inner", like=items)
+    part = F.expr("payment_value * if(total > 0, weight / total, 1 / n_items)")
+    shared = rows.withColumn("payment_value", part)
+    return conform(shared, TABLES["fact_order_items"])
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:

@@ -141,24 +141,30 @@ class CurrentOrders:
 
         An order takes the whole of its change with the greatest ``update_id``, so an older change
         that arrives late is without effect. Each export is committed on its own, and a run that was
-        stopped goes on with the first one that was not.
+        stopped goes on with the first one that was not. An export is known by its date and a digest
+        of its changes, so one that has since gained rows is merged again.
         """
-        pending = updates.where(f"NOT array_contains({_dates(self._table.tags())}, export_date)")
-        export_dates = sorted(day for (day,) in pending.select("export_date").distinct().collect())
-        if not export_dates:
+        digest = "abs(sum(CAST(xxhash64(update_id) AS decimal(20, 0))))"
+        exports = updates.groupBy("export_date").agg(
+            *named(tag=f"concat_ws('-', export_date, count(*), {digest})")
+        )
+        merged = self._table.tags()
+        tags = {day: tag for day, tag in sorted(exports.collect()) if tag not in merged}
+        if not tags:
             return []
+        pending = updates.where(f"array_contains({_dates(tags)}, export_date)")
         relevant = key_filter(pending)
         stored, details = relevant(self._table.read(), "order_id"), details.thinned(relevant)
         checked = materialize(with_refusal_reason(pending, details.customers))
         self._keep_refused(checked.where("reason IS NOT NULL"))
         rows = details.fact_rows(_effective_changes(checked.where("reason IS NULL"), stored))
-        for export_date in export_dates:
-            self._table.merge(_of_export(rows, export_date), tag=str(export_date))
-        return export_dates
+        for export_date, tag in tags.items():
+            self._table.merge(_of_export(rows, export_date), tag=tag)
+        return list(tags)
 
     def _keep_refused(self, refused: DataFrame) -> None:
-        logged = self.refused().select("export_date").distinct()
-        unlogged = refused.join(logged, "export_date", "left_anti")
+        change = ["export_date", "update_id"]
+        unlogged = refused.join(self.refused().select(change).distinct(), change, "left_anti")
         with self._refusals.add("changes") as version:
             conform(unlogged, _REFUSED_COLUMNS).write.parquet(version.path)
 
@@ -196,5 +202,5 @@ def _of_export(rows: DataFrame, export_date: date) -> DataFrame:
     return rows.where(f"export_date = DATE '{export_date}'")
 
 
-def _dates(days: Iterable[date | str]) -> str:
+def _dates(days: Iterable[date]) -> str:
     return f"CAST(array({quoted_list(sorted(map(str, days)))}) AS array<date>)"

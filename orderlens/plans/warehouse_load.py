@@ -12,7 +12,6 @@ from orderlens.operators import quality, star_schema
 from orderlens.schemas import COMMENT, WAREHOUSE, primary_key, summary_frame
 from orderlens.session import run_together
 from orderlens.sources.exports import CsvExports
-from orderlens.sources.scratch import materialize
 from orderlens.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -66,18 +65,14 @@ def run(exports: CsvExports, warehouse: Warehouse) -> Load:
     """
     if missing := exports.missing(REQUIRED_EXPORTS):
         raise FileNotFoundError(f"Required exports are missing: {', '.join(missing)}")
-    planned = _keyed_rows(exports)
+    tables, _ = run_together(warehouse.spark, [partial(_keyed_rows, exports), warehouse.create])
     payments = exports.read("raw_payments", ("order_id", "payment_value"))
     reviews = exports.read("raw_reviews", _REVIEW_COLUMNS)
 
-    # Parsing CSV is the costly part, so it is done once for both the checks and the writes.
-    steps = [partial(materialize, rows) for rows in planned.values()]
-    *parsed, _ = run_together(warehouse.spark, [*steps, warehouse.create])
-    tables = dict(zip(planned, parsed))
-
     load = Load(warehouse, check_keys(tables))
     if load.accepted:
-        tables["fact_orders"] = star_schema.fact_orders(tables["fact_orders"], payments, reviews)
+        details = (payments, reviews, exports.time_format)
+        tables["fact_orders"] = star_schema.fact_orders(tables["fact_orders"], *details)
         warehouse.replace(tables)
         logger.info("Loaded %d orders.", load.checks["fact_orders"].candidate_rows)
     else:
@@ -122,3 +117,8 @@ def check_keys(candidates: Mapping[str, DataFrame]) -> dict[str, KeyCheck]:
 def fill_date_dimension(orders: DataFrame, warehouse: Warehouse) -> None:
     """Store the calendar that spans the orders' times; the load itself leaves that table empty."""
     warehouse.replace({"dim_date": star_schema.dim_date(orders)})
+
+
+def fill_item_fact(items: DataFrame, orders: DataFrame, warehouse: Warehouse) -> None:
+    """Store the item fact, which links the orders to products, sellers and dates."""
+    warehouse.replace({"fact_order_items": star_schema.fact_order_items(items, orders)})

@@ -52,16 +52,20 @@ class Workflow:
     """Runs the stages, which hand over only through the warehouse and the result folder.
 
     Progress is kept beside the results, so any later process can take over. Without a ``scorer``,
-    reviews are scored with the ``sentiment_lexicon`` export.
+    reviews are scored with the ``sentiment_lexicon`` export: whole, or up to ``max_tokens``.
     """
 
     exports: CsvExports
     warehouse: Warehouse
     results: ResultFolder
     scorer: Scorer | None = None
+    max_tokens: int | None = None
 
     def run(self, stop_after: str | None = None, from_scratch: bool = False) -> bool:
-        """Run the unfinished stages in order, or all. Return False if the load is refused."""
+        """Run the unfinished stages in order, or all. Return False if the load is refused.
+
+        The results are published once the last stage has finished.
+        """
         if stop_after is not None and stop_after not in STAGES:
             raise ValueError(f"There is no stage {stop_after}.")
         run_no = self._next_run_no()
@@ -73,6 +77,8 @@ class Workflow:
                 return False
             if stage == stop_after:
                 break
+        if stage == list(STAGES)[-1]:
+            self.results.publish()
         return True
 
     def run_stage(self, stage: str) -> bool:
@@ -117,7 +123,7 @@ class Workflow:
         name = "sentiment_lexicon"
         path = self.exports.path(name)
         words = read_csv(self.exports.spark, path, EXPORTS[name], missing_markers=())
-        return LexiconScorer(Lexicon(words.dropna()))
+        return LexiconScorer(Lexicon(words.dropna()), self.max_tokens)
 
     def _journal(self) -> VersionedFolder:
         return VersionedFolder(self.results.spark, join(self.results.location, "progress"))

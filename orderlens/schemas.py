@@ -77,6 +77,7 @@ EXPORTS: dict[str, Columns] = {
     "raw_deals": _strings("mql_id", "seller_id", "won_date", "business_segment", "lead_type"),
     "category_translation": _strings("product_category_name", "product_category_name_english"),
     "sentiment_lexicon": {"word": "string", "polarity": "int"},
+    "word_vectors": {"word": "string", "vector": "array<float>"},
 }
 
 # The first column of each table is its primary key.
@@ -110,6 +111,18 @@ WAREHOUSE: dict[str, Columns] = {
     },
 }
 
+# All that a warehouse can hold. The item fact has no key, and is built apart from the load.
+TABLES: dict[str, Columns] = {
+    **WAREHOUSE,
+    "fact_order_items": {
+        "order_id": "string",
+        "order_item_id": "int",
+        **_strings("product_id", "seller_id"),
+        "date_key": "date",
+        **dict.fromkeys(("price", "freight_value", "payment_value"), "double"),
+    },
+}
+
 FUNNEL_VIEW = "v_order_funnel_stages"
 FUNNEL_VIEW_COLUMNS = (
     "order_id",
@@ -159,6 +172,21 @@ RESULTS: dict[str, Columns] = {
         "segment": "int",
         **dict.fromkeys(("negative", "neutral", "positive"), "double"),
     },
+    "repeat_purchase_by_theme": {
+        "theme": "string",
+        **dict.fromkeys(("n_orders", "n_repeats"), "bigint"),
+        **dict.fromkeys(("repeat_rate", "baseline_rate", "times_less_likely"), "double"),
+    },
+    "complaints_by_funnel_exit": {
+        **_strings("exit_stage", "theme"),
+        **dict.fromkeys(("stage_orders", "stage_negative", "n_complaints"), "bigint"),
+        **dict.fromkeys(("share", "payment_value"), "double"),
+    },
+    "repeat_loss_by_cause": {
+        **_strings("outcome", "theme"),
+        **dict.fromkeys(("n_orders", "n_repeats"), "bigint"),
+        **dict.fromkeys(("payment_value", "expected_repeats", "attributable_share"), "double"),
+    },
 }
 
 

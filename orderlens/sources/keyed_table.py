@@ -1,10 +1,13 @@
 """A Parquet table with one row per key, for jobs that change a few of its rows at a time."""
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import named
 from orderlens.schemas import Columns, conform, ddl, summary_frame
+from orderlens.sources.files import Files, join
 from orderlens.sources.versions import Version, VersionedFolder
 
 
@@ -13,9 +16,10 @@ class KeyedTable:
 
     A merge writes only what changed, so its cost does not grow with the table. Reading takes the
     newest row of each key. After ``max_merges`` merges the rows are written out in full again.
+    Each full copy begins a numbered generation, and only the newest is ever listed to read or merge.
 
     A write may carry a tag, which is committed together with its rows. A job that restarts looks at
-    ``tags`` to see which of its steps took effect.
+    ``last_tag`` or ``tags`` to see which of its steps took effect.
     """
 
     def __init__(
@@ -25,14 +29,21 @@ class KeyedTable:
         self.key = key
         self.columns = columns
         self._max_merges = max_merges
-        self._folder = VersionedFolder(spark, location)
+        self._location = str(location)
+        self._files = Files(spark, location)
 
     def exists(self) -> bool:
-        return self._folder.latest() is not None
+        return any(self._current_versions())
+
+    def last_tag(self) -> str | None:
+        """Return the tag of the latest finished write."""
+        latest = self._generation(self._current_generation()).latest()
+        return latest and _tag_of(latest)
 
     def tags(self) -> set[str]:
         """Return the tags of all finished writes."""
-        return {version.label.partition("-")[2] for version in self._folder.versions()} - {""}
+        generations = map(self._generation, range(self._current_generation() + 1))
+        return {_tag_of(version) for each in generations for version in each.versions()} - {""}
 
     def read(self) -> DataFrame:
         """Return the current rows. Later writes do not change the returned DataFrame."""
@@ -52,7 +63,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Replace all rows."""
-        with self._folder.add(f"full-{tag}" if tag else "full") as version:
+        following = self._generation(self._current_generation() + 1)
+        with following.add(f"full-{tag}" if tag else "full") as version:
             conform(rows, self.columns).write.parquet(version.path)
 
     def merge(self, rows: DataFrame, deleted_keys: DataFrame | None = None, tag: str = "") -> None:
@@ -61,18 +73,41 @@ class KeyedTable:
         if deleted_keys is not None:
             deletions = deleted_keys.selectExpr(self.key, "true AS _deleted")
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        with self._folder.add(f"merge-{tag}" if tag else "merge") as version:
+        current = self._generation(self._current_generation())
+        with current.add(f"merge-{tag}" if tag else "merge") as version:
             changes.withColumn("_version", F.lit(version.number)).write.parquet(version.path)
         if len(self._current_versions()[1]) >= self._max_merges:
-            self.replace(self.read())
+            self.replace(self.read(), tag)
 
     def superseded(self) -> list[str]:
         """List the folders from before the latest full copy, which reading no longer needs."""
-        full, _ = self._current_versions()
-        return self._folder.superseded(full) if full else []
+        generations = map(self._generation, range(self._current_generation()))
+        return [version.path for each in generations for version in each.versions()]
 
     def _current_versions(self) -> tuple[Version | None, list[Version]]:
         """Return the latest full copy, if any, and the merges after it."""
-        versions = self._folder.versions()
-        full = max((one for one in versions if one.label.startswith("full")), default=None)
-        return full, [one for one in versions if full is None or one.number > full.number]
+        number = self._current_generation()
+        versions = self._generation(number).versions()
+        return (versions[0], versions[1:]) if number else (None, versions)
+
+    def _current_generation(self) -> int:
+        """Find the newest finished full copy by bisection. Generation 0 has none."""
+
+        def is_absent(number: int) -> bool:
+            return not self._files.exists(self._generation_path(number))
+
+        bound = 1
+        while not is_absent(bound):
+            bound *= 2
+        newest = bisect_left(range(1, bound), True, key=is_absent)
+        return newest if newest == 0 or self._generation(newest).latest() else newest - 1
+
+    def _generation(self, number: int) -> VersionedFolder:
+        return VersionedFolder(self.spark, self._generation_path(number))
+
+    def _generation_path(self, number: int) -> str:
+        return join(self._location, f"g{number:06d}")
+
+
+def _tag_of(version: Version) -> str:
+    return version.label.partition("-")[2]

@@ -1,11 +1,15 @@
 """The folder of CSV results that the report jobs write and the dashboard reads."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.schemas import RESULTS, conform
+from orderlens.session import run_together
 from orderlens.sources.csv_files import read_written_csv, write_csv
-from orderlens.sources.files import join
+from orderlens.sources.files import Files, join
 from orderlens.sources.versions import VersionedFolder
 
 # Results with a row per score, month, topic or segment go to one file, sorted by these columns.
@@ -15,12 +19,19 @@ _SUMMARY_ORDER = {
     "negative_review_topics": ("topic",),
     "segment_profiles": ("segment",),
     "segment_sentiment_crosstab": ("segment",),
+    "repeat_purchase_by_theme": ("theme",),
+    "complaints_by_funnel_exit": ("exit_stage", "theme"),
+    "repeat_loss_by_cause": ("outcome", "theme"),
 }
 _WITHDRAWN = "withdrawn"
 
 
 class ResultFolder:
-    """One versioned folder of headered CSV files per result."""
+    """One versioned folder of headered CSV files per result.
+
+    Jobs write and read these versions. For other readers, ``publish`` offers the current ones under
+    names that never change.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -28,12 +39,27 @@ class ResultFolder:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace the named result."""
-        rows = conform(rows, RESULTS[name])
-        if name in _SUMMARY_ORDER:
-            order = map(F.asc_nulls_last, _SUMMARY_ORDER[name])
-            rows = rows.repartition(1).sortWithinPartitions(*order)
         with self._folder(name).add() as version:
-            write_csv(rows, version.path)
+            _write_result(name, rows, version.path)
+
+    def publish(self) -> None:
+        """Offer each current result as the folder ``<name>.csv``, and take back withdrawn ones.
+
+        All new copies are finished before the first is renamed into place. Publishing again after a
+        stop does what is left. A replaced copy is kept beside the versions, as ``retired-...``.
+        """
+        files = Files(self.spark, self.location)
+        stale = [name for name in RESULTS if not self._is_published(name, files)]
+        copies = run_together(self.spark, (partial(self._copy, name, files) for name in stale))
+        for name, copy in zip(stale, copies):
+            published = self.published_path(name)
+            if files.exists(published):
+                files.rename(published, join(self.location, name, f"retired-{uuid.uuid4().hex}"))
+            if copy:
+                files.rename(copy, published)
+
+    def published_path(self, name: str) -> str:
+        return join(self.location, f"{name}.csv")
 
     def withdraw(self, name: str) -> None:
         """Stop serving a result of an earlier run that this run has no successor for."""
@@ -59,3 +85,29 @@ class ResultFolder:
 
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, join(self.location, name))
+
+    def _is_published(self, name: str, files: Files) -> bool:
+        path, published = self.path(name), self.published_path(name)
+        return files.exists(_origin_file(published, path)) if path else not files.exists(published)
+
+    def _copy(self, name: str, files: Files) -> str | None:
+        path = self.path(name)
+        if path is None:
+            return None
+        copy = join(self.location, name, f"copy-{uuid.uuid4().hex}")
+        _write_result(name, self.read(name), copy)
+        files.create(_origin_file(copy, path))
+        return copy
+
+
+def _origin_file(copy: str, version_path: str) -> str:
+    """Return the path of the hidden, empty file that tells which version a folder is a copy of."""
+    return join(copy, "." + version_path.rpartition("/")[2])
+
+
+def _write_result(name: str, rows: DataFrame, folder: str) -> None:
+    rows = conform(rows, RESULTS[name])
+    if name in _SUMMARY_ORDER:
+        order = map(F.asc_nulls_last, _SUMMARY_ORDER[name])
+        rows = rows.repartition(1).sortWithinPartitions(*order)
+    write_csv(rows, folder)

@@ -1,18 +1,22 @@
 """The star schema as Parquet tables in Spark's catalog."""
 
 import hashlib
+import json
+import uuid
 from collections.abc import Mapping
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.expressions import quoted
-from orderlens.schemas import FUNNEL_VIEW, FUNNEL_VIEW_COLUMNS, WAREHOUSE, conform, ddl
+from orderlens.schemas import FUNNEL_VIEW, FUNNEL_VIEW_COLUMNS, TABLES, WAREHOUSE, conform, ddl
 from orderlens.session import run_together
 from orderlens.sources.files import Files, join
 from orderlens.sources.versions import VersionedFolder
 
+# Each table's name, with the folders in it that hold its rows.
+Contents = Mapping[str, list[str]]
+
 
 def sql_over(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str) -> DataFrame:
     """Offer the tables as temporary views under their names, and run a statement over them."""
@@ -24,13 +28,19 @@ def sql_over(spark: SparkSession, tables: Mapping[str, DataFrame], statement: st
 class Warehouse:
     """The tables under ``location``. After ``create`` the catalog has them in ``database``.
 
+    Rows are always written to new folders. One marked file then names the folders of all tables, so
+    a crash at any point leaves either the old state or the new one. The catalog follows after that,
+    and ``create`` brings it up to date should it have been left behind.
+
     Parquet enforces no keys: the jobs in ``orderlens.plans`` check them before they write here.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
+        self._files = Files(spark, location)
         # The catalog would take a relative path to start from its own folder.
-        self.location = Files(spark, location).absolute(str(location))
+        self.location = self._files.absolute(str(location))
+        self._commits = VersionedFolder(spark, join(self.location, "commits"))
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"orderlens_{digest[:12]}"
 
@@ -38,17 +48,12 @@ class Warehouse:
         """Create the tables that are absent, without rows, and the funnel view."""
         run = self.spark.sql
         run(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {quoted(self.location)}")
-        for name, columns in WAREHOUSE.items():
-            folder = self._folder(name)
-            version = folder.latest()
-            if version is None:
-                with folder.add("empty") as version:
-                    folder.files.make_folder(version.path)
-            if not self._update_catalog(name, version.path):
-                run(
-                    f"CREATE TABLE {self._qualified(name)} ({ddl(columns)})"
-                    f" USING parquet LOCATION {quoted(version.path)}"
-                )
+        contents = self._contents()
+        self._update_catalog(contents)
+        if absent := WAREHOUSE.keys() - contents.keys():
+            for name in absent:
+                self._files.make_folder(join(self.location, name, "empty"))
+            self._commit(dict.fromkeys(absent, ["empty"]))
         run(
             f"CREATE OR REPLACE VIEW {self._qualified(FUNNEL_VIEW)} AS"
             f" SELECT {', '.join(FUNNEL_VIEW_COLUMNS)} FROM {self._qualified('fact_orders')}"
@@ -56,47 +61,69 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """Read a stored table. Filters and column choices reach the Parquet scan."""
-        return self.spark.read.schema(ddl(WAREHOUSE[name])).parquet(self._path(name))
+        return self._read(name, self._folders(name))
 
     def sql(self, statement: str) -> DataFrame:
         """Run a statement that names the tables and the funnel view without their database."""
-        tables = {name: self.table(name) for name in WAREHOUSE}
-        tables[FUNNEL_VIEW] = tables["fact_orders"].selectExpr(*FUNNEL_VIEW_COLUMNS)
+        tables = {name: self._read(name, folders) for name, folders in self._contents().items()}
+        tables[FUNNEL_VIEW] = self.table("fact_orders").selectExpr(*FUNNEL_VIEW_COLUMNS)
         return sql_over(self.spark, tables, statement)
 
     def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the rows of the given tables. None of them changes until all are written."""
-        with ExitStack() as stack:
-            paths = {name: stack.enter_context(self._folder(name).add()).path for name in tables}
-            writes = (
-                partial(conform(rows, WAREHOUSE[name]).write.parquet, paths[name])
-                for name, rows in tables.items()
-            )
-            run_together(self.spark, writes)
-        for name, path in paths.items():
-            self._update_catalog(name, path)
+        """Replace the rows of the given tables, all at once."""
+        writes = (partial(self._write, *pair) for pair in tables.items())
+        self._commit({name: [new] for name, new in zip(tables, run_together(self.spark, writes))})
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a stored table, matching columns by name and casting them to its types."""
-        path = self._path(name)
-        conform(rows, WAREHOUSE[name]).write.parquet(path, mode="append")
-        self._update_catalog(name, path)
-
-    def _folder(self, name: str) -> VersionedFolder:
-        return VersionedFolder(self.spark, join(self.location, name))
-
-    def _path(self, name: str) -> str:
-        version = self._folder(name).latest()
-        if version is None:
+        self._commit({name: [*self._folders(name), self._write(name, rows)]})
+
+    def superseded(self) -> list[str]:
+        """List the folders of replaced and uncommitted rows. Ask while nothing is being written."""
+        contents = self._contents()
+        return [
+            join(self.location, name, folder)
+            for name in TABLES
+            for folder in self._files.names(join(self.location, name))
+            if folder not in contents.get(name, ())
+        ]
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex[:16]
+        conform(rows, TABLES[name]).write.parquet(join(self.location, name, folder))
+        return folder
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        paths = (join(self.location, name, folder) for folder in folders)
+        return self.spark.read.schema(ddl(TABLES[name])).parquet(*paths)
+
+    def _commit(self, changed: Contents) -> None:
+        with self._commits.add("tables") as commit:
+            self._files.create(commit.path, json.dumps({**self._contents(), **changed}))
+        self._update_catalog(changed)
+
+    def _contents(self) -> Contents:
+        commit = self._commits.latest()
+        return json.loads(self._files.read(commit.path)) if commit else {}
+
+    def _folders(self, name: str) -> list[str]:
+        folders = self._contents().get(name)
+        if folders is None:
             raise FileNotFoundError(f"There is no table {name} in {self.location}.")
-        return version.path
+        return folders
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.{name}"
 
-    def _update_catalog(self, name: str, path: str) -> bool:
-        """Make the catalog's table read the files now at ``path``; False if it has none."""
-        known = self.spark.catalog.tableExists(self._qualified(name))
-        if known:
-            self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET LOCATION {quoted(path)}")
-        return known
+    def _update_catalog(self, contents: Contents) -> None:
+        """Point the catalog's tables to their folders, if it knows this warehouse."""
+        if not self.spark.catalog.databaseExists(f"`{self.database}`"):
+            return
+        for name, folders in contents.items():
+            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+            table, location = self._qualified(name), quoted(join(self.location, name, pattern))
+            if self.spark.catalog.tableExists(table):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+            else:
+                columns = ddl(TABLES[name])
+                self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")

@@ -16,6 +16,8 @@ def spark():
         "spark.sql.codegen.wholeStage": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
+        # Plan tests look up what ran by its place in the session's history.
+        "spark.sql.ui.retainedExecutions": "100000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

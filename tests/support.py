@@ -3,7 +3,9 @@
 import math
 import os
 import re
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<float>": pa.list_(pa.float32()),
 }
 
 
@@ -73,6 +76,25 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the physical plans of all that this thread runs in a block, checkpoints included."""
+    label, plans = uuid.uuid4().hex, []
+    history = spark._jsparkSession.sharedState().statusStore()
+    earlier = history.executionsCount()
+    spark.sparkContext.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    runs = history.executionsList(earlier, 10_000).iterator()
+    while runs.hasNext():
+        run = runs.next()
+        if run.description() == label:
+            plans.append(run.physicalPlanDescription())
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """Return the rows in an order that rounding noise in their numbers does not change."""
     if isinstance(table, DataFrame):

@@ -1,10 +1,12 @@
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
 from orderlens.schemas import FUNNEL_VIEW, RESULTS, WAREHOUSE, summary_frame
+from orderlens.sources.files import Files
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.sources.results import ResultFolder
 from orderlens.sources.scratch import checkpoint_folder
@@ -51,6 +53,27 @@ def test_a_summary_is_one_sorted_file_that_can_be_replaced_and_withdrawn(spark,
         results.read(name)
 
 
+def test_a_published_result_keeps_its_name_and_changes_only_when_published(spark, tmp_path):
+    results, name = ResultFolder(spark, tmp_path), "delivery_days_by_review_score"
+
+    def published_rows():
+        files = tmp_path.glob(f"{name}.csv/*.csv")
+        return [line for file in files for line in file.read_text().splitlines()[1:]]
+
+    results.write(name, summary_frame(spark, [(1, 20.5), (2, 15.0)], RESULTS[name]))
+    results.publish()
+    results.write(name, summary_frame(spark, [(5, 9.0)], RESULTS[name]))
+    with patch.object(Files, "rename", side_effect=OSError), pytest.raises(OSError):
+        results.publish()
+    assert published_rows() == ["1,20.5", "2,15.0"]
+    for _ in range(2):
+        results.publish()
+        assert published_rows() == ["5,9.0"] and len(list(tmp_path.glob("*/retired-*"))) == 1
+    results.withdraw(name)
+    results.publish()
+    assert not (tmp_path / f"{name}.csv").exists()
+
+
 def test_the_catalog_follows_the_warehouse(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "it's a store")
     warehouse.create()
@@ -80,6 +103,48 @@ def test_no_table_is_replaced_if_one_cannot_be_written(spark, tmp_path):
     assert warehouse.table("fact_orders").count() == 1
 
 
+@pytest.mark.parametrize("files_before_crash", [0, 1, 2])
+def test_a_crash_during_a_commit_leaves_the_old_state_or_the_new(spark, tmp_path, files_before_crash):
+    warehouse, create = Warehouse(spark, tmp_path), Files.create
+
+    def tables(n_rows):
+        sellers = frame(spark, WAREHOUSE["dim_seller"], [{}] * n_rows)
+        return {"fact_orders": fact(spark, [{}] * n_rows), "dim_seller": sellers}
+
+    def sizes_after(step, *arguments):
+        lives = iter(range(files_before_crash))
+
+        def create_or_crash(*details):
+            if next(lives, None) is None:
+                raise OSError("lost the machine")
+            create(*details)
+
+        with patch.object(Files, "create", create_or_crash), suppress(OSError):
+            step(*arguments)
+        return [warehouse.table(name).count() for name in ("fact_orders", "dim_seller")]
+
+    warehouse.replace(tables(1))
+    committed = files_before_crash == 2
+    assert sizes_after(warehouse.replace, tables(2)) == ([2, 2] if committed else [1, 1])
+    appended = sizes_after(warehouse.append, "fact_orders", fact(spark, [{}] * 3))
+    assert appended == ([5, 2] if committed else [1, 1])
+    assert len(warehouse.superseded()) == (2 if committed else 3)
+
+
+def test_a_keyed_table_lists_only_its_newest_generation(spark, tmp_path):
+    table, row = KeyedTable(spark, tmp_path, "key", PAIR), summary_frame(spark, [("a", 1)], PAIR)
+    for number in range(5):
+        table.replace(row, f"copy{number}")
+    with patch.object(Files, "names", autospec=True, side_effect=Files.names) as listing:
+        table.merge(row, tag="change")
+        assert table.last_tag() == "change" and tuples(table.read()) == [("a", 1)]
+    assert {Path(call.args[1]).name for call in listing.call_args_list} == {"g000005"}
+
+    with pytest.raises(Exception, match="lost executor"):
+        table.replace(row.repartition(2).where("raise_error('lost executor') IS NULL"), "broken")
+    assert table.last_tag() == "change" and tuples(table.read()) == [("a", 1)]
+
+
 def test_a_keyed_table_matches_a_dictionary_across_compactions(spark, tmp_path):
     table, expected = KeyedTable(spark, tmp_path, "key", PAIR, max_merges=3), {}
     assert tuples(table.read()) == []
