@@ -93,20 +93,16 @@ def drop_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
-def batch_tag(batch_id: int) -> str:
-    return f"batch{batch_id}"
-
-
-def add_counts_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> bool:
+def add_counts_once(table: KeyedTable, increments: DataFrame, batch_id: int) -> None:
     """Add a batch's increments to a table of counts by day or month, unless they are in it already.
 
-    Adding twice would be wrong, so the batch's number is committed with the sums. Returns whether
-    the increments were added.
+    Adding twice would be wrong, so the batch's number is committed with the sums.
     """
-    tag = batch_tag(batch_id)
-    if tag in table.tags():
-        return False
+    tag = f"batch{batch_id}"
+    if table.last_tag() == tag:
+        # Spark keeps a batch's state only when the batch is read to its end.
+        increments.write.format("noop").mode("append").save()
+        return
     figures = [name for name in table.columns if name != table.key]
     totals = increments.unionByName(table.read()).groupBy(table.key).sum(*figures)
     table.replace(totals.toDF(table.key, *figures), tag)
-    return True

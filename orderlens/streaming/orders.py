@@ -1,18 +1,22 @@
 """Streaming jobs over orders, their changes and their payments."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from orderlens.functions.expressions import named, stacked
+from orderlens.functions.expressions import named
 from orderlens.functions.numbers import total_amount
-from orderlens.functions.times import elapsed_days, month_start
+from orderlens.functions.times import elapsed_days
 from orderlens.operators import rfm, star_schema
-from orderlens.operators.joins import key_filter
 from orderlens.schemas import MILESTONES, ORDER_TIMES, PARSED_ORDER, PERSON, PURCHASED
+from orderlens.sources.bucketed import stored_in_buckets
 from orderlens.sources.files import join
-from orderlens.sources.keyed_table import KeyedTable
-from orderlens.sources.scratch import materialize
-from orderlens.streaming.job import StreamingJob, add_counts_once, batch_tag, drop_copies
+from orderlens.sources.versions import VersionedFolder
+from orderlens.streaming.job import StreamingJob, add_counts_once, drop_copies
 
 
 class OrderState(StreamingJob):
@@ -45,61 +49,87 @@ class OrderState(StreamingJob):
 class FunnelCounts(StreamingJob):
     """Monthly funnel counts that follow a stream of order changes.
 
-    A change takes back what its order counted for and adds what it counts for now. A second table
-    remembers that for each order in a few bytes.
+    A change takes back what its order counted for and adds what it counts for now. Spark's state
+    store remembers that in a few numbers per order, so a batch touches only its own orders.
     """
 
     key = "order_month"
     columns = {"order_month": "date", **dict.fromkeys(MILESTONES, "bigint")}
     output_mode = "append"
 
-    _STATE = (
-        "struct<update_id: bigint, export_date: date, order_month: date,"
-        f" {', '.join(f'{stage}: boolean' for stage in MILESTONES)}>"
-    )
-
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        columns = {"order_id": "string", "state": self._STATE}
-        self._orders = KeyedTable(spark, join(location, "orders"), "order_id", columns)
+        self._first_orders = VersionedFolder(spark, join(location, "orders"))
 
     def initialise(self, raw_orders: DataFrame) -> None:
-        """Count the orders that the changes apply to, unless an earlier run has."""
-        if not self._orders.exists():
+        """Store the orders that the changes apply to, unless an earlier run has.
+
+        Call this before the first start. They then enter the state with the first batch.
+        """
+        if self._first_orders.latest() is None:
             unchanged = named(update_id="bigint(NULL)", export_date="date(NULL)")
-            self._orders.replace(self.changes(raw_orders.select("*", *unchanged)))
-        if not self.table.exists():
-            self.table.replace(self._counts(self._orders.read().selectExpr("state", "1 AS sign")))
+            with self._first_orders.add() as version:
+                self._versions(raw_orders.select("*", *unchanged)).write.parquet(version.path)
 
     def changes(self, updates: DataFrame) -> DataFrame:
-        reached = {stage: f"{time} IS NOT NULL" for stage, time in MILESTONES.items()}
-        # An order counts as purchased even without a purchase time.
-        reached["purchased"] = "true"
-        month = month_start(PURCHASED).alias("order_month")
-        state = F.struct("update_id", "export_date", month, *named(**reached))
-        parsed = star_schema.parse_order_times(updates.where("order_id IS NOT NULL"))
-        return parsed.select("order_id", state.alias("state"))
+        versions = self._versions(updates)
+        if first := self._first_orders.latest():
+            reader = updates.sparkSession.readStream.schema(versions.schema)
+            versions = versions.union(reader.parquet(first.path))
+        return _signed_changes(versions)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        latest = materialize(batch.groupBy("order_id").agg(*named(state="max(state)")))
-        known = key_filter(latest)(self._orders.read(), "order_id")
-        newer = materialize(
-            latest.join(known.withColumnRenamed("state", "before"), "order_id", "left").where(
-                "before IS NULL OR state > before"
-            )
-        )
-        signed = newer.selectExpr("state", "1 AS sign").union(newer.selectExpr("before", "-1"))
-        # Counts go first: until the orders are merged, a rerun of the batch finds the same changes.
-        add_counts_once(self.table, self._counts(signed), batch_id)
-        self._orders.merge(newer)
+        month = "if(is_dated = 1, date_from_unix_date(int(month)), NULL)"
+        sums = {stage: f"sum(sign * {stage})" for stage in MILESTONES}
+        increments = batch.groupBy(*named(order_month=month)).agg(*named(**sums))
+        add_counts_once(self.table, increments, batch_id)
 
     def current(self) -> DataFrame:
         return self.table.read().where("purchased > 0")
 
     @staticmethod
-    def _counts(signed: DataFrame) -> DataFrame:
-        sums = {stage: f"sum(if(state.{stage}, sign, 0))" for stage in MILESTONES}
-        return signed.groupBy("state.order_month").agg(*named(**sums))
+    def _versions(updates: DataFrame) -> DataFrame:
+        """Reduce each version of an order to whole numbers, in which the newest is the greatest."""
+        numbers = {
+            "is_change": "update_id IS NOT NULL",
+            "update_id": "update_id",
+            "export_day": "unix_date(export_date)",
+            "is_dated": f"{PURCHASED} IS NOT NULL",
+            "month": f"unix_date(trunc({PURCHASED}, 'month'))",
+            **{stage: f"{time} IS NOT NULL" for stage, time in MILESTONES.items()},
+            # An order counts as purchased even without a purchase time.
+            "purchased": "true",
+        }
+        parsed = star_schema.parse_order_times(updates.where("order_id IS NOT NULL"))
+        filled = {name: f"coalesce(bigint({value}), 0)" for name, value in numbers.items()}
+        return parsed.select("order_id", *named(**filled))
+
+
+def _signed_changes(versions: DataFrame) -> DataFrame:
+    """Whenever an order gets a greater version, emit it with ``sign`` 1 and the last with -1."""
+    fields = versions.columns[1:]
+    labels = pd.Index(["sign", *fields])
+
+    def greatest_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values(fields).drop_duplicates("order_id", keep="last")
+
+    def follow_order(
+        _key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        newest = max(tuple(row[1:]) for batch in batches for row in batch.values.tolist())
+        earlier = [tuple(state.get)] if state.exists else []
+        if [newest] > earlier:
+            state.update(newest)
+            rows = [(1, *newest), *((-1, *version) for version in earlier)]
+            yield pd.DataFrame(np.array(rows), columns=labels)
+
+    state_type = ", ".join(f"{name} long" for name in fields)
+    # Thinning out first keeps the changes of a very busy order from piling up in one task.
+    by_order = versions.mapInPandas(greatest_of_batch, versions.schema).groupBy("order_id")
+    return by_order.applyInPandasWithState(
+        follow_order, f"sign long, {state_type}", state_type, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 class OrderPayments(StreamingJob):
@@ -148,6 +178,9 @@ class PersonRfm(StreamingJob):
 
     Recency changes for everyone with each new order, so the last purchase is stored and recency is
     worked out on reading. Orders without a person stay under a null key, as they move the clock.
+
+    Customers and payments are complete from the start. The first run reduces them to two narrow,
+    bucketed tables, which no batch has to shuffle. The totals live in Spark's state store.
     """
 
     key = PERSON
@@ -157,46 +190,20 @@ class PersonRfm(StreamingJob):
         "frequency": "bigint",
         "monetary": "double",
     }
-    output_mode = "append"
 
     def __init__(
         self, spark: SparkSession, location: str, customers: DataFrame, payments: DataFrame
     ):
         super().__init__(spark, location)
-        self._customers = customers
-        self._payments = payments
+        persons = star_schema.customer_values(customers, PERSON)
+        totals = star_schema.payment_totals(payments).drop("n_payments")
+        self._persons = stored_in_buckets(persons, "customer_id", join(location, "persons"))
+        self._payments = stored_in_buckets(totals, "order_id", join(location, "payments"))
 
     def changes(self, orders: DataFrame) -> DataFrame:
         dated = star_schema.dated_orders(star_schema.parse_order_times(orders))
-        return dated.select("order_id", "customer_id", PURCHASED)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the batch to its persons' figures.
-
-        Joining the stream itself to the complete exports would shuffle those for every batch. Here
-        they are first thinned out to the batch's keys.
-        """
-        if batch_tag(batch_id) in self.table.tags():
-            return
-        orders = materialize(batch)
-        relevant = key_filter(orders)
-        paid = star_schema.with_payment(orders, relevant(self._payments, "order_id"))
-        placed = star_schema.with_customer(paid, relevant(self._customers, "customer_id"))
-        added = materialize(rfm.purchase_totals(placed, PERSON))
-        stored = key_filter(added)(self.table.read(), PERSON)
-        totals = (
-            stacked({"batch": added, "table": stored}, "source")
-            .groupBy(PERSON)
-            .agg(
-                *named(
-                    last_purchase_at="max(last_purchase_at)",
-                    frequency="sum(frequency)",
-                    monetary="sum(monetary)",
-                    changed="any(source = 'batch')",
-                )
-            )
-        )
-        self.table.merge(totals.where("changed"), tag=batch_tag(batch_id))
+        paid = dated.join(self._payments, "order_id", "left")
+        return rfm.purchase_totals(paid.join(self._persons, "customer_id", "left"), PERSON)
 
     def current(self) -> DataFrame:
         persons = self.table.read()

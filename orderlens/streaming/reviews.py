@@ -62,9 +62,7 @@ class DailySentiment(_ScoringJob):
                 n_agreeing="count_if(rating_sentiment = model_sentiment)",
             )
         )
-        if not add_counts_once(self.table, daily, batch_id):
-            # Spark records the rows as seen only when the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
+        add_counts_once(self.table, daily, batch_id)
 
     def current(self) -> DataFrame:
         agreement = "n_agreeing / n_reviews AS agreement"

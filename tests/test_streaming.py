@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result, whatever the order of arrival and despite a crash."""
 
 import random
+from datetime import date
 from functools import partial
 from unittest.mock import patch
 
@@ -13,13 +14,13 @@ from orderlens.functions.labels import SENTIMENTS
 from orderlens.functions.times import parse_date
 from orderlens.operators import funnel, sentiment, star_schema
 from orderlens.queries.segments import rfm_features_by_person
-from orderlens.schemas import EXPORTS, MILESTONES
+from orderlens.schemas import EXPORTS, MILESTONES, PURCHASED
 from orderlens.sources.exports import read_export, stream_export
 from orderlens.sources.keyed_table import KeyedTable
 from orderlens.streaming.orders import FunnelCounts, OrderPayments, OrderState, PersonRfm
 from orderlens.streaming.reviews import DailySentiment, LatestReview
 from tests.awkward_data import awkward_exports
-from tests.support import assert_same, write_export
+from tests.support import assert_same, export, tuples, write_export
 
 
 @pytest.fixture
@@ -105,6 +106,33 @@ def test_person_rfm(spark, awkward_dir, replay, whole):
     assert_same(persons, rfm_features_by_person(spark, awkward_dir))
 
 
+def test_a_small_batch_touches_only_its_own_orders(spark, tmp_path):
+    job = FunnelCounts(spark, tmp_path / "job")
+    orders = [{"order_id": f"o{i}", PURCHASED: "2022-01-05"} for i in range(300)]
+    job.initialise(export(spark, "raw_orders", orders))
+    moved = {"order_id": "o1", "export_date": date(2023, 1, 1), PURCHASED: "2022-02-05"}
+    for number in range(2):
+        change = moved | {"update_id": number, "order_id": f"o{number}"}
+        write_export(tmp_path / "landing" / f"{number}.parquet", "order_updates", [change])
+        query = job.start(stream_export(spark, tmp_path / "landing", "order_updates"))
+        query.awaitTermination()
+    assert query.lastProgress.numInputRows == query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert [row[:2] for row in tuples(job.current())] == [(date(2022, 1, 1), 298), (date(2022, 2, 1), 2)]
+
+
+def test_no_batch_shuffles_customers_or_payments(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    whole = partial(read_export, session, awkward_dir)
+    PersonRfm(session, tmp_path, whole("raw_customers"), whole("raw_payments"))
+    # A new process starts with an empty catalog.
+    for table in session.catalog.listTables(pattern="orderlens_lookup_*"):
+        session.sql(f"DROP TABLE {table.name}")
+    job = PersonRfm(session, tmp_path, whole("raw_customers"), whole("raw_payments"))
+    plan = job.changes(whole("raw_orders"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Bucketed: true") == 2 and plan.count("Exchange") == 3
+
+
 def test_latest_review(replay, whole, scorer):
     scored = sentiment.with_text_sentiment(star_schema.latest_review(whole("raw_reviews")), scorer)
     latest = replay(partial(LatestReview, scorer=scorer), "raw_reviews")
