@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TOKEN = r"[\p{L}\p{N}_]{2,}"
+# The same tokens before lower-casing, which gives a dotted capital I a mark that ends its token.
+_TOKEN_AS_WRITTEN = r"[\p{L}\p{N}_&&[^İ]]+[\p{L}\p{N}_]"
 
 
 def is_written(text: Column | str) -> Column:
@@ -16,6 +18,14 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)
 
 
+def leading_text(text: str, max_tokens: int) -> Column:
+    """Return the named text as it is written, but cut after ``max_tokens`` tokens if it has more."""
+    rest = F.get(F.split(text, _TOKEN_AS_WRITTEN, max_tokens + 1), max_tokens)
+    # A token has two characters or more, so most texts need no splitting to be let through.
+    too_long = (F.length(text) > 2 * max_tokens) & rest.rlike(_TOKEN_AS_WRITTEN)
+    return F.when(too_long, F.left(text, F.length(text) - F.length(rest))).otherwise(F.col(text))
+
+
 def word_pairs(name: str) -> Column:
     """Join each token of the named array column to the next one with a space."""
     count = f"greatest(size(`{name}`) - 1, 0)"

@@ -8,6 +8,7 @@ are averaged, so nothing is cut off.
 
 import os
 import sys
+import textwrap
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Translator = Callable[[list[str]], list[str]]
 
 _LABELS = ("1 star", "2 stars", "3 stars", "4 stars", "5 stars")
+# A model puts one token of its own before a text and one after it.
+_MARKER_TOKENS = 2
 
 
 def onnx_scorer(
@@ -41,13 +44,13 @@ def onnx_scorer(
 
         return classify
 
-    return BatchScorer(load, max_tokens=None, partitions=partitions)
+    return BatchScorer(load, partitions=partitions)
 
 
 def transformers_scorer(model: str, partitions: int | None = None) -> BatchScorer:
     """Return a scorer for a five-star classifier of the ``transformers`` library, by name or path.
 
-    Executors need that library, which reads each text up to the model's context.
+    Executors need that library. A window has no more characters than the model takes tokens.
     """
 
     def load() -> TextModel:
@@ -58,12 +61,18 @@ def transformers_scorer(model: str, partitions: int | None = None) -> BatchScore
         classify = pipeline("text-classification", model=model)
 
         def stars(texts: list[str]) -> list[tuple[str, float]]:
-            answers = classify(texts, batch_size=len(texts), truncation=True)
-            return [(answer["label"], answer["score"]) for answer in answers]
+            pieces = [textwrap.wrap(text, MODEL_WINDOW - _MARKER_TOKENS) or [" "] for text in texts]
+            windows = [(row, window) for row, own in enumerate(pieces) for window in own]
+            answers = classify([window for _, window in windows], batch_size=BATCH_SIZE, top_k=None)
+            sums = np.zeros((len(texts), len(_LABELS)))
+            for (row, window), answer in zip(windows, answers):
+                for each in answer:
+                    sums[row, _LABELS.index(each["label"])] += each["score"] * len(window)
+            return [(_LABELS[own.argmax()], float(own.max() / own.sum())) for own in sums]
 
         return stars
 
-    return BatchScorer(load, max_tokens=None, partitions=partitions)
+    return BatchScorer(load, partitions=partitions)
 
 
 def translating(load_translator: Callable[[], Translator], scorer: BatchScorer) -> BatchScorer:

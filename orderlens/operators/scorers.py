@@ -8,16 +8,16 @@ from functools import cached_property
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import named, quoted_list, with_costly_column
 from orderlens.functions.labels import star_label
-from orderlens.functions.text import tokens
+from orderlens.functions.text import leading_text, tokens
 from orderlens.operators.joins import lookup
 
-# The context length of common transformer models. The word-list scorer keeps to it by default, so
-# that scorers can be compared on the same input.
+# The context length of common transformer models. Scorers read whole texts unless they are given a
+# window, such as this one to compare them with such a model on the same input.
 MODEL_WINDOW = 512
 BATCH_SIZE = 64
 
@@ -84,11 +84,11 @@ class LexiconScorer:
     """The offline default, in Spark expressions only.
 
     With x the sum of a text's polarities, held between -2 and 2, the text gets 3 + x stars and a
-    confidence of 0.5 + |x| / 4. Set ``max_tokens`` to None to read texts of any length to the end.
+    confidence of 0.5 + |x| / 4. With ``max_tokens``, only so many leading tokens count.
     """
 
     lexicon: Lexicon
-    max_tokens: int | None = MODEL_WINDOW
+    max_tokens: int | None = None
 
     def __call__(self, rows: DataFrame, text: str) -> DataFrame:
         words = F.slice(tokens(text), 1, self.max_tokens) if self.max_tokens else tokens(text)
@@ -106,20 +106,22 @@ class LexiconScorer:
         )
 
     def in_batches(self, batch_size: int = BATCH_SIZE) -> Scorer:
-        """Return the same scorer as a Python model behind ``BatchScorer``, if the list is small.
+        """Return the same scorer as a Python model behind ``BatchScorer``.
 
-        This tries out the path that a language model takes, where none is at hand.
+        This is the path that a language model takes. Like the weights of one, the word list is sent
+        to every executor, and has to fit there.
         """
-        polarities = self.lexicon.inline
-        if polarities is None:
-            return self
-        find_words = re.compile(r"\w{2,}").findall
-
-        def score(text: str) -> tuple[str, float]:
-            x = max(-2, min(2, sum(filter(None, map(polarities.get, find_words(text.lower()))))))
-            return f"{3 + x} stars" if x > -2 else "1 star", 0.5 + abs(x) / 4
+        words = self.lexicon.table.select("word", "polarity")
+        shared = words.sparkSession.sparkContext.broadcast(words.toArrow())
 
         def load() -> TextModel:
+            polarity_of = dict(zip(*shared.value.to_pydict().values())).get
+            find_words = re.compile(r"\w{2,}").findall
+
+            def score(text: str) -> tuple[str, float]:
+                x = max(-2, min(2, sum(filter(None, map(polarity_of, find_words(text.lower()))))))
+                return f"{3 + x} stars" if x > -2 else "1 star", 0.5 + abs(x) / 4
+
             return lambda texts: list(map(score, texts))
 
         return BatchScorer(load, batch_size, self.max_tokens)
@@ -129,14 +131,14 @@ class LexiconScorer:
 class BatchScorer:
     """Runs any Python model on the executors, ``batch_size`` texts at a time.
 
-    ``load`` is called once per task. A text of more than ``max_tokens`` tokens is handed over as
-    its leading tokens; with None every text is handed over whole. Spark sizes tasks by bytes, which
-    is too coarse for a slow model, so ``partitions`` can spread the rows more finely.
+    ``load`` is called once per task. Texts are handed over as they are written: whole, or up to
+    the end of token ``max_tokens``. Spark sizes tasks by bytes, which is too coarse for a slow
+    model, so ``partitions`` can spread the rows more finely.
     """
 
     load: Callable[[], TextModel]
     batch_size: int = BATCH_SIZE
-    max_tokens: int | None = MODEL_WINDOW
+    max_tokens: int | None = None
     partitions: int | None = None
 
     def __call__(self, rows: DataFrame, text: str) -> DataFrame:
@@ -154,14 +156,6 @@ class BatchScorer:
 
         if self.partitions:
             rows = rows.repartition(self.partitions)
-        scored = with_costly_column(rows, "prediction", predict(self._visible_part(text)))
+        visible = leading_text(text, self.max_tokens) if self.max_tokens else text
+        scored = with_costly_column(rows, "prediction", predict(visible))
         return scored.select("*", "prediction.*").drop("prediction")
-
-    def _visible_part(self, text: str) -> Column:
-        if not self.max_tokens:
-            return F.col(text)
-        # A token has two characters or more, so most texts need no tokenising to be let through.
-        words = tokens(text)
-        too_long = (F.length(text) > 2 * self.max_tokens) & (F.size(words) > self.max_tokens)
-        leading = F.array_join(F.slice(words, 1, self.max_tokens), " ")
-        return F.when(too_long, leading).otherwise(F.col(text))

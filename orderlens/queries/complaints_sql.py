@@ -1,7 +1,7 @@
 """The results of ``complaints`` in DuckDB's SQL."""
 
 from orderlens.operators.themes import THEME_KEYWORDS
-from orderlens.queries.sentiment_sql import NEGATIVE_REVIEWS_SQL, REVIEWS_WITH_SENTIMENT_SQL, WORDS
+from orderlens.queries.sentiment_sql import COMPLAINTS, REVIEWS_WITH_SENTIMENT_SQL, WORDS
 from orderlens.queries.warehouse_sql import ORDERS
 
 _KEYWORDS = ", ".join(
@@ -10,7 +10,7 @@ _KEYWORDS = ", ".join(
 
 COMPLAINT_THEMES_SQL = f"""
     SELECT order_id, coalesce(theme, 'other') AS theme, coalesce(n_hits, 0)::INT AS n_hits
-    FROM ({NEGATIVE_REVIEWS_SQL}) LEFT JOIN (
+    FROM ({COMPLAINTS}) LEFT JOIN (
         SELECT review_comment_message, theme, count(*) AS n_hits
         FROM {WORDS} JOIN (VALUES {_KEYWORDS}) keywords(theme, word) USING (word) GROUP BY ALL
     ) USING (review_comment_message)
@@ -19,7 +19,7 @@ COMPLAINT_THEMES_SQL = f"""
 THEME_TOP_TERMS_SQL = f"""
     WITH counts AS (
         SELECT theme, word AS term, count(*) AS n
-        FROM ({COMPLAINT_THEMES_SQL}) JOIN ({NEGATIVE_REVIEWS_SQL}) USING (order_id)
+        FROM ({COMPLAINT_THEMES_SQL}) JOIN ({COMPLAINTS}) USING (order_id)
         JOIN {WORDS} USING (review_comment_message) GROUP BY ALL
     ),
     weights AS (

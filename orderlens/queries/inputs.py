@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import sentiment, star_schema
-from orderlens.operators.scorers import Lexicon, LexiconScorer
+from orderlens.operators.scorers import MODEL_WINDOW, Lexicon, LexiconScorer
 from orderlens.plans.order_changes import OrderDetails
 from orderlens.sources.exports import read_export
 from orderlens.sources.scratch import scratch_folder
@@ -44,6 +44,11 @@ def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 
 def default_scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
+    """Return the scorer of the standard reports, which sees as much as a transformer would."""
+    return LexiconScorer(load_lexicon(spark, data_dir), max_tokens=MODEL_WINDOW)
+
+
+def whole_text_scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
     return LexiconScorer(load_lexicon(spark, data_dir))
 
 
@@ -53,8 +58,16 @@ def load_scored_orders(spark: SparkSession, data_dir: str, payments: bool = Fals
     return sentiment.with_text_sentiment(orders, default_scorer(spark, data_dir))
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def load_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the reviews that the standard reports call negative."""
+    orders = load_orders(spark, data_dir, reviews=True)
+    scored = sentiment.scored_reviews(orders, default_scorer(spark, data_dir))
+    return sentiment.negative_reviews(scored)
+
+
+def scratch_warehouse(spark: SparkSession, data_dir: str, **more_tables: DataFrame) -> Warehouse:
     """Store the order fact in a warehouse that lasts until the application ends."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.replace({"fact_orders": load_orders(spark, data_dir, payments=True, reviews=True)})
+    orders = load_orders(spark, data_dir, payments=True, reviews=True)
+    warehouse.replace({"fact_orders": orders, **more_tables})
     return warehouse

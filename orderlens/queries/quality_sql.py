@@ -1,7 +1,7 @@
 """The results of ``quality`` in DuckDB's SQL."""
 
 from orderlens.queries.retention_sql import COHORT_RETENTION_SQL
-from orderlens.queries.sentiment_sql import NEGATIVE_REVIEWS_SQL, WRITTEN_REVIEWS_SQL
+from orderlens.queries.sentiment_sql import COMPLAINTS, WRITTEN_REVIEWS_SQL
 from orderlens.queries.warehouse_sql import ORDERS, parsed
 from orderlens.schemas import ORDER_TIMES
 
@@ -76,5 +76,5 @@ ANALYSIS_ROW_COUNTS_SQL = f"""
     UNION ALL SELECT 'delivery_in_range', count(*) FROM {_RATED} AND days BETWEEN 0 AND 60
     UNION ALL SELECT 'cohort_rows', count(*) FROM ({COHORT_RETENTION_SQL})
     UNION ALL SELECT 'written_reviews', count(*) FROM ({WRITTEN_REVIEWS_SQL})
-    UNION ALL SELECT 'negative_reviews', count(*) FROM ({NEGATIVE_REVIEWS_SQL})
+    UNION ALL SELECT 'negative_reviews', count(*) FROM ({COMPLAINTS})
 """

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import rfm, segments, sentiment, star_schema, themes
 from orderlens.plans import segmentation_report as report
-from orderlens.queries.inputs import default_scorer, load_orders, scratch_warehouse
+from orderlens.queries.inputs import (
+    default_scorer,
+    load_orders,
+    scratch_warehouse,
+    whole_text_scorer,
+)
 from orderlens.queries.sentiment import reviews_with_sentiment
 from orderlens.schemas import PERSON, PURCHASED, RESULTS
 from orderlens.sources.results import ResultFolder
@@ -70,7 +75,7 @@ def reviews_with_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored review with its customer's segment, to read what a segment says."""
     orders = load_orders(spark, data_dir, reviews=True)
     segmented = segments.with_segment(orders, customer_rfm_segments(spark, data_dir))
-    scored = sentiment.scored_reviews(segmented, default_scorer(spark, data_dir), "segment")
+    scored = sentiment.scored_reviews(segmented, whole_text_scorer(spark, data_dir), "segment")
     return scored.select(*RESULTS[report.REVIEWS], "segment")
 
 
@@ -78,7 +83,7 @@ def complaints_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer segment complains about; customers without one form the null segment."""
     orders = load_orders(spark, data_dir, payments=True, reviews=True)
     segmented = segments.with_segment(orders, customer_rfm_segments(spark, data_dir))
-    scored = sentiment.with_text_sentiment(segmented, default_scorer(spark, data_dir))
+    scored = sentiment.with_text_sentiment(segmented, whole_text_scorer(spark, data_dir))
     return themes.shares_by(themes.with_themes(scored), "segment")
 
 

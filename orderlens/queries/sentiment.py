@@ -1,14 +1,19 @@
 """What the text of reviews says, next to their stars."""
 
 import logging
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import sentiment, star_model
 from orderlens.plans import sentiment_report as report
-from orderlens.queries.inputs import default_scorer, load_lexicon, load_orders, scratch_warehouse
+from orderlens.queries.inputs import (
+    default_scorer,
+    load_lexicon,
+    load_orders,
+    scratch_warehouse,
+    whole_text_scorer,
+)
 from orderlens.schemas import COMMENT
 from orderlens.sources.exports import read_export
 from orderlens.sources.results import ResultFolder
@@ -38,13 +43,13 @@ def reviews_with_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whole_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each written review, labelled from all of its text even past a model's window."""
-    scorer = replace(default_scorer(spark, data_dir), max_tokens=None)
+    scorer = whole_text_scorer(spark, data_dir)
     return sentiment.scored_reviews(load_orders(spark, data_dir, reviews=True), scorer)
 
 
 def negative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews whose text is negative, whatever their rating."""
-    return sentiment.negative_reviews(reviews_with_sentiment(spark, data_dir))
+    """The reviews whose whole text is negative, whatever their rating."""
+    return sentiment.negative_reviews(whole_text_sentiment(spark, data_dir))
 
 
 def sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ REVIEWS_WITH_SENTIMENT_SQL = scored(WRITTEN_REVIEWS_SQL)
 
 WHOLE_TEXT_SENTIMENT_SQL = scored(WRITTEN_REVIEWS_SQL, seen="true")
 
-NEGATIVE_REVIEWS_SQL = f"SELECT * FROM ({REVIEWS_WITH_SENTIMENT_SQL}) WHERE model_stars < 3"
+NEGATIVE_REVIEWS_SQL = f"SELECT * FROM ({WHOLE_TEXT_SENTIMENT_SQL}) WHERE model_stars < 3"
+
+COMPLAINTS = f"SELECT * FROM ({REVIEWS_WITH_SENTIMENT_SQL}) WHERE model_stars < 3"
 
 SENTIMENT_AGREEMENT_SQL = f"""
     SELECT count(*) AS n_reviews,

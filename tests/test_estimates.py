@@ -10,7 +10,7 @@ import pytest
 from orderlens.operators import repeat_causes, repeats, sketches
 from orderlens.queries import complaints, funnel, retention
 from orderlens.queries.retention_sql import OBSERVED, orders_in_cohorts
-from orderlens.queries.sentiment_sql import NEGATIVE_REVIEWS_SQL
+from orderlens.queries.sentiment_sql import COMPLAINTS
 from orderlens.queries.warehouse_sql import ORDERS
 from orderlens.schemas import COMMENT, PERSON, PURCHASED
 from tests.support import fact, run_sql, sample_data, tuples, words_of
@@ -77,7 +77,7 @@ def assert_frequent_terms(found, texts):
 
 
 def test_frequent_complaint_terms(spark, data):
-    texts = run_sql(data, NEGATIVE_REVIEWS_SQL)[COMMENT].to_pylist()
+    texts = run_sql(data, COMPLAINTS)[COMMENT].to_pylist()
     assert_frequent_terms(complaints.approx_complaint_terms(spark, data).collect(), texts)
 
 

@@ -12,10 +12,17 @@ from pyspark.ml import PipelineModel
 
 from orderlens.operators import pretrained, sentiment, star_model
 from orderlens.operators.scorers import BatchScorer, Lexicon, LexiconScorer
-from orderlens.queries.sentiment import held_out_agreement, scorer_comparison, train_sentiment_model
+from orderlens.queries.retention import repeat_purchase_by_topic
+from orderlens.queries.segments import complaints_by_segment, reviews_with_segment
+from orderlens.queries.sentiment import (
+    held_out_agreement,
+    negative_reviews,
+    scorer_comparison,
+    train_sentiment_model,
+)
 from orderlens.queries.sentiment_sql import RULE_BASED_SENTIMENT_SQL, WHOLE_TEXT_SENTIMENT_SQL
-from orderlens.schemas import COMMENT, PURCHASED, summary_frame
-from tests.support import assert_same, fact, run_sql, sample_data, tuples
+from orderlens.schemas import COMMENT, PERSON, PURCHASED, summary_frame
+from tests.support import assert_same, fact, run_sql, sample_data, tuples, write_exports
 from tests.tiny_models import write_model
 
 LONG = "xx " * 511 + "ruim ótimo"
@@ -41,13 +48,43 @@ def scores(spark, scorer, texts):
 
 @pytest.mark.parametrize("way", ["inline", "joined", "batched"])
 def test_every_way_of_using_the_word_list_agrees(spark, lexicon, way):
-    scorer = LexiconScorer(replace(lexicon, max_inline=2) if way == "joined" else lexicon)
+    scorer = LexiconScorer(replace(lexicon, max_inline=2) if way == "joined" else lexicon, 512)
     scorer = scorer.in_batches() if way == "batched" else scorer
     assert scores(spark, scorer, [*EXPECTED, *EXPECTED]) == EXPECTED
 
 
-def test_the_window_can_be_lifted(spark, scorer):
-    assert scores(spark, replace(scorer, max_tokens=None), [LONG]) == {LONG: ("4 stars", 0.75)}
+def test_whole_texts_are_read_by_default(spark, scorer):
+    assert scores(spark, scorer, [LONG]) == {LONG: ("4 stars", 0.75)}
+
+
+def test_a_word_list_of_any_length_is_run_in_batches(spark, lexicon):
+    scorer = LexiconScorer(replace(lexicon, max_inline=2), 512).in_batches()
+    assert isinstance(scorer, BatchScorer) and scores(spark, scorer, EXPECTED) == EXPECTED
+
+
+def test_a_model_sees_a_long_text_as_it_was_written(spark):
+    window = "NÃO é bom!!! 😠 " * 255 + "Aİ, bİ"
+    echo = BatchScorer(lambda: lambda texts: [(text, 0) for text in texts])
+    texts = [window + "m! e", window + "mais texto"]
+    assert scores(spark, echo, texts) == {text: (text, 0) for text in texts}
+    seen = scores(spark, replace(echo, max_tokens=512), texts)
+    assert seen == {texts[0]: (texts[0], 0), texts[1]: (window, 0)}
+
+
+def test_a_complaint_after_token_512_reaches_the_whole_text_queries(spark, tmp_path):
+    ids = [str(i) for i in range(52)]
+    orders = [{"order_id": i, "customer_id": i, PURCHASED: "2022-01-01"} for i in ids]
+    tables = {
+        "raw_orders": [*orders, {"order_id": "latest", PURCHASED: "2022-12-01"}],
+        "raw_customers": [{"customer_id": i, PERSON: i} for i in ids],
+        "raw_reviews": [{"review_id": i, "order_id": i, COMMENT: "xx " * 512 + "atraso"} for i in ids],
+        "sentiment_lexicon": [{"word": "atraso", "polarity": -1}],
+    }
+    folder = write_exports(tmp_path, tables)
+    assert negative_reviews(spark, folder).count() == 52
+    assert reviews_with_segment(spark, folder).where("model_sentiment = 'negative'").count() == 52
+    assert complaints_by_segment(spark, folder).first().n_complaints == 52
+    assert repeat_purchase_by_topic(spark, folder).first().n_orders == 52
 
 
 def test_an_empty_word_list_finds_everything_neutral(spark, lexicon):
@@ -102,10 +139,15 @@ def test_a_pretrained_classifier_reads_long_texts_in_windows(spark, tmp_path):
 
 def test_a_transformers_pipeline_is_adapted_to_labels_and_scores():
     # A stand-in for the library, made up for the test.
-    library = Mock()
-    library.pipeline.return_value.return_value = [{"label": "4 stars", "score": 0.7}]
+    library, unsure = Mock(), {"label": "3 stars", "score": 0.25}
+    library.pipeline.return_value = lambda windows, **options: [
+        [{"label": "4 stars" if "bom" in text else "1 star", "score": 0.75}, unsure]
+        for text in windows
+    ]
     with patch.dict(sys.modules, transformers=library):
-        assert pretrained.transformers_scorer("stars").load()(["bom"]) == [("4 stars", 0.7)]
+        model = pretrained.transformers_scorer("stars").load()
+    short, turning = model(["bom", "bom " * 600 + "ruim " * 900])
+    assert short == ("4 stars", 0.75) and turning[0] == "1 star"
     library.pipeline.assert_called_once_with("text-classification", model="stars")
 
 
