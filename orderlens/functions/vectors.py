@@ -53,6 +53,12 @@ def cluster_sums(
     return np.column_stack([members.sum(axis=1), members @ distances, members @ points])
 
 
+def sum_rows(matrix: np.ndarray, rows: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+    """Add each of the given rows to its target among ``count`` new ones, a column at a time."""
+    sums = [np.bincount(targets, column.take(rows), count) for column in matrix.T]
+    return np.column_stack(sums).astype(float, copy=False)
+
+
 def known_terms(texts: pa.ListArray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the row number and vocabulary position of every listed term, row by row."""
     positions = pc.index_in(texts.flatten(), vocabulary).fill_null(-1).to_numpy().astype(np.int64)

@@ -61,7 +61,7 @@ class Clusters:
 
 @dataclass(frozen=True)
 class Summary:
-    """The mean and number of the points in each cell of a coarse grid."""
+    """The mean and number of the points in each cell of a coarse partition of their space."""
 
     means: np.ndarray
     sizes: np.ndarray
@@ -85,6 +85,20 @@ def summarise(points: DataFrame, width: int, cell: Sequence[str]) -> Summary:
     return Summary(means, cells["size"].to_numpy(), detailed)
 
 
+def summarise_around_points(points: DataFrame, width: int, n_cells: int) -> Summary:
+    """Sum up all points by the nearest of ``n_cells`` of them; a grid would not do in many dimensions.
+
+    These are drawn by a hash of their coordinates, with better odds for often repeated ones.
+    """
+    lot = F.expr("-ln((pmod(xxhash64(point), 1e15d) + 1) / 1e15d) / pow(count, 2)")
+    drawn = points.groupBy("point").count().orderBy(lot, "point").limit(n_cells).toArrow()
+    if not len(drawn):
+        return Summary(np.zeros((0, width)), np.zeros(0), True)
+    (cells,) = _assign(points.select("point"), [to_matrix(drawn["point"].combine_chunks(), width)])
+    cells = cells.without_empty()
+    return Summary(cells.means.round(9), cells.sizes, True)
+
+
 def lloyd(
     points: DataFrame,
     starts: Sequence[np.ndarray],
@@ -167,8 +181,9 @@ def _assign(points: DataFrame, starts: list[np.ndarray]) -> list[Clusters]:
         yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
 
     partials = points.mapInArrow(partial_sums, "slot long, value double")
-    totals = sorted(partials.groupBy("slot").sum("value").collect())
-    sums = np.array([value for _, value in totals] or np.zeros(shape)).reshape(shape)
+    slots, totals = partials.groupBy("slot").sum("value").toArrow().columns
+    sums = np.zeros(shape)
+    sums.flat[slots.to_numpy()] = totals.to_numpy()
     per_start = np.split(sums, np.cumsum([len(centres) for centres in starts[:-1]], dtype=int))
     return list(map(Clusters.from_sums, starts, per_start))
 
@@ -181,7 +196,7 @@ def _starts(summary: Summary, k: int, n_starts: int, seed: int) -> list[np.ndarr
     random = np.random.default_rng([seed, k])
     distinct = {}
     for _ in range(n_starts):
-        draws = (_settle(summary, _spread(summary, k, random)) for _ in range(_DRAWS_PER_START))
+        draws = (settle(summary, _spread(summary, k, random)) for _ in range(_DRAWS_PER_START))
         centres = np.unique(min(draws, key=lambda fit: fit.cost).means.round(9), axis=0)
         distinct[centres.tobytes()] = centres
     return list(distinct.values())
@@ -201,7 +216,8 @@ def _spread(summary: Summary, k: int, random: np.random.Generator) -> np.ndarray
     return cells[chosen]
 
 
-def _settle(summary: Summary, centres: np.ndarray) -> Clusters:
+def settle(summary: Summary, centres: np.ndarray) -> Clusters:
+    """Run k-means on the summary alone."""
     for _ in range(MAX_ITERATIONS):
         fit = Clusters.from_sums(centres, cluster_sums(summary.means, centres, summary.sizes))
         if fit.settled(0):

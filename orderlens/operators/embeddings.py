@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
@@ -9,8 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.expressions import named
 from orderlens.functions.text import tokens
-from orderlens.functions.vectors import from_matrix, known_terms, unit_rows
+from orderlens.functions.vectors import from_matrix, known_terms, sum_rows, to_matrix, unit_rows
+from orderlens.operators.joins import lookup
+
+# Tokens are hashed to this many terms, which bounds the model however wide the vocabulary is.
+HASHED_TERMS = 1 << 16
+
+_PASSES = 3
+# The weight of a term's own random direction beside what was learned about it.
+_OWN_DIRECTION = 1e-3
 
 
 class Encoder(Protocol):
@@ -22,89 +32,122 @@ class Encoder(Protocol):
         """Add ``point`` for the named column, which holds no nulls."""
 
 
+def hashed_terms(text: str) -> Column:
+    """Return the distinct terms of a whole text. Every token has one."""
+    return F.array_distinct(F.transform(tokens(text), lambda t: F.pmod(F.hash(t), HASHED_TERMS)))
+
+
 @dataclass(frozen=True)
 class LatentEncoder:
     """Latent semantic analysis: terms that occur in the same texts get similar vectors.
 
     It is learned from the texts at hand, so it needs no download and works in any language that
-    separates its words. A text's point is the direction of the sum of its terms' vectors.
+    separates its words. A text's point is the direction of the sum of its terms' vectors. No term
+    is too rare to have one.
     """
 
-    vocabulary: pa.Array
+    terms: pa.Array
     vectors: np.ndarray
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        text: str,
-        n_texts: int,
-        width: int = 24,
-        vocabulary_size: int = 1024,
-        min_share: float = 0.002,
-    ) -> "LatentEncoder":
-        """Learn from all ``n_texts`` rows in two passes; ``vocabulary_size`` bounds the model."""
-        terms = rows.select(_distinct_terms(text).alias("terms"))
-        common = (
-            terms.selectExpr("explode(terms) AS term")
-            .groupBy("term")
-            .count()
-            .where(f"count >= {max(2, min_share * n_texts)}")
-            .orderBy(F.desc("count"), "term")
-            .take(vocabulary_size)
-        )
-        vocabulary = pa.array([term for term, _ in common], pa.string())
-        rarity = np.log((n_texts + 1) / np.array([count for _, count in common], dtype=float))
-        strengths, axes = np.linalg.eigh(_gram_matrix(terms, vocabulary, rarity))
-        leading = axes[:, strengths > 1e-9 * strengths.max(initial=0)][:, ::-1][:, :width]
-        vectors = np.zeros((len(vocabulary), width))
-        vectors[:, : leading.shape[1]] = rarity[:, None] * leading
-        return cls(vocabulary, vectors)
+    def fit(cls, rows: DataFrame, n_texts: int, width: int = 48, seed: int = 0) -> "LatentEncoder":
+        """Learn from all ``n_texts`` rows, whose column ``terms`` holds their ``hashed_terms``.
+
+        The leading axes of the TF-IDF matrix are found by subspace iteration from random ones
+        (Halko, Martinsson and Tropp, 2011). Each pass multiplies on the executors.
+        """
+        texts = rows.select("terms")
+        occurrences = texts.select(F.explode("terms").alias("term"))
+        counts = occurrences.groupBy("term").count().toArrow().sort_by("term")
+        terms = counts["term"].combine_chunks()
+        if not len(terms):
+            return cls(terms, np.zeros((0, width)))
+        rarity = np.log((n_texts + 1) / counts["count"].to_numpy())[:, None]
+        axes = own = unit_rows(np.random.default_rng(seed).normal(size=(len(terms), width)))
+        for _ in range(_PASSES):
+            product = _gram_product(texts, terms, rarity, axes)
+            axes, strengths, _ = np.linalg.svd(product, full_matrices=False)
+        vectors = _OWN_DIRECTION * own
+        vectors[:, : len(strengths)] += axes * np.sqrt(strengths / max(strengths[0], 1e-12))
+        return cls(terms, vectors * rarity / rarity.max())
 
     @property
     def width(self) -> int:
         return self.vectors.shape[1]
 
     def __call__(self, rows: DataFrame, text: str) -> DataFrame:
-        vocabulary, vectors = self.vocabulary, self.vectors
+        return self.from_terms(rows, hashed_terms(text))
+
+    def from_terms(self, rows: DataFrame, terms: Column | str = "terms") -> DataFrame:
+        """Add ``point`` for texts that are already tokenised."""
+        model = rows.sparkSession.sparkContext.broadcast((self.terms, self.vectors))
 
         @F.arrow_udf("array<float>")
         def encode(texts: pa.Array) -> pa.Array:
-            owners, terms = known_terms(texts, vocabulary)
-            sums = [np.bincount(owners, axis.take(terms), len(texts)) for axis in vectors.T]
-            return from_matrix(unit_rows(np.column_stack(sums).astype(float)).astype(np.float32))
+            known, vectors = model.value
+            text, term = known_terms(texts, known)
+            sums = sum_rows(vectors, term, text, len(texts))
+            return from_matrix(unit_rows(sums).astype(np.float32))
 
-        return rows.withColumn("point", encode(_distinct_terms(text)))
+        return rows.withColumn("point", encode(terms))
 
 
-def _distinct_terms(text: str) -> Column:
-    return F.array_distinct(tokens(text))
+@dataclass(frozen=True)
+class WordVectorEncoder:
+    """A sentence encoder from a ``table`` of unique lower-case words and their vectors.
+
+    A text's point is the direction of the sum of its tokens' vectors, so translations and spelling
+    variants that the table puts together stay together. The table is joined, and may be of any size.
+    """
+
+    table: DataFrame
+
+    @cached_property
+    def width(self) -> int:
+        return self.table.agg(F.max(F.size("vector"))).first()[0] or 1
+
+    def __call__(self, rows: DataFrame, text: str) -> DataFrame:
+        keyed = rows.withColumn("digest", F.unhex(F.sha2(text, 256)))
+        distinct = keyed.select("digest", text).distinct()
+        words = distinct.select("digest", F.explode(tokens(text)).alias("word"))
+        # Sums of whole numbers do not depend on the order in which the tokens arrive.
+        sums = (f"nvl(sum(rint(get(vector, {i}) * 1e6d)), 0)" for i in range(self.width))
+        lengths = f"array_repeat(length, {self.width})"
+        points = (
+            lookup(words, self.table, "word", "inner")
+            .groupBy("digest")
+            .agg(*named(total=f"array({', '.join(sums)})"))
+            .withColumn("length", F.expr("sqrt(aggregate(total, 0d, (s, x) -> s + x * x))"))
+            .where("length > 0 AND length < double('inf')")
+            .selectExpr("digest", f"zip_with(total, {lengths}, (x, y) -> float(x / y)) AS point")
+        )
+        silent = F.array_repeat(F.lit(0).cast("float"), self.width)
+        encoded = lookup(keyed, points, "digest").drop("digest")
+        return encoded.withColumn("point", F.coalesce("point", silent))
 
 
-def _gram_matrix(texts: DataFrame, vocabulary: pa.Array, rarity: np.ndarray) -> np.ndarray:
-    """Return X'X, where X has a unit-length TF-IDF row per text. Tasks send on only their sums."""
-    size = len(vocabulary)
+def _gram_product(
+    texts: DataFrame, terms: pa.Array, rarity: np.ndarray, axes: np.ndarray
+) -> np.ndarray:
+    """Return a multiple of X'X times the axes, where X has a unit-length TF-IDF row per text."""
+    model = texts.sparkSession.sparkContext.broadcast((terms, rarity**2, rarity * axes))
+    width = axes.shape[1]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size * size, dtype=np.int64)
+        known, squares, weighted = model.value
+        sums = np.zeros(weighted.shape, np.int64)
         for batch in batches:
-            owners, terms = known_terms(batch.column(0), vocabulary)
-            # Whole-number weights make the sums, and so the topics, independent of row order.
-            lengths = np.maximum(np.bincount(owners, rarity[terms] ** 2), 1)
-            weights = np.ceil(2**20 / lengths).astype(np.int64)[owners]
-            text_ends = np.searchsorted(owners, owners, side="right")
-            first = second = np.arange(len(terms))
-            while len(first):
-                np.add.at(sums, terms[first] * size + terms[second], weights[first])
-                goes_on = second + 1 < text_ends[first]
-                first, second = first[goes_on], second[goes_on] + 1
-        square = sums.reshape(size, size)
-        upper = np.triu(square) + np.tril(square, -1).T
-        filled = np.flatnonzero(upper)
-        yield pa.record_batch({"slot": filled, "value": upper.ravel()[filled]})
-
-    partials = texts.mapInArrow(partial_sums, "slot long, value long")
-    slots, totals = partials.groupBy("slot").sum("value").toArrow().columns
-    half = np.zeros((size, size))
-    half.flat[slots.to_numpy()] = totals.to_numpy()
-    return (half + half.T - np.diag(half.diagonal())) * np.outer(rarity, rarity)
+            text, term = known_terms(batch.column(0), known)
+            lengths = sum_rows(squares, term, text, len(batch)).clip(1)
+            # Whole numbers make the sums, and so the topics, independent of row order.
+            places = np.rint(sum_rows(weighted, term, text, len(batch)) / lengths * 2**24)
+            sums += sum_rows(places, text, term, len(known)).astype(np.int64)
+        filled = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch({"row": filled, "sums": from_matrix(sums[filled])})
+
+    total = F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(width))}) AS sums")
+    partials = texts.mapInArrow(partial_sums, "row long, sums array<long>")
+    totals = partials.groupBy("row").agg(total).toArrow()
+    product = np.zeros(axes.shape)
+    product[totals["row"].to_numpy()] = to_matrix(totals["sums"].combine_chunks(), width)
+    return rarity * product

@@ -1,159 +1,175 @@
 """Complaint topics learned from the text of negative reviews.
 
-A review's topic follows from its text alone, row by row. Equal comments thus share a topic without
-being joined, and no topic's reviews ever meet in one task.
+A review's topic follows from its text alone. Equal comments thus share a topic, and no topic's
+reviews ever meet in one task.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import named
-from orderlens.functions.vectors import squared_lengths
+from orderlens.functions.vectors import from_matrix, to_matrix
 from orderlens.operators import clustering
-from orderlens.operators.embeddings import Encoder, LatentEncoder
+from orderlens.operators.embeddings import Encoder, LatentEncoder, hashed_terms
 from orderlens.operators.terms import top_terms
+from orderlens.operators.topic_finders import MIN_TOPIC_SIZE, ByCentres, TopicFinder, TopicMap
 from orderlens.schemas import COMMENT
-from orderlens.sources.scratch import materialize
+from orderlens.sources.files import join
+from orderlens.sources.scratch import materialize, scratch_table
+from orderlens.sources.versions import VersionedFolder
 
 OUTLIER = -1
 # Topics are learned only from more reviews than this.
 TOO_FEW_REVIEWS = 50
-MIN_TOPIC_SIZE = 5
-SEED = 42
 
-_SIGN_BITS = 11
+_UNDERSTOOD = "exists(point, x -> x != 0)"
 
 
 @dataclass(frozen=True)
-class TopicMap:
-    """Centres among the points, the group that each belongs to, and how far a centre reaches."""
-
-    centres: np.ndarray
-    groups: np.ndarray
-    reach: float
-
-
-# Finds the topics among points, given the points, their summary and their number.
-TopicFinder = Callable[[DataFrame, clustering.Summary, int], TopicMap]
-
-
-@dataclass(frozen=True)
-class ByCentres:
-    """One topic per k-means cluster; points beyond ``max_distance`` of its centre are outliers.
-
-    By default the number of topics grows slowly with the reviews, from 3 to 20.
-    """
-
-    n_topics: int | None = None
-    max_distance: float = 0.95
-    n_starts: int = 3
-    tolerance: float = 0.005
-    seed: int = SEED
-
-    def __call__(self, points: DataFrame, summary: clustering.Summary, n_points: int) -> TopicMap:
-        k = self.n_topics or min(max(round(math.sqrt(n_points) / 2), 3), 20)
-        fits = clustering.best_fits(points, summary, [k], self.n_starts, self.seed, self.tolerance)
-        return TopicMap(fits[k].means, np.arange(len(fits[k].means)), self.max_distance)
-
-
-@dataclass(frozen=True)
-class ByDensity:
-    """One topic per peak of density, so that the data decides the topics' number and shape.
-
-    The points are first reduced to small clusters. Each of these joins the nearest denser one
-    within ``link`` (quick shift: Vedaldi and Soatto, 2008), and points beyond ``reach`` of them all
-    are outliers. Both are multiples of the small clusters' radius, so they suit any encoder.
-    """
-
-    max_small_clusters: int = 96
-    link: float = 1.6
-    reach: float = 1.5
-    tolerance: float = 0.02
-    seed: int = SEED
-
-    def __call__(self, points: DataFrame, summary: clustering.Summary, n_points: int) -> TopicMap:
-        k = min(self.max_small_clusters, math.ceil(n_points / 10))
-        fit = clustering.best_fits(points, summary, [k], 1, self.seed, self.tolerance)[k]
-        radius = max(math.sqrt(fit.cost / n_points), 1e-3)
-        gaps = np.sqrt(squared_lengths(fit.means[:, None] - fit.means)) / radius
-        density = (np.exp(-(gaps**2)) @ fit.sizes).round(6)
-        densest_first = np.argsort(-density, kind="stable")
-        groups = np.arange(len(density))
-        for rank, cluster in enumerate(densest_first[1:], 1):
-            denser = densest_first[:rank]
-            neighbour = denser[gaps[cluster, denser].argmin()]
-            if gaps[cluster, neighbour] <= self.link:
-                groups[cluster] = groups[neighbour]
-        return TopicMap(fit.means, groups, self.reach * radius)
-
-
-def assign_topics(
+class TopicModel:
+    """Learned topics, whose groups are topic numbers. It holds no text of any review."""
+
+    encoder: Encoder
+    topics: TopicMap
+
+    def assign(self, reviews: DataFrame) -> DataFrame:
+        """Add each comment's ``topic``, or -1 if none fits, without learning from it."""
+        located = _located(self.encoder(reviews, COMMENT), self.topics)
+        return _with_topic(located, self.topics).drop("distance")
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Replace the model at a location. A pretrained encoder is not saved along with it."""
+        centres, groups = self.topics.centres, self.topics.groups
+        reach = np.full(len(groups), self.topics.reach)
+        tables = {"topics": {"centre": from_matrix(centres), "topic": groups, "reach": reach}}
+        if isinstance(self.encoder, LatentEncoder):
+            vectors = from_matrix(self.encoder.vectors)
+            tables["terms"] = {"term": self.encoder.terms, "vector": vectors}
+        with VersionedFolder(spark, location).add() as version:
+            for name, columns in tables.items():
+                table = pa.table(columns)
+                numbered = table.append_column("row", pa.array(np.arange(len(table))))
+                spark.createDataFrame(numbered).coalesce(1).write.parquet(join(version.path, name))
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, location: str, encoder: Encoder | None = None
+    ) -> "TopicModel":
+        """Read a saved model; pass the ``encoder`` if it was a pretrained one."""
+        version = VersionedFolder(spark, location).latest()
+        if version is None:
+            raise FileNotFoundError(f"There is no topic model in {location}.")
+
+        def columns(name: str) -> list[pa.Array]:
+            table = spark.read.parquet(join(version.path, name)).toArrow().sort_by("row")
+            return [column.combine_chunks() for column in table.drop_columns("row")]
+
+        centres, groups, reach = columns("topics")
+        width = len(centres[0])
+        if encoder is None:
+            terms, vectors = columns("terms")
+            encoder = LatentEncoder(terms, to_matrix(vectors, width))
+        return cls(encoder, TopicMap(to_matrix(centres, width), groups.to_numpy(), reach[0].as_py()))
+
+
+class LearnedTopics(NamedTuple):
+    """A model, and the reviews that it was learned from with their ``topic`` and ``distance``."""
+
+    model: TopicModel | None
+    assigned: DataFrame
+
+
+def learn_topics(
     reviews: DataFrame,
     find_topics: TopicFinder = ByCentres(),
     encoder: Encoder | None = None,
     min_topic_size: int = MIN_TOPIC_SIZE,
-) -> DataFrame:
-    """Give each review a ``topic`` and its ``distance`` from the nearest centre of a topic.
+    summary_cells: int = 512,
+) -> LearnedTopics:
+    """Learn topics, and give each review its own and its distance from the nearest centre.
 
-    Topics are numbered from 0 by falling size. Reviews far from every topic, or in a topic that is
-    too small, get -1. With 50 reviews or fewer there are no rows. Without an ``encoder`` one is
-    learned from the reviews.
+    Topics are numbered from 0 by falling size. Reviews in a topic that is too small get -1. So do
+    those far from every topic, unless that would make outliers of most. With 50 reviews or fewer
+    there is no model and no row. Without an ``encoder`` one is learned from the reviews.
+
+    All points are first summed up in ``summary_cells`` small clusters; more resolve finer topics.
     """
-    texts = materialize(reviews.select("order_id", COMMENT))
-    n_texts = texts.count()
-    unplaced = texts.selectExpr("*", f"{OUTLIER} AS topic", "0d AS distance")
+    texts = reviews.select("order_id", COMMENT)
+    texts = scratch_table(texts if encoder else texts.withColumn("terms", hashed_terms(COMMENT)))
+    comments, n_texts = texts.select("order_id", COMMENT), texts.count()
     if n_texts <= TOO_FEW_REVIEWS:
-        return unplaced.limit(0)
+        return LearnedTopics(None, comments.selectExpr("*", "0 AS topic", "0d AS distance").limit(0))
+
+    if encoder:
+        encoded = encoder(texts, COMMENT)
+    else:
+        encoder = LatentEncoder.fit(texts, n_texts)
+        encoded = encoder.from_terms(texts)
+    encoded = materialize(encoded.select("order_id", "point"))
+    points = encoded.where(_UNDERSTOOD)
+    summary = clustering.summarise_around_points(points, encoder.width, summary_cells)
+    if summary.sizes.any():
+        found = find_topics(points, summary)
+    else:
+        found = TopicMap(np.zeros((1, encoder.width)), np.zeros(1, int), 0.0)
+
+    located = materialize(_located(encoded, found))
+    by_centre = located.where("understood").groupBy("centre", *named(near=_within(found.reach)))
+    counts = by_centre.agg(*named(size="count(*)", first_order="min(order_id)")).collect()
+    topics = _numbered_by_size(found, counts, min_topic_size, n_texts)
+    assigned = comments.join(_with_topic(located, topics), "order_id")
+    return LearnedTopics(TopicModel(encoder, topics), assigned)
 
-    encoder = encoder or LatentEncoder.fit(texts, COMMENT, n_texts)
-    encoded = materialize(
-        encoder(texts, COMMENT).selectExpr("*", "exists(point, x -> x != 0) AS understood")
-    )
-    points = encoded.where("understood")
-    summary = _summarise(points, encoder.width)
-    if not summary.sizes.any():
-        return unplaced
-
-    found = find_topics(points, summary, int(summary.sizes.sum()))
-    group = f"array({', '.join(map(str, found.groups))})[place.cluster]"
-    grouped = encoded.withColumn("place", clustering.nearest_centre(found.centres)).selectExpr(
-        "order_id",
-        COMMENT,
-        f"if(understood AND place.distance <= {found.reach}, {group}, {OUTLIER}) AS topic",
-        "round(place.distance, 6) AS distance",
-    )
-    return _numbered_by_size(materialize(grouped), min_topic_size)
 
+def assign_topics(
+    reviews: DataFrame, find_topics: TopicFinder = ByCentres(), encoder: Encoder | None = None
+) -> DataFrame:
+    """Return the assigned reviews of ``learn_topics``."""
+    return learn_topics(reviews, find_topics, encoder).assigned
 
-def _summarise(points: DataFrame, width: int) -> clustering.Summary:
-    """Sum up the points by the signs of their leading coordinates, in at most 2,048 cells.
 
-    Very uniform reviews fill too few cells to draw starts from. Those cells are split further, by
-    their points' largest coordinate in 129 steps.
-    """
-    signs = [f"point[{i}] > 0" for i in range(min(width, _SIGN_BITS))]
-    summary = clustering.summarise(points, width, signs)
-    if summary.detailed:
-        return summary
-    return clustering.summarise(points, width, [*signs, "int(array_max(point) * 64)"])
-
-
-def _numbered_by_size(grouped: DataFrame, min_size: int) -> DataFrame:
-    sizes = (
-        grouped.groupBy("topic")
-        .agg(*named(size="count(*)", first_order="min(order_id)"))
-        .where(f"topic != {OUTLIER} AND size >= {min_size}")
-        .collect()
+def _located(encoded: DataFrame, topics: TopicMap) -> DataFrame:
+    """Replace each ``point`` by its nearest ``centre`` and the ``distance`` to it."""
+    figures = named(
+        understood=_UNDERSTOOD, centre="place.cluster", distance="round(place.distance, 6)"
     )
-    ranking = [row.topic for row in sorted(sizes, key=lambda row: (-row.size, row.first_order))]
-    # The position of an absent value is 0, which gives the outliers' number.
-    listed = f"CAST(array({', '.join(map(str, ranking))}) AS array<int>)"
-    return grouped.withColumn("topic", F.expr(f"int(array_position({listed}, topic) - 1)"))
+    placed = encoded.withColumn("place", clustering.nearest_centre(topics.centres))
+    return placed.select("*", *figures).drop("point", "place")
+
+
+def _within(reach: float) -> str:
+    return f"distance <= double('{reach}')"
+
+
+def _with_topic(located: DataFrame, topics: TopicMap) -> DataFrame:
+    own = f"array({', '.join(map(str, topics.groups))})[centre]"
+    topic = f"if(understood AND {_within(topics.reach)}, {own}, {OUTLIER})"
+    return located.withColumn("topic", F.expr(topic)).drop("understood", "centre")
+
+
+def _numbered_by_size(
+    found: TopicMap, counts: Sequence[Row], min_size: int, n_texts: int
+) -> TopicMap:
+    """Turn groups into topic numbers, given the reviews near each centre and those further off."""
+    for reach in (found.reach, math.inf):
+        groups: dict[int, list[Row]] = {}
+        for row in counts:
+            if row.near or reach == math.inf:
+                groups.setdefault(found.groups[row.centre], []).append(row)
+        sizes = {group: sum(row.size for row in rows) for group, rows in groups.items()}
+        kept = [group for group, size in sizes.items() if size >= min_size]
+        if 2 * sum(map(sizes.get, kept)) >= n_texts:
+            break
+    kept.sort(key=lambda group: (-sizes[group], min(row.first_order for row in groups[group])))
+    numbers = [kept.index(group) if group in kept else OUTLIER for group in found.groups]
+    return TopicMap(found.centres, np.array(numbers), reach)
 
 
 def describe_topics(assigned: DataFrame, n_terms: int = 10, n_examples: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from orderlens.operators import sentiment, topics
 from orderlens.operators.embeddings import Encoder
 from orderlens.operators.scorers import Scorer
+from orderlens.operators.topic_finders import ByCentres, TopicFinder
 from orderlens.session import run_together
 from orderlens.sources.results import ResultFolder
 from orderlens.sources.scratch import materialize
@@ -32,7 +33,7 @@ def run(
     warehouse: Warehouse,
     results: ResultFolder,
     scorer: Scorer,
-    find_topics: topics.TopicFinder = topics.ByCentres(),
+    find_topics: TopicFinder = ByCentres(),
     encoder: Encoder | None = None,
 ) -> SentimentReport:
     """Write the scored reviews and, given enough negative ones, the table of complaint topics.

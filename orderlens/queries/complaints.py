@@ -1,40 +1,75 @@
 """What negative reviews complain about: learned topics, named themes, terms and phrases."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import sentiment, sketches, terms, themes, topics
-from orderlens.operators.embeddings import Encoder
-from orderlens.queries.inputs import default_scorer, load_orders, load_scored_orders
+from orderlens.operators.embeddings import Encoder, WordVectorEncoder
+from orderlens.operators.topic_finders import ByDensity
+from orderlens.queries.inputs import (
+    default_scorer,
+    load_complaints,
+    load_orders,
+    load_scored_orders,
+    whole_text_scorer,
+)
 from orderlens.queries.sentiment import negative_reviews, reviews_with_sentiment
-from orderlens.schemas import PURCHASED
+from orderlens.schemas import COMMENT, PURCHASED
+from orderlens.sources.exports import read_export
+from orderlens.sources.scratch import materialize, scratch_folder
+
+NEW_COMPLAINTS_FROM = date(2022, 7, 1)
 
 
 def assign_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each negative review with a complaint topic learned from the comments."""
-    return topics.assign_topics(negative_reviews(spark, data_dir)).drop("distance")
+    return topics.assign_topics(load_complaints(spark, data_dir)).drop("distance")
 
 
 def negative_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learned complaint topic with its size, name, top terms and example reviews."""
-    return topics.describe_topics(topics.assign_topics(negative_reviews(spark, data_dir)))
+    return topics.describe_topics(topics.assign_topics(load_complaints(spark, data_dir)))
 
 
 def top_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading rows of the topic table, with their share of negative reviews."""
-    assigned = topics.assign_topics(negative_reviews(spark, data_dir))
+    assigned = topics.assign_topics(load_complaints(spark, data_dir))
     return topics.leading_topics(topics.describe_topics(assigned, n_examples=0))
 
 
 def embedding_topics(
     spark: SparkSession, data_dir: str, encoder: Encoder | None = None
 ) -> DataFrame:
-    """Complaint topics as dense regions among embedded reviews, with the outliers set aside.
+    """Complaint topics by meaning: dense regions among encoded reviews, with outliers set aside.
 
-    Pass a pretrained ``OnnxEncoder`` to compare meaning across languages. Without one, the
-    embedding is learned from the reviews.
+    The default encoder sums the vectors of ``word_vectors``. An ``OnnxEncoder`` can take its place.
     """
+    encoder = encoder or WordVectorEncoder(read_export(spark, data_dir, "word_vectors"))
+    reviews = negative_reviews(spark, data_dir)
+    return topics.describe_topics(topics.assign_topics(reviews, ByDensity(), encoder))
+
+
+def density_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint topics as dense regions in an embedding that is learned from the reviews."""
     reviews = negative_reviews(spark, data_dir)
-    return topics.describe_topics(topics.assign_topics(reviews, topics.ByDensity(), encoder))
+    return topics.describe_topics(topics.assign_topics(reviews, ByDensity()))
+
+
+def apply_saved_topics(
+    spark: SparkSession, data_dir: str, new_from: date = NEW_COMPLAINTS_FROM
+) -> DataFrame:
+    """Old and new complaints, sorted into topics that were learned from the old ones and saved."""
+    orders = load_orders(spark, data_dir, reviews=True)
+    scored = sentiment.scored_reviews(orders, whole_text_scorer(spark, data_dir), PURCHASED)
+    is_new = f"(date({PURCHASED}) >= DATE '{new_from}') IS TRUE AS is_new"
+    rows = materialize(sentiment.negative_reviews(scored).selectExpr("order_id", COMMENT, is_new))
+    model = topics.learn_topics(rows.where("NOT is_new")).model
+    if model is None:
+        return rows.selectExpr("*", "int(NULL) AS topic")
+    location = scratch_folder(spark, "topics")
+    model.save(spark, location)
+    return topics.TopicModel.load(spark, location).assign(rows)
 
 
 def complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +89,7 @@ def complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent terms of negative reviews, counted to within 0.1% of all their tokens."""
-    return sketches.frequent_terms(negative_reviews(spark, data_dir))
+    return sketches.frequent_terms(load_complaints(spark, data_dir))
 
 
 def complaint_theme_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +106,4 @@ def complaints_by_funnel_exit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _theme_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return themes.theme_rows(themes.with_themes(negative_reviews(spark, data_dir)))
+    return themes.theme_rows(themes.with_themes(load_complaints(spark, data_dir)))

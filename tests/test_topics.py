@@ -3,18 +3,24 @@
 import math
 import random
 from collections import Counter
+from datetime import date
+from operator import truediv
 
+import pyarrow as pa
 import pytest
 
 from orderlens.operators import topics
+from orderlens.operators.embeddings import WordVectorEncoder
 from orderlens.operators.pretrained import OnnxEncoder
+from orderlens.operators.topic_finders import ByDensity
 from orderlens.queries import complaints
+from orderlens.queries.inputs import load_complaints
 from orderlens.queries.retention import repeat_purchase_by_topic
 from orderlens.queries.retention_sql import OBSERVED
 from orderlens.queries.sentiment import negative_reviews
-from orderlens.queries.sentiment_sql import NEGATIVE_REVIEWS_SQL
+from orderlens.queries.sentiment_sql import COMPLAINTS
 from orderlens.schemas import COMMENT, RESULTS
-from tests.support import fact, run_sql, sample_data, tuples, words_of
+from tests.support import export, fact, run_sql, sample_data, tuples, words_of
 from tests.tiny_models import write_model
 
 PLANTED = {
@@ -48,7 +54,7 @@ def common_tokens_per_pair(groups):
     return shared / sum(math.comb(len(texts), 2) for texts in groups)
 
 
-def assert_sound_topics(assigned):
+def assert_sound_topics(assigned, coherence=1.4):
     placed = assigned[assigned.topic >= 0]
     ranks = [(-len(rows), rows.order_id.min()) for _, rows in placed.groupby("topic")]
     assert sorted(set(placed.topic)) == list(range(len(ranks))) and ranks == sorted(ranks)
@@ -56,7 +62,7 @@ def assert_sound_topics(assigned):
     assert len(placed) >= len(assigned) / 2
     assert assigned.groupby(COMMENT).topic.nunique().max() == 1
     within = common_tokens_per_pair([rows[COMMENT] for _, rows in placed.groupby("topic")])
-    assert within >= 1.4 * common_tokens_per_pair([assigned[COMMENT]])
+    assert within >= coherence * common_tokens_per_pair([assigned[COMMENT]])
 
 
 @pytest.fixture(scope="module")
@@ -65,18 +71,18 @@ def assigned(spark):
 
 
 def test_every_negative_review_gets_a_coherent_topic(assigned):
-    negative = run_sql(sample_data("sf0.01"), NEGATIVE_REVIEWS_SQL).select(["order_id", COMMENT])
+    negative = run_sql(sample_data("sf0.01"), COMPLAINTS).select(["order_id", COMMENT])
     assert sorted(zip(assigned.order_id, assigned[COMMENT])) == sorted(tuples(negative))
     assert_sound_topics(assigned)
 
 
 def test_topics_by_density_are_coherent_too(spark):
     reviews = negative_reviews(spark, sample_data("sf0.01"))
-    assert_sound_topics(topics.assign_topics(reviews, topics.ByDensity()).toPandas())
+    assert_sound_topics(topics.assign_topics(reviews, ByDensity()).toPandas())
 
 
 def test_the_topic_table_describes_the_same_topics_under_any_partitioning(spark, assigned):
-    reviews = negative_reviews(spark, sample_data("sf0.01")).repartition(5)
+    reviews = load_complaints(spark, sample_data("sf0.01")).repartition(5)
     table = topics.describe_topics(topics.assign_topics(reviews))
     comments = {topic: list(rows[COMMENT]) for topic, rows in assigned.groupby("topic")}
     counts = {topic: Counter(words_of(" ".join(texts))) for topic, texts in comments.items()}
@@ -96,7 +102,8 @@ def test_the_topic_table_describes_the_same_topics_under_any_partitioning(spark,
     assert complaints.top_complaint_topics(spark, sample_data("sf0.01")).collect() == leading
 
 
-def test_repeat_rates_follow_the_topics(spark, assigned):
+def test_repeat_rates_follow_the_topics(spark):
+    assigned = topics.assign_topics(negative_reviews(spark, sample_data("sf0.01"))).toPandas()
     observed = run_sql(sample_data("sf0.01"), f"SELECT order_id, repeat_90d FROM {OBSERVED}")
     orders = observed.to_pandas().merge(assigned, how="left")
     rates = repeat_purchase_by_topic(spark, sample_data("sf0.01")).collect()
@@ -108,7 +115,86 @@ def test_repeat_rates_follow_the_topics(spark, assigned):
 
 def test_planted_topics_are_recovered(spark):
     reviews = planted_reviews(spark)
-    assert_planted_topics_are_found(topics.assign_topics(reviews, topics.ByCentres(4)))
+    assert_planted_topics_are_found(topics.assign_topics(reviews))
+
+
+def themed_reviews(spark, n_themes, n_words, n_reviews, length, suffix="", more_texts=()):
+    """Make reviews whose ids begin with their theme, each of which has words of its own."""
+    rng = random.Random(5)
+    texts = {
+        f"{theme}-{i}": " ".join(f"t{theme}w{w}" for w in rng.sample(range(n_words), length)) + suffix
+        for theme in range(n_themes)
+        for i in range(n_reviews)
+    }
+    texts |= {f"more-{i}": text for i, text in enumerate(more_texts)}
+    return spark.createDataFrame(pa.table({"order_id": list(texts), COMMENT: list(texts.values())}))
+
+
+@pytest.mark.parametrize(
+    "shape, suffix, coherence",
+    [
+        ((80, 40, 100, 8), "", 1.4),
+        ((4, 1500, 5000, 6), "", 1.4),
+        # All pairs share the suffix and hardly anything else, so no grouping can cohere much more.
+        ((4, 1500, 5000, 6), " ruim", 1.01),
+    ],
+)
+def test_themes_of_wide_vocabularies_become_topics(spark, shape, suffix, coherence):
+    assigned = topics.assign_topics(themed_reviews(spark, *shape, suffix)).toPandas()
+    assert_sound_topics(assigned, coherence)
+    placed = assigned[assigned.topic >= 0]
+    by_theme = placed.groupby(["topic", placed.order_id.str.partition("-")[0]]).size()
+    assert by_theme.groupby("topic").max().sum() >= 0.9 * len(assigned)
+
+
+def test_a_rare_complaint_keeps_its_topic_among_many_reviews(spark):
+    rare = "bateria explodiu durante carga"
+    reviews = themed_reviews(spark, 10, 40, 4000, 8, more_texts=[rare] * 60)
+    assigned = topics.assign_topics(reviews).toPandas()
+    (topic,) = set(assigned.topic[assigned[COMMENT] == rare])
+    assert topic != topics.OUTLIER and (assigned.topic == topic).sum() == 60
+
+
+def test_a_saved_model_sorts_new_complaints_into_the_old_topics(spark, tmp_path):
+    topics.learn_topics(planted_reviews(spark)).model.save(spark, tmp_path)
+    model = topics.TopicModel.load(spark, tmp_path)
+    assert_planted_topics_are_found(model.assign(planted_reviews(spark)))
+    new = fact(spark, [{COMMENT: text} for text in ("Vendedor sem RESPOSTA", "quebrou", "inédito")])
+    assert [row.topic for row in model.assign(new).orderBy("order_id").collect()] == [3, 1, -1]
+
+
+def test_new_complaints_cohere_with_the_old_ones_of_their_topic(spark):
+    rows = complaints.apply_saved_topics(spark, sample_data("sf0.1")).toPandas()
+    old, new = rows[~rows.is_new], rows[rows.is_new]
+    assert_sound_topics(old)
+    assert rows.groupby(COMMENT).topic.nunique().max() == 1 and (new.topic == -1).mean() <= 0.6
+
+    def shared_and_pairs(*sides):
+        ones, others = (Counter(w for t in side[COMMENT] for w in set(words_of(t))) for side in sides)
+        return sum(n * others[word] for word, n in ones.items()), math.prod(map(len, sides))
+
+    within = [shared_and_pairs(old[old.topic == t], new[new.topic == t]) for t in range(old.topic.max() + 1)]
+    assert truediv(*map(sum, zip(*within))) >= 1.3 * truediv(*shared_and_pairs(old, new))
+
+    too_early = complaints.apply_saved_topics(spark, sample_data("sf0.001"), date(2021, 2, 1))
+    assert {row.topic for row in too_early.collect()} == {None}
+
+
+def test_word_vectors_put_translations_together(spark):
+    words = {"atraso": [3, 0], "delay": [3, 0], "caixa": [0, 4], "de": [0, 0]}
+    table = export(spark, "word_vectors", ({"word": w, "vector": v} for w, v in words.items()))
+    texts = ["Atraso de", "DELAY, delay", "caixa delay", "de", "😠", "😠"]
+    encoded = WordVectorEncoder(table)(fact(spark, [{COMMENT: text} for text in texts]), COMMENT)
+    points = [row.point for row in encoded.orderBy("order_id").collect()]
+    assert points == [[1, 0], [1, 0], pytest.approx([0.6, 0.8]), *[[0, 0]] * 3]
+
+
+@pytest.mark.parametrize("query", [complaints.embedding_topics, complaints.density_topics])
+def test_the_density_queries_describe_all_complaints(spark, query):
+    sizes = {row.topic: row["count"] for row in query(spark, sample_data("sf0.01")).collect()}
+    total = negative_reviews(spark, sample_data("sf0.01")).count()
+    assert sum(sizes.values()) == total and sizes.pop(topics.OUTLIER, 0) <= total / 2
+    assert 3 <= len(sizes) <= 100 and sizes[0] <= 0.7 * total
 
 
 def test_density_finds_the_number_of_topics_in_a_pretrained_space(spark, tmp_path):
@@ -120,7 +206,7 @@ def test_density_finds_the_number_of_topics_in_a_pretrained_space(spark, tmp_pat
     }
     encoder = OnnxEncoder(write_model(tmp_path, vectors, classifier=False), len(PLANTED), context=3)
     reviews = planted_reviews(spark)
-    assert_planted_topics_are_found(topics.assign_topics(reviews, topics.ByDensity(), encoder))
+    assert_planted_topics_are_found(topics.assign_topics(reviews, ByDensity(), encoder))
 
 
 @pytest.mark.parametrize(
