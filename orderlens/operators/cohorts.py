@@ -13,6 +13,7 @@ from orderlens.functions.times import calendar_months, month_start
 from orderlens.operators.joins import lookup
 from orderlens.operators.star_schema import dated_orders
 from orderlens.schemas import PURCHASED
+from orderlens.sources.scratch import materialize
 
 _CELL = ("cohort_month", "month_number")
 
@@ -27,7 +28,11 @@ def first_purchase_month(orders: DataFrame, key: str = "customer_id") -> DataFra
 
 
 def with_cohort(orders: DataFrame, key: str = "customer_id") -> DataFrame:
-    """Add ``cohort_month``, ``order_month`` and ``month_number`` to the orders with a buyer."""
+    """Add ``cohort_month``, ``order_month`` and ``month_number`` to the orders with a buyer.
+
+    The orders are needed three times, so they are computed once. Select their columns beforehand.
+    """
+    orders = materialize(orders)
     return (
         lookup(orders, first_purchase_month(orders, key), key, "inner")
         .withColumn("order_month", month_start(PURCHASED))

@@ -12,7 +12,7 @@ from orderlens.operators.distributions import quantile, running_counts
 from orderlens.operators.joins import lookup
 from orderlens.operators.star_schema import dated_orders
 from orderlens.schemas import DELIVERED, PERSON, PURCHASED
-from orderlens.sources.scratch import materialize
+from orderlens.sources.scratch import materialize, scratch_table
 
 _CONVERSION = {
     "n_leads": "count(*)",
@@ -111,7 +111,8 @@ def lead_to_repeat_funnel(marketing: DataFrame, items: DataFrame, orders: DataFr
         .groupBy("mql_id", "seller_id")
         .agg(*named(won_date="min(won_date)"))
     )
-    visits = _seller_visits(deals, items, orders)
+    deals = scratch_table(deals)
+    visits = scratch_table(_seller_visits(deals, items, orders))
     milestones = lookup(deals, _seller_milestones(visits), "seller_id", "inner")
     selling = materialize(milestones.where("last_day >= won_date"))
     reached = selling.selectExpr(
@@ -121,7 +122,8 @@ def lead_to_repeat_funnel(marketing: DataFrame, items: DataFrame, orders: DataFr
     )
     undecided = _undecided_leads(selling)
     if not undecided.isEmpty():
-        across = _repeats_across_sellers(lookup(selling, undecided, "mql_id", "inner"), visits)
+        open_deals = materialize(lookup(selling, undecided, "mql_id", "inner"))
+        across = _repeats_across_sellers(open_deals, visits)
         reached = reached.union(across.selectExpr("mql_id", "4"))
     return (
         marketing.selectExpr("mql_id", "origin", "int(won_date IS NOT NULL) AS step")
@@ -177,12 +179,16 @@ def _seller_milestones(visits: DataFrame) -> DataFrame:
 
 
 def _undecided_leads(selling: DataFrame) -> DataFrame:
-    """Find the leads with several sellers but no repeat with any one, and each one's largest."""
+    """Find the leads with several sellers but no repeat with any one, and each one's largest.
+
+    A lead goes ``by_pairs`` if it has fewer pairs of sellers than visits to its smaller sellers.
+    """
     return (
         selling.groupBy("mql_id")
         .agg(
             *named(
                 largest="max(struct(n_visits, seller_id)).seller_id",
+                by_pairs="count(*) / 2 * (count(*) - 1) <= sum(n_visits) - max(n_visits)",
                 undecided="count(*) > 1 AND count_if(last_repeated_day >= won_date) = 0",
             )
         )
@@ -193,20 +199,75 @@ def _undecided_leads(selling: DataFrame) -> DataFrame:
 def _repeats_across_sellers(deals: DataFrame, visits: DataFrame) -> DataFrame:
     """Find the leads where a person went on from one of their sellers to another.
 
-    Such a person bought from a seller other than the lead's largest. Only those smaller sellers'
-    buyers are listed; the largest seller is just asked about these same persons.
+    Only persons who bought from two signed sellers can have.
     """
-    visits = materialize(visits.where(f"{PERSON} IS NOT NULL"))
+    known = visits.where(f"{PERSON} IS NOT NULL")
+    several = named(several="min(seller_id) != max(seller_id)")
+    roaming = known.groupBy(PERSON).agg(*several).where("several")
+    visits = scratch_table(lookup(known, roaming, PERSON, "left_semi"))
+    by_pairs = _repeats_by_seller_pair(deals.where("by_pairs"), visits)
+    return by_pairs.union(_repeats_by_lead(deals.where("NOT by_pairs"), visits))
+
+
+def _repeats_by_seller_pair(deals: DataFrame, visits: DataFrame) -> DataFrame:
+    """Look at each distinct pair of sellers once, however many leads share it."""
+    small, large = (
+        deals.selectExpr("mql_id", f"struct(n_visits, seller_id, won_date) AS {side}")
+        for side in ("small", "large")
+    )
+    lead_pairs = materialize(
+        small.join(large, "mql_id")
+        .where("small < large")
+        .selectExpr("*", "array(small.seller_id, large.seller_id) AS pair")
+    )
+    moves = moves_between_sellers(lead_pairs.select("pair").distinct(), visits)
+    # A pair's moves are reduced to one per calendar day before they meet the pair's leads.
+    days = (
+        moves.groupBy("pair", "small_day")
+        .agg(*named(large_day="max(large_day)"))
+        .groupBy("pair")
+        .agg(*named(days="collect_list(struct(small_day, large_day))"))
+    )
+    in_time = "exists(days, d -> d.small_day >= small.won_date AND d.large_day >= large.won_date)"
+    return lookup(lead_pairs, days, "pair", "inner").where(in_time).select("mql_id")
+
+
+def moves_between_sellers(pairs: DataFrame, visits: DataFrame) -> DataFrame:
+    """Give the latest days on which each person moved, either way, within a ``pair`` of sellers."""
+    buyers = visits.groupBy("seller_id", PERSON).agg(
+        *named(own="struct(collect_list(first_delivered) AS times, max(last_purchase) AS last)")
+    )
+    small = buyers.withColumnRenamed("own", "small")
+    large = buyers.withColumnRenamed("own", "large")
+
+    def day_before(first: str, second: str) -> str:
+        return f"date(array_max(filter({first}.times, time -> time < {second}.last)))"
+
+    return (
+        lookup(small, pairs.selectExpr("pair", "pair[0] AS seller_id"), "seller_id", "inner", visits)
+        .withColumn("seller_id", F.expr("pair[1]"))
+        .join(large, ["seller_id", PERSON])
+        .selectExpr(
+            "pair",
+            f"stack(2, {day_before('small', 'large')}, date(large.last),"
+            f" date(small.last), {day_before('large', 'small')}) AS (small_day, large_day)",
+        )
+        .dropna()
+    )
+
+
+def _repeats_by_lead(deals: DataFrame, visits: DataFrame) -> DataFrame:
+    """List the buyers of each lead's smaller sellers, and ask its largest about these alone."""
     span = named(first_delivered="min(first_delivered)", last_purchase="max(last_purchase)")
     with_smaller = (
-        deals.where("seller_id != largest")
-        .join(visits, "seller_id")
+        lookup(visits, deals.where("seller_id != largest"), "seller_id", "inner")
         .where("day >= won_date")
         .groupBy("mql_id", PERSON)
         .agg(*span)
     )
+    largest = deals.where("seller_id = largest")
     with_largest = (
-        lookup(with_smaller.select("mql_id", PERSON), deals.where("seller_id = largest"), "mql_id")
+        lookup(with_smaller.select("mql_id", PERSON), largest, "mql_id", like=deals)
         .join(visits, ["seller_id", PERSON])
         .where("day >= won_date")
         .select(*with_smaller.columns)
@@ -216,4 +277,5 @@ def _repeats_across_sellers(deals: DataFrame, visits: DataFrame) -> DataFrame:
         .groupBy("mql_id", PERSON)
         .agg(*span)
         .where("first_delivered < last_purchase")
+        .select("mql_id")
     )

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import named
 from orderlens.functions.text import tokens
-from orderlens.operators.cohorts import active_months
+from orderlens.functions.times import calendar_months
 from orderlens.operators.distributions import every_day
 from orderlens.operators.star_schema import dated_orders
 from orderlens.schemas import COMMENT, PURCHASED
 
+_CALENDAR_MONTHS = 12 * 10_000
+
 
 def _buyer_sketch(key: str) -> str:
     """Sketch the buyers in 2 ** 14 HyperLogLog registers, for a standard error of 0.8%.
@@ -25,11 +27,18 @@ def cohort_sketches(orders: DataFrame, key: str) -> DataFrame:
     """Estimate the active buyers of each cohort and month; orders are counted exactly.
 
     The ``buyers`` sketches can be stored, and merged with ``hll_union_agg`` into quarters or years.
+    Orders are shuffled once, by buyer, as counts by month: a histogram with a bin for every month
+    of the calendar never merges two.
     """
+    by_month = f"histogram_numeric(trunc({PURCHASED}, 'month'), {_CALENDAR_MONTHS})"
     return (
-        active_months(dated_orders(orders), key)
-        .groupBy("cohort_month", "month_number")
-        .agg(*named(n_orders="sum(n_orders)", buyers=_buyer_sketch(key)))
+        dated_orders(orders)
+        .where(f"{key} IS NOT NULL")
+        .groupBy(key)
+        .agg(*named(months=by_month))
+        .selectExpr(key, "array_min(months.x) AS cohort_month", "inline(months) AS (month, n)")
+        .groupBy("cohort_month", calendar_months("cohort_month", "month").alias("month_number"))
+        .agg(*named(n_orders="sum(bigint(n))", buyers=_buyer_sketch(key)))
         .selectExpr("*", "greatest(hll_sketch_estimate(buyers), 1) AS active_customers")
     )
 

@@ -1,16 +1,18 @@
 """Properties of query plans that matter at scale but change no result."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import star_schema
+from orderlens.operators import leads, star_schema, topics
 from orderlens.operators.joins import key_filter, lookup
-from orderlens.queries import funnel, sentiment
+from orderlens.operators.skew import FEW_ROWS_SETTING
+from orderlens.queries import funnel, retention, sentiment
 from orderlens.queries.inputs import load_orders
-from orderlens.schemas import COMMENT, EXPORTS
-from tests.support import tuples
+from orderlens.schemas import COMMENT, DELIVERED, EXPORTS, PERSON, PURCHASED
+from tests.support import executed_plans, fact, tuples
 
 
 def plan_of(rows) -> str:
@@ -72,3 +74,52 @@ def test_reviews_are_tokenised_once_and_scored_without_a_shuffle_of_their_own(la
     plan = plan_of(sentiment.negative_reviews(large, awkward_dir))
     assert plan.count("regexp_extract_all") == 1
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["order_id", "order_id"]
+
+
+def test_cohorts_are_sketched_with_one_shuffle_by_person(large, awkward_dir):
+    plan = plan_of(retention.approx_cohort_retention(large, awkward_dir))
+    assert plan.count(f"Exchange hashpartitioning({PERSON}") == 1 and "Window" not in plan
+
+
+def test_orders_meet_their_customers_once_to_be_placed_in_cohorts(large, awkward_dir):
+    with executed_plans(large) as plans:
+        retention.orders_with_cohort(large, awkward_dir).collect()
+    assert sum("raw_customers" in plan for plan in plans) == 1
+
+
+def test_topics_are_learned_from_one_tokenisation_and_one_copy_of_the_comments(large):
+    large.conf.set("spark.sql.shuffle.partitions", "2")
+    reviews = fact(large, [{COMMENT: f"ruim t{i % 5} w{i % 7}"} for i in range(70)]).repartition(2)
+    with executed_plans(large) as plans:
+        topics.learn_topics(reviews)
+    assert sum("regexp_extract_all" in plan for plan in plans) == 1
+    assert sum(COMMENT in plan for plan in plans) == 1
+
+
+def test_leads_that_share_two_large_sellers_are_not_paired_with_their_orders(large):
+    large.conf.set(FEW_ROWS_SETTING, "100")
+    n_leads, n_persons = 400, 8000
+    marketing = large.range(2 * n_leads).selectExpr(
+        "string(id DIV 2) AS mql_id",
+        "'paid' AS origin",
+        "string(id % 2) AS seller_id",
+        "if(id < 200, DATE '2022-01-01', DATE '2022-01-02') AS won_date",
+    )
+    orders = large.range(2 * n_persons).selectExpr(
+        "string(id) AS order_id",
+        "string(id % 2) AS seller_id",
+        f"string(id DIV 2) AS {PERSON}",
+        f"make_timestamp_ntz(2022, 1, int(1 + id % 2), 9, 0, 0) AS {PURCHASED}",
+        f"{PURCHASED} AS {DELIVERED}",
+    )
+    items, find_moves, moves = orders.select("order_id", "seller_id"), leads.moves_between_sellers, []
+
+    def recorded(*tables):
+        moves.append(find_moves(*tables))
+        return moves[-1]
+
+    with patch.object(leads, "moves_between_sellers", recorded):
+        counts = leads.lead_to_repeat_funnel(marketing, items, orders.drop("seller_id"))
+    assert tuples(counts) == [("paid", 400, 400, 400, 400, 100)]
+    assert moves[0].count() == n_persons and largest_task(moves[0]) < n_persons / 10
+    assert "salt" in plan_of(moves[0])
