@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.pretrained import onnx_scorer, transformers_scorer
-from orderlens.plans import dashboard, order_changes
+from orderlens.plans import dashboard, order_changes, synthesis_report
 from orderlens.plans.rescoring import ScoredReviews
 from orderlens.plans.workflow import STAGES, Workflow
 from orderlens.queries.catalog import all_queries
@@ -80,6 +80,16 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("EXPORT", "NAME"),
         help="an export's file or folder, if it is not named <export>.csv",
     )
+    run.add_argument(
+        "--single-line",
+        nargs="+",
+        default=[],
+        metavar="EXPORT",
+        help="exports with no line break inside a field, whose files can be split among tasks",
+    )
+    run.add_argument("--time-format", help="how order times are written, like 'dd/MM/yyyy HH:mm'")
+    command("synthesize", _synthesize, "warehouse", "results")
+    command("publish", _publish, "results")
 
     stream = command("stream", _stream, "data", "landing", "store")
     stream.add_argument("job", choices=_STREAMS)
@@ -113,8 +123,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Go from raw CSV files to the warehouse and all results, resuming after a stop."""
+    layout = (dict(options.file), options.single_line, options.time_format)
     workflow = Workflow(
-        CsvExports(spark, options.raw, dict(options.file)),
+        CsvExports(spark, options.raw, *layout),
         Warehouse(spark, options.warehouse, options.database),
         ResultFolder(spark, options.results),
         options.scorer,
@@ -124,6 +135,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(not workflow.run(options.stop_after, options.from_scratch))
 
 
+def _synthesize(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Split the loss of repeat purchases among funnel outcomes and complaints."""
+    synthesis_report.run(Warehouse(spark, options.warehouse), ResultFolder(spark, options.results))
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Offer each current result under its fixed name, <result>.csv."""
+    ResultFolder(spark, options.results).publish()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on Parquet exports."""
     _emit(all_queries()[options.name](spark, options.data), options)

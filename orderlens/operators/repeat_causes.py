@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import named
-from orderlens.functions.labels import delivery_outcome
+from orderlens.functions.labels import delivery_outcome, exit_stage
+from orderlens.functions.numbers import total_amount
+from orderlens.functions.times import month_start
 from orderlens.operators.themes import theme_and_total_rows
 from orderlens.schemas import DELIVERED, PERSON, summary_frame
 
@@ -57,6 +59,34 @@ def by_sentiment(observed: DataFrame) -> DataFrame:
     )
 
 
+def loss_by_cause(observed: DataFrame) -> DataFrame:
+    """Split the buyers' lapses among each order's funnel outcome and main theme of complaint.
+
+    A group would have had ``expected_repeats`` at the rate of the same months' orders that were
+    delivered on time without a complaint. Months without such orders are left out.
+    """
+    outcome = F.when(delivery_outcome() == "late", "late").otherwise(exit_stage())
+    main_theme = "array_min(transform(themes, t -> struct(-t.n_hits, t.theme AS theme))).theme"
+    cells = observed.groupBy(
+        month_start("purchased_at").alias("month"),
+        outcome.alias("outcome"),
+        *named(theme=f"coalesce({main_theme}, 'none')"),
+    ).agg(*named(**_REPEATS), total_amount("payment_value").alias("payment_value"))
+    orders, repeats = (
+        f"max(if(outcome = 'delivered' AND theme = 'none', {name}, NULL)) OVER (PARTITION BY month)"
+        for name in _REPEATS
+    )
+    sums = {name: f"sum({name})" for name in (*_REPEATS, "payment_value")}
+    share = "try_divide(expected_repeats - n_repeats, sum(n_orders - n_repeats) OVER ())"
+    return (
+        cells.selectExpr("*", f"{repeats} / {orders} AS usual_rate")
+        .where("usual_rate IS NOT NULL")
+        .groupBy("outcome", "theme")
+        .agg(*named(**sums, expected_repeats="sum(n_orders * usual_rate)"))
+        .selectExpr("*", f"round({share}, 8) AS attributable_share")
+    )
+
+
 def _features() -> dict[str, Column]:
     return {
         "late": delivery_outcome() == "late",

@@ -100,9 +100,12 @@ def _rank_in_blocks(placed: DataFrame) -> DataFrame:
     )
 
 
-def observed_orders(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def observed_orders(
+    orders: DataFrame, *more_columns: str, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
     """Return the history and delivery times of the orders old enough to know ``repeated``."""
-    history = purchase_history(orders, DELIVERED, ESTIMATED, horizon_days=horizon_days)
+    carried = (DELIVERED, ESTIMATED, *more_columns)
+    history = purchase_history(orders, *carried, horizon_days=horizon_days)
     return history.where("repeated IS NOT NULL")
 
 

@@ -49,6 +49,13 @@ def with_themes(
     return matched.withColumn("themes", themes).drop("words", "hits")
 
 
+def with_review_themes(orders: DataFrame, scored: DataFrame) -> DataFrame:
+    """Add the ``themes`` of each order's scored review. Only complaints' themes are joined."""
+    complaints = with_themes(scored.where("model_sentiment = 'negative'"))
+    joined = orders.join(complaints.select("order_id", "themes"), "order_id", "left")
+    return joined.withColumn("themes", F.coalesce("themes", F.array()))
+
+
 def theme_rows(themed: DataFrame) -> DataFrame:
     """Return a row for each theme of each review, with ``theme`` and ``n_hits``."""
     return themed.selectExpr("*", "inline(themes)").drop("themes")

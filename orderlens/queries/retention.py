@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cohorts, repeat_causes, repeats, sketches, themes, topics
-from orderlens.operators.sentiment import with_text_sentiment
-from orderlens.operators.star_schema import with_review
-from orderlens.queries.inputs import default_scorer, load_orders
+from orderlens.operators.sentiment import scored_reviews, with_text_sentiment
+from orderlens.operators.star_schema import latest_review
+from orderlens.plans import synthesis_report as report
+from orderlens.queries.inputs import default_scorer, load_orders, scratch_warehouse
 from orderlens.queries.sentiment import negative_reviews
-from orderlens.schemas import PERSON
+from orderlens.queries.warehouse import dim_customer
+from orderlens.schemas import PERSON, PURCHASED
 from orderlens.sources.exports import read_export
+from orderlens.sources.results import ResultFolder
+from orderlens.sources.scratch import scratch_folder
 
 
 def first_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +22,8 @@ def first_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its person's cohort and the months since, for further cohort analyses."""
-    placed = cohorts.with_cohort(load_orders(spark, data_dir, persons=True), PERSON)
+    orders = load_orders(spark, data_dir, persons=True).select("order_id", PERSON, PURCHASED)
+    placed = cohorts.with_cohort(orders, PERSON)
     return placed.select("order_id", PERSON, "cohort_month", "order_month", "month_number")
 
 
@@ -67,7 +72,9 @@ def repeat_loss_from_late_delivery(spark: SparkSession, data_dir: str) -> DataFr
 
 def repeat_purchase_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much less likely customers are to buy again within 90 days after each complaint."""
-    return repeat_causes.by_theme(themes.with_themes(_observed_with_reviews(spark, data_dir)))
+    observed = repeats.observed_orders(load_orders(spark, data_dir, persons=True))
+    reviews = _scored_latest_reviews(spark, data_dir)
+    return repeat_causes.by_theme(themes.with_review_themes(observed, reviews))
 
 
 def repeat_purchase_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +95,23 @@ def repeat_purchase_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_causes.odds_ratios(_observed_with_reviews(spark, data_dir))
 
 
+def synthesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of lapses that each funnel outcome and complaint accounts for, as read back."""
+    warehouse = scratch_warehouse(spark, data_dir, dim_customer=dim_customer(spark, data_dir))
+    results = ResultFolder(spark, scratch_folder(spark, "results"))
+    scorer = default_scorer(spark, data_dir)
+    results.write(report.REVIEWS, scored_reviews(warehouse.table("fact_orders"), scorer))
+    report.run(warehouse, results)
+    return results.read(report.BY_CAUSE)
+
+
+def _scored_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = latest_review(read_export(spark, data_dir, "raw_reviews"))
+    return with_text_sentiment(reviews, default_scorer(spark, data_dir))
+
+
 def _observed_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the reviews last, so that their text stays out of the purchase history's shuffles."""
+    """Score the reviews first and join them last, so that no text goes through the history."""
     observed = repeats.observed_orders(load_orders(spark, data_dir, persons=True))
-    reviewed = with_review(observed, read_export(spark, data_dir, "raw_reviews"))
-    return with_text_sentiment(reviewed, default_scorer(spark, data_dir))
+    verdicts = ("order_id", "review_score", "model_sentiment")
+    return observed.join(_scored_latest_reviews(spark, data_dir).select(*verdicts), "order_id", "left")

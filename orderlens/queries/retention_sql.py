@@ -121,3 +121,26 @@ REPEAT_PURCHASE_BY_SENTIMENT_SQL = f"""
            avg(repeat_90d::INT) AS repeat_rate
     FROM {OBSERVED} GROUP BY ALL
 """
+
+SYNTHESIS_REPORT_SQL = f"""
+    WITH main_themes AS (
+        SELECT order_id, first(theme ORDER BY n_hits DESC, theme) AS theme
+        FROM ({COMPLAINT_THEMES_SQL}) GROUP BY order_id
+    ),
+    labelled AS (
+        SELECT order_month, repeat_90d, payment_value, coalesce(theme, 'none') AS theme,
+               if(delivery = 'late', 'late', exit_stage) AS outcome
+        FROM {OBSERVED} LEFT JOIN main_themes USING (order_id)
+    ),
+    kept AS (
+        SELECT *, avg(repeat_90d::INT) FILTER (outcome = 'delivered' AND theme = 'none')
+                      OVER (PARTITION BY order_month) AS usual_rate
+        FROM labelled QUALIFY usual_rate IS NOT NULL
+    )
+    SELECT outcome, theme, count(*) AS n_orders, count(*) FILTER (repeat_90d) AS n_repeats,
+           coalesce(sum(payment_value), 0) AS payment_value, sum(usual_rate) AS expected_repeats,
+           round((expected_repeats - n_repeats)
+                 / (SELECT nullif(count(*), 0) FROM kept WHERE NOT repeat_90d), 8)
+               AS attributable_share
+    FROM kept GROUP BY outcome, theme
+"""

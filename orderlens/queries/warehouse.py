@@ -66,6 +66,14 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_orders(spark, data_dir, payments=True, reviews=True)
 
 
+def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item fact as stored in a warehouse, with each order's payment split over its items."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    items = read_export(spark, data_dir, "raw_order_items")
+    warehouse_load.fill_item_fact(items, load_orders(spark, data_dir, payments=True), warehouse)
+    return warehouse.table("fact_order_items")
+
+
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension."""
     return star_schema.dim_customer(read_export(spark, data_dir, "raw_customers"))

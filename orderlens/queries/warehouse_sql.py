@@ -37,6 +37,20 @@ FACT_ORDERS_SQL = f"""
     LEFT JOIN ({LATEST_REVIEW_SQL}) USING (order_id)
 """
 
+FACT_ORDER_ITEMS_SQL = f"""
+    SELECT order_id, order_item_id, product_id, seller_id,
+           order_purchase_timestamp::DATE AS date_key,
+           nullif(price, 'NaN') AS price, nullif(freight_value, 'NaN') AS freight_value,
+           payment_value * if(sum(weight) OVER cart > 0, weight / sum(weight) OVER cart,
+                              1 / count(*) OVER cart) AS payment_value
+    FROM (
+        SELECT *, if(isfinite(price) AND price > 0, price, 0)
+                  + if(isfinite(freight_value) AND freight_value > 0, freight_value, 0) AS weight
+        FROM (SELECT DISTINCT * FROM raw_order_items)
+    ) JOIN ({FACT_ORDERS_SQL}) USING (order_id)
+    WINDOW cart AS (PARTITION BY order_id)
+"""
+
 ORDERS_WITH_PAYMENTS_SQL = f"""
     SELECT * EXCLUDE (review_score, review_comment_message) FROM ({FACT_ORDERS_SQL})
 """

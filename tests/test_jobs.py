@@ -1,7 +1,7 @@
 """The batch jobs, end to end on a tiny marketplace that is made up for the tests."""
 
 import csv
-from datetime import date
+from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
@@ -99,6 +99,16 @@ def test_a_load_replaces_the_tables_unless_it_is_refused(spark, tmp_path):
     ]
 
 
+def test_a_load_parses_times_in_the_declared_format(spark, tmp_path):
+    order = {"order_id": "o", PURCHASED: "31/12/2021 18:40", DELIVERED: "2022-01-05"}
+    download(spark, tmp_path / "raw", marketplace() | {"raw_orders": [order]})
+    folders = [f"--{name}={tmp_path / name}" for name in ("raw", "warehouse", "results")]
+    layout = ["--time-format=dd/MM/yyyy HH:mm", "--single-line", "raw_orders"]
+    assert cli.main(["run", "--only=build_warehouse", *folders, *layout]) == 0
+    stored = Warehouse(spark, tmp_path / "warehouse").table("fact_orders")
+    assert tuples(stored.select(PURCHASED, DELIVERED)) == [(datetime(2021, 12, 31, 18, 40), None)]
+
+
 def test_no_stage_follows_a_refused_load(spark, tmp_path):
     download(spark, tmp_path / "raw", marketplace() | {"raw_customers": []})
     folders = [f"--{name}={tmp_path / name}" for name in ("raw", "warehouse", "results")]
@@ -115,7 +125,9 @@ def test_the_workflow_resumes_at_the_stage_that_failed_and_feeds_the_dashboard(s
     assert workflow.run(stop_after="build_warehouse")
     with patch.object(sentiment_report, "run", side_effect=OSError), pytest.raises(OSError):
         workflow.run()
+    assert not list(tmp_path.glob("results/*.csv"))
     assert workflow.run()
+    assert len(list(tmp_path.glob("results/*.csv"))) == 8
     assert {output: (run_no, size) for output, _, run_no, size in workflow.outputs().collect()} == {
         "dim_customer": (1, 62),
         "dim_product": (1, 1),
@@ -188,7 +200,7 @@ def test_merging_survives_a_stop_a_late_export_and_a_repeat(spark, awkward_dir,
     merge = KeyedTable.merge
 
     def stop_at_the_tenth(table, rows, tag):
-        if tag == "2023-01-10":
+        if tag.startswith("2023-01-10"):
             raise OSError
         merge(table, rows, tag=tag)
 
@@ -203,6 +215,18 @@ def test_merging_survives_a_stop_a_late_export_and_a_repeat(spark, awkward_dir,
     assert_same(restarted.refused(), run_sql(awkward_dir, REFUSED_ORDER_CHANGES_SQL))
 
 
+def test_late_rows_of_a_merged_export_are_merged_too(spark, awkward_dir, tmp_path):
+    updates = read_export(spark, awkward_dir, "order_updates")
+    details = load_order_details(spark, awkward_dir)
+    orders = order_changes.CurrentOrders(spark, tmp_path)
+    orders.initialise(fact_orders(spark, awkward_dir))
+    assert set(orders.merge(updates.where("update_id % 2 = 0"), details)) & set(
+        orders.merge(updates, details)
+    )
+    assert_same(orders.read(), run_sql(awkward_dir, UPSERT_ORDER_UPDATES_SQL))
+    assert_same(orders.refused(), run_sql(awkward_dir, REFUSED_ORDER_CHANGES_SQL))
+
+
 def test_a_refresh_scores_only_new_and_changed_texts(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
 

@@ -6,12 +6,13 @@ import pytest
 
 from orderlens.operators.skew import FEW_ROWS_SETTING
 from orderlens.queries.catalog import all_queries, duckdb_sql
-from tests.support import assert_same, run_sql, sample_data
+from tests.support import assert_same, executed_plans, run_sql, sample_data
 
 QUERIES = {name: query for name, query in all_queries().items() if duckdb_sql(query)}
 USES_PYTHON = {"score_texts"}
 SPLITS_HOT_KEYS = (
     "fact_marketing_funnel",
+    "fact_order_items",
     "refused_order_changes",
     "funnel_by_state_month",
     "seller_scorecard",
@@ -44,8 +45,9 @@ def runs(request, spark, folders):
         if data == "as_if_large":
             session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
             session.conf.set(FEW_ROWS_SETTING, "5")
-        rows = QUERIES[name](session, folders[data])
-        return rows.toArrow(), rows._jdf.queryExecution().executedPlan().toString()
+        with executed_plans(session) as plans:
+            rows = QUERIES[name](session, folders[data]).toArrow()
+        return rows, "\n".join(plans)
 
     cases = [
         (item.callspec.params["data"], item.callspec.params["name"])
@@ -62,5 +64,5 @@ def test_query_gives_the_result_of_its_sql_with_a_sound_plan(runs, folders, data
     rows, plan = runs[data, name].result()
     assert_same(rows, run_sql(folders[data], duckdb_sql(QUERIES[name])))
     assert rows.num_rows > 0 or data == "empty"
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert plan and "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     assert "EvalPython" not in plan or name in USES_PYTHON
