@@ -1,6 +1,8 @@
 """The kind of character that each byte of UTF-8 text belongs to."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 OTHER, LETTER, NUMBER, SPACE, MARK = range(5)
@@ -10,8 +12,12 @@ _KINDS = regex.compile(r"(\p{L})|(\p{N})|(\p{White_Space})|(\p{M})")
 
 
 def _kinds_of(code_points: list[int]) -> np.ndarray:
-    matches = (_KINDS.match(chr(point)) for point in code_points)
-    return np.array([match.lastindex if match else OTHER for match in matches], np.uint8)
+    """Classify characters. Those newer than Arrow's tables are OTHER, as they are to tokenizers."""
+    signs = list(map(chr, code_points))
+    found = np.array([m.lastindex if m else OTHER for m in map(_KINDS.match, signs)], np.uint8)
+    is_known = pc.utf8_is_printable(pa.array(signs, pa.string())).to_numpy(zero_copy_only=False)
+    found[~is_known & (found != SPACE)] = OTHER
+    return found
 
 
 _BYTE_KINDS = _kinds_of(list(range(256))).tobytes()

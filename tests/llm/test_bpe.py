@@ -90,17 +90,27 @@ def test_every_token_and_very_long_words_are_encoded_as_by_the_library(tokenizer
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
+def test_characters_of_all_scripts_are_encoded_as_by_the_library(tokenizer, library):
+    points = (point for point in range(0, 0x34000, 3) if not 0xD800 <= point < 0xE000)
+    texts = [f"{chr(point)}'s" for point in points]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+
+
 def test_unsupported_descriptions_and_misordered_merges_are_refused(vocabulary_file):
     description = json.loads(vocabulary_file.read_text(encoding="utf-8"))
     with pytest.raises(ValueError, match="normalizer"):
         bpe.Tokenizer({**description, "normalizer": {"type": "NFC"}})
     with pytest.raises(ValueError, match="before a merge makes it"):
-        TokenAutomaton({**BYTES, 256: b"ab", 257: b"abc"}, [Merge(256, 99, 257), Merge(97, 98, 256)], {})
+        TokenAutomaton(
+            {**BYTES, 256: b"ab", 257: b"abc"}, [Merge(256, 99, 257), Merge(97, 98, 256)], {}
+        )
 
 
 def test_odd_rows_stay_and_come_back(spark, tokenizer, library):
     rows = [(1, None), (2, ""), (None, "it's"), (3, "twice"), (3, "twice"), (4, "long " * 500_000)]
-    given_rows = corpora.with_clashing_columns(corpora.documents(spark, rows), "token_ids", "decoded")
+    given_rows = corpora.with_clashing_columns(
+        corpora.documents(spark, rows), "token_ids", "decoded"
+    )
     found = corpora.records(bpe.decode(bpe.encode(given_rows, tokenizer), tokenizer))
     assert [(row["doc_id"], row["decoded"]) for row in found] == [(i, t or "") for i, t in rows]
     assert [row["token_ids"] for row in found] == library_ids(library, [text for _, text in rows])
@@ -123,4 +133,6 @@ def test_the_query_reports_the_digests_of_the_library(spark, library):
         (row["doc_id"], len(ids), sha256(",".join(map(str, ids))), sha256(row["text"]))
         for row, ids in zip(rows, library_ids(library, [row["text"] for row in rows]))
     ]
-    assert sorted(queries.bpe_round_trip(spark, sample_data("sf0.001")).collect()) == sorted(expected)
+    assert sorted(queries.bpe_round_trip(spark, sample_data("sf0.001")).collect()) == sorted(
+        expected
+    )
