@@ -3,8 +3,12 @@
 Every stage takes the session, its predecessor's documents and the data folder. All but the last
 return the columns that they were given. ``run`` writes each result as Parquet to the shared
 checkpoint folder and reads it back, so a lost executor never sets a run back by more than a stage.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from orderlens.llm import bpe, simhash
 from orderlens.llm.language_id import LanguageModel
 from orderlens.llm.queries import read_table, standard_mix
 from orderlens.llm.secret_scan import BlobLedger
+from orderlens.session import build_session
 from orderlens.sources.scratch import scratch_folder, scratch_table
 
 
@@ -67,3 +72,15 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tokenized mix")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
