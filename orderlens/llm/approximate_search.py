@@ -20,7 +20,7 @@ from orderlens.functions.vectors import from_matrix, squared_lengths
 from orderlens.llm import vector_search
 from orderlens.llm.arrays import list_array, owners, ranges, run_offsets
 from orderlens.llm.cross_polytope import HashTables, rescaled
-from orderlens.llm.vector_search import matrix
+from orderlens.llm.vector_search import matrix, search_tiles
 from orderlens.sources.scratch import scratch_table
 
 _ROTATIONS_AT_ONCE = 1024
@@ -34,8 +34,8 @@ class CosineIndex:
     neither as data nor as queries. An id counts once, with its smallest vector. Shorter vectors are
     filled up with zeros, and other columns are ignored.
 
-    Buckets hold about ``bucket_rows`` rows. The probing is set so that ``sample_rows`` rows of the
-    data would find the share ``recall`` of their neighbours. ``tile_rows`` bounds what a task holds.
+    Buckets hold about ``bucket_rows`` rows, and a task about ``tile_rows`` at most. The probing is
+    set so that ``sample_rows`` rows of the data find the share ``recall`` of their neighbours.
     """
 
     def __init__(
@@ -65,10 +65,10 @@ class CosineIndex:
         self._points = scratch_table(_with_buckets(points, self._tables))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """Return ``query_id``, ``rank``, id and cosine ``score`` of each query's ``k`` nearest found.
+        """Return ``query_id``, ``rank``, id and cosine ``score`` of the ``k`` nearest rows found.
 
-        A query never matches its own id, and ties go to the smaller id. One whose probes yield fewer
-        than ``k`` rows is compared with all rows, so it falls short only if the index does.
+        A query never matches its own id, and ties go to the smaller id. One whose probes yield too
+        few rows is compared with all rows, so it falls short only if the index does.
         """
         vector_search.require_positive(k=k)
         queries = self._usable(queries)
@@ -120,7 +120,7 @@ class CosineIndex:
         def rerank_candidates(members: pa.Table, visitors: pa.Table) -> pa.Table:
             return _nearest_candidates(members.sort_by("bucket"), visitors, k)
 
-        return vector_search.search_tiles(members, visitors, rerank_candidates, "double", self._tile_rows)
+        return search_tiles(members, visitors, rerank_candidates, "double", self._tile_rows)
 
 
 def _with_buckets(points: DataFrame, tables: HashTables) -> DataFrame:

@@ -71,7 +71,8 @@ class Tokenizer:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         labels = ids.flatten().fill_null(-1).to_numpy()
         unknown = (labels < 0) | (labels >= self.automaton.size)
-        data, label_offsets = byte_view(self.automaton.spellings.take(pa.array(labels, mask=unknown)))
+        spellings = self.automaton.spellings.take(pa.array(labels, mask=unknown))
+        data, label_offsets = byte_view(spellings)
         spelt = binary_array(data, label_offsets[offsets_of(list_lengths(ids))])
         return pa.array([text.decode(errors="replace") for text in spelt.to_pylist()], pa.string())
 

@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links
         above = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         gathered = lookup(links, above, "parent").repartition("node").sortWithinPartitions("node")
-        families = gathered.select("node", "parent", F.coalesce("grandparent", "parent").alias("top"))
+        families = gathered.selectExpr("node", "parent", "coalesce(grandparent, parent) AS top")
         links = families.mapInArrow(_contract, LINKS)
 
 

@@ -108,7 +108,9 @@ class DualTreeSearch:
     infinity. A pair of nodes is dropped if its bound is below the worst floor in the query node.
     """
 
-    def __init__(self, queries: Points, data: Points, k: int, floors: np.ndarray, leaf_size: int = 128):
+    def __init__(
+        self, queries: Points, data: Points, k: int, floors: np.ndarray, leaf_size: int = 128
+    ):
         self._queries, self._data, self._k, self._floors = queries, data, k, floors.copy()
         self._query_tree = CoverTree(queries.vectors, leaf_size)
         self._data_tree = CoverTree(data.vectors, leaf_size)

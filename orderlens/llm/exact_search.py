@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from orderlens.functions.expressions import stacked
 from orderlens.functions.vectors import nearest, squared_lengths
 from orderlens.llm import vector_search
 from orderlens.llm.cover_tree import Balls, CoverTree, DualTreeSearch, Points, net
-from orderlens.llm.vector_search import matrix
+from orderlens.llm.vector_search import matrix, usable_vectors
 from orderlens.sources.scratch import scratch_table
 
 # The top level is picked in one place from this many points per cell, and sent to every task.
@@ -56,20 +57,22 @@ def top_inner_products(
     ignored. ``tile_rows`` bounds what a task holds, and does not affect the result.
     """
     vector_search.require_positive(k=k, tile_rows=tile_rows)
-    sides = [vector_search.usable_vectors(rows, id_column, vector_column) for rows in (queries, data)]
+    sides = [usable_vectors(rows, id_column, vector_column) for rows in (queries, data)]
     integral = all(isinstance(s.schema["vector"].dataType.elementType, IntegralType) for s in sides)
     dtype, score_type = (np.int64, "long") if integral else (np.float64, "double")
-    queries, data = (side.withColumn("is_query", F.lit(side is sides[0])) for side in sides)
-    points = scratch_table(queries.union(data))
+    points = scratch_table(stacked(dict(zip(("queries", "data"), sides)), "side"))
     count, width = vector_search.count_and_width(points)
     centres = _top_level(points, count, width, min(count // tile_rows + 1, MAX_CELLS))
     points = scratch_table(_with_cells(points, centres))
-    queries = points.where("is_query").select("block", "id", "vector")
-    data = points.where("NOT is_query")
+    queries = points.where("side = 'queries'").select("block", "id", "vector")
+    data = points.where("side = 'data'")
+
+    def points_of(tile: pa.Table) -> Points:
+        return Points(tile["id"].to_numpy(), matrix(tile["vector"], width, dtype))
 
     def search_tile(members: pa.Table, visitors: pa.Table) -> pa.Table:
-        trees = (Points(t["id"].to_numpy(), matrix(t["vector"], width, dtype)) for t in (visitors, members))
-        found = DualTreeSearch(*trees, k, visitors["floor"].to_numpy()).run()
+        floors = visitors["floor"].to_numpy()
+        found = DualTreeSearch(points_of(visitors), points_of(members), k, floors).run()
         return pa.table(list(found), names=["query_id", "id", "score"])
 
     def search(visitors: DataFrame) -> DataFrame:
@@ -120,9 +123,10 @@ def _visits(queries: DataFrame, cells: Balls) -> DataFrame:
                 bounds = tree.balls.take([leaf]).best_scores(cells)[0]
                 live = np.flatnonzero(bounds >= floors[group].min()).astype(np.int32)
                 own = Balls(vectors[group], np.zeros(len(group))).best_scores(cells.take(live))
-                query, cell = np.nonzero((own >= floors[group, None]) & (live != homes[group, None]))
+                is_promising = own >= floors[group, None]
+                query, cell = np.nonzero(is_promising & (live != homes[group, None]))
                 copies = batch.select(["id", "vector", "floor"]).take(group[query])
                 yield copies.append_column("block", pa.array(live[cell]))
 
-    vector_type = queries.schema["vector"].dataType.simpleString()
-    return queries.mapInArrow(route_queries, f"id long, vector {vector_type}, floor double, block int")
+    fields = f"id long, vector {queries.schema['vector'].dataType.simpleString()}"
+    return queries.mapInArrow(route_queries, f"{fields}, floor double, block int")

@@ -126,7 +126,7 @@ class Schedule:
             drawn += counts
 
     def _blocks(self, source: np.ndarray, draw: np.ndarray) -> dict[str, np.ndarray]:
-        """Tell which block a source yields at its so-manieth draw, and how much of it."""
+        """Tell which block a source yields at the draw of that number, and how much of it."""
         size = self.sizes[source]
         epoch, block = np.divmod(draw, self.blocks_per_epoch[source])
         left = np.minimum(size, self.budgets[source] - epoch * size) - block * self.block_tokens

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.mix_schedule import SLOTS, Schedule, capped_targets
@@ -50,7 +50,7 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Return each input row's id and ``size``, its source's figures and the tokens ``taken``."""
+        """Return each row's id and ``size``, its source's figures and the tokens ``taken``."""
         taken = self.pieces.groupBy("source_no", "start").agg(F.sum("n_tokens").alias("taken"))
         worded = self.placed.where("size > 0").join(taken, ["source_no", "start"], "left")
         rows = worded.unionByName(self.placed.where("size = 0"), allowMissingColumns=True)
@@ -90,7 +90,7 @@ class Mix:
         text = F.col(f"row.{self.text_column}")
         words = F.array(F.regexp_extract_all(text, F.lit(_WORD_AND_SPACE), 0))
 
-        def taken_words(words):
+        def taken_words(words: Column) -> Column:
             parts = F.transform("pieces", lambda p: F.slice(words, p.first_token + 1, p.n_tokens))
             return F.array_join(F.flatten(parts), "")
 
@@ -99,7 +99,7 @@ class Mix:
         changed = F.col("row").withField(self.text_column, taken)
         return rows.select(changed.alias("row")).select("row.*")
 
-    def _with_rows(self, piece, *by: str) -> DataFrame:
+    def _with_rows(self, piece: Column, *by: str) -> DataFrame:
         """Gather each document's pieces, and join them to its ``row``."""
         gathered = self.pieces.groupBy("key", "start", *by).agg(
             F.sort_array(F.collect_list(piece)).alias("pieces"),
@@ -186,7 +186,8 @@ def _place(counted: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     )
     tokens = F.col("size") * F.col("copies")
     through_lane = F.sum(F.sum(tokens)).over(Window.partitionBy("source_no").orderBy("lane"))
-    lanes = runs.groupBy("source_no", "lane").agg((through_lane - F.sum(tokens)).alias("lane_start"))
+    lane_start = through_lane - F.sum(tokens)
+    lanes = runs.groupBy("source_no", "lane").agg(lane_start.alias("lane_start"))
     in_lane = Window.partitionBy("source_no", "lane").orderBy("lot", "key", "run")
     return (
         runs.withColumn("in_lane", F.sum(tokens).over(in_lane) - tokens)

@@ -58,7 +58,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of the ids and of the text decoded from them."""
+    """Each document's number of tokens, with digests of the ids and of their decoded text."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return bpe.round_trip(documents, bpe.Tokenizer.from_file()).select(
         "doc_id",
@@ -107,7 +107,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column, start: str = "start", end: str = "end") -> Column:
-        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one[start], one[end]))
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f[start], f[end]))
         return F.array_join(spans, ",")
 
     return scanned.select(

@@ -106,7 +106,10 @@ class BlobLedger:
         return self._spark.read.schema(_ENTRIES).parquet(*paths)
 
     def update(
-        self, history: DataFrame, text_column: str = "text", max_broadcast: int = MAX_BROADCAST_BLOBS
+        self,
+        history: DataFrame,
+        text_column: str = "text",
+        max_broadcast: int = MAX_BROADCAST_BLOBS,
     ) -> int:
         """Scan the pairs of blob and rule version that the ledger lacks, and return their number.
 
@@ -200,7 +203,7 @@ def _one_text_each(texts: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def _matches(rules: dict[int, Rule], text: Column, pending: Column) -> Column:
-    """Run each text's pending rules. RE2 tells in linear time which texts are worth a closer look."""
+    """Run each text's pending rules. RE2 first tells, in linear time, which texts match at all."""
 
     def scan_blobs(texts: pa.Array, versions: pa.ListArray) -> pa.Array:
         matches = [[] for _ in range(len(texts))]

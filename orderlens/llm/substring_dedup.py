@@ -75,7 +75,8 @@ def remove_repeats(
     rows = documents.select(key, F.struct("*").dropFields("removed", "kept").alias("row"))
     cut_out = batch_function(_cut_out, f"removed {_SPANS}, kept binary")
     result = cut_out(utf8_bytes(f"row.{text_column}"), "spans")
-    return lookup(rows, scratch_table(by_document), "key").select("row.*", F.inline(F.array(result)))
+    joined = lookup(rows, scratch_table(by_document), "key")
+    return joined.select("row.*", F.inline(F.array(result)))
 
 
 def _repeated_spans(texts: DataFrame, window: int, group_rows: int) -> Iterator[DataFrame]:
@@ -131,7 +132,7 @@ def _with_repeated_anchors(texts: DataFrame, window: int, width: int) -> DataFra
         .withColumn("seen", F.sum("seen").over(Window.partitionBy("route")))
         .where("seen > 1")
         .groupBy(F.col("place").bitwiseAND(~_POSITION_BITS).alias("document"))
-        .agg(F.collect_set(F.col("place").bitwiseAND(_POSITION_BITS).cast("int")).alias("positions"))
+        .agg(F.expr(f"collect_set(int(place & {_POSITION_BITS})) AS positions"))
     )
     joined = texts.join(scratch_table(repeated), "document")
     return joined.select("key", F.lit(0).cast("long").alias("start"), "bytes", "positions")
@@ -202,10 +203,11 @@ def _sort_and_compare(fragments: DataFrame, window: int) -> DataFrame:
         for groups in _whole_groups(batches):
             yield _later_occurrences(groups, window, sorter)
 
+    corpus_order = (F.asc_nulls_last("key.id"), "key.tag", F.expr("start + lead"))
     return (
         fragments.drop("end")
         .repartition("anchor")
-        .sortWithinPartitions("anchor", F.asc_nulls_last("key.id"), "key.tag", F.expr("start + lead"))
+        .sortWithinPartitions("anchor", *corpus_order)
         .mapInArrow(sort_suffixes, f"key {_key_type(fragments)}, start long, end long")
     )
 
@@ -233,8 +235,8 @@ def _later_occurrences(
     leftward = sorter.sort(data[::-1], len(data) - anchors, len(data) - offsets[:-1], groups)
 
     # Repeats of a whole row bring the same place twice, and neither is the later one.
-    tags, positions = fragments["key"].field("tag").to_numpy(), fragments["start"].to_numpy() + leads
-    places = offsets_of((np.diff(tags) != 0) | (np.diff(positions) != 0))
+    tags, starts = fragments["key"].field("tag").to_numpy(), fragments["start"].to_numpy()
+    places = offsets_of((np.diff(tags) != 0) | (np.diff(starts + leads) != 0))
     windows = np.diff(offsets) - window + 1
     repeats = np.zeros((len(fragments), windows.max()), bool)
     for lead in range(leads.max() + 1):
@@ -245,7 +247,7 @@ def _later_occurrences(
         repeats[later, leads[later] - lead] = True
 
     fragment, edge = np.nonzero(np.diff(repeats, prepend=False, append=False))
-    edge = edge + fragments["start"].to_numpy()[fragment]
+    edge = edge + starts[fragment]
     keys = fragments["key"].take(fragment[::2])
     return pa.record_batch({"key": keys, "start": edge[::2], "end": edge[1::2] + window - 1})
 

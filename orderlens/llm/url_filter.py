@@ -56,10 +56,8 @@ def judge_urls(
 
     others = F.struct(*columns_but(pages, "host", "path", "rule", "verdict"))
     rows = pages.select(others.alias("row"), _address(F.col(url_column)).alias("address"))
-    tokens = (
-        scratch_table(rows.select("address").distinct())
-        .withColumn("token", F.explode(_tokens(F.col("address"), _TOKEN)))
-    )
+    addresses = scratch_table(rows.select("address").distinct())
+    tokens = addresses.withColumn("token", F.explode(_tokens(F.col("address"), _TOKEN)))
     index = _index(compiled, tokens, is_small)
     if is_small:
         candidates = tokens.join(F.broadcast(index), "token")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.arrays import list_lengths
@@ -21,7 +21,7 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
 
     If rows share an id, the smallest of their vectors stands for it.
     """
-    points = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    points = rows.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     is_finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < float("inf"))
     usable = points.where(F.isnotnull("id") & is_finite)
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
@@ -66,7 +66,7 @@ def search_tiles(
 
     grids = F.broadcast(parts(members, "rows").join(parts(visitors, "columns"), "block"))
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         tile = {own: F.pmod(F.hash("id"), own), other: F.expr(f"explode(sequence(0, {other} - 1))")}
         placed = rows.join(grids, "block").withColumns(tile)
         return placed.toDF(*placed.columns).groupBy("block", "rows", "columns")

@@ -8,10 +8,10 @@ one piece are decoded where they are read, so only the segmented ones are shuffl
 
 import string
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -97,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, layout: Layout | None = None)
 
     def compress_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record_of(page, layout) for page in _dicts(batches))
-        parts = (part for each in records for part in warc_format.segments(each, layout.segment_bytes))
+        parts = chain.from_iterable(warc_format.segments(r, layout.segment_bytes) for r in records)
         for members in _lots((_gzip_member(part, layout) for part in parts), len, _MEGABYTE):
             yield pa.record_batch({"members": pa.array([b"".join(members)[:-1]], pa.binary())})
 
@@ -149,8 +149,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         .selectExpr("record_id AS refers_to_record", "page_id AS refers_to", "status", *payload)
         .dropDuplicates(["refers_to_record"])
     )
-    revisits = lookup(records.where(is_revisit).drop("status", *payload), originals, "refers_to_record")
-    return others.unionByName(revisits.fillna({"status": "missing_original"}))
+    revisits = records.where(is_revisit).drop("status", *payload)
+    resolved = lookup(revisits, originals, "refers_to_record")
+    return others.unionByName(resolved.fillna({"status": "missing_original"}))
 
 
 def _record_of(page: Mapping, layout: Layout) -> Record:
@@ -294,7 +295,7 @@ def _batches(rows: Iterable[dict], schema: pa.Schema, bulk: str) -> Iterator[pa.
         yield pa.RecordBatch.from_pylist(lot, schema)
 
 
-def _lots(items: Iterable, size_of, full_size: int) -> Iterator[list]:
+def _lots(items: Iterable, size_of: Callable, full_size: int) -> Iterator[list]:
     lot, size = [], 0
     for item in items:
         lot.append(item)

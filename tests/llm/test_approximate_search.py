@@ -20,7 +20,9 @@ def checked_recall(found, vectors, asking, k):
         cosines = (units * units[query]).sum(axis=1)
         cosines[query] = -2
         assert [row.rank for row in own] == list(range(1, k + 1))
-        assert [row.score for row in own] == pytest.approx([cosines[row.vec_id] for row in own], abs=1e-12)
+        assert [row.score for row in own] == pytest.approx(
+            [cosines[row.vec_id] for row in own], abs=1e-12
+        )
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
         hits += len({row.vec_id for row in own} & set(np.argsort(-cosines, kind="stable")[:k]))
     assert len(found) == k * len(asking)
@@ -37,11 +39,17 @@ def test_probes_hold_the_own_buckets_and_reach_a_neighbour_at_its_threshold(bits
     vectors, neighbours = np.random.default_rng(0).normal(size=(2, 40, 32))
     tables = HashTables(32, 3, bits, seed=1)
     needed = tables.thresholds_to_find(vectors, neighbours)
-    cases = zip(zip(*tables.affinities(vectors)), tables.buckets(vectors), tables.buckets(neighbours), needed)
+    cases = zip(
+        zip(*tables.affinities(vectors)),
+        tables.buckets(vectors),
+        tables.buckets(neighbours),
+        needed,
+    )
     for affinities, own, theirs, threshold in cases:
         assert set(tables.probes(affinities, math.inf)) == set(own)
         assert set(tables.probes(affinities, threshold - 1e-4)) & set(theirs)
-        assert math.isinf(threshold) or not set(tables.probes(affinities, threshold + 1e-4)) & set(theirs)
+        if math.isfinite(threshold):
+            assert not set(tables.probes(affinities, threshold + 1e-4)) & set(theirs)
 
 
 def test_near_neighbours_are_found_among_few_candidates():
@@ -69,9 +77,25 @@ def test_small_tiles_and_a_hot_vector(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(0, [3.0, 4.0]), (0, [3.0, 4.0]), (1, [1e200]), (2, [2.0, 0.0]), (3, [-3.0, -4.0]), (4, [0.0, -0.0])]
-    rows += [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [math.inf]), (9, []), (None, [3.0, 4.0])]
-    data = corpora.with_clashing_columns(corpora.vectors(spark, rows, pa.float64()), "vector", "buckets")
+    rows = [
+        (0, [3.0, 4.0]),
+        (0, [3.0, 4.0]),
+        (1, [1e200]),
+        (2, [2.0, 0.0]),
+        (3, [-3.0, -4.0]),
+        (4, [0.0, -0.0]),
+    ]
+    rows += [
+        (5, None),
+        (6, [1.0, None]),
+        (7, [math.nan, 1.0]),
+        (8, [math.inf]),
+        (9, []),
+        (None, [3.0, 4.0]),
+    ]
+    data = corpora.with_clashing_columns(
+        corpora.vectors(spark, rows, pa.float64()), "vector", "buckets"
+    )
     found = sorted(CosineIndex(data).search(data.where("vec_id NOT IN (1, 2, 3)"), 5).collect())
     assert [(row.query_id, row.rank) for row in found] == [(0, 1), (0, 2), (0, 3)]
     assert {row.vec_id: row.score for row in found} == pytest.approx({1: 0.6, 2: 0.6, 3: -1})

@@ -15,7 +15,7 @@ from tests.support import assert_same, sample_data
 def clustered(seed, count, width, spread):
     random = np.random.default_rng(seed)
     centres = random.normal(0, 100, (30, width))
-    return (random.choice(centres, count) + random.normal(0, spread, (count, width))).astype(np.int64)
+    return random.normal(random.choice(centres, count), spread).astype(np.int64)
 
 
 def brute_force(vectors, asking, k):
@@ -32,10 +32,13 @@ def test_nodes_nest_cover_their_points_and_keep_their_children_apart():
     tree = CoverTree(points, 10)
     assert sorted(tree.members(tree.leaves())) == list(range(2000))
     for node, (centre, radius) in enumerate(zip(*tree.balls)):
-        assert np.linalg.norm(points[tree.members([node])] - centre, axis=1).max() == pytest.approx(radius)
+        assert np.linalg.norm(points[tree.members([node])] - centre, axis=1).max() == pytest.approx(
+            radius
+        )
         if len(children := tree.children([node])):
             centres, radii = tree.balls.take(children)
-            apart = np.linalg.norm(centres[:, None] - centres, axis=2)[np.triu_indices(len(children), 1)]
+            gaps = np.linalg.norm(centres[:, None] - centres, axis=2)
+            apart = gaps[np.triu_indices(len(children), 1)]
             assert np.array_equal(centres[0], centre) and apart.min() >= radii.max()
 
 
@@ -43,7 +46,9 @@ def test_nodes_nest_cover_their_points_and_keep_their_children_apart():
 def test_the_dual_descent_is_exact_and_prunes_clustered_data(width, spread, most_scored):
     vectors, asking = clustered(1, 20_000, width, spread), np.arange(0, 20_000, 40)
     data = Points(np.arange(len(vectors)), vectors)
-    search = DualTreeSearch(Points(asking, vectors[asking]), data, 7, np.full(len(asking), -np.inf), 12)
+    search = DualTreeSearch(
+        Points(asking, vectors[asking]), data, 7, np.full(len(asking), -np.inf), 12
+    )
     expected = [(query, i, score) for query, _, i, score in brute_force(vectors, asking, 7)]
     assert sorted(zip(*search.run())) == sorted(expected)
     assert search.n_scored <= most_scored * len(asking) * len(vectors)
@@ -64,18 +69,33 @@ def test_many_cells_and_a_hot_vector(spark, component):
 
 
 def test_odd_rows(spark):
-    rows = [(0, [1.0, -0.01]), (0, [1.0, -0.01]), (1, [0.5]), (2, [0.5, 0.0, 9.0]), (3, []), (4, [-1.0, 1.0])]
-    rows += [(5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [1.0, -math.inf]), (None, [5.0, 5.0])]
-    data = corpora.with_clashing_columns(corpora.vectors(spark, rows, pa.float32()), "vector", "score")
+    rows = [
+        (0, [1.0, -0.01]),
+        (0, [1.0, -0.01]),
+        (1, [0.5]),
+        (2, [0.5, 0.0, 9.0]),
+        (3, []),
+        (4, [-1.0, 1.0]),
+    ]
+    rows += [
+        (5, None), (6, [1.0, None]), (7, [math.nan, 1.0]), (8, [1.0, -math.inf]), (None, [5.0, 5.0])
+    ]
+    data = corpora.with_clashing_columns(
+        corpora.vectors(spark, rows, pa.float32()), "vector", "score"
+    )
     data = data.withColumn("embedding", quantize("embedding", 64))
     found = top_inner_products(data.where("vec_id IN (0, 5, 6, 7, 8) OR vec_id IS NULL"), data, 20)
-    assert sorted(found.collect()) == [(0, 1, 1, 2048), (0, 2, 2, 2048), (0, 3, 3, 0), (0, 4, 4, -4160)]
+    assert sorted(found.collect()) == [
+        (0, 1, 1, 2048), (0, 2, 2, 2048), (0, 3, 3, 0), (0, 4, 4, -4160)
+    ]
     assert top_inner_products(data, data.limit(0), 3).collect() == []
     assert top_inner_products(data.limit(0), data.limit(0), 3).collect() == []
 
 
 def test_the_query_gives_the_result_of_its_sql(spark):
     with duckdb.connect() as connection:
-        connection.register("embeddings", pa.Table.from_pylist(corpora.sample_rows("embeddings", "sf0.1")))
+        connection.register(
+            "embeddings", pa.Table.from_pylist(corpora.sample_rows("embeddings", "sf0.1"))
+        )
         expected = pa.table(connection.sql(queries_sql.EXACT_TOP_K_SQL))
     assert_same(queries.exact_top_k(spark, sample_data("sf0.1")), expected)

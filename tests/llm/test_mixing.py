@@ -15,13 +15,18 @@ def numbered_words(doc_id, size):
 
 
 def test_excess_is_shared_again_until_no_target_is_above_its_cap():
-    assert capped_targets([10, 40, 100, 100, 5], [3, 2, 1, 2, 0], 310, 2).tolist() == [20, 80, 70, 140, 0]
+    assert capped_targets([10, 40, 100, 100, 5], [3, 2, 1, 2, 0], 310, 2).tolist() == [
+        20, 80, 70, 140, 0
+    ]
     assert capped_targets([10, 0], [1, 1], 100, 2).tolist() == [20, 0]
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_each_key_names_a_permutation(size):
-    orders = [permute(np.arange(size), np.full(size, size), np.full(size, key, np.uint64)) for key in (1, 99)]
+    orders = [
+        permute(np.arange(size), np.full(size, size), np.full(size, key, np.uint64))
+        for key in (1, 99)
+    ]
     assert all(sorted(order) == list(range(size)) for order in orders)
     assert size < 16 or np.mean(orders[0] == orders[1]) < 0.3
 
@@ -41,13 +46,18 @@ def test_spans_fill_every_slot_and_use_each_block_once_per_epoch():
     assert schedule.span_shards > 1
     assert sorted(3 * row["shard"] + row["slot"] for row in slots) == list(range(len(slots)))
     assert len({(row["source_no"], row["epoch"], row["block"]) for row in slots}) == len(slots)
-    assert [sum(r["length"] for r in slots if r["source_no"] == n) for n in range(3)] == [2006, 0, 621]
+    assert [sum(r["length"] for r in slots if r["source_no"] == n) for n in range(3)] == [
+        2006, 0, 621
+    ]
 
 
 def test_blocks_documents_and_usage_tell_the_same_mix(spark):
     sources = ["big"] * 40 + ["small"] * 4 + [None] * 10 + ["unwanted"]
-    rows = [(i, numbered_words(i, 5 + 7 * i % 60), None, source) for i, source in enumerate(sources)]
-    weights, settings = {"big": 1, "small": 5, None: 1}, {"max_epochs": 2, "block_tokens": 16, "shard_blocks": 8}
+    rows = [
+        (i, numbered_words(i, 5 + 7 * i % 60), None, source) for i, source in enumerate(sources)
+    ]
+    weights = {"big": 1, "small": 5, None: 1}
+    settings = {"max_epochs": 2, "block_tokens": 16, "shard_blocks": 8}
     mix = mix_sources(corpora.documents(spark, rows), weights, share=0.7, **settings)
 
     usage, blocks = mix.usage().collect(), mix.blocks().collect()
@@ -64,15 +74,26 @@ def test_blocks_documents_and_usage_tell_the_same_mix(spark):
     assert all(sources[doc_id] == block.source for block in blocks for doc_id in block.ids)
 
     shuffled = corpora.documents(spark, rows[::-1]).repartition(5)
-    assert sorted(mix_sources(shuffled, weights, share=0.7, **settings).usage().collect()) == sorted(usage)
+    assert sorted(
+        mix_sources(shuffled, weights, share=0.7, **settings).usage().collect()
+    ) == sorted(usage)
     reseeded = mix_sources(shuffled, weights, share=0.7, seed=1, **settings)
     assert sorted(reseeded.usage().collect()) != sorted(usage)
 
 
 def test_odd_rows(spark):
     spaced, long = " a\xa0b \x0b c\n", "word " * 300_000
-    rows = [(1, None), (2, " \t"), (None, spaced), (3, long), (4, "", None, "blank"), *[(5, "x y")] * 150]
-    given = corpora.with_clashing_columns(corpora.documents(spark, rows), "taken", "epoch", "pieces")
+    rows = [
+        (1, None),
+        (2, " \t"),
+        (None, spaced),
+        (3, long),
+        (4, "", None, "blank"),
+        *[(5, "x y")] * 150,
+    ]
+    given = corpora.with_clashing_columns(
+        corpora.documents(spark, rows), "taken", "epoch", "pieces"
+    )
     mix = mix_sources(given, lambda sources: [1] * len(sources), share=2, max_epochs=2)
     usage = Counter((row.doc_id, row.size, row.taken) for row in mix.usage().collect())
     singles = [(1, 0, 0), (2, 0, 0), (None, 2, 4), (3, 300_000, 600_000), (4, 0, 0)]

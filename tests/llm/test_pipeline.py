@@ -26,8 +26,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         for i, (lang, source) in enumerate([("aa", "a"), ("zz", "b"), ("aa", None)] * 4)
     ]
     leaky = f'{corpora.prose(50, 100, "abcdefg")} token = "{SECRET}"'
-    rows += [(20, None, "aa"), (21, "12345", "aa"), (22, "Ωμέγα"), (23, rows[0][1].upper(), "aa"), rows[1]]
-    rows += [(24, leaky, None, "a"), (None, corpora.prose(51, 90_000, "tuvwxyz"), "zz", "b"), (25, "ö ü", "öö", "a")]
+    rows += [
+        (20, None, "aa"),
+        (21, "12345", "aa"),
+        (22, "Ωμέγα"),
+        (23, rows[0][1].upper(), "aa"),
+        rows[1],
+    ]
+    rows += [
+        (24, leaky, None, "a"),
+        (None, corpora.prose(51, 90_000, "tuvwxyz"), "zz", "b"),
+        (25, "ö ü", "öö", "a"),
+    ]
     given = corpora.documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     given = corpora.with_clashing_columns(given, "score", "fingerprint", "findings", "token_ids")
     identified, distinct, redacted, mixed, encoded = stage_results(spark, given, tmp_path).values()
@@ -37,7 +47,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     assert ids(identified) == Counter([*range(12), 1, 23, 24, 25, None])
     assert ids(distinct) == ids(redacted) == Counter([*range(12), 24, 25, None])
-    assert [row["text"] for row in redacted if row not in distinct] == [leaky.replace(SECRET, "[REDACTED]")]
+    assert [row["text"] for row in redacted if row not in distinct] == [
+        leaky.replace(SECRET, "[REDACTED]")
+    ]
     sizes = [sum(len(row["text"].split()) for row in result) for result in (redacted, mixed)]
     assert sizes[1] == pytest.approx(1.5 * sizes[0], abs=2) and set(ids(mixed).values()) <= {1, 2}
     for result in (identified, distinct, redacted, mixed):
@@ -53,6 +65,6 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_a_run_over_the_sample(spark):
     texts = {row["text"] for row in corpora.sample_rows("documents")}
-    found = corpus_pipeline.run(spark, sample_data("sf0.001")).select("doc_id", "is_lossless").collect()
+    found = corpus_pipeline.run(spark, sample_data("sf0.001")).drop("token_ids").collect()
     assert 0.6 * len(texts) < len({row.doc_id for row in found}) <= len(texts)
     assert all(row.is_lossless for row in found)

@@ -26,7 +26,9 @@ def plain_base_spans(text):
     found = [("assign", m) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", m) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", m) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
-    return [f"{kind}:{m.start()}:{m.end()}" for kind, m in sorted(found, key=lambda f: f[1].start())]
+    return [
+        f"{kind}:{m.start()}:{m.end()}" for kind, m in sorted(found, key=lambda f: f[1].start())
+    ]
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 1000])
@@ -86,12 +88,30 @@ def test_an_empty_table(spark, tmp_path):
 
 
 def test_the_query_matches_plain_regular_expressions(spark, tmp_path):
-    pieces = ["token", "toKen", "toKen", "APIKEY", "=", " : ", '"', " ", "é", "abc", HEX[:12], "AKIA", "MADEUP01"]
+    pieces = [
+        "token",
+        "toKen",
+        "toKen",
+        "APIKEY",
+        "=",
+        " : ",
+        '"',
+        " ",
+        "é",
+        "abc",
+        HEX[:12],
+        "AKIA",
+        "MADEUP01",
+    ]
     draw = random.Random(1)
     texts = [None, *("".join(draw.choices(pieces, k=60)) for _ in range(1500))]
-    pq.write_table(corpora.table(corpora.DOCUMENTS, enumerate(texts)), tmp_path / "documents.parquet")
+    pq.write_table(
+        corpora.table(corpora.DOCUMENTS, enumerate(texts)), tmp_path / "documents.parquet"
+    )
     totals = Counter()
-    for row, text in zip(sorted(queries.secret_findings(spark, str(tmp_path)).collect()), texts, strict=True):
+    for row, text in zip(
+        sorted(queries.secret_findings(spark, str(tmp_path)).collect()), texts, strict=True
+    ):
         expected = plain_base_spans(text or "")
         kinds = Counter(span.partition(":")[0] for span in expected)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])

@@ -41,7 +41,10 @@ def test_some_mask_hides_any_bits_within_the_distance(distance):
 def test_crowded_buckets_lose_no_link(spark, distance, bucket_rows):
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(3)]
-    flips = (sum(1 << bit for bit in draw.sample(range(0, 64, 3), draw.randint(1, 5))) for _ in range(700))
+    flips = (
+        sum(1 << bit for bit in draw.sample(range(0, 64, 3), draw.randint(1, 5)))
+        for _ in range(700)
+    )
     prints = sorted({(draw.choice(centres) ^ flip) - 2**63 for flip in flips})
     given = spark.createDataFrame(pa.table({"fingerprint": prints}))
     roots = connected_components(simhash.link_fingerprints(given, distance, bucket_rows))
@@ -61,7 +64,9 @@ def test_long_chains_and_hubs_become_stars(spark):
 def test_odd_rows(spark):
     long, other = corpora.prose(1, 150_000), corpora.prose(2, 50)
     rows = [(5, None), (6, " \t\n"), (7, "Two Words"), (8, "two\x0bwords"), (9, "É"), (10, "é")]
-    rows += [(12, long), (11, long + " end"), (None, long), (13, other), (13, other), (None, "lone")]
+    rows += [
+        (12, long), (11, long + " end"), (None, long), (13, other), (13, other), (None, "lone")
+    ]
     given = corpora.with_clashing_columns(corpora.documents(spark, rows), "fingerprint")
 
     groups = simhash.near_duplicate_groups(given).collect()
@@ -82,7 +87,9 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_matches_brute_force(spark):
-    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in corpora.sample_rows("documents")}
+    prints = {
+        row["doc_id"]: plain_fingerprint(row["text"]) for row in corpora.sample_rows("documents")
+    }
     firsts = smallest_reachable(list(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2)
     expected = [(doc_id, f"{prints[doc_id]:016x}", firsts[doc_id]) for doc_id in sorted(prints)]
     assert sorted(queries.simhash_groups(spark, sample_data("sf0.001")).collect()) == expected

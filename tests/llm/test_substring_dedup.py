@@ -51,9 +51,14 @@ def test_suffixes_are_sorted_even_if_hashes_collide(base):
     found = sorter.sort(np.frombuffer(data, np.uint8), starts, ends, groups)
 
     suffixes = [data[start:end] for start, end in zip(starts, ends)]
-    expected = [0, *(i for r in (range(1, 38), range(38, 600)) for i in sorted(r, key=suffixes.__getitem__))]
+    expected = [
+        0, *(i for r in (range(1, 38), range(38, 600)) for i in sorted(r, key=suffixes.__getitem__))
+    ]
     assert found.order.tolist() == expected
-    shared = [len(os.path.commonprefix([suffixes[a], suffixes[b]])) for a, b in zip(expected, expected[1:])]
+    shared = [
+        len(os.path.commonprefix([suffixes[a], suffixes[b]]))
+        for a, b in zip(expected, expected[1:])
+    ]
     assert found.shared.tolist() == [-1, -1, *shared[1:37], -1, *shared[38:]]
     assert (sorter.base == base) == (base != 1)
 
@@ -81,8 +86,13 @@ def test_texts_full_of_chance_repeats(spark, window, group_rows):
 @pytest.mark.parametrize("group_rows", [8192, 10])
 def test_copies_boilerplate_and_periodic_texts(spark, group_rows):
     line, passage = corpora.prose(1, 12), corpora.prose(2, 60)
-    texts = [f"{corpora.prose(i, 20)} {(line, passage)[i % 2]} {corpora.prose(-i - 500, 20)}" for i in range(10, 90)]
-    texts += [texts[0]] * 30 + ["a" * 3000, "na" * 900, passage[:99], passage[:100], passage[:50], passage[50:120]]
+    texts = [
+        f"{corpora.prose(i, 20)} {(line, passage)[i % 2]} {corpora.prose(-i - 500, 20)}"
+        for i in range(10, 90)
+    ]
+    texts += [texts[0]] * 30 + [
+        "a" * 3000, "na" * 900, passage[:99], passage[:100], passage[:50], passage[50:120]
+    ]
     assert_matches_brute_force(spark, texts, 100, group_rows=group_rows)
 
 
@@ -95,7 +105,9 @@ def test_odd_rows(spark):
     first, second, third = (corpora.prose(seed, 40) for seed in range(3))
     rows = [(None, first), (9, first), (1, None), (2, ""), (3, second), (3, second)]
     rows += [(4, third + "!"), (4, third + "?")]
-    given = corpora.with_clashing_columns(corpora.documents(spark, rows), "kept", "removed", "spans")
+    given = corpora.with_clashing_columns(
+        corpora.documents(spark, rows), "kept", "removed", "spans"
+    )
     found = corpora.records(remove_repeats(given).orderBy("doc_id"))
     kept = [row["kept"].decode() for row in found]
     assert kept[:5] + kept[7:] == ["", "", "", second, second, first]

@@ -11,7 +11,9 @@ from orderlens.llm import queries, queries_sql, url_filter
 from tests.llm import corpora
 from tests.support import assert_same, sample_data
 
-RULES = pa.schema({"host": pa.string(), "path": pa.string(), "action": pa.string(), "priority": pa.int32()})
+RULES = pa.schema(
+    {"host": pa.string(), "path": pa.string(), "action": pa.string(), "priority": pa.int32()}
+)
 
 
 def rule_table(spark, rules):
@@ -39,22 +41,33 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, max_broadcast_bytes
         return draw.choice(["", "/", "/" + made_of(pieces, 1, 5)])
 
     hosts, paths = ["a", "bb", "c", ".", ".", "-"], ["x", "Y", "/", ".", "+(", "\\"]
-    rules = [(made_of([*hosts, "*"], 3, 5), path([*paths, "*"]), draw.choice(url_filter.ACTIONS)) for _ in range(150)]
+    rules = [
+        (made_of([*hosts, "*"], 3, 5), path([*paths, "*"]), draw.choice(url_filter.ACTIONS))
+        for _ in range(150)
+    ]
     rules += [("", "/x/", "block"), ("*a*", "/Y*x", "block")]
     addresses = [(made_of(hosts, 0, 7), path(paths)) for _ in range(3000)]
-    pages = corpora.pages(spark, ((i, f"http://{host}{path}") for i, (host, path) in enumerate(addresses)))
-    found = url_filter.judge_urls(pages, rule_table(spark, rules), max_broadcast_bytes=max_broadcast_bytes)
+    pages = corpora.pages(
+        spark, ((i, f"http://{host}{path}") for i, (host, path) in enumerate(addresses))
+    )
+    found = url_filter.judge_urls(
+        pages, rule_table(spark, rules), max_broadcast_bytes=max_broadcast_bytes
+    )
     expected = [plain_verdict(*address, rules) for address in addresses]
     assert [row[3:] for row in found.orderBy("page_id").collect()] == expected
     assert len({rule for _, _, rule, _ in expected}) > 40
 
 
 def test_rules_are_filed_under_their_rarest_whole_token(spark):
-    rules = [("example.com", "/en/shop", "block"), ("*ads.com", "", "block"), ("*bet*", "", "block")]
+    rules = [
+        ("example.com", "/en/shop", "block"), ("*ads.com", "", "block"), ("*bet*", "", "block")
+    ]
     tokens = ["com"] * 5 + ["example"] * 4 + ["en"] * 2 + [""] * 6
     url_tokens = spark.range(1).select(F.explode(F.lit(tokens)).alias("token"))
     index = url_filter._index(url_filter._compile(rule_table(spark, rules)), url_tokens, True)
-    assert dict(index.select("rule", "token").collect()) == {"example.com/en/shop": "en", "*ads.com": "com", "*bet*": ""}
+    assert dict(index.select("rule", "token").collect()) == {
+        "example.com/en/shop": "en", "*ads.com": "com", "*bet*": ""
+    }
 
 
 def test_odd_urls(spark):
@@ -64,8 +77,12 @@ def test_odd_urls(spark):
         "example.com/en/": ("", "", None, "allow"),
         "http://example.com": ("example.com", "", None, "allow"),
         "http://example.com?/en/": ("example.com", "", None, "allow"),
-        "HTTP://M.Example.COM/en/A?b=http://c#d": ("m.example.com", "/en/A", "example.com/en/", "block"),
-        "http://É.www.example.com/en/\n#x": ("É.www.example.com", "/en/\n", "www.example.com/en/", "allow"),
+        "HTTP://M.Example.COM/en/A?b=http://c#d": (
+            "m.example.com", "/en/A", "example.com/en/", "block"
+        ),
+        "http://É.www.example.com/en/\n#x": (
+            "É.www.example.com", "/en/\n", "www.example.com/en/", "allow"
+        ),
         "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com:80/en/": ("example.com:80", "/en/", None, "allow"),
@@ -74,17 +91,23 @@ def test_odd_urls(spark):
         "http://alphabet.org/bet": ("alphabet.org", "/bet", None, "allow"),
         f"://{long}/fr/": (long, "/fr/", "net/fr/", "block"),
     }
-    rules = rule_table(spark, [*queries.SITE_RULES, ("*^bet^*", None, "block", 1), ("NET", "/fr/", "allow")])
+    rules = rule_table(
+        spark, [*queries.SITE_RULES, ("*^bet^*", None, "block", 1), ("NET", "/fr/", "allow")]
+    )
     pages = corpora.pages(spark, [(None, url) for url in cases] * 2)
-    found = corpora.records(url_filter.judge_urls(corpora.with_clashing_columns(pages, "host", "rule", "token"), rules))
-    assert Counter((r["url"], (r["host"], r["path"], r["rule"], r["verdict"])) for r in found) == Counter([*cases.items()] * 2)
+    found = corpora.records(
+        url_filter.judge_urls(corpora.with_clashing_columns(pages, "host", "rule", "token"), rules)
+    )
+    judged = [(r["url"], (r["host"], r["path"], r["rule"], r["verdict"])) for r in found]
+    assert Counter(judged) == Counter([*cases.items()] * 2)
     assert corpora.keeps_clashing_columns(found)
 
 
 def test_empty_tables_and_unknown_actions(spark):
     pages = corpora.pages(spark, [(1, "http://a.com/")])
-    assert url_filter.judge_urls(pages, rule_table(spark, []), default="block").first().verdict == "block"
-    assert url_filter.judge_urls(pages.limit(0), rule_table(spark, queries.SITE_RULES)).collect() == []
+    rules = rule_table(spark, queries.SITE_RULES)
+    assert url_filter.judge_urls(pages, rules.limit(0), default="block").first().verdict == "block"
+    assert url_filter.judge_urls(pages.limit(0), rules).collect() == []
     with pytest.raises(ValueError, match="Actions"):
         url_filter.judge_urls(pages, rule_table(spark, [("a.com", "/", None)]))
 

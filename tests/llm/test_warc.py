@@ -27,10 +27,16 @@ def raw_record(block, *fields):
 
 
 def raw_segments(name, message=MESSAGE, total=None, digest=sha1(PAYLOAD)):
-    """Cut a message into twelve or more segments, whose edges fall inside chunks and their sizes."""
+    """Cut a message into over ten segments, whose edges fall inside chunks and their sizes."""
     blocks = [message[at : at + 8] for at in range(0, len(message), 8)]
-    first = [f"WARC-Record-ID:\r\n <{name}>", "WARC-Type: response", f"WARC-Payload-Digest: sha1:{digest}"]
-    records = [raw_record(blocks[0], *first, "Content-Type: application/http", "WARC-Segment-Number: 1")]
+    first = [
+        f"WARC-Record-ID:\r\n <{name}>",
+        "WARC-Type: response",
+        f"WARC-Payload-Digest: sha1:{digest}",
+    ]
+    records = [
+        raw_record(blocks[0], *first, "Content-Type: application/http", "WARC-Segment-Number: 1")
+    ]
     for number, block in enumerate(blocks[1:], 2):
         fields = ["WARC-Type: continuation", f"WARC-Segment-Origin-ID: <{name}>"]
         if number == len(blocks):
@@ -91,15 +97,26 @@ def test_broken_chunks_are_refused(body):
 
 def test_odd_pages_come_back_from_standard_archives(spark, tmp_path):
     tricky, long = "é\r\n\r\nWARC/1.1\r\n0\r\n\r\n\0" * 9, corpora.prose(1, 20_000)
-    rows = [(1, "http://a/\r\nX: é", tricky), (3, None, tricky), (2, "u", tricky), (None, "u", tricky)]
-    rows += [(4, "u", None), (5, "u", ""), (6, "u", long), (6, "u", long), (6, "v", long), (None, "u", "alone")]
+    rows = [
+        (1, "http://a/\r\nX: é", tricky), (3, None, tricky), (2, "u", tricky), (None, "u", tricky)
+    ]
+    rows += [
+        (4, "u", None),
+        (5, "u", ""),
+        (6, "u", long),
+        (6, "u", long),
+        (6, "v", long),
+        (None, "u", "alone"),
+    ]
     given = corpora.with_clashing_columns(corpora.pages(spark, rows), "payload", "sha1", "original")
     folder = tmp_path / "archives"
     warc.write_archives(given, str(folder), warc.Layout(1, segment_bytes=101, chunk_bytes=37))
 
     found = warc.resolve_revisits(warc.read_archives(spark, str(folder))).collect()
     references = [3, None, 3, 3, *[None] * 6]
-    assert Counter((r.page_id, r.payload, r.refers_to, r.record_type, r.status) for r in found) == Counter(
+    assert Counter(
+        (r.page_id, r.payload, r.refers_to, r.record_type, r.status) for r in found
+    ) == Counter(
         (page_id, (html or "").encode(), to, "revisit" if to else "response", "ok")
         for (page_id, _, html), to in zip(rows, references)
     )
@@ -112,19 +129,25 @@ def test_odd_pages_come_back_from_standard_archives(spark, tmp_path):
         while rest:
             member = zlib.decompressobj(31)
             record, rest = member.decompress(rest), member.unused_data
-            assert member.eof and record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+            assert member.eof and record.startswith(b"WARC/1.1\r\n") and record.endswith(
+                b"\r\n\r\n"
+            )
 
 
 def test_an_empty_table(spark, tmp_path):
-    warc.write_archives(corpora.pages(spark, []), str(tmp_path / "archives"))
-    assert warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "archives"))).collect() == []
+    folder = str(tmp_path / "archives")
+    warc.write_archives(corpora.pages(spark, []), folder)
+    assert warc.resolve_revisits(warc.read_archives(spark, folder)).collect() == []
 
 
 def test_the_query_describes_every_page(spark):
-    payloads = {row["page_id"]: row["html"].encode() for row in corpora.sample_rows("pages", "sf0.01")}
+    payloads = {
+        row["page_id"]: row["html"].encode() for row in corpora.sample_rows("pages", "sf0.01")
+    }
     last = {payload: page_id for page_id, payload in sorted(payloads.items())}
     expected = [
-        (page_id, len(payload), sha1(payload), *(("response", None) if last[payload] == page_id else ("revisit", last[payload])))
+        (page_id, len(payload), sha1(payload))
+        + (("response", None) if last[payload] == page_id else ("revisit", last[payload]))
         for page_id, payload in sorted(payloads.items())
     ]
     found = queries.warc_round_trip(spark, sample_data("sf0.01")).collect()
