@@ -19,7 +19,7 @@ def tokens(text: Column | str) -> Column:
 
 
 def leading_text(text: str, max_tokens: int) -> Column:
-    """Return the named text as it is written, but cut after ``max_tokens`` tokens if it has more."""
+    """Return the named text as it is written, cut after ``max_tokens`` tokens if it has more."""
     rest = F.get(F.split(text, _TOKEN_AS_WRITTEN, max_tokens + 1), max_tokens)
     # A token has two characters or more, so most texts need no splitting to be let through.
     too_long = (F.length(text) > 2 * max_tokens) & rest.rlike(_TOKEN_AS_WRITTEN)

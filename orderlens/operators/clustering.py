@@ -86,9 +86,10 @@ def summarise(points: DataFrame, width: int, cell: Sequence[str]) -> Summary:
 
 
 def summarise_around_points(points: DataFrame, width: int, n_cells: int) -> Summary:
-    """Sum up all points by the nearest of ``n_cells`` of them; a grid would not do in many dimensions.
+    """Sum up all points by the nearest of ``n_cells`` of them.
 
-    These are drawn by a hash of their coordinates, with better odds for often repeated ones.
+    Unlike a grid, this works in many dimensions. The cells' points are drawn by a hash of their
+    coordinates, with better odds for often repeated ones.
     """
     lot = F.expr("-ln((pmod(xxhash64(point), 1e15d) + 1) / 1e15d) / pow(count, 2)")
     drawn = points.groupBy("point").count().orderBy(lot, "point").limit(n_cells).toArrow()

@@ -97,7 +97,7 @@ class WordVectorEncoder:
     """A sentence encoder from a ``table`` of unique lower-case words and their vectors.
 
     A text's point is the direction of the sum of its tokens' vectors, so translations and spelling
-    variants that the table puts together stay together. The table is joined, and may be of any size.
+    variants that the table puts together stay together. It is joined, and may be of any size.
     """
 
     table: DataFrame

@@ -239,12 +239,13 @@ def moves_between_sellers(pairs: DataFrame, visits: DataFrame) -> DataFrame:
     )
     small = buyers.withColumnRenamed("own", "small")
     large = buyers.withColumnRenamed("own", "large")
+    by_small_seller = pairs.selectExpr("pair", "pair[0] AS seller_id")
 
     def day_before(first: str, second: str) -> str:
         return f"date(array_max(filter({first}.times, time -> time < {second}.last)))"
 
     return (
-        lookup(small, pairs.selectExpr("pair", "pair[0] AS seller_id"), "seller_id", "inner", visits)
+        lookup(small, by_small_seller, "seller_id", "inner", like=visits)
         .withColumn("seller_id", F.expr("pair[1]"))
         .join(large, ["seller_id", PERSON])
         .selectExpr(

@@ -61,9 +61,10 @@ class ByCentres:
             together = sizes + sizes[cell]
             loss = sizes * sizes[cell] / together * squared_lengths(means - means[cell])
             directions = unit_rows(means)
-            distinct = (directions @ directions[cell] < self.min_cosine) | (loss > self.max_loss * variance)
-            distinct |= together > self.max_share * total
-            costs = loss + unwanted * (distinct & (np.minimum(sizes, sizes[cell]) >= MIN_TOPIC_SIZE))
+            distinct = directions @ directions[cell] < self.min_cosine
+            distinct |= (loss > self.max_loss * variance) | (together > self.max_share * total)
+            distinct &= np.minimum(sizes, sizes[cell]) >= MIN_TOPIC_SIZE
+            costs = loss + unwanted * distinct
             costs[sizes == 0] = costs[cell] = np.inf
             return costs
 

@@ -76,7 +76,8 @@ class TopicModel:
         if encoder is None:
             terms, vectors = columns("terms")
             encoder = LatentEncoder(terms, to_matrix(vectors, width))
-        return cls(encoder, TopicMap(to_matrix(centres, width), groups.to_numpy(), reach[0].as_py()))
+        topics = TopicMap(to_matrix(centres, width), groups.to_numpy(), reach[0].as_py())
+        return cls(encoder, topics)
 
 
 class LearnedTopics(NamedTuple):
@@ -105,7 +106,8 @@ def learn_topics(
     texts = scratch_table(texts if encoder else texts.withColumn("terms", hashed_terms(COMMENT)))
     comments, n_texts = texts.select("order_id", COMMENT), texts.count()
     if n_texts <= TOO_FEW_REVIEWS:
-        return LearnedTopics(None, comments.selectExpr("*", "0 AS topic", "0d AS distance").limit(0))
+        no_rows = comments.selectExpr("*", "0d AS distance", "0 AS topic").limit(0)
+        return LearnedTopics(None, no_rows)
 
     if encoder:
         encoded = encoder(texts, COMMENT)

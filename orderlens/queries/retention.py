@@ -113,5 +113,6 @@ def _scored_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def _observed_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the reviews first and join them last, so that no text goes through the history."""
     observed = repeats.observed_orders(load_orders(spark, data_dir, persons=True))
-    verdicts = ("order_id", "review_score", "model_sentiment")
-    return observed.join(_scored_latest_reviews(spark, data_dir).select(*verdicts), "order_id", "left")
+    scored = _scored_latest_reviews(spark, data_dir)
+    verdicts = scored.select("order_id", "review_score", "model_sentiment")
+    return observed.join(verdicts, "order_id", "left")

@@ -11,7 +11,7 @@ from orderlens.sources.versions import Version, VersionedFolder
 
 
 def stored_in_buckets(rows: DataFrame, key: str, location: str) -> DataFrame:
-    """Return the table at ``location``, bucketed by ``key``. If there is none, store the rows there.
+    """Return the table at ``location``, bucketed by ``key``; if there is none, store the rows.
 
     It keeps the number of buckets that the session had as shuffle partitions when it was written.
     """

@@ -16,7 +16,7 @@ class KeyedTable:
 
     A merge writes only what changed, so its cost does not grow with the table. Reading takes the
     newest row of each key. After ``max_merges`` merges the rows are written out in full again.
-    Each full copy begins a numbered generation, and only the newest is ever listed to read or merge.
+    Each full copy begins a numbered generation, and reads and merges list only the newest.
 
     A write may carry a tag, which is committed together with its rows. A job that restarts looks at
     ``last_tag`` or ``tags`` to see which of its steps took effect.

@@ -125,5 +125,5 @@ class Warehouse:
             if self.spark.catalog.tableExists(table):
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
             else:
-                columns = ddl(TABLES[name])
-                self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {location}")
+                layout = f"({ddl(TABLES[name])}) USING parquet"
+                self.spark.sql(f"CREATE TABLE {table} {layout} LOCATION {location}")

@@ -29,7 +29,9 @@ def test_only_real_iso_times_parse(spark):
 def test_a_declared_format_must_fit_exactly(spark):
     valid = {"04/11/2018 00:30": datetime(2018, 11, 4, 0, 30)}
     invalid = [None, "", "4/11/2018 00:30", "30/02/2022 10:00", "01/01/2022 24:00", "2022-01-01"]
-    check(spark, "string", times.parse_time("x", "dd/MM/yyyy HH:mm"), valid | dict.fromkeys(invalid))
+    check(
+        spark, "string", times.parse_time("x", "dd/MM/yyyy HH:mm"), valid | dict.fromkeys(invalid)
+    )
 
     valid = {"2022-05-10T10:15:59.000120": datetime(2022, 5, 10, 10, 15, 59, 120)}
     invalid = ["2022-05-10T10:15:59.12", "2022-05-10T10:15:60.000000", "2022-05-10T10:15:59,000120"]

@@ -112,7 +112,8 @@ def test_leads_that_share_two_large_sellers_are_not_paired_with_their_orders(lar
         f"make_timestamp_ntz(2022, 1, int(1 + id % 2), 9, 0, 0) AS {PURCHASED}",
         f"{PURCHASED} AS {DELIVERED}",
     )
-    items, find_moves, moves = orders.select("order_id", "seller_id"), leads.moves_between_sellers, []
+    items = orders.select("order_id", "seller_id")
+    find_moves, moves = leads.moves_between_sellers, []
 
     def recorded(*tables):
         moves.append(find_moves(*tables))

@@ -77,7 +77,9 @@ def test_a_complaint_after_token_512_reaches_the_whole_text_queries(spark, tmp_p
     tables = {
         "raw_orders": [*orders, {"order_id": "latest", PURCHASED: "2022-12-01"}],
         "raw_customers": [{"customer_id": i, PERSON: i} for i in ids],
-        "raw_reviews": [{"review_id": i, "order_id": i, COMMENT: "xx " * 512 + "atraso"} for i in ids],
+        "raw_reviews": [
+            {"review_id": i, "order_id": i, COMMENT: "xx " * 512 + "atraso"} for i in ids
+        ],
         "sentiment_lexicon": [{"word": "atraso", "polarity": -1}],
     }
     folder = write_exports(tmp_path, tables)

@@ -104,7 +104,9 @@ def test_no_table_is_replaced_if_one_cannot_be_written(spark, tmp_path):
 
 
 @pytest.mark.parametrize("files_before_crash", [0, 1, 2])
-def test_a_crash_during_a_commit_leaves_the_old_state_or_the_new(spark, tmp_path, files_before_crash):
+def test_a_crash_during_a_commit_leaves_the_old_state_or_the_new(
+    spark, tmp_path, files_before_crash
+):
     warehouse, create = Warehouse(spark, tmp_path), Files.create
 
     def tables(n_rows):

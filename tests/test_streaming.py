@@ -116,8 +116,11 @@ def test_a_small_batch_touches_only_its_own_orders(spark, tmp_path):
         write_export(tmp_path / "landing" / f"{number}.parquet", "order_updates", [change])
         query = job.start(stream_export(spark, tmp_path / "landing", "order_updates"))
         query.awaitTermination()
-    assert query.lastProgress.numInputRows == query.lastProgress.stateOperators[0].numRowsUpdated == 1
-    assert [row[:2] for row in tuples(job.current())] == [(date(2022, 1, 1), 298), (date(2022, 2, 1), 2)]
+    progress = query.lastProgress
+    assert progress.numInputRows == progress.stateOperators[0].numRowsUpdated == 1
+    assert [row[:2] for row in tuples(job.current())] == [
+        (date(2022, 1, 1), 298), (date(2022, 2, 1), 2)
+    ]
 
 
 def test_no_batch_shuffles_customers_or_payments(spark, awkward_dir, tmp_path):

@@ -121,11 +121,11 @@ def test_planted_topics_are_recovered(spark):
 def themed_reviews(spark, n_themes, n_words, n_reviews, length, suffix="", more_texts=()):
     """Make reviews whose ids begin with their theme, each of which has words of its own."""
     rng = random.Random(5)
-    texts = {
-        f"{theme}-{i}": " ".join(f"t{theme}w{w}" for w in rng.sample(range(n_words), length)) + suffix
-        for theme in range(n_themes)
-        for i in range(n_reviews)
-    }
+
+    def text_on(theme):
+        return " ".join(f"t{theme}w{word}" for word in rng.sample(range(n_words), length)) + suffix
+
+    texts = {f"{theme}-{i}": text_on(theme) for theme in range(n_themes) for i in range(n_reviews)}
     texts |= {f"more-{i}": text for i, text in enumerate(more_texts)}
     return spark.createDataFrame(pa.table({"order_id": list(texts), COMMENT: list(texts.values())}))
 
@@ -170,10 +170,15 @@ def test_new_complaints_cohere_with_the_old_ones_of_their_topic(spark):
     assert rows.groupby(COMMENT).topic.nunique().max() == 1 and (new.topic == -1).mean() <= 0.6
 
     def shared_and_pairs(*sides):
-        ones, others = (Counter(w for t in side[COMMENT] for w in set(words_of(t))) for side in sides)
+        ones, others = (
+            Counter(w for t in side[COMMENT] for w in set(words_of(t))) for side in sides
+        )
         return sum(n * others[word] for word, n in ones.items()), math.prod(map(len, sides))
 
-    within = [shared_and_pairs(old[old.topic == t], new[new.topic == t]) for t in range(old.topic.max() + 1)]
+    within = [
+        shared_and_pairs(old[old.topic == t], new[new.topic == t])
+        for t in range(old.topic.max() + 1)
+    ]
     assert truediv(*map(sum, zip(*within))) >= 1.3 * truediv(*shared_and_pairs(old, new))
 
     too_early = complaints.apply_saved_topics(spark, sample_data("sf0.001"), date(2021, 2, 1))

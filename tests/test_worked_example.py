@@ -13,7 +13,7 @@ from tests.support import tuples, write_exports
 DAY = 86_400
 JAN, FEB, APR = date(2022, 1, 1), date(2022, 2, 1), date(2022, 4, 1)
 
-# Status and the five times, in 2022. Ana is back after exactly 90 days, Bia after 91, Caio after 12.
+# Status and the five times, in 2022. Ana is back after 90 days, Bia after 91 and Caio after 12.
 ORDERS = {
     "ana1": ("delivered", "01-01", "01-02", "01-03", "01-11", "01-10"),
     "ana2": ("delivered", "04-01", "04-01", "04-02", "04-05 23:00:00", "04-05"),
@@ -113,7 +113,9 @@ EXPECTED = {
         ("purchased", "created", 2, 2 / 8, 0, None),
     ],
     "review_score_by_lateness": [(-6, 1, 2, 1), (0, 2, 3.5, 0.5), (1, 1, 1, 1)],
-    "cohort_revenue": [(JAN, 0, 3, 150, 150, 50), (JAN, 1, 1, 10, 160, 160 / 3), (JAN, 3, 2, 50, 210, 70)],
+    "cohort_revenue": [
+        (JAN, 0, 3, 150, 150, 50), (JAN, 1, 1, 10, 160, 160 / 3), (JAN, 3, 2, 50, 210, 70)
+    ],
     "repeat_purchase_by_theme": [
         ("delivery", 2, 1, 1 / 2, 1 / 4, 0.5),
         ("packaging", 2, 1, 1 / 2, 1 / 4, 0.5),
@@ -126,14 +128,24 @@ EXPECTED = {
         ("positive", "on_time", 1, 1, 0, 0),
         ("none", "on_time", 1, 1, 1, 1),
     ],
-    "repeat_purchase_survival": [("late", 90, 1, 1, 0), ("on_time", 12, 2, 1, 0.5), ("on_time", 91, 1, 1, 0)],
+    "repeat_purchase_survival": [
+        ("late", 90, 1, 1, 0), ("on_time", 12, 2, 1, 0.5), ("on_time", 91, 1, 1, 0)
+    ],
     "repeat_loss_from_late_delivery": [(4, 2, 1, 1, 0.5, -0.25)],
-    "synthesis_report": [("delivered", "none", 2, 1, 50, 1, 0), ("late", "delivery", 1, 1, 100, 0.5, -0.5)],
-    "lead_conversion_by_origin": [("paid", 3, 2, 2 / 3, 50), (None, 1, 1, 1, None), ("unknown", 1, 0, 0, None)],
+    "synthesis_report": [
+        ("delivered", "none", 2, 1, 50, 1, 0), ("late", "delivery", 1, 1, 100, 0.5, -0.5)
+    ],
+    "lead_conversion_by_origin": [
+        ("paid", 3, 2, 2 / 3, 50), (None, 1, 1, 1, None), ("unknown", 1, 0, 0, None)
+    ],
     "lead_time_to_convert": [("home", None, 2, 55, 50, 60)],
     "lead_cohort_conversion": [(JAN, 0, 3, 0, 0), (JAN, 2, 3, 1, 1 / 3), (FEB, 0, 1, 0, 0)],
-    "top_landing_pages": [("paid", 1, "B", 1, 1, 1), ("paid", 2, "A", 2, 1, 0.5), (None, 1, "A", 1, 1, 1)],
-    "lead_to_repeat_funnel": [("paid", 3, 2, 1, 1, 0), (None, 1, 1, 1, 1, 1), ("unknown", 1, 0, 0, 0, 0)],
+    "top_landing_pages": [
+        ("paid", 1, "B", 1, 1, 1), ("paid", 2, "A", 2, 1, 0.5), (None, 1, "A", 1, 1, 1)
+    ],
+    "lead_to_repeat_funnel": [
+        ("paid", 3, 2, 1, 1, 0), (None, 1, 1, 1, 1, 1), ("unknown", 1, 0, 0, 0, 0)
+    ],
     "complaint_themes": [
         ("ana1", "delivery", 2),
         ("ana1", "packaging", 1),
@@ -168,7 +180,9 @@ EXPECTED = {
         ("ana2", "hidden_complaint", 5, 2, 3, 0.75, "caixa é ruim"),
         ("bia1", "hidden_praise", 2, 4, -2, 0.75, "bom na entrega"),
     ],
-    "rfm_quintile_scores": [("ana", 2, 1, 4, "214"), ("bia", 4, 1, 1, "411"), ("caio", 1, 1, 1, "111")],
+    "rfm_quintile_scores": [
+        ("ana", 2, 1, 4, "214"), ("bia", 4, 1, 1, "411"), ("caio", 1, 1, 1, "111")
+    ],
 }
 
 
@@ -184,7 +198,9 @@ def folder(tmp_path_factory):
     }
     buyers = [key for key in ("ana1", *ORDERS) if key[-1].isdigit()]
     tables["raw_customers"] = [{"customer_id": key, PERSON: key[:-1]} for key in buyers]
-    tables["raw_payments"] = [{"order_id": key, "payment_value": paid} for key, paid in PAYMENTS.items()]
+    tables["raw_payments"] = [
+        {"order_id": key, "payment_value": paid} for key, paid in PAYMENTS.items()
+    ]
     tables["raw_reviews"] = [
         {"review_id": key, "order_id": key, "review_score": score, COMMENT: comment}
         for key, (score, comment) in REVIEWS.items()
