@@ -130,11 +130,10 @@ def dim_seller(sellers: DataFrame) -> DataFrame:
 
 def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Add the English ``product_category``, null if untranslated. A null name matches a null."""
-    names = translation.selectExpr(
-        "product_category_name AS original", "product_category_name_english AS product_category"
-    )
-    same_name = F.expr("product_category_name <=> original")
-    return products.join(names, same_name, "left").drop("original")
+    # Arrays that hold a null are equal, unlike nulls themselves.
+    key = "array(product_category_name) AS original"
+    names = translation.selectExpr(key, "product_category_name_english AS product_category")
+    return lookup(products.selectExpr("*", key), names, "original").drop("original")
 
 
 def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:

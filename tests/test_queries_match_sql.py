@@ -13,6 +13,7 @@ USES_PYTHON = {"score_texts"}
 SPLITS_HOT_KEYS = (
     "fact_marketing_funnel",
     "fact_order_items",
+    "translate_categories",
     "refused_order_changes",
     "funnel_by_state_month",
     "seller_scorecard",
