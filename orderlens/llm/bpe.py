@@ -7,14 +7,15 @@ are encoded where they lie, without a shuffle, and each distinct word of a slice
 import json
 import os
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm import characters
+from orderlens.llm import characters, vocabularies
 from orderlens.llm.arrays import binary_array, byte_view, list_array, list_lengths, offsets_of
 from orderlens.llm.rows import batch_function, broadcast_model, with_fields
 from orderlens.llm.token_automaton import Merge, TokenAutomaton
@@ -24,40 +25,30 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # The endings that form a word of their own with the apostrophe before them.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
-# Vocabulary files write these bytes as themselves, and the others as the characters from U+0100 on.
-_PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
 
 class Tokenizer:
-    """A byte-level BPE tokenizer, described in the JSON format of the ``tokenizers`` library.
-
-    Added tokens are recognised in the text, and none are inserted. Truncation and padding are not
-    applied. Descriptions with any other setting that would change the tokens are refused.
-    """
-
-    def __init__(self, description: Mapping):
-        _check_supported(description)
-        ids = description["model"]["vocab"]
-        literals = {token["id"]: token["content"].encode() for token in description["added_tokens"]}
-        unprintable = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
-        to_bytes = dict(enumerate(unprintable, 0x100))
-        vocabulary = {
-            token: written.translate(to_bytes).encode("latin-1")
-            for written, token in ids.items()
-            if token not in literals or len(written) == 1
-        }
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in description["model"]["merges"])
-        merges = [Merge(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+    """A byte-level BPE tokenizer. Its ``literals`` are recognised in a text, but never inserted."""
+
+    def __init__(
+        self,
+        vocabulary: Mapping[int, bytes],
+        merges: Sequence[Merge],
+        literals: Mapping[int, bytes],
+    ):
         self.automaton = TokenAutomaton(vocabulary, merges, literals)
         longest_first = sorted(literals.values(), key=len, reverse=True)
         self._literal = re.compile(b"|".join(map(re.escape, longest_first))) if literals else None
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "Tokenizer":
-        """Load a description, by default ``DEFAULT_VOCABULARY`` in the folder ``TOKENIZER_DIR``."""
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        with open(path, encoding="utf-8") as file:
-            return cls(json.load(file))
+        """Load a ``tokenizers`` description or a ``.tiktoken`` file of ranks.
+
+        The default is ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names.
+        """
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        if file.suffix == ".tiktoken":
+            return cls(*vocabularies.from_ranks(file.read_bytes().splitlines()))
+        return cls(*vocabularies.from_description(json.loads(file.read_bytes())))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = byte_view(texts)
@@ -156,22 +147,3 @@ def _word_edges(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         edges[found] = False
         edges[found + len(ending)] = True
     return edges
-
-
-def _check_supported(description: Mapping) -> None:
-    model, splitter = description["model"], description.get("pre_tokenizer") or {}
-    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    unsupported = {
-        "a model other than BPE": model.get("type", "BPE") != "BPE",
-        "a normalizer": description.get("normalizer"),
-        "a pre-tokenizer other than ByteLevel": splitter.get("type") != "ByteLevel",
-        "add_prefix_space": splitter.get("add_prefix_space"),
-        "use_regex switched off": not splitter.get("use_regex", True),
-        **{option: model.get(option) for option in model_options},
-        **{
-            option: any(token.get(option) for token in description["added_tokens"])
-            for option in ("single_word", "lstrip", "rstrip")
-        },
-    }
-    if found := [what for what, is_used in unsupported.items() if is_used]:
-        raise ValueError(f"Only plain byte-level BPE is supported, not {', '.join(found)}.")

@@ -1,3 +1,4 @@
+import base64
 import hashlib
 import json
 import os
@@ -7,11 +8,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlens.llm import bpe, queries
+from orderlens.llm import bpe, queries, vocabularies
 from orderlens.llm.arrays import byte_view
 from orderlens.llm.token_automaton import Merge, TokenAutomaton
 from tests.llm import corpora
@@ -96,10 +98,22 @@ def test_characters_of_all_scripts_are_encoded_as_by_the_library(tokenizer, libr
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
+def test_a_file_of_ranks_gives_the_tokens_of_its_own_library():
+    path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    entries = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    library = tiktoken.Encoding("ranks", pat_str=words, mergeable_ranks=ranks, special_tokens={})
+    texts = [row["text"] for row in corpora.sample_rows("documents")]
+    texts.append(b"".join(ranks).decode(errors="ignore"))
+    found = bpe.Tokenizer.from_file(path).encode(pa.array(texts))
+    assert found.to_pylist() == list(map(library.encode_ordinary, texts))
+
+
 def test_unsupported_descriptions_and_misordered_merges_are_refused(vocabulary_file):
     description = json.loads(vocabulary_file.read_text(encoding="utf-8"))
     with pytest.raises(ValueError, match="normalizer"):
-        bpe.Tokenizer({**description, "normalizer": {"type": "NFC"}})
+        vocabularies.from_description({**description, "normalizer": {"type": "NFC"}})
     with pytest.raises(ValueError, match="before a merge makes it"):
         TokenAutomaton(
             {**BYTES, 256: b"ab", 257: b"abc"}, [Merge(256, 99, 257), Merge(97, 98, 256)], {}
