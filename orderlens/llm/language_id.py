@@ -7,7 +7,6 @@ each. Any other word is scored by the mean over its longest known n-grams.
 The model is counted from a sample of bounded size and broadcast, so prediction needs no shuffle.
 """
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -31,6 +30,9 @@ from orderlens.llm.rows import SLICE_BYTES, batch_function, broadcast_model, wit
 
 UNDETERMINED = "und"
 
+# Each language brings at least one text into the model, so more labels than this are refused.
+MAX_LANGUAGES = 1000
+
 # The ``order`` of whole words; that of an n-gram is its length.
 _WORDS = 0
 
@@ -180,9 +182,11 @@ def _sample(rows: DataFrame, sample_bytes: int) -> tuple[tuple[str, ...], DataFr
     lot = F.shiftrightunsigned(F.xxhash64("text"), 1)
     rows = rows.withColumns({"lot": lot, "tier": F.floor(16 * F.log2(lot + 1.0))})
     distinct = rows.select("name", "tier", "lot", F.octet_length("text").alias("size")).distinct()
-    tiers = defaultdict(list)
-    for name, tier, size in sorted(distinct.groupBy("name", "tier").sum("size").collect()):
-        tiers[name].append((tier, size))
+    by_tier = distinct.groupBy("name", "tier").agg(F.sum("size").alias("size"))
+    in_order = F.sort_array(F.collect_list(F.array("tier", "size")))
+    tiers = dict(sorted(by_tier.groupBy("name").agg(in_order).take(MAX_LANGUAGES + 1)))
+    if len(tiers) > MAX_LANGUAGES:
+        raise ValueError(f"A model can tell at most {MAX_LANGUAGES:,} languages apart.")
     last_tiers = []
     for numbers, sizes in (np.array(own).T for own in tiers.values()):
         fitting = np.count_nonzero(sizes.cumsum() <= sample_bytes / len(tiers))

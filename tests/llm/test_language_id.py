@@ -36,7 +36,7 @@ def plain_prediction(text):
                 break
         unseen = 0.1 / max(own.total() for own in counts.values())
         for name, own in counts.items():
-            sums[name] += sum(math.log(own[f] / own.total() or unseen) for f in known) / len(known)
+            sums[name] += sum(math.log(own[f] / own.total() or unseen) / len(known) for f in known)
     [(best, top)] = sums.most_common(1)
     damping = math.sqrt(len(features(text, 0)))
     return best, pytest.approx(1 / sum(math.exp((s - top) / damping) for s in sums.values()), 1e-5)
