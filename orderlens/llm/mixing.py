@@ -203,7 +203,8 @@ def _slots(spark: SparkSession, schedule: Schedule) -> DataFrame:
             for span in batch["id"].to_pylist():
                 yield from schedule.slots(span)
 
-    return spark.range(schedule.n_spans).mapInArrow(draw_slots, SLOTS)
+    # The planner takes the slots to be as few as the spans, and would broadcast them.
+    return spark.range(schedule.n_spans).mapInArrow(draw_slots, SLOTS).hint("merge")
 
 
 def _pieces(placed: DataFrame, slots: DataFrame, block_tokens: int) -> DataFrame:
