@@ -2,8 +2,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderlens import cli
-from orderlens.queries.catalog import all_queries
+from orderlens.queries.catalog import all_queries, duckdb_sql
+from orderlens.queries.inputs import scratch_warehouse
+from orderlens.queries.sentiment import reviews_with_sentiment
+from orderlens.queries.warehouse import dim_customer
 from orderlens.queries.warehouse_sql import DIM_SELLER_SQL
+from orderlens.schemas import RESULTS
+from orderlens.sources.csv_files import read_written_csv
+from orderlens.sources.results import ResultFolder
 from orderlens.sources.warehouse import Warehouse
 from tests.support import assert_same, fact, run_sql, write_export
 from tests.tiny_models import write_model
@@ -33,6 +39,18 @@ def test_published_changes_can_be_queried(spark, awkward_dir, tmp_path, capsys):
     assert "[n0, n1, n2, n3]" in capsys.readouterr().out
 
 
+def test_the_synthesis_is_published_from_stored_results(spark, awkward_dir, tmp_path):
+    results, customers = ResultFolder(spark, tmp_path), dim_customer(spark, awkward_dir)
+    warehouse = scratch_warehouse(spark, awkward_dir, dim_customer=customers)
+    results.write("reviews_with_sentiment", reviews_with_sentiment(spark, awkward_dir))
+    where = f"--results={tmp_path}"
+    assert cli.main(["synthesize", f"--warehouse={warehouse.location}", where]) == 0
+    assert cli.main(["publish", where]) == 0
+    for name in ("repeat_purchase_by_theme", "complaints_by_funnel_exit"):
+        published = read_written_csv(spark, results.published_path(name), RESULTS[name])
+        assert_same(published, run_sql(awkward_dir, duckdb_sql(all_queries()[name])))
+
+
 def test_rescoring_starts_from_an_empty_store(spark, awkward_dir, tmp_path, capsys):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     warehouse.replace({"fact_orders": fact(spark, [{"review_comment_message": "bom"}])})
