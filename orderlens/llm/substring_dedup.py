@@ -172,13 +172,13 @@ def _fragment_rows(
 ) -> pa.RecordBatch:
     """Return a row per fragment, where ``lead`` counts the bytes before the anchor.
 
-    Periodic text has a fragment per period. There, each run of fragments that echo the one before
-    them becomes a single row without bytes, which is a repeat for certain.
+    Periodic text has a fragment per period. There, each run of fragments that touch and equal the
+    one before them becomes a single row without bytes, which is a repeat for certain.
     """
     contents = substrings(data, found.start, found.end - found.start)
     echoes = np.zeros(len(contents), bool)
     echoes[1:] = pc.equal(contents[1:], contents[:-1]).to_numpy(zero_copy_only=False)
-    echoes[1:] &= found.text[1:] == found.text[:-1]
+    echoes[1:] &= (found.text[1:] == found.text[:-1]) & (found.start[1:] <= found.end[:-1])
     runs = run_offsets(np.where(echoes, -1, np.arange(len(echoes))))
     firsts, lasts = runs[:-1], runs[1:] - 1
     text = found.text[firsts]

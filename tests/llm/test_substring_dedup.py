@@ -96,6 +96,10 @@ def test_copies_boilerplate_and_periodic_texts(spark, group_rows):
     assert_matches_brute_force(spark, texts, 100, group_rows=group_rows)
 
 
+def test_what_lies_between_equal_fragments_stays(spark):
+    assert_matches_brute_force(spark, ["aWaXaYaaaZ"], 1)
+
+
 def test_repeats_far_into_a_very_long_text(spark):
     long = corpora.prose(5, 60_000)
     assert_matches_brute_force(spark, [long + long[70_000:70_400], long[300_000:300_150]], 100)
