@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.llm.arrays import text_slices
 
@@ -65,8 +66,11 @@ def row_key(rows: DataFrame, id_column: str, text_column: str) -> Column:
     out of a generator, as the planner's work on an expression of all columns doubles with each.
     """
     others = F.to_json(F.struct(*columns_but(rows, text_column)))
-    tag = F.xxhash64(text_column, others).alias("tag")
-    return F.explode(F.array(F.struct(F.col(id_column).alias("id"), tag)))
+    id_type = rows.select(id_column).schema[0].dataType
+    # With the type that a stored key is read back as, a join needs no cast and so no new shuffle.
+    stored_type = StructType().add("id", id_type).add("tag", "long")
+    key = F.struct(id_column, F.xxhash64(text_column, others)).cast(stored_type)
+    return F.explode(F.array(key))
 
 
 def distinct_by_key(rows: DataFrame, key: Column) -> DataFrame:

@@ -15,9 +15,8 @@ def numbered_words(doc_id, size):
 
 
 def test_excess_is_shared_again_until_no_target_is_above_its_cap():
-    assert capped_targets([10, 40, 100, 100, 5], [3, 2, 1, 2, 0], 310, 2).tolist() == [
-        20, 80, 70, 140, 0
-    ]
+    targets = capped_targets([10, 40, 100, 100, 5], [3, 2, 1, 2, 0], 310, 2)
+    assert targets.tolist() == [20, 80, 70, 140, 0]
     assert capped_targets([10, 0], [1, 1], 100, 2).tolist() == [20, 0]
 
 
@@ -46,9 +45,8 @@ def test_spans_fill_every_slot_and_use_each_block_once_per_epoch():
     assert schedule.span_shards > 1
     assert sorted(3 * row["shard"] + row["slot"] for row in slots) == list(range(len(slots)))
     assert len({(row["source_no"], row["epoch"], row["block"]) for row in slots}) == len(slots)
-    assert [sum(r["length"] for r in slots if r["source_no"] == n) for n in range(3)] == [
-        2006, 0, 621
-    ]
+    taken = [sum(row["length"] for row in slots if row["source_no"] == n) for n in range(3)]
+    assert taken == [2006, 0, 621]
 
 
 def test_blocks_documents_and_usage_tell_the_same_mix(spark):

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -68,3 +69,15 @@ def test_a_run_over_the_sample(spark):
     found = corpus_pipeline.run(spark, sample_data("sf0.001")).drop("token_ids").collect()
     assert 0.6 * len(texts) < len({row.doc_id for row in found}) <= len(texts)
     assert all(row.is_lossless for row in found)
+
+
+@pytest.mark.parametrize(
+    "stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources]
+)
+def test_texts_are_shuffled_once_however_large_the_corpus(spark, stage):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    result = stage(session, corpora.documents(session, [(1, "one"), (2, "two")]), "")
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # One exchange moves the texts and the other the decisions on them.
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?key#\d+(?: as|, \d)", plan)) == 2
