@@ -10,6 +10,7 @@ exact neighbours of a sample of bounded size.
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from orderlens.llm.cross_polytope import HashTables, rescaled
 from orderlens.llm.vector_search import matrix, search_tiles
 from orderlens.sources.scratch import scratch_table
 
+_TABLES_AT_ONCE = 4
 _ROTATIONS_AT_ONCE = 1024
 _QUERIES_AT_ONCE = 64
 
@@ -57,9 +59,11 @@ class CosineIndex:
         self._id_column, self._vector_column = id_column, vector_column
         self._recall, self._sample_rows, self._tile_rows = recall, sample_rows, tile_rows
         points = self._usable(data)
-        self._count, self._width = vector_search.count_and_width(points)
+        # Counting takes only the ids through the shuffle.
+        self._count = points.count()
+        (width,) = data.agg(F.max(F.size(vector_column))).first()
         bits = (self._count // bucket_rows).bit_length()
-        self._tables = HashTables(self._width, n_tables, bits, seed)
+        self._tables = HashTables(width or 1, n_tables, bits, seed)
         blocks_per_table = math.ceil(1.25 * self._count / tile_rows) or 1
         self._n_blocks = n_tables * min(blocks_per_table, vector_search.MAX_BLOCKS // n_tables)
         self._points = scratch_table(_with_buckets(points, self._tables))
@@ -71,11 +75,9 @@ class CosineIndex:
         few rows is compared with all rows, so it falls short only if the index does.
         """
         vector_search.require_positive(k=k)
-        queries = self._usable(queries)
-        entries = self._points.select("id", "vector", F.explode("buckets").alias("bucket"))
-        members = entries.withColumn("block", F.col("bucket") % self._n_blocks)
-        visitors = _probes(queries, self._tables, self._threshold(k), self._n_blocks)
-        matches = self._rerank(members, scratch_table(visitors), k)
+        queries = scratch_table(self._usable(queries))
+        visitors = scratch_table(_probes(queries, self._tables, self._threshold(k), self._n_blocks))
+        matches = reduce(DataFrame.union, self._search_in_passes(visitors, k))
         # A row may be found in several tables.
         distinct = matches.repartition("query_id").dropDuplicates(["query_id", "id"])
         found = scratch_table(vector_search.top_k(distinct, k))
@@ -95,8 +97,16 @@ class CosineIndex:
 
     def _usable(self, rows: DataFrame) -> DataFrame:
         directed = rows.where(F.exists(self._vector_column, lambda x: x != 0))
-        points = vector_search.usable_vectors(directed, self._id_column, self._vector_column)
-        return scratch_table(points)
+        return vector_search.usable_vectors(directed, self._id_column, self._vector_column)
+
+    def _search_in_passes(self, visitors: DataFrame, k: int) -> Iterator[DataFrame]:
+        """Search a few tables at a time, as each needs its own shuffled copy of the vectors."""
+        entries = self._points.select("id", "vector", F.explode("buckets").alias("bucket"))
+        members = entries.withColumn("block", F.col("bucket") % self._n_blocks)
+        table = F.col("block") % self._tables.n_tables
+        for first in range(0, self._tables.n_tables, _TABLES_AT_ONCE):
+            is_due = table.between(first, first + _TABLES_AT_ONCE - 1)
+            yield scratch_table(self._rerank(members.where(is_due), visitors.where(is_due), k))
 
     def _threshold(self, k: int) -> float:
         """Return the affinity down to which buckets must be probed for the wanted recall."""

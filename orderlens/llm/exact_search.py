@@ -61,7 +61,7 @@ def top_inner_products(
     integral = all(isinstance(s.schema["vector"].dataType.elementType, IntegralType) for s in sides)
     dtype, score_type = (np.int64, "long") if integral else (np.float64, "double")
     points = scratch_table(stacked(dict(zip(("queries", "data"), sides)), "side"))
-    count, width = vector_search.count_and_width(points)
+    count, width = points.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
     centres = _top_level(points, count, width, min(count // tile_rows + 1, MAX_CELLS))
     points = scratch_table(_with_cells(points, centres))
     queries = points.where("side = 'queries'").select("block", "id", "vector")

@@ -27,11 +27,6 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def count_and_width(points: DataFrame) -> tuple[int, int]:
-    count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return count, width or 1
-
-
 def sample(points: DataFrame, count: int, size: int) -> DataFrame:
     """Return up to ``size`` of the ``count`` points, picked by a hash of their ids."""
     thinned = points.where(F.pmod(F.xxhash64("id"), F.lit(max(count, 1))) < 2 * size + 32)
