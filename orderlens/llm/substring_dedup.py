@@ -52,7 +52,7 @@ def remove_repeats(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    group_rows: int = 8192,
+    group_rows: int = 4096,
 ) -> DataFrame:
     """Cut out every byte within a string of ``min_bytes`` that also starts earlier.
 
@@ -69,7 +69,7 @@ def remove_repeats(
         raise ValueError("min_bytes must be positive.")
     key = row_key(documents, id_column, text_column).alias("key")
     texts = documents.select(key, utf8_bytes(text_column).alias("bytes"))
-    spans = reduce(DataFrame.unionByName, _repeated_spans(texts, min_bytes, group_rows))
+    spans = _repeated_spans(texts, min_bytes, group_rows)
     by_document = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     rows = documents.select(key, F.struct("*").dropFields("removed", "kept").alias("row"))
@@ -79,27 +79,36 @@ def remove_repeats(
     return joined.select("row.*", F.inline(F.array(result)))
 
 
-def _repeated_spans(texts: DataFrame, window: int, group_rows: int) -> Iterator[DataFrame]:
-    """Yield tables of ``key``, ``start`` and ``end`` that together cover all repeated windows."""
+def _repeated_spans(texts: DataFrame, window: int, group_rows: int) -> DataFrame:
+    """Return ``key``, ``start`` and ``end`` of spans that together cover all repeated windows."""
     widths = _anchor_widths(window)
     stretches = _with_repeated_anchors(texts, window, widths[0])
+    repeats, undecided = [], []
     for width in widths:
         fragments = scratch_table(_fragments(stretches, window, width))
-        yield fragments.where("bytes IS NULL").select("key", "start", "end")
+        repeats.append(fragments.where("bytes IS NULL"))
         fragments = fragments.where("bytes IS NOT NULL")
         sizes = fragments.groupBy("anchor").count()
         crowded = scratch_table(sizes.where(F.col("count") > group_rows))
         if crowded.isEmpty():
-            yield _sort_and_compare(fragments, window)
-            return
+            undecided.append(fragments)
+            break
         counted = lookup(fragments, crowded, "anchor")
-        yield _sort_and_compare(counted.where("count IS NULL").drop("count"), window)
-        frequent = scratch_table(counted.where("count > 0").select("key", "start", "end", "bytes"))
-        place = F.struct(F.isnull("key.id").alias("is_unnamed"), "key", "start")
-        firsts = scratch_table(frequent.groupBy("bytes").agg(F.min(place).alias("first")))
-        copies = lookup(frequent, firsts, "bytes").where(place != F.col("first"))
-        yield copies.select("key", "start", "end")
-        stretches = firsts.select("first.key", "first.start", "bytes")
+        undecided.append(counted.where("count IS NULL").drop("count"))
+        stretches, copies = _firsts_and_copies(counted.where("count > 0"))
+        repeats.append(copies)
+    compared = _sort_and_compare(reduce(DataFrame.unionByName, undecided), window)
+    repeats.append(scratch_table(compared))
+    return reduce(DataFrame.union, (each.select("key", "start", "end") for each in repeats))
+
+
+def _firsts_and_copies(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Separate the first fragment of each content from its later copies, without gathering them."""
+    fragments = scratch_table(fragments.select("key", "start", "end", "bytes"))
+    place = F.struct(F.isnull("key.id").alias("is_unnamed"), "key", "start")
+    firsts = scratch_table(fragments.groupBy("bytes").agg(F.min(place).alias("first")))
+    copies = lookup(fragments, firsts, "bytes").where(place != F.col("first"))
+    return firsts.select("first.key", "first.start", "bytes"), copies
 
 
 def _anchor_widths(window: int) -> list[int]:
