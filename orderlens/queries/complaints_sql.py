@@ -8,13 +8,19 @@ _KEYWORDS = ", ".join(
     f"('{theme}', '{word}')" for theme, words in THEME_KEYWORDS.items() for word in words
 )
 
-COMPLAINT_THEMES_SQL = f"""
-    SELECT order_id, coalesce(theme, 'other') AS theme, coalesce(n_hits, 0)::INT AS n_hits
-    FROM ({COMPLAINTS}) LEFT JOIN (
-        SELECT review_comment_message, theme, count(*) AS n_hits
-        FROM {WORDS} JOIN (VALUES {_KEYWORDS}) keywords(theme, word) USING (word) GROUP BY ALL
-    ) USING (review_comment_message)
-"""
+
+def themes_of(reviews: str) -> str:
+    """Return the SQL that lists the themes of each of the reviews."""
+    return f"""
+        SELECT order_id, coalesce(theme, 'other') AS theme, coalesce(n_hits, 0)::INT AS n_hits
+        FROM ({reviews}) LEFT JOIN (
+            SELECT review_comment_message, theme, count(*) AS n_hits
+            FROM {WORDS} JOIN (VALUES {_KEYWORDS}) keywords(theme, word) USING (word) GROUP BY ALL
+        ) USING (review_comment_message)
+    """
+
+
+COMPLAINT_THEMES_SQL = themes_of(COMPLAINTS)
 
 THEME_TOP_TERMS_SQL = f"""
     WITH counts AS (

@@ -9,8 +9,8 @@ from orderlens.operators import segments
 from orderlens.operators.rfm import FEATURES
 from orderlens.queries import segments as queries
 from orderlens.queries import segments_sql
-from orderlens.queries.complaints_sql import COMPLAINT_THEMES_SQL
-from orderlens.queries.sentiment_sql import REVIEWS_WITH_SENTIMENT_SQL
+from orderlens.queries.complaints_sql import themes_of
+from orderlens.queries.sentiment_sql import NEGATIVE_REVIEWS_SQL, WHOLE_TEXT_SENTIMENT_SQL
 from orderlens.queries.warehouse_sql import parsed
 from orderlens.schemas import PERSON, PURCHASED, summary_frame
 from tests.support import run_sql, sample_data, tuples
@@ -148,11 +148,12 @@ def test_the_crosstab_counts_reviews_by_any_key_and_fills_absent_labels(spark):
 def test_reviews_and_complaints_get_their_customers_segment(spark, customers):
     data = sample_data("sf0.01")
     segment_of = dict(zip(customers.customer_id, customers.segment))
-    reviews = tuples(run_sql(data, REVIEWS_WITH_SENTIMENT_SQL))
+    reviews = tuples(run_sql(data, WHOLE_TEXT_SENTIMENT_SQL))
     expected = [(*review, segment_of.get(review[1])) for review in reviews]
     assert tuples(queries.reviews_with_segment(spark, data)) == expected
 
-    owned = f"SELECT customer_id, theme FROM raw_orders NATURAL JOIN ({COMPLAINT_THEMES_SQL})"
+    themes = themes_of(NEGATIVE_REVIEWS_SQL)
+    owned = f"SELECT customer_id, theme FROM raw_orders NATURAL JOIN ({themes})"
     counts = Counter((segment_of.get(who), theme) for who, theme in tuples(run_sql(data, owned)))
     found = queries.complaints_by_segment(spark, data).collect()
     assert {(row.segment, row.theme): row.n_complaints for row in found} == counts
