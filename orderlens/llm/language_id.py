@@ -41,6 +41,7 @@ _UNSEEN_RARITY = 10
 
 _NGRAMS_AT_ONCE = 1 << 19
 _COUNTS = "language int, order int, feature binary, count long"
+_PREDICTION = {"lang_pred": "string", "score": "double", "coverage": "double"}
 _LETTER = r"\p{L}"
 
 
@@ -120,57 +121,68 @@ class LanguageModel:
         return cls(languages, tuple(map(_Frequencies.from_counts, by_order)))
 
     def predict(self, documents: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add ``lang_pred`` and ``score`` for each whole text, in place of columns of those names.
+        """Add each whole text's ``lang_pred``, ``score`` and ``coverage``, replacing such columns.
 
         The score is the language's share of the likelihood, damped by the root of the number of
-        words as these are not independent. Ties go to the first language in code point order. A
-        text that is null or has no letter gets ``und`` and 0, as do all if nothing was learned.
+        words as these are not independent. Ties go to the first language in code point order. The
+        coverage is the share of the text's words that the language knows. A text that is null or
+        has no letter gets ``und`` and zeros, as do all if nothing was learned.
         """
-        return with_fields(documents, self._verdict(documents, text_column), "lang_pred", "score")
+        return with_fields(documents, self._verdict(documents, text_column), *_PREDICTION)
 
     def keep_identified(
-        self, documents: DataFrame, min_score: float = 0.5, text_column: str = "text"
+        self,
+        documents: DataFrame,
+        min_score: float = 0.5,
+        text_column: str = "text",
+        min_coverage: float = 0.0,
     ) -> DataFrame:
-        """Keep, unchanged, the rows whose language has a score above ``min_score``.
+        """Keep, unchanged, the rows whose score is above ``min_score``, with ``min_coverage``.
 
-        A model that has learned nothing rejects only the texts without a letter.
+        The score only compares the learned languages, so a text in another one scores high for its
+        nearest relative. Its coverage gives it away. Leave that limit at zero for languages that
+        write no spaces. A model that has learned nothing rejects only the texts without a letter.
         """
         if not self.languages:
             return documents.where(F.col(text_column).rlike(_LETTER))
-        return documents.where(self._verdict(documents, text_column)["score"] > min_score)
+        found = self._verdict(documents, text_column)
+        return documents.where((found["score"] > min_score) & (found["coverage"] >= min_coverage))
 
     def _verdict(self, documents: DataFrame, text_column: str) -> Column:
         if not self.languages:
-            return F.struct(F.lit(UNDETERMINED), F.lit(0.0))
+            return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0))
         shared = broadcast_model(documents.sparkSession, self)
 
         def identify_language(texts: pa.Array) -> pa.Array:
             return shared.value._identify(texts)
 
-        identify = batch_function(identify_language, "lang_pred string, score double")
-        return identify(F.make_valid_utf8(text_column))
+        fields = ", ".join(f"{name} {kind}" for name, kind in _PREDICTION.items())
+        return batch_function(identify_language, fields)(F.make_valid_utf8(text_column))
 
     def _identify(self, texts: pa.Array) -> pa.StructArray:
         words, n_words = _words(texts)
         words = words.dictionary_encode()
         which, text = words.indices.to_numpy(), owners(n_words)
-        by_language = self._word_scores(words.dictionary).T.copy()
+        word_scores, is_known = self._word_scores(words.dictionary)
+        by_language = word_scores.T.copy()
         sums = np.column_stack([np.bincount(text, own[which], len(texts)) for own in by_language])
         behind = (sums - sums.max(axis=1, keepdims=True)) / np.sqrt(n_words.clip(1))[:, None]
         best = np.where(n_words > 0, sums.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         scores = (n_words > 0) / np.exp(behind).sum(axis=1)
-        return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
+        coverage = np.bincount(text, is_known[which, best[text]], len(texts)) / n_words.clip(1)
+        return pa.StructArray.from_arrays([names, scores, coverage], list(_PREDICTION))
 
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        """Return a row of scores per word, from the first order at which it is known."""
+    def _word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Score each word at the first order that knows it, and tell which languages have it."""
         sums = np.zeros((len(words), len(self.languages)))
         known = self.by_order[_WORDS].add_scores(words, np.arange(len(words)), sums)
+        is_known = sums > 0
         for order in range(len(self.by_order) - 1, _WORDS, -1):
             unseen = np.flatnonzero(known == 0)
             for ngrams, word in _ngrams(words.take(unseen), order):
                 known += self.by_order[order].add_scores(ngrams, unseen[word], sums)
-        return sums / known.clip(1)[:, None]
+        return sums / known.clip(1)[:, None], is_known
 
 
 def _sample(rows: DataFrame, sample_bytes: int) -> tuple[tuple[str, ...], DataFrame]:

@@ -64,6 +64,19 @@ def test_odd_rows(spark, model):
     assert model.predict(corpora.documents(spark, [])).collect() == []
 
 
+def test_coverage_gives_away_a_language_that_was_not_learned(spark, model):
+    texts = ["The thing is singing", "la información del encargo nunca ha llegado " * 20, "42"]
+    given = corpora.documents(spark, enumerate(texts))
+    english, spanish, number = model.predict(given).collect()
+    assert (english.coverage, spanish.coverage, number.coverage) == (0.75, 0, 0)
+    assert spanish.score > 0.9
+
+    assert [row.doc_id for row in model.keep_identified(given).collect()] == [0, 1]
+    kept = model.keep_identified(given, min_coverage=0.25)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("identify_language") == 1
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 def test_without_labels_nothing_is_determined_and_only_letterless_texts_go(spark):
     given = corpora.documents(spark, [(1, "some words"), (2, "42"), (3, None)])
     model = LanguageModel.fit(given)
