@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.rows import batch_function, utf8_bytes
 from orderlens.operators.joins import key_filter, lookup
 from orderlens.sources.scratch import scratch_table
-from orderlens.sources.versions import VersionedFolder
+from orderlens.sources.versions import Version, VersionedFolder
 
 # So many addresses of 32 bytes make a broadcast hash table of about 130 MB.
 MAX_BROADCAST_BLOBS = 1_000_000
@@ -27,6 +27,9 @@ _OFFSETS = ("start", "end", "secret_start", "secret_end")
 _MATCHES = f"array<struct<rule: bigint, {', '.join(f'{name}: bigint' for name in _OFFSETS)}>>"
 _ENTRIES = f"blob binary, rules array<bigint>, matches {_MATCHES}"
 
+# The label of a version of the ledger that stands for all before it.
+_COMPACTED = "full"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -102,9 +105,25 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         """Return a row per blob and scan: the versions of the ``rules`` run, and ``matches``."""
-        paths = [scan.path for scan in self._scans.versions()]
+        paths = [scan.path for scan in self._live_scans()]
         return self._spark.read.schema(_ENTRIES).parquet(*paths)
 
+    def compact(self) -> None:
+        """Merge all scans into a row per blob, and forget the rule versions that are not in use.
+
+        Later scans then read one version instead of all. No finding of the present rules changes.
+        """
+        rules, matches = (F.flatten(F.collect_list(name)) for name in ("rules", "matches"))
+        in_use = F.array_intersect(rules, self._versions).alias("rules")
+        found = F.filter(matches, lambda match: F.array_contains(self._versions, match["rule"]))
+        merged = self.entries().groupBy("blob").agg(in_use, found.alias("matches"))
+        with self._scans.add(_COMPACTED) as compacted:
+            merged.where("size(rules) > 0").write.parquet(compacted.path)
+
+    def superseded(self) -> list[str]:
+        """List the folders that the ledger no longer reads, and that its owner may remove."""
+        return self._scans.superseded(min(self._live_scans(), default=None))
+
     def update(
         self,
         history: DataFrame,
@@ -175,6 +194,11 @@ class BlobLedger:
         rows = self._with_findings(history, text_column)
         return rows.select(F.col("row").withField(text_column, hidden).alias("row")).select("row.*")
 
+    def _live_scans(self) -> list[Version]:
+        scans = self._scans.versions()
+        first = max((scan.number for scan in scans if scan.label == _COMPACTED), default=0)
+        return [scan for scan in scans if scan.number >= first]
+
     def _with_findings(self, history: DataFrame, text_column: str) -> DataFrame:
         """Return each ``row`` with its blob's findings under the present rules, or null."""
         kinds = F.array(*(F.lit(rule.kind) for rule in self._rules.values()))

@@ -53,6 +53,19 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path,
     assert len(found) == 6 and all(spans(row) == expected[row["text"]] for row in found)
 
 
+def test_compacting_keeps_the_findings_and_forgets_retired_rules(spark, tmp_path):
+    history = corpora.documents(spark, [(1, "clean"), (2, f"pin 1234 {HEX}")])
+    BlobLedger(spark, str(tmp_path), [PIN, BASE_RULES[2]]).update(history)
+    ledger = BlobLedger(spark, str(tmp_path), BASE_RULES)
+    assert ledger.update(history) == 2 * 2 and ledger.superseded() == []
+
+    ledger.compact()
+    assert ledger.superseded() == [str(tmp_path / f"v00000{n}-scan") for n in (1, 2)]
+    sizes = [(len(row.rules), len(row.matches)) for row in ledger.entries().collect()]
+    assert sorted(sizes) == [(3, 0), (3, 1)] and ledger.update(history) == 0
+    assert sorted(map(spans, corpora.records(ledger.scan(history)))) == [[], [("hex", 9, 33)]]
+
+
 def test_an_unfinished_scan_does_not_count(spark, tmp_path):
     (tmp_path / "v000001-scan").mkdir()
     (tmp_path / "v000001-scan" / "part-0.parquet").write_text("cut off")
