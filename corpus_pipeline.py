@@ -3,8 +3,9 @@
 Every stage takes the session, its predecessor's documents and the data folder. All but the last
 return the columns that they were given. ``run`` writes each result as Parquet to the shared
 checkpoint folder and reads it back, so a lost executor never sets a run back by more than a stage.
+``resume`` keeps these results in a folder of your own, so that they outlast the application too.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--stages FOLDER]
 """
 
 import argparse
@@ -17,7 +18,9 @@ from orderlens.llm.language_id import LanguageModel
 from orderlens.llm.queries import read_table, standard_mix
 from orderlens.llm.secret_scan import BlobLedger
 from orderlens.session import build_session
+from orderlens.sources.files import join
 from orderlens.sources.scratch import scratch_folder, scratch_table
+from orderlens.sources.versions import VersionedFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +70,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """Do what ``run`` does, but skip the stages whose results are already in ``stages_dir``.
+
+    A result counts once it is complete, and only for the input files that it was made from. Take a
+    new folder after changing a stage. The results from before the secret scan are not redacted.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        results = VersionedFolder(spark, join(stages_dir, name))
+        result, origin = results.latest(), _files_digest(docs)
+        if result is None or result.label != origin:
+            with results.add(origin) as result:
+                stage(spark, docs, sf_dir).write.parquet(result.path, compression="zstd")
+        docs = spark.read.parquet(result.path)
+    return docs
+
+
+def _files_digest(stored: DataFrame) -> str:
+    """Return a name that changes with the path, size or time of any file that holds a row."""
+    facts = ("file_path", "file_size", "file_modification_time")
+    files = stored.select(*(f"_metadata.{fact}" for fact in facts)).distinct()
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*facts)))).first()[0] or "empty"
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, if there is such a column, in line with changed texts."""
     if "n_chars" not in docs.columns:
@@ -78,8 +105,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder that holds documents.parquet")
     parser.add_argument("output", help="new folder for the tokenized mix")
+    parser.add_argument("--stages", help="folder that keeps the stages' results for a restart")
     options = parser.parse_args()
-    run(build_session(), options.data).write.parquet(options.output)
+    spark, data = build_session(), options.data
+    tokens = resume(spark, data, options.stages) if options.stages else run(spark, data)
+    tokens.write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -64,6 +65,40 @@ def test_an_empty_table(spark, tmp_path):
     assert not any(stage_results(spark, corpora.documents(spark, []), tmp_path).values())
 
 
+def test_a_stopped_run_resumes_and_changed_input_starts_over(spark, tmp_path, monkeypatch):
+    started, faults = [], [OSError("stopped on purpose")]
+
+    def first(spark, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        started.append("second")
+        if faults:
+            raise faults.pop()
+        return docs
+
+    def store(*ids):
+        table = corpora.table(corpora.DOCUMENTS, [(each, "text") for each in ids])
+        pq.write_table(table, tmp_path / "documents.parquet")
+
+    def resumed():
+        started.clear()
+        rows = corpus_pipeline.resume(spark, str(tmp_path), str(tmp_path / "stages")).collect()
+        return sorted(row.doc_id for row in rows), started
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    store(1, 2)
+    with pytest.raises(OSError, match="on purpose"):
+        resumed()
+    assert resumed() == ([2], ["second"])
+    assert resumed() == ([2], [])
+    store(1, 2, 3)
+    assert resumed() == ([2, 3], ["first", "second"])
+    store()
+    assert resumed() == ([], ["first", "second"])
+
+
 def test_a_run_over_the_sample(spark):
     texts = {row["text"] for row in corpora.sample_rows("documents")}
     found = corpus_pipeline.run(spark, sample_data("sf0.001")).drop("token_ids").collect()
