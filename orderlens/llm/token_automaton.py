@@ -15,7 +15,6 @@ its own gadgets removed, and links to the state that it was copied from: one ent
 
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -123,24 +122,30 @@ class TokenAutomaton:
         self._gap_start, self._gap_end, self._gap_gadget = np.array(sorted(gaps)).T.copy()
 
     def _index_spellings(self, labels: Mapping[bytes, int]) -> None:
-        """Build the trie that tells which arcs spell the next bytes. Inner nodes come first."""
-        inner = {spelling[:end] for spelling in labels for end in range(len(spelling))}
-        nodes = {prefix: n for n, prefix in enumerate([*sorted(inner), *(labels.keys() - inner)])}
-        self._inner_nodes = len(inner)
-        self._trie_cells = np.array([nodes[each[:-1]] * 256 + each[-1] for each in nodes if each])
+        """Build the trie that tells which arcs spell the next bytes. Node 0 is its root."""
+        prefixes = sorted({each[: last + 1] for each in labels for last in range(len(each))})
+        nodes = {prefix: node for node, prefix in enumerate([b"", *prefixes])}
+        self._parent = np.array([NONE, *(nodes[prefix[:-1]] for prefix in prefixes)], np.int32)
+        self._pack_trie(self._parent[1:], np.array([prefix[-1] for prefix in prefixes]))
         longest = {b"": NONE}
-        for prefix in filter(None, nodes):
+        for prefix in prefixes:
             longest[prefix] = labels.get(prefix, longest[prefix[:-1]])
         self._longest_at_node = np.array(list(longest.values()), np.int32)
         self._shorter = np.full(self.size, NONE)
         self._shorter[list(labels.values())] = [longest[spelling[:-1]] for spelling in labels]
 
-    @cached_property
-    def _trie(self) -> np.ndarray:
-        """The next node by node and byte, or 0. It is expanded only where it is used."""
-        table = np.zeros((self._inner_nodes + 1) * 256, np.int32)
-        table[self._trie_cells] = np.arange(1, len(self._trie_cells) + 1)
-        return table
+    def _pack_trie(self, parents: np.ndarray, last_bytes: np.ndarray) -> None:
+        """Store each node's children by byte, in a row from the lowest such byte to the highest.
+
+        Any other byte leads into a neighbouring row, and so to a node that has another parent.
+        """
+        lowest, highest = np.full(len(parents) + 1, 255), np.full(len(parents) + 1, NONE)
+        np.minimum.at(lowest, parents, last_bytes)
+        np.maximum.at(highest, parents, last_bytes)
+        edges = 256 + offsets_of((highest - lowest + 1).clip(0))
+        self._trie_row = (edges[:-1] - lowest).astype(np.int32)
+        self._trie = np.zeros(edges[-1] + 256, np.int32)
+        self._trie[self._trie_row[parents] + last_bytes] = np.arange(1, len(parents) + 1)
 
     def has_arc(self, states: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Look up in the transition table whether each state has an arc with its label."""
@@ -188,9 +193,9 @@ class TokenAutomaton:
         room = np.repeat(offsets[1:], np.diff(offsets)) - start
         depth = 0
         while len(start):
-            row = np.minimum(deepest[start], self._inner_nodes)
-            node = self._trie[row * 256 + data[start + depth]]
-            moved = np.flatnonzero(node)
+            reached = deepest[start]
+            node = self._trie.take(self._trie_row.take(reached) + data[start + depth])
+            moved = np.flatnonzero(self._parent.take(node) == reached)
             start, depth = start[moved], depth + 1
             deepest[start] = node[moved]
             start = start[room[start] > depth]

@@ -2,6 +2,7 @@ import base64
 import hashlib
 import json
 import os
+import pickle
 import random
 from pathlib import Path
 
@@ -98,6 +99,11 @@ def test_characters_of_all_scripts_are_encoded_as_by_the_library(tokenizer, libr
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
+def test_a_tokenizer_in_use_takes_only_a_few_megabytes(tokenizer):
+    tokenizer.encode(pa.array(["some words"]))
+    assert len(pickle.dumps(tokenizer)) < 8_000_000
+
+
 def test_a_file_of_ranks_gives_the_tokens_of_its_own_library():
     path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     entries = map(bytes.split, path.read_bytes().splitlines())
