@@ -12,6 +12,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Squared distances that differ by less than this are a tie, which the lower-numbered centre wins.
 TIE_MARGIN = 1e-13
+_PAIRS_PER_BLOCK = 1 << 21
 
 
 def to_matrix(points: pa.ListArray, width: int) -> np.ndarray:
@@ -35,6 +36,20 @@ def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", matrix, matrix)
 
 
+def squared_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Return a row per point, of its squared distances to all centres."""
+    gaps = points @ (-2 * centres.T)
+    gaps += squared_lengths(centres)
+    gaps += squared_lengths(points)[:, None]
+    return gaps
+
+
+def row_blocks(rows: np.ndarray, n_centres: int) -> list[np.ndarray]:
+    """Split rows so that a block's distances take little memory, however many centres there are."""
+    step = max(_PAIRS_PER_BLOCK // n_centres, 1)
+    return np.split(rows, range(step, len(rows), step))
+
+
 def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Return the number of each point's nearest centre."""
     scores = points @ (-2 * centres.T)

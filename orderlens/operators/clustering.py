@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.expressions import named
-from orderlens.functions.vectors import cluster_sums, nearest, squared_lengths, to_matrix
+from orderlens.functions.vectors import (
+    cluster_sums,
+    nearest,
+    row_blocks,
+    squared_lengths,
+    to_matrix,
+)
 from orderlens.sources.scratch import materialize
 
 MAX_ITERATIONS = 300
@@ -89,13 +95,19 @@ def summarise_around_points(points: DataFrame, width: int, n_cells: int) -> Summ
     """Sum up all points by the nearest of ``n_cells`` of them.
 
     Unlike a grid, this works in many dimensions. The cells' points are drawn by a hash of their
-    coordinates, with better odds for often repeated ones.
+    coordinates, with better odds for often repeated ones. A draw can miss any small group, so
+    ``coverage.uncovered_groups`` must follow wherever such groups matter.
     """
     lot = F.expr("-ln((pmod(xxhash64(point), 1e15d) + 1) / 1e15d) / pow(count, 2)")
     drawn = points.groupBy("point").count().orderBy(lot, "point").limit(n_cells).toArrow()
     if not len(drawn):
         return Summary(np.zeros((0, width)), np.zeros(0), True)
-    (cells,) = _assign(points.select("point"), [to_matrix(drawn["point"].combine_chunks(), width)])
+    return summarise_around(points, to_matrix(drawn["point"].combine_chunks(), width))
+
+
+def summarise_around(points: DataFrame, centres: np.ndarray) -> Summary:
+    """Sum up all points by the nearest of ``centres``."""
+    (cells,) = _assign(points.select("point"), [centres])
     cells = cells.without_empty()
     return Summary(cells.means.round(9), cells.sizes, True)
 
@@ -149,7 +161,8 @@ def nearest_centre(centres: np.ndarray) -> Column:
     @F.arrow_udf("cluster int, distance double")
     def locate(points: pa.Array) -> pa.Array:
         matrix = to_matrix(points, centres.shape[1])
-        labels = nearest(matrix, centres).astype(np.int32)
+        blocks = row_blocks(matrix, len(centres))
+        labels = np.concatenate([nearest(block, centres) for block in blocks]).astype(np.int32)
         distances = np.sqrt(squared_lengths(matrix - centres[labels]))
         return pa.StructArray.from_arrays([labels, distances], ["cluster", "distance"])
 
@@ -177,8 +190,8 @@ def _assign(points: DataFrame, starts: list[np.ndarray]) -> list[Clusters]:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            matrix = to_matrix(batch.column(0), width)
-            sums += np.vstack([cluster_sums(matrix, centres) for centres in starts])
+            for block in row_blocks(to_matrix(batch.column(0), width), max(map(len, starts))):
+                sums += np.vstack([cluster_sums(block, centres) for centres in starts])
         yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
 
     partials = points.mapInArrow(partial_sums, "slot long, value double")

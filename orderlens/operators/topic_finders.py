@@ -1,18 +1,20 @@
 """Ways to find topics among points, without being told how many there are.
 
-Both work on a summary of small clusters, to which every point has contributed.
+Both start from a summary of small clusters around drawn points, and add a cell for each group that
+the draw left uncovered. A theme thus needs only enough reviews, however small its share of them.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from orderlens.functions.vectors import squared_lengths, unit_rows
-from orderlens.operators import clustering
+from orderlens.functions.vectors import squared_lengths
+from orderlens.operators import clustering, coverage
 
 MIN_TOPIC_SIZE = 5
+_LEAST_RADIUS = 1e-3
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class TopicMap:
     reach: float
 
 
-TopicFinder = Callable[[DataFrame, clustering.Summary], TopicMap]
+TopicFinder = Callable[[DataFrame, clustering.Summary, int], TopicMap]
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class ByCentres:
     The starts come from merging the summary's cells, cheapest first (Ward, 1963). Two groups stay
     apart if their cosine is below ``min_cosine``, if merging would blur over ``max_loss`` of the
     points' variance, or if it would put over ``max_share`` of them in one topic. That decides the
-    number of topics, within the range that a report can use.
+    number of topics, within the range that a report can use. As long as that range allows, each
+    group of outliers then gets a centre of its own.
     """
 
     min_topics: int = 3
@@ -44,39 +47,59 @@ class ByCentres:
     max_share: float = 0.6
     tolerance: float = 0.02
 
-    def __call__(self, points: DataFrame, summary: clustering.Summary) -> TopicMap:
-        start = clustering.settle(summary, self._merged_cells(summary)).without_empty().means
+    def __call__(
+        self, points: DataFrame, summary: clustering.Summary, min_size: int = MIN_TOPIC_SIZE
+    ) -> TopicMap:
+        # Two points this near to one cell have a cosine of at least ``min_cosine``.
+        radius, reach = float(np.sqrt((1 - self.min_cosine) / 2)), 1.0
+        if len(added := coverage.uncovered_groups(points, summary.means, radius, min_size)):
+            summary = clustering.summarise_around(points, np.vstack([summary.means, added]))
+        merged = self._merged_cells(summary, min_size)
+        centres = self._fitted(points, clustering.settle(summary, merged).without_empty().means)
+        while len(added := coverage.uncovered_groups(points, centres, reach, min_size)):
+            start = np.vstack([centres, added])
+            if len(start) > self.max_topics:
+                summary = clustering.summarise_around(points, start)
+                full = replace(self, min_topics=self.max_topics)
+                centres = self._fitted(points, full._merged_cells(summary, min_size))
+                break
+            centres = self._fitted(points, start)
+        return TopicMap(centres, np.arange(len(centres)), reach)
+
+    def _fitted(self, points: DataFrame, start: np.ndarray) -> np.ndarray:
         (fit,) = clustering.lloyd(points, [start], tolerance=self.tolerance)
-        centres = fit.without_empty().means.round(9)
-        return TopicMap(centres, np.arange(len(centres)), 1.0)
+        return fit.without_empty().means.round(9)
 
-    def _merged_cells(self, summary: clustering.Summary) -> np.ndarray:
+    def _merged_cells(self, summary: clustering.Summary, min_size: int) -> np.ndarray:
         means, sizes = summary.means.copy(), summary.sizes.astype(float)
-        total = sizes.sum()
+        squares, total = squared_lengths(means), sizes.sum()
         variance = total * (1 - squared_lengths(sizes @ means / total))
         # No merge loses this much, so unwanted merges come after all others.
         unwanted = 4 * total
+        # Each cell remembers only its cheapest merge, so that memory grows with cells, not pairs.
+        partners, cheapest = np.zeros(len(sizes), int), np.zeros(len(sizes))
 
-        def costs_of(cell: int) -> np.ndarray:
-            together = sizes + sizes[cell]
-            loss = sizes * sizes[cell] / together * squared_lengths(means - means[cell])
-            directions = unit_rows(means)
-            distinct = directions @ directions[cell] < self.min_cosine
+        def find_partner(cell: int) -> None:
+            together, products = sizes + sizes[cell], means @ means[cell]
+            loss = sizes * sizes[cell] / together * (squares + squares[cell] - 2 * products).clip(0)
+            distinct = products < self.min_cosine * np.sqrt(squares * squares[cell])
             distinct |= (loss > self.max_loss * variance) | (together > self.max_share * total)
-            distinct &= np.minimum(sizes, sizes[cell]) >= MIN_TOPIC_SIZE
+            distinct &= np.minimum(sizes, sizes[cell]) >= min_size
             costs = loss + unwanted * distinct
             costs[sizes == 0] = costs[cell] = np.inf
-            return costs
+            partners[cell], cheapest[cell] = costs.argmin(), costs.min()
 
-        costs = np.array([costs_of(cell) for cell in range(len(sizes))])
+        for cell in range(len(sizes)):
+            find_partner(cell)
         for n_groups in range(len(sizes), self.min_topics, -1):
-            one, other = np.unravel_index(costs.argmin(), costs.shape)
-            if n_groups <= self.max_topics and costs[one, other] >= unwanted:
+            if n_groups <= self.max_topics and cheapest.min() >= unwanted:
                 break
+            one, other = sorted((cheapest.argmin(), partners[cheapest.argmin()]))
             means[one] = np.average(means[[one, other]], axis=0, weights=sizes[[one, other]])
             sizes[one], sizes[other] = sizes[one] + sizes[other], 0
-            costs[other] = costs[:, other] = np.inf
-            costs[one] = costs[:, one] = costs_of(one)
+            squares[one], cheapest[other] = squared_lengths(means[one]), np.inf
+            for cell in {one, *np.flatnonzero(np.isin(partners, (one, other)) & (sizes > 0))}:
+                find_partner(cell)
         return means[sizes > 0]
 
 
@@ -84,7 +107,7 @@ class ByCentres:
 class ByDensity:
     """One topic per peak of density, so that the data decides the topics' number and shape.
 
-    Each cell of the summary joins the nearest denser one within ``link`` (quick shift: Vedaldi and
+    Each cell, drawn or added, joins the nearest denser one in ``link`` (quick shift: Vedaldi and
     Soatto, 2008), and points beyond ``reach`` of all cells are outliers. Both are multiples of the
     distance within which a typical point has the share ``neighbourhood`` of all points, so they
     suit any encoder and any number of reviews.
@@ -94,20 +117,27 @@ class ByDensity:
     link: float = 1.2
     reach: float = 1.2
 
-    def __call__(self, points: DataFrame, summary: clustering.Summary) -> TopicMap:
-        means, sizes = summary.means, summary.sizes
-        gaps = np.sqrt([squared_lengths(means - mean) for mean in means])
-        radii = np.array([_weighted_quantile(own, sizes, self.neighbourhood) for own in gaps])
-        radius = max(_weighted_quantile(radii, sizes, 0.5), 1e-3)
-        density = (np.exp(-2 * (gaps / radius) ** 2) @ sizes).round(6)
-        densest_first = np.argsort(-density, kind="stable")
-        groups = np.arange(len(density))
-        for rank, cell in enumerate(densest_first[1:], 1):
-            denser = densest_first[:rank]
-            neighbour = denser[gaps[cell, denser].argmin()]
-            if gaps[cell, neighbour] <= self.link * radius:
-                groups[cell] = groups[neighbour]
-        return TopicMap(means, groups, self.reach * radius)
+    def __call__(
+        self, points: DataFrame, summary: clustering.Summary, min_size: int = MIN_TOPIC_SIZE
+    ) -> TopicMap:
+        cells, radius = summary.means, self._radius(summary)
+        reach = self.reach * radius
+        while len(added := coverage.uncovered_groups(points, cells, reach, min_size)):
+            cells = coverage.with_cells(points, cells, added, reach)
+        cells = cells[np.argsort(-coverage.densities(points, cells, radius), kind="stable")]
+        groups = coverage.nearest_earlier(points.sparkSession, cells, self.link * radius)
+        while not np.array_equal(groups[groups], groups):
+            groups = groups[groups]
+        return TopicMap(cells, groups, reach)
+
+    def _radius(self, summary: clustering.Summary) -> float:
+        """Measure the typical neighbourhood. Where copies alone fill it, each cell counts once."""
+        for sizes in (summary.sizes, np.ones(len(summary.sizes))):
+            gaps = (np.sqrt(squared_lengths(summary.means - mean)) for mean in summary.means)
+            radii = np.array([_weighted_quantile(own, sizes, self.neighbourhood) for own in gaps])
+            if (radius := _weighted_quantile(radii, sizes, 0.5)) > _LEAST_RADIUS:
+                return radius
+        return _LEAST_RADIUS
 
 
 def _weighted_quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:

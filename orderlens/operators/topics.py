@@ -100,7 +100,8 @@ def learn_topics(
     those far from every topic, unless that would make outliers of most. With 50 reviews or fewer
     there is no model and no row. Without an ``encoder`` one is learned from the reviews.
 
-    All points are first summed up in ``summary_cells`` small clusters; more resolve finer topics.
+    All points are first summed up in ``summary_cells`` small clusters. That is only a start: each
+    group of ``min_topic_size`` points that these do not cover gets a further one.
     """
     texts = reviews.select("order_id", COMMENT)
     texts = scratch_table(texts if encoder else texts.withColumn("terms", hashed_terms(COMMENT)))
@@ -118,7 +119,7 @@ def learn_topics(
     points = encoded.where(_UNDERSTOOD)
     summary = clustering.summarise_around_points(points, encoder.width, summary_cells)
     if summary.sizes.any():
-        found = find_topics(points, summary)
+        found = find_topics(points, summary, min_topic_size)
     else:
         found = TopicMap(np.zeros((1, encoder.width)), np.zeros(1, int), 0.0)
 

@@ -4,15 +4,18 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from itertools import combinations
 from operator import truediv
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderlens.operators import topics
+from orderlens.functions.vectors import from_matrix, squared_gaps, unit_rows
+from orderlens.operators import coverage, topics
 from orderlens.operators.embeddings import WordVectorEncoder
 from orderlens.operators.pretrained import OnnxEncoder
-from orderlens.operators.topic_finders import ByDensity
+from orderlens.operators.topic_finders import ByCentres, ByDensity
 from orderlens.queries import complaints
 from orderlens.queries.inputs import load_complaints
 from orderlens.queries.retention import repeat_purchase_by_topic
@@ -155,6 +158,30 @@ def test_a_rare_complaint_keeps_its_topic_among_many_reviews(spark):
     assert topic != topics.OUTLIER and (assigned.topic == topic).sum() == 60
 
 
+@pytest.mark.parametrize(
+    "finder, n_phrases", [(ByCentres(), 600), (ByDensity(), 600), (ByDensity(), 10)]
+)
+def test_a_rare_theme_in_varied_words_is_found_among_stock_phrases(spark, finder, n_phrases):
+    rng = random.Random(1)
+    words = "bateria explodiu durante carga fumaça queimou tomada faísca cheiro derreteu cabo fogo"
+    rare = [" ".join(own) for own in rng.sample(list(combinations(words.split(), 6)), 60)]
+    stock = [" ".join(f"t{i % 10}w{w}" for w in rng.sample(range(40), 8)) for i in range(n_phrases)]
+    reviews = themed_reviews(spark, 10, 40, 1000, 8, "", rare + stock * (30_000 // n_phrases))
+    assigned = topics.assign_topics(reviews, finder).toPandas()
+    (topic,) = set(assigned.topic[assigned[COMMENT].isin(rare)])
+    assert topic != topics.OUTLIER and (assigned.topic == topic).sum() == 60
+
+
+def test_every_uncovered_group_gets_a_centre_however_many_passes_it_takes(spark):
+    rng = np.random.default_rng(0)
+    places = unit_rows(rng.normal(size=(40, 32)))
+    sizes = [50] + [5] * 19 + [4] * 10 + [1] * 10
+    matrix = np.repeat(places, sizes, axis=0) + rng.normal(scale=0.01, size=(sum(sizes), 32))
+    points = spark.createDataFrame(pa.table({"point": from_matrix(matrix)}))
+    added = coverage.uncovered_groups(points, places[:1], 0.3, 5, seeds_per_pass=16)
+    assert sorted(squared_gaps(added, places).argmin(axis=1)) == list(range(1, 20))
+
+
 def test_a_saved_model_sorts_new_complaints_into_the_old_topics(spark, tmp_path):
     topics.learn_topics(planted_reviews(spark)).model.save(spark, tmp_path)
     model = topics.TopicModel.load(spark, tmp_path)
