@@ -4,16 +4,18 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.pretrained import onnx_scorer, transformers_scorer
+from orderlens.operators.scorers import Scorer
 from orderlens.plans import dashboard, order_changes, synthesis_report
 from orderlens.plans.rescoring import ScoredReviews
 from orderlens.plans.workflow import STAGES, Workflow
 from orderlens.queries.catalog import all_queries
-from orderlens.queries.inputs import default_scorer, load_order_details
+from orderlens.queries.inputs import load_order_details, whole_text_scorer
 from orderlens.session import build_session
 from orderlens.sources.csv_files import write_csv
 from orderlens.sources.exports import CsvExports, read_export, stream_export
@@ -105,6 +107,13 @@ def _parser() -> argparse.ArgumentParser:
                 metavar="MODEL",
                 help="score reviews with this five-star classifier instead of the word list",
             )
+        if sub is not run:
+            model.add_argument(
+                "--max-tokens",
+                type=_positive,
+                metavar="N",
+                help="let the word list read only the first N tokens instead of the whole review",
+            )
 
     upsert = command("upsert", _upsert, "data", "warehouse", "store")
     upsert.add_argument("--publish", action="store_true", help="then replace the order fact")
@@ -121,6 +130,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of 1 or more")
+    return int(text)
+
+
+def _scorer(spark: SparkSession, options: argparse.Namespace) -> Scorer:
+    if options.scorer:
+        return options.scorer
+    return replace(whole_text_scorer(spark, options.data), max_tokens=options.max_tokens)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Go from raw CSV files to the warehouse and all results, resuming after a stop."""
     layout = (dict(options.file), options.single_line, options.time_format)
@@ -184,7 +205,7 @@ def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring a store of scored reviews in line with the order fact, scoring only changed texts."""
-    scorer = options.scorer or default_scorer(spark, options.data)
+    scorer = _scorer(spark, options)
     orders = Warehouse(spark, options.warehouse).table("fact_orders")
     _emit(ScoredReviews(spark, options.store, scorer).refresh(orders), options)
 
@@ -198,7 +219,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.job == "person_rfm":
         job = PersonRfm(spark, options.store, complete("raw_customers"), complete("raw_payments"))
     elif options.job in ("latest_review", "daily_sentiment"):
-        scorer = options.scorer or default_scorer(spark, options.data)
+        scorer = _scorer(spark, options)
         kind = LatestReview if options.job == "latest_review" else DailySentiment
         job = kind(spark, options.store, scorer)
     else:

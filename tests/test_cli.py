@@ -76,3 +76,24 @@ def test_a_stream_catches_up_and_ends(spark, awkward_dir, tmp_path, capsys):
     folders = [f"--data={awkward_dir}", f"--landing={tmp_path}", f"--store={tmp_path}/store"]
     assert cli.main(["stream", "latest_review", *folders]) == 0
     assert "negative" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("window, label", [([], "negative"), (["--max-tokens=512"], "neutral")])
+@pytest.mark.parametrize("job", ["rescore", "latest_review", "daily_sentiment"])
+def test_reviews_are_read_whole_unless_a_window_is_asked_for(
+    spark, awkward_dir, tmp_path, capsys, job, window, label
+):
+    # A review made up for the test, whose complaint comes after 512 tokens.
+    review = {"order_id": "o", "review_comment_message": "xx " * 512 + "ruim"}
+    if job == "rescore":
+        warehouse = Warehouse(spark, tmp_path / "warehouse")
+        warehouse.replace({"fact_orders": fact(spark, [review])})
+        command = [job, f"--warehouse={warehouse.location}"]
+    else:
+        review |= {"review_id": "r", "review_answer_timestamp": "2022-01-01 10:00:00"}
+        write_export(tmp_path / "raw_reviews" / "0.parquet", "raw_reviews", [review])
+        command = ["stream", job, f"--landing={tmp_path}"]
+    assert cli.main([*command, f"--data={awkward_dir}", f"--store={tmp_path}/store", *window]) == 0
+    lines = capsys.readouterr().out.replace(" ", "").splitlines()
+    shown = dict(zip(*(line.split("|") for line in lines if line.startswith("|"))))
+    assert shown[label] == "1" if job == "daily_sentiment" else shown["model_sentiment"] == label
