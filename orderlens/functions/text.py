@@ -26,6 +26,16 @@ def leading_text(text: str, max_tokens: int) -> Column:
     return F.when(too_long, F.left(text, F.length(text) - F.length(rest))).otherwise(F.col(text))
 
 
+def text_windows(text: Column | str, max_chars: int) -> Column:
+    """Split a whole text between words into windows of up to ``max_chars`` characters.
+
+    A longer word is split too, and a blank text has one window of a space.
+    """
+    pattern = rf"(?s)\S.{{0,{max_chars - 1}}}(?<=\S)(?!\S)|\S{{{max_chars}}}"
+    windows = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.when(~F.rlike(text, F.lit(r"\S")), F.array(F.lit(" "))).otherwise(windows)
+
+
 def word_pairs(name: str) -> Column:
     """Join each token of the named array column to the next one with a space."""
     count = f"greatest(size(`{name}`) - 1, 0)"

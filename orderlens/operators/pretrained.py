@@ -8,27 +8,34 @@ are averaged, so nothing is cut off.
 
 import os
 import sys
-import textwrap
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.expressions import with_costly_column
+from orderlens.functions.labels import star_label
+from orderlens.functions.text import text_windows
 from orderlens.functions.vectors import from_matrix, unit_rows
-from orderlens.operators.scorers import BATCH_SIZE, MODEL_WINDOW, BatchScorer, TextModel
+from orderlens.operators.joins import lookup
+from orderlens.operators.scorers import BATCH_SIZE, MODEL_WINDOW, BatchScorer, Scorer, TextModel
 
 # Ship these functions with the tasks that use them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Translator = Callable[[list[str]], list[str]]
+# Maps windows of text to the shares of one to five stars for each.
+WindowModel = Callable[[list[str]], Sequence[Sequence[float]]]
 
 _LABELS = ("1 star", "2 stars", "3 stars", "4 stars", "5 stars")
 # A model puts one token of its own before a text and one after it.
 _MARKER_TOKENS = 2
+_WINDOW_CHARS = MODEL_WINDOW - _MARKER_TOKENS
 
 
 def onnx_scorer(
@@ -47,43 +54,72 @@ def onnx_scorer(
     return BatchScorer(load, partitions=partitions)
 
 
-def transformers_scorer(model: str, partitions: int | None = None) -> BatchScorer:
+@dataclass(frozen=True)
+class WindowScorer:
+    """Scores a text by the mean of a model's shares over its windows, weighted by their lengths.
+
+    Each window is a row, so ``partitions`` spreads even one long text among tasks. Equal texts are
+    scored once.
+    """
+
+    load: Callable[[], WindowModel]
+    batch_size: int = BATCH_SIZE
+    partitions: int | None = None
+
+    def __call__(self, rows: DataFrame, text: str) -> DataFrame:
+        sums = (F.expr(f"sum(answer[{i}] * length(piece))") for i in range(len(_LABELS)))
+        summed = _over_windows(
+            rows, text, self.load, "array<double>", F.array(*sums).alias("star_sums"), self
+        )
+        score = "array_max(star_sums) / aggregate(star_sums, 0d, (total, x) -> total + x)"
+        return (
+            summed.withColumn("stars", F.expr("array_position(star_sums, array_max(star_sums))"))
+            .withColumns({"label": star_label("stars"), "score": F.expr(score)})
+            .drop("star_sums", "stars")
+        )
+
+
+def transformers_scorer(model: str, partitions: int | None = None) -> WindowScorer:
     """Return a scorer for a five-star classifier of the ``transformers`` library, by name or path.
 
     Executors need that library. A window has no more characters than the model takes tokens.
     """
 
-    def load() -> TextModel:
+    def load() -> WindowModel:
         try:
             from transformers import pipeline
         except ImportError as error:
             raise ImportError("This scorer needs transformers on the executors.") from error
         classify = pipeline("text-classification", model=model)
 
-        def stars(texts: list[str]) -> list[tuple[str, float]]:
-            pieces = [textwrap.wrap(text, MODEL_WINDOW - _MARKER_TOKENS) or [" "] for text in texts]
-            windows = [(row, window) for row, own in enumerate(pieces) for window in own]
-            answers = classify([window for _, window in windows], batch_size=BATCH_SIZE, top_k=None)
-            sums = np.zeros((len(texts), len(_LABELS)))
-            for (row, window), answer in zip(windows, answers):
+        def shares(windows: list[str]) -> list[list[float]]:
+            answers = classify(windows, batch_size=BATCH_SIZE, top_k=None)
+            table = np.zeros((len(windows), len(_LABELS)))
+            for row, answer in enumerate(answers):
                 for each in answer:
-                    sums[row, _LABELS.index(each["label"])] += each["score"] * len(window)
-            return [(_LABELS[own.argmax()], float(own.max() / own.sum())) for own in sums]
+                    table[row, _LABELS.index(each["label"])] = each["score"]
+            return table.tolist()
 
-        return stars
+        return shares
 
-    return BatchScorer(load, partitions=partitions)
+    return WindowScorer(load, partitions=partitions)
 
 
-def translating(load_translator: Callable[[], Translator], scorer: BatchScorer) -> BatchScorer:
-    """Return a scorer that first translates each batch, for a model that knows another language."""
-    load_model = scorer.load
+def translating(
+    load_translator: Callable[[], Translator], scorer: BatchScorer | WindowScorer
+) -> Scorer:
+    """Return a scorer that first translates each text, for a model that knows another language.
 
-    def load() -> TextModel:
-        translate, model = load_translator(), load_model()
-        return lambda texts: model(translate(texts))
+    Windows are translated one by one and joined in order, so the scorer gets the whole translation.
+    """
+
+    def score(rows: DataFrame, text: str) -> DataFrame:
+        in_order = "sort_array(collect_list(struct(position, answer))).answer"
+        joined = F.expr(f"array_join({in_order}, ' ') AS translation")
+        translated = _over_windows(rows, text, load_translator, "string", joined, scorer)
+        return scorer(translated, "translation").drop("translation")
 
-    return BatchScorer(load, scorer.batch_size, scorer.max_tokens, scorer.partitions)
+    return score
 
 
 @dataclass(frozen=True)
@@ -109,6 +145,40 @@ class OnnxEncoder:
         return rows.withColumn("point", encode(text))
 
 
+def _over_windows(
+    rows: DataFrame,
+    text: str,
+    load: Callable[[], WindowModel | Translator],
+    answer_type: str,
+    combined: Column,
+    like: BatchScorer | WindowScorer,
+) -> DataFrame:
+    """Add an aggregate of the ``position``, ``piece`` and model's ``answer`` of a text's windows.
+
+    It is null where the text is null. Batches and tasks are sized ``like`` those of a scorer.
+    """
+    batch_size = like.batch_size
+
+    @F.pandas_udf(answer_type)
+    def answer(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = load()
+        for chunk in chunks:
+            pieces, answers = chunk.tolist(), []
+            for start in range(0, len(pieces), batch_size):
+                answers.extend(model(pieces[start : start + batch_size]))
+            yield pd.Series(answers, dtype=object)
+
+    keyed = rows.withColumn("text_digest", F.unhex(F.sha2(text, 256)))
+    distinct = keyed.select("text_digest", text).distinct()
+    split = F.posexplode(text_windows(text, _WINDOW_CHARS)).alias("position", "piece")
+    windows = distinct.select("text_digest", split)
+    if like.partitions:
+        windows = windows.repartition(like.partitions)
+    answered = with_costly_column(windows, "answer", answer("piece"))
+    per_text = answered.groupBy("text_digest").agg(combined)
+    return lookup(keyed, per_text, "text_digest").drop("text_digest")
+
+
 def _class_shares(logits: np.ndarray, mask: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)

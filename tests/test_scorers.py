@@ -139,18 +139,42 @@ def test_a_pretrained_classifier_reads_long_texts_in_windows(spark, tmp_path):
     assert answers == {"bom": ("5 stars", sure), "ruim": ("1 star", sure)}
 
 
-def test_a_transformers_pipeline_is_adapted_to_labels_and_scores():
-    # A stand-in for the library, made up for the test.
-    library, unsure = Mock(), {"label": "3 stars", "score": 0.25}
-    library.pipeline.return_value = lambda windows, **options: [
-        [{"label": "4 stars" if "bom" in text else "1 star", "score": 0.75}, unsure]
-        for text in windows
-    ]
-    with patch.dict(sys.modules, transformers=library):
-        model = pretrained.transformers_scorer("stars").load()
-    short, turning = model(["bom", "bom " * 600 + "ruim " * 900])
-    assert short == ("4 stars", 0.75) and turning[0] == "1 star"
-    library.pipeline.assert_called_once_with("text-classification", model="stars")
+def test_a_transformers_pipeline_is_adapted_to_labels_and_scores(spark):
+    scorer = pretrained.transformers_scorer("stars")
+    load = scorer.load
+
+    def load_stand_in():
+        # A stand-in for the library, made up for the test.
+        library, unsure = Mock(), {"label": "3 stars", "score": 0.25}
+        library.pipeline.return_value = lambda windows, **options: [
+            [{"label": "4 stars" if "bom" in text else "1 star", "score": 0.75}, unsure]
+            for text in windows
+        ]
+        with patch.dict(sys.modules, transformers=library):
+            model = load()
+        library.pipeline.assert_called_once_with("text-classification", model="stars")
+        return model
+
+    turning, uneven = "bom " * 600 + "ruim " * 900, "x" * 510 + " bom"
+    answers = scores(spark, replace(scorer, load=load_stand_in), ["bom", turning, uneven, "", None])
+    assert answers["bom"] == ("4 stars", 0.75) and answers[turning][0] == "1 star"
+    assert answers[uneven] == ("1 star", pytest.approx(0.75 * 510 / 513))
+    assert answers[""] == ("1 star", 0.75) and answers[None] == (None, None)
+
+
+def test_the_windows_of_one_text_are_translated_in_several_tasks_and_joined_in_order(spark):
+    text, tasks = " ".join(f"w{i}😠" for i in range(2000)), spark.sparkContext.accumulator(0)
+
+    def translate(windows):
+        tasks.add(1)
+        return [window[:510].upper() for window in windows]
+
+    def compare(texts):
+        return [("5 stars" if each == text.upper() else "1 star", 1.0) for each in texts]
+
+    scorer = pretrained.translating(lambda: translate, BatchScorer(lambda: compare, partitions=3))
+    answers = scores(spark, scorer, [text, text, None])
+    assert answers == {text: ("5 stars", 1.0), None: (None, None)} and tasks.value == 3
 
 
 def test_the_learned_model_beats_the_commonest_label_on_later_reviews(spark):
