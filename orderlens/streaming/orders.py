@@ -2,8 +2,9 @@
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -18,6 +19,13 @@ from orderlens.sources.files import join
 from orderlens.sources.versions import VersionedFolder
 from orderlens.streaming.job import StreamingJob, add_counts_once, drop_copies
 
+# Each state row costs milliseconds on its way through Python, so many orders share one.
+_ORDERS_PER_BUCKET = 1024
+_MIN_BUCKETS = 512
+# What an order counts for: its month and a digit per milestone, as in "2022-01-011110".
+_MONTH_WIDTH = len("yyyy-MM-dd")
+_STANDING_WIDTH = _MONTH_WIDTH + len(MILESTONES)
+
 
 class OrderState(StreamingJob):
     """Each order's current state, from a stream of late and repeated changes."""
@@ -50,7 +58,8 @@ class FunnelCounts(StreamingJob):
     """Monthly funnel counts that follow a stream of order changes.
 
     A change takes back what its order counted for and adds what it counts for now. Spark's state
-    store remembers that in a few numbers per order, so a batch touches only its own orders.
+    store remembers that in small hash buckets of orders, and a batch touches only the buckets of
+    its own orders.
     """
 
     key = "order_month"
@@ -61,26 +70,35 @@ class FunnelCounts(StreamingJob):
         super().__init__(spark, location)
         self._first_orders = VersionedFolder(spark, join(location, "orders"))
 
-    def initialise(self, raw_orders: DataFrame) -> None:
+    def initialise(self, raw_orders: DataFrame, expected_orders: int = 0) -> None:
         """Store the orders that the changes apply to, unless an earlier run has.
 
-        Call this before the first start. They then enter the state with the first batch.
+        Call this before the first start. They then enter the state with the first batch. Their
+        number fixes that of the buckets; give ``expected_orders`` if the stream will add far more.
         """
         if self._first_orders.latest() is None:
+            n_orders = max(raw_orders.count(), expected_orders)
+            n_buckets = max(n_orders // _ORDERS_PER_BUCKET, _MIN_BUCKETS)
             unchanged = named(update_id="bigint(NULL)", export_date="date(NULL)")
-            with self._first_orders.add() as version:
+            with self._first_orders.add(f"{n_buckets}-buckets") as version:
                 self._versions(raw_orders.select("*", *unchanged)).write.parquet(version.path)
 
     def changes(self, updates: DataFrame) -> DataFrame:
-        versions = self._versions(updates)
+        versions, n_buckets = self._versions(updates), _MIN_BUCKETS
         if first := self._first_orders.latest():
+            if not first.label.endswith("-buckets"):
+                raise ValueError(f"{self.location} has state without buckets. Take a new store.")
+            n_buckets = int(first.label.partition("-")[0])
             reader = updates.sparkSession.readStream.schema(versions.schema)
             versions = versions.union(reader.parquet(first.path))
-        return _signed_changes(versions)
+        return _signed_changes(versions, n_buckets)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        month = "if(is_dated = 1, date_from_unix_date(int(month)), NULL)"
-        sums = {stage: f"sum(sign * {stage})" for stage in MILESTONES}
+        month = f"try_cast(left(standing, {_MONTH_WIDTH}) AS date)"
+        sums = {
+            stage: f"sum(n_orders * int(substr(standing, {place}, 1)))"
+            for place, stage in enumerate(MILESTONES, _MONTH_WIDTH + 1)
+        }
         increments = batch.groupBy(*named(order_month=month)).agg(*named(**sums))
         add_counts_once(self.table, increments, batch_id)
 
@@ -89,46 +107,83 @@ class FunnelCounts(StreamingJob):
 
     @staticmethod
     def _versions(updates: DataFrame) -> DataFrame:
-        """Reduce each version of an order to whole numbers, in which the newest is the greatest."""
-        numbers = {
-            "is_change": "update_id IS NOT NULL",
-            "update_id": "update_id",
-            "export_day": "unix_date(export_date)",
-            "is_dated": f"{PURCHASED} IS NOT NULL",
-            "month": f"unix_date(trunc({PURCHASED}, 'month'))",
-            **{stage: f"{time} IS NOT NULL" for stage, time in MILESTONES.items()},
-            # An order counts as purchased even without a purchase time.
-            "purchased": "true",
-        }
+        """Reduce each version of an order to a text: its age, then its standing.
+
+        All parts have a fixed width, so that the newest version is the greatest text.
+        """
+        reached = {stage: f"nvl2({time}, '1', '0')" for stage, time in MILESTONES.items()}
+        # An order counts as purchased even without a purchase time.
+        reached["purchased"] = "'1'"
+        parts = (
+            "nvl2(update_id, '1', '0')",
+            _sortable_hex("update_id", bits=64),
+            _sortable_hex("unix_date(export_date)", bits=32),
+            f"nvl(string(trunc({PURCHASED}, 'month')), space({_MONTH_WIDTH}))",
+            *reached.values(),
+        )
         parsed = star_schema.parse_order_times(updates.where("order_id IS NOT NULL"))
-        filled = {name: f"coalesce(bigint({value}), 0)" for name, value in numbers.items()}
-        return parsed.select("order_id", *named(**filled))
+        return parsed.select("order_id", F.concat(*map(F.expr, parts)).alias("version"))
+
+
+def _sortable_hex(number: str, bits: int) -> str:
+    """Return SQL for hex digits that sort like a signed number; null counts as 0."""
+    sign_flipped = f"nvl(bigint({number}), 0) ^ shiftleft(1L, {bits - 1})"
+    return f"right(lpad(hex({sign_flipped}), 16, '0'), {bits // 4})"
 
 
-def _signed_changes(versions: DataFrame) -> DataFrame:
-    """Whenever an order gets a greater version, emit it with ``sign`` 1 and the last with -1."""
-    fields = versions.columns[1:]
-    labels = pd.Index(["sign", *fields])
+def _signed_changes(versions: DataFrame, n_buckets: int) -> DataFrame:
+    """Keep each order's greatest version, in a state row per bucket that holds an Arrow table.
 
-    def greatest_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    A bucket that gets versions emits its ``n_orders`` by ``standing``: negative as they were before
+    the batch, and positive as they are after it.
+    """
+    schema = pa.schema({"order_id": pa.string(), "version": pa.string()})
+
+    def newest(rows: pa.Table) -> pa.Table:
+        greatest = rows.group_by("order_id", use_threads=False).aggregate([("version", "max")])
+        return greatest.rename_columns({"version_max": "version"})
+
+    def packed(rows: pa.Table) -> bytes:
+        sink = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, schema, options=options) as writer:
+            writer.write_table(rows)
+        return sink.getvalue().to_pybytes()
+
+    def unpacked(data: bytes) -> pa.Table:
+        return pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+    def tally(rows: pa.Table, sign: int) -> pd.DataFrame:
+        standings = pc.utf8_slice_codeunits(rows["version"], -_STANDING_WIDTH)
+        standing, n_orders = standings.value_counts().flatten()
+        return pd.DataFrame({"standing": standing.tolist(), "n_orders": sign * n_orders.to_numpy()})
+
+    def greatest_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.sort_values(fields).drop_duplicates("order_id", keep="last")
+            yield from newest(pa.table(batch)).to_batches()
 
-    def follow_order(
+    def follow_bucket(
         _key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        newest = max(tuple(row[1:]) for batch in batches for row in batch.values.tolist())
-        earlier = [tuple(state.get)] if state.exists else []
-        if [newest] > earlier:
-            state.update(newest)
-            rows = [(1, *newest), *((-1, *version) for version in earlier)]
-            yield pd.DataFrame(np.array(rows), columns=labels)
-
-    state_type = ", ".join(f"{name} long" for name in fields)
+        before = after = unpacked(state.get[0]) if state.exists else schema.empty_table()
+        for batch in batches:
+            arrived = pa.table({name: batch[name] for name in schema.names}, schema=schema)
+            after = newest(pa.concat_tables([after, arrived]))
+        if not after.equals(before):
+            state.update((packed(after),))
+        # Unchanged buckets emit too, as Spark holds their state in memory until rows follow.
+        yield tally(before, -1)
+        yield tally(after, 1)
+
     # Thinning out first keeps the changes of a very busy order from piling up in one task.
-    by_order = versions.mapInPandas(greatest_of_batch, versions.schema).groupBy("order_id")
-    return by_order.applyInPandasWithState(
-        follow_order, f"sign long, {state_type}", state_type, "append", GroupStateTimeout.NoTimeout
+    thinned = versions.mapInArrow(greatest_of_batch, versions.schema)
+    bucketed = thinned.select("*", *named(bucket=f"pmod(xxhash64(order_id), {n_buckets})"))
+    return bucketed.groupBy("bucket").applyInPandasWithState(
+        follow_bucket,
+        "standing string, n_orders long",
+        "orders binary",
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
 
 

@@ -14,9 +14,10 @@ from orderlens.functions.labels import SENTIMENTS
 from orderlens.functions.times import parse_date
 from orderlens.operators import funnel, sentiment, star_schema
 from orderlens.queries.segments import rfm_features_by_person
-from orderlens.schemas import EXPORTS, MILESTONES, PURCHASED
+from orderlens.schemas import APPROVED, DELIVERED, EXPORTS, MILESTONES, PURCHASED
 from orderlens.sources.exports import read_export, stream_export
 from orderlens.sources.keyed_table import KeyedTable
+from orderlens.sources.versions import VersionedFolder
 from orderlens.streaming.orders import FunnelCounts, OrderPayments, OrderState, PersonRfm
 from orderlens.streaming.reviews import DailySentiment, LatestReview
 from tests.awkward_data import awkward_exports
@@ -123,6 +124,61 @@ def test_a_small_batch_touches_only_its_own_orders(spark, tmp_path):
     ]
 
 
+def deliver(spark, tmp_path, number, changes):
+    """Resume the funnel job on one more file; return its counts and the state rows written."""
+    records = [{"export_date": date(2023, 1, 1), **change} for change in changes]
+    write_export(tmp_path / "landing" / f"{number}.parquet", "order_updates", records)
+    job = FunnelCounts(spark, tmp_path / "job")
+    query = job.start(stream_export(spark, tmp_path / "landing", "order_updates"))
+    query.awaitTermination()
+    return tuples(job.current()), query.lastProgress.stateOperators[0].numRowsUpdated
+
+
+def test_many_orders_share_a_state_row(spark, tmp_path):
+    orders = [{"order_id": f"o{i}", PURCHASED: "2022-01-05"} for i in range(6000)]
+    FunnelCounts(spark, tmp_path / "job").initialise(export(spark, "raw_orders", orders))
+    change = {"order_id": "o1", "update_id": 2, PURCHASED: "2022-02-05", APPROVED: "2022-02-06"}
+    counts, n_written = deliver(spark, tmp_path, 0, [change])
+    assert counts == [(date(2022, 1, 1), 5999, 0, 0, 0), (date(2022, 2, 1), 1, 1, 0, 0)]
+    assert n_written < len(orders) / 10
+    late = {"order_id": "o1", "update_id": 1}
+    assert deliver(spark, tmp_path, 1, [change, late]) == (counts, 0)
+
+
+def test_buckets_follow_the_expected_orders_and_outlast_a_restart(spark, tmp_path):
+    orders = [{"order_id": f"o{i}", PURCHASED: "2022-01-05"} for i in range(200)]
+    first = export(spark, "raw_orders", orders)
+    FunnelCounts(spark, tmp_path / "job").initialise(first, expected_orders=10**12)
+    assert deliver(spark, tmp_path, 0, []) == ([(date(2022, 1, 1), 200, 0, 0, 0)], 200)
+    FunnelCounts(spark, tmp_path / "job").initialise(first)
+    counts, _ = deliver(spark, tmp_path, 1, [{"order_id": "o7", "update_id": 1}])
+    assert counts == [(None, 1, 0, 0, 0), (date(2022, 1, 1), 199, 0, 0, 0)]
+
+
+def test_the_greatest_update_id_wins_and_then_the_latest_export(spark, tmp_path):
+    days = [date(1900, 1, 1), date(1969, 12, 31), date(1970, 1, 1), date(9999, 12, 31)]
+    ids = [-(2**63), -16, -1, 0, 9, 10, 16, 2**53, 2**53 + 1, 2**63 - 1]
+    ages = [{"update_id": update_id, "export_date": day} for update_id in ids for day in days]
+    lost = {PURCHASED: "9999-12-31", DELIVERED: "9999-12-31"}
+    won = {PURCHASED: "1969-12-31", APPROVED: "1970-01-01"}
+    first, second = [], []
+    for i, (older, newer) in enumerate(zip(ages, ages[1:])):
+        in_order, late = {"order_id": f"a{i}"}, {"order_id": f"é{i}"}
+        first += [in_order | older | lost, late | newer | won]
+        second += [in_order | newer | won, late | older | lost]
+    unchanged = export(spark, "raw_orders", [{"order_id": "", **lost}])
+    FunnelCounts(spark, tmp_path / "job").initialise(unchanged)
+    deliver(spark, tmp_path, 0, first)
+    counts, _ = deliver(spark, tmp_path, 1, [*second, {"order_id": "", **ages[0], **won}])
+    assert counts == [(date(1969, 12, 1), 79, 79, 0, 0)]
+
+
+def test_a_store_without_buckets_is_refused(spark, tmp_path):
+    VersionedFolder(spark, tmp_path / "job" / "orders").mark("full")
+    with pytest.raises(ValueError, match="Take a new store"):
+        deliver(spark, tmp_path, 0, [])
+
+
 def test_no_batch_shuffles_customers_or_payments(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
