@@ -10,7 +10,11 @@ from orderlens.operators.rfm import FEATURES
 from orderlens.queries import segments as queries
 from orderlens.queries import segments_sql
 from orderlens.queries.complaints_sql import themes_of
-from orderlens.queries.sentiment_sql import NEGATIVE_REVIEWS_SQL, WHOLE_TEXT_SENTIMENT_SQL
+from orderlens.queries.sentiment_sql import (
+    NEGATIVE_REVIEWS_SQL,
+    REVIEWS_WITH_SENTIMENT_SQL,
+    WHOLE_TEXT_SENTIMENT_SQL,
+)
 from orderlens.queries.warehouse_sql import parsed
 from orderlens.schemas import PERSON, PURCHASED, summary_frame
 from tests.support import run_sql, sample_data, tuples
